@@ -296,3 +296,102 @@ def load_bloom(spark: SparkSession, path: str) -> DataFrame:
     return avro.read_avro(spark, path).select(
         F.col("num_bits").cast("int").alias("num_bits"), F.col("num_hashes").cast("int").alias("num_hashes"), "words"
     )
+
+
+# Reference SQL (DuckDB dialect) over the line tables registered as views under their names.
+# Each constant states what the report of the same name returns; tests compare the two.
+
+_CREDIT_FIELDS_SQL = "SELECT line_no, file, line, string_split(rtrim(line, chr(9)), chr(9)) AS f FROM credit_lines"
+_VALID_CREDITS_SQL = f"""
+SELECT line_no, file, f[1] AS actor, f[2] AS title, CAST(f[3] AS INTEGER) AS year
+FROM ({_CREDIT_FIELDS_SQL}) WHERE len(f) = 3"""
+_LENIENT_CREDITS_SQL = """
+SELECT line_no, nullif(f[1], '') AS actor, nullif(f[2], '') AS title,
+       CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END AS year
+FROM (SELECT line_no, string_split(line, chr(9)) AS f FROM credit_lines)"""
+_VALID_WEIGHTS_SQL = """
+SELECT line_no, f[1] AS title, CAST(f[2] AS INTEGER) AS year, CAST(f[3] AS DOUBLE) AS weight
+FROM (SELECT line_no, string_split(rtrim(line, chr(9)), chr(9)) AS f FROM weight_lines) WHERE len(f) = 3"""
+_LENIENT_WEIGHTS_SQL = """
+SELECT line_no, nullif(f[1], '') AS title,
+       CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS year,
+       CASE WHEN regexp_full_match(f[3], '[+-]?(NaN|Infinity|([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?)')
+            THEN TRY_CAST(f[3] AS DOUBLE) END AS weight
+FROM (SELECT line_no, string_split(line, chr(9)) AS f FROM weight_lines)"""
+_CURRENT_WEIGHTS_SQL = f"""
+SELECT title, year, arg_max(weight, line_no) AS weight, max(line_no) AS line_no
+FROM ({_VALID_WEIGHTS_SQL}) GROUP BY title, year"""
+_TOP_WEIGHTED_SQL = f"""
+SELECT title, year, weight FROM ({_LENIENT_WEIGHTS_SQL}) WHERE weight IS NOT NULL
+ORDER BY weight DESC, title, year LIMIT 10"""
+
+CREDITS_PER_YEAR_SQL = f"SELECT year, count(*) AS count FROM ({_VALID_CREDITS_SQL}) GROUP BY year"
+CREDITS_PER_ACTOR_SQL = f"SELECT actor, count(*) AS count FROM ({_VALID_CREDITS_SQL}) GROUP BY actor"
+TITLES_PER_YEAR_SQL = f"SELECT year, count(DISTINCT title) AS count FROM ({_VALID_CREDITS_SQL}) GROUP BY year"
+BUSY_YEARS_SQL = f"SELECT * FROM ({TITLES_PER_YEAR_SQL}) WHERE count >= 5"
+COUNT_BAD_CREDIT_LINES_SQL = f"SELECT count(*) FILTER (WHERE len(f) <> 3) AS bad_records FROM ({_CREDIT_FIELDS_SQL})"
+READ_CREDIT_LINES_LENIENT_SQL = _LENIENT_CREDITS_SQL
+QUARANTINE_GOOD_CREDIT_LINES_SQL = f"SELECT line_no, actor, title, year FROM ({_VALID_CREDITS_SQL})"
+ACTORS_PER_FILM_SQL = f"SELECT title, year, count(DISTINCT actor) AS actors FROM ({_VALID_CREDITS_SQL}) GROUP BY title, year"
+DUPLICATE_CREDIT_LINES_SQL = """
+SELECT line, count(*) AS copies, min(line_no) AS first_line_no FROM credit_lines
+WHERE line <> '' GROUP BY line HAVING count(*) >= 2"""
+CAST_LIST_PER_FILM_SQL = f"""
+SELECT title, year, coalesce(string_agg(actor, ', ' ORDER BY line_no) FILTER (WHERE actor <> ''), '') AS actors
+FROM ({_VALID_CREDITS_SQL}) GROUP BY title, year"""
+TOP_ACTORS_SQL = f"""
+SELECT actor, count(*) AS count FROM ({_LENIENT_CREDITS_SQL}) WHERE actor IS NOT NULL
+GROUP BY actor ORDER BY count DESC, actor LIMIT 10"""
+READ_WEIGHT_LINES_LENIENT_SQL = _LENIENT_WEIGHTS_SQL
+LATEST_WEIGHT_PER_FILM_SQL = _CURRENT_WEIGHTS_SQL
+MAX_WEIGHT_PER_YEAR_SQL = f"""
+SELECT year, max(CASE WHEN isnan(weight) THEN NULL ELSE weight END) AS max_weight
+FROM ({_VALID_WEIGHTS_SQL}) GROUP BY year"""
+TOP_WEIGHTED_FILMS_SQL = _TOP_WEIGHTED_SQL
+SORT_BY_YEAR_TITLE_SQL = f"SELECT DISTINCT year, title FROM ({_VALID_WEIGHTS_SQL}) ORDER BY year, title"
+SORT_MOVIES_SQL = f"SELECT year, title FROM ({_VALID_WEIGHTS_SQL}) ORDER BY year, title"
+SEARCH_CREDITS_WITH_WEIGHT_SQL = f"""
+SELECT c.actor, c.title, c.year, w.weight
+FROM ({_VALID_CREDITS_SQL}) c JOIN ({_CURRENT_WEIGHTS_SQL}) w ON c.title = w.title AND c.year = w.year
+WHERE regexp_matches(c.actor || chr(9) || c.title || chr(9) || CAST(c.year AS VARCHAR), '(?i)ghost')"""
+WEIGHTS_WITH_CAST_SQL = f"""
+SELECT w.title, w.year, CAST(w.weight AS FLOAT) AS weight,
+       coalesce(string_agg(c.actor, ',' ORDER BY c.actor) FILTER (WHERE c.actor <> ''), '') AS actor
+FROM ({_CURRENT_WEIGHTS_SQL}) w LEFT JOIN ({_VALID_CREDITS_SQL}) c ON c.title = w.title AND c.year = w.year
+GROUP BY w.title, w.year, w.weight"""
+TOP_WEIGHTED_CREDITS_SQL = f"""
+SELECT t.title, t.year, t.weight, c.actor
+FROM ({_TOP_WEIGHTED_SQL}) t JOIN ({_LENIENT_CREDITS_SQL}) c ON c.title = t.title AND c.year = t.year"""
+TOP_WEIGHTED_WITH_CAST_SQL = f"""
+SELECT t.title, t.year, t.weight, coalesce(list_sort(list(c.actor) FILTER (WHERE c.actor IS NOT NULL)), []) AS actors
+FROM (SELECT DISTINCT * FROM ({_TOP_WEIGHTED_SQL})) t
+LEFT JOIN ({_LENIENT_CREDITS_SQL}) c ON c.title = t.title AND c.year = t.year
+GROUP BY t.title, t.year, t.weight"""
+FILMS_WITHOUT_CAST_SQL = f"""
+SELECT DISTINCT title, year FROM ({_VALID_WEIGHTS_SQL}) w
+WHERE NOT EXISTS (SELECT 1 FROM ({_VALID_CREDITS_SQL}) c WHERE c.title = w.title AND c.year = w.year)"""
+CREDITS_WITHOUT_WEIGHT_SQL = f"""
+SELECT title, year, count(*) AS credits FROM ({_VALID_CREDITS_SQL}) c
+WHERE NOT EXISTS (SELECT 1 FROM ({_VALID_WEIGHTS_SQL}) w WHERE c.title = w.title AND c.year = w.year)
+GROUP BY title, year"""
+WEIGHTED_CREDITS_PER_ACTOR_SQL = f"""
+SELECT p.actor, count(*) AS films, sum(w.weight) AS total_weight
+FROM (SELECT DISTINCT actor, title, year FROM ({_VALID_CREDITS_SQL})) p
+JOIN ({_CURRENT_WEIGHTS_SQL}) w ON p.title = w.title AND p.year = w.year
+WHERE NOT isnan(w.weight) GROUP BY p.actor"""
+CREDITS_TO_AVRO_SQL = f"SELECT title, actor, year FROM ({_VALID_CREDITS_SQL})"
+WEIGHTS_TO_AVRO_SQL = f"SELECT title, year, CAST(weight AS FLOAT) AS weight FROM ({_VALID_WEIGHTS_SQL})"
+MERGED_CREDIT_WEIGHT_RECORDS_SQL = f"""
+SELECT title, actor, year, NULL::FLOAT AS weight FROM ({_VALID_CREDITS_SQL})
+UNION ALL
+SELECT title, NULL AS actor, year, CAST(weight AS FLOAT) AS weight FROM ({_VALID_WEIGHTS_SQL})"""
+CREDITS_TO_SEQUENCE_SQL = """
+SELECT file, CAST(row_number() OVER (PARTITION BY file ORDER BY line_no) AS INTEGER) AS key, line AS value
+FROM credit_lines"""
+MOVIES_PARTITIONED_TABLE_SQL = f"""
+SELECT actor, title AS movie, year FROM (
+  SELECT f[1] AS actor, f[2] AS title,
+         CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END AS year
+  FROM ({_CREDIT_FIELDS_SQL}) WHERE len(f) = 3) WHERE year IS NOT NULL"""
+MOVIES_TABLE_COUNT_SQL = "SELECT count(*) AS count FROM credit_lines"
+CREDIT_COUNTS_PER_YEAR_INT_SQL = f"SELECT year, CAST(count(*) AS INTEGER) AS count FROM ({_VALID_CREDITS_SQL}) GROUP BY year"

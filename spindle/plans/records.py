@@ -23,3 +23,8 @@ def sort_records(spark: SparkSession, data_dir: str, partitions: int = DEFAULT_P
 def total_order_sort(spark: SparkSession, data_dir: str, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
     """Records in ``partitions`` range partitions whose concatenation is sorted by key."""
     return ordering.total_order_sort(byte_records(spark, data_dir), partitions)
+
+
+# Reference SQL (DuckDB dialect): both sorts return every record once, so as a multiset the
+# result is the input table.
+ALL_RECORDS_SQL = "SELECT key, value FROM byte_records"

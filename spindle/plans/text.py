@@ -64,3 +64,36 @@ def search_hits_per_file(spark: SparkSession, data_dir: str, regex: str = DEFAUL
 def words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each white-space-separated word in each file."""
     return tx.words_per_file(text_lines(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) over ``text_lines``; tests compare each report with it.
+
+_WS = "[^ \\t\\n\\r\\f]+"
+WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS count FROM (SELECT unnest(regexp_extract_all(line, '{_WS}')) AS word FROM text_lines)
+GROUP BY word"""
+FREQUENT_WORDS_SQL = """
+SELECT word, count(*) AS count
+FROM (SELECT unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f,.:;?!\\[\\]'']+')) AS word FROM text_lines)
+GROUP BY word HAVING count(*) > 5"""
+WORD_COUNT_QUOTES_PARENS_SQL = """
+SELECT word, count(*) AS count FROM (SELECT unnest(regexp_extract_all(line, '[^ ",()*]+')) AS word FROM text_lines)
+GROUP BY word"""
+MEAN_WORD_LENGTH_SQL = f"""
+SELECT count(*) AS count, coalesce(sum(length(w) + length(regexp_replace(w, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g'))), 0) AS length,
+       sum(length(w) + length(regexp_replace(w, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g'))) / nullif(count(*), 0) AS mean
+FROM (SELECT unnest(regexp_extract_all(line, '{_WS}')) AS w FROM text_lines)"""
+GREP_COUNT_SQL = f"""
+SELECT count(*) AS count, match FROM (SELECT unnest(regexp_extract_all(line, '{DEFAULT_GREP}')) AS match FROM text_lines)
+GROUP BY match ORDER BY count DESC, match"""
+_SINGLE_SPACE_PAIRS_SQL = """
+SELECT DISTINCT unnest(CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                            ELSE string_split(rtrim(line, ' '), ' ') END) AS word, file
+FROM text_lines"""
+INVERTED_INDEX_SQL = f"SELECT word, string_agg(file, ',' ORDER BY file) AS files FROM ({_SINGLE_SPACE_PAIRS_SQL}) GROUP BY word"
+SEARCH_LINES_SQL = f"SELECT file, line FROM text_lines WHERE regexp_matches(line, '(?i){DEFAULT_SEARCH}')"
+TOP_WORDS_SQL = f"SELECT * FROM ({WORD_COUNT_SQL}) ORDER BY count DESC, word LIMIT 10"
+SEARCH_HITS_PER_FILE_SQL = f"SELECT file, count(*) AS hits FROM ({SEARCH_LINES_SQL}) GROUP BY file"
+WORDS_PER_FILE_SQL = f"""
+SELECT file, word, count(*) AS count FROM (SELECT file, unnest(regexp_extract_all(line, '{_WS}')) AS word FROM text_lines)
+GROUP BY file, word"""

@@ -42,3 +42,26 @@ def late_weather_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def max_temperature_per_station_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest valid temperature per station and year."""
     return wx.max_temperature_per_station_year(weather_lines(spark, data_dir).select("line"))
+
+
+# Reference SQL (DuckDB dialect) over ``weather_lines``; tests compare each report with it.
+
+_READINGS_SQL = """
+SELECT file, line, loaded_at, substring(line, 5, 6) AS station, substring(line, 16, 4) AS year,
+       CAST(substring(line, 88, 5) AS INTEGER) AS temperature, substring(line, 93, 1) AS quality
+FROM weather_lines"""
+_VALID_SQL = f"SELECT * FROM ({_READINGS_SQL}) WHERE temperature <> 9999 AND quality IN ('0', '1', '4', '5', '9')"
+MAX_TEMPERATURE_SQL = f"SELECT year, max(temperature) AS max_temperature FROM ({_VALID_SQL}) GROUP BY year"
+VALID_WEATHER_READINGS_SQL = f"SELECT year, temperature, quality FROM ({_VALID_SQL})"
+WEATHER_QUALITY_REPORT_SQL = f"""
+SELECT year, quality, count(*) AS records, count(*) FILTER (WHERE temperature = 9999) AS missing,
+       quality IN ('0', '1', '4', '5', '9') AS usable
+FROM ({_READINGS_SQL}) GROUP BY year, quality"""
+DEDUPE_WEATHER_RECORDS_SQL = "SELECT line, count(*) AS copies, min(file) AS file FROM weather_lines GROUP BY line"
+LATE_WEATHER_RECORDS_SQL = """
+SELECT file, substring(line, 5, 6) AS station, try_strptime(substring(line, 16, 8), '%Y%m%d')::DATE AS observed,
+       loaded_at, CAST(regexp_extract(file, '[^-]*$') AS INTEGER) - CAST(substring(line, 16, 4) AS INTEGER) AS lag_years
+FROM weather_lines
+WHERE CAST(substring(line, 16, 4) AS INTEGER) < CAST(regexp_extract(file, '[^-]*$') AS INTEGER)"""
+MAX_TEMPERATURE_PER_STATION_YEAR_SQL = f"""
+SELECT station, year, max(temperature) AS max_temperature FROM ({_VALID_SQL}) GROUP BY station, year"""
