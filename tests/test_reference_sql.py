@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from spindle.plans import films, records, text, weather
+from spindle.plans import films, records, streams, text, weather
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
 
@@ -80,3 +80,21 @@ def test_report_matches_sql(spark, folder, name):
     got = fn(spark, folder).collect()
     want = duck(folder).sql(sql).fetchall()
     assert_same(got, want)
+
+
+STREAM_CASES = {
+    "streaming_credits_per_year": (streams.streaming_credits_per_year, streams.STREAMING_CREDITS_PER_YEAR_SQL),
+    "streaming_word_count": (streams.streaming_word_count, text.WORD_COUNT_SQL),
+    "streaming_max_temperature": (streams.streaming_max_temperature, streams.STREAMING_MAX_TEMPERATURE_SQL),
+    "streaming_latest_weight_per_film": (streams.streaming_latest_weight_per_film, streams.STREAMING_LATEST_WEIGHT_PER_FILM_SQL),
+    "streaming_search_lines": (streams.streaming_search_lines, text.SEARCH_LINES_SQL),
+    "streaming_inverted_index": (streams.streaming_inverted_index, text.INVERTED_INDEX_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(STREAM_CASES))
+def test_stream_result_matches_sql(spark, folder, name):
+    fn, sql = STREAM_CASES[name]
+    got = fn(spark, folder).collect()
+    want = duck(folder).sql(sql).fetchall()
+    assert_same(got, want)
