@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK = 1 << 20
 
 
-def number_within(df: DataFrame, group: str, order: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+def number_within(df: DataFrame, group: str, order: str, chunk: int | Column = DEFAULT_CHUNK) -> DataFrame:
     """Adds ``number``: the 1-based rank of each row within its ``group`` by ``order``.
 
     ``order`` must be an integer that is unique within a group. Rows are cut into chunks of
@@ -16,8 +16,12 @@ def number_within(df: DataFrame, group: str, order: str, chunk: int = DEFAULT_CH
     ``chunk`` rows per window task, so a huge group is spread over many tasks), and a small
     table of chunk sizes gives every chunk the count of rows before it. The big side is
     shuffled once, on (group, chunk), and the offset join reuses that partitioning.
+
+    ``chunk`` may instead be a column that orders the chunks of a group, such as the start
+    offset of the file split a line was read from; ``order`` then only has to increase within
+    a chunk.
     """
-    cid = F.floor(F.col(order) / chunk).cast("long")
+    cid = chunk if isinstance(chunk, Column) else F.floor(F.col(order) / chunk).cast("long")
     with_chunk = df.withColumn("_chunk", cid)
     sizes = with_chunk.groupBy(group, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

@@ -298,6 +298,34 @@ def load_bloom(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# Counting over converted files ----------------------------------------------------------------
+
+def credits_per_year_from_avro(spark: SparkSession, path: str) -> DataFrame:
+    """``(year, count int)``: records per year over Avro credit records, schema from the files."""
+    counted = movies.credits_per_year(avro.read_avro(spark, path).select("year"))
+    return counted.select("year", F.col("count").cast("int").alias("count"))
+
+
+def credits_per_year_from_sequence(spark: SparkSession, path: str) -> DataFrame:
+    """``(year, count int)``: valid credit lines per year over the values of SequenceFiles."""
+    from spindle.sources import sequence
+
+    values = sequence.read_sequence(spark, path).select(F.col("value").cast("string").alias("line"))
+    counted = movies.credits_per_year(dl.credits(values))
+    return counted.select("year", F.col("count").cast("int").alias("count"))
+
+
+def merged_bloom_filter(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Load saved filters and OR them into one; filters of different shapes fail."""
+    return bloom.merge(records.union_merged(*[load_bloom(spark, p) for p in paths]))
+
+
+def table_row_count(spark: SparkSession, path: str, table: str = "movies") -> DataFrame:
+    """Register ``table`` over the tab-separated credit files at ``path`` and count its rows."""
+    tables.create_external_table(spark, table, path)
+    return tables.table_count(spark, table)
+
+
 # Reference SQL (DuckDB dialect) over the line tables registered as views under their names.
 # Each constant states what the report of the same name returns; tests compare the two.
 
