@@ -18,16 +18,29 @@ def num_words(num_bits: int) -> int:
     return (num_bits + 63) // 64
 
 
+def hash_a(key: Column, num_bits: int) -> Column:
+    """First hash of ``key``: its 64-bit xxHash modulo ``num_bits``; null for a null key."""
+    return F.when(key.isNotNull(), F.pmod(F.xxhash64(key), F.lit(int(num_bits)).cast("long")))
+
+
+def hash_b(key: Column, num_bits: int) -> Column:
+    """Second hash of ``key``: its 32-bit Murmur3 hash modulo ``num_bits``."""
+    return F.when(key.isNotNull(), F.pmod(F.hash(key).cast("long"), F.lit(int(num_bits)).cast("long")))
+
+
 def positions(key: Column, num_bits: int, num_hashes: int) -> Column:
     """Array of the ``num_hashes`` bit positions of ``key``.
 
-    Both hashes are reduced modulo ``num_bits`` first, so the sums cannot overflow; the array
-    is written out element by element so each hash is computed once per row.
+    Both hashes are reduced modulo ``num_bits`` first, so the sums cannot overflow. They are
+    computed once per row (``array_repeat`` evaluates its element once) and the positions are
+    derived from them by index, so the key expression is not re-evaluated per position.
     """
     m = F.lit(int(num_bits)).cast("long")
-    h1 = F.pmod(F.xxhash64(key), m)
-    h2 = F.pmod(F.hash(key).cast("long"), m)
-    return F.array(*[F.pmod(h1 + F.lit(i).cast("long") * h2, m) for i in range(int(num_hashes))])
+    pair = F.struct(F.pmod(F.xxhash64(key), m).alias("a"), F.pmod(F.hash(key).cast("long"), m).alias("b"))
+    return F.transform(
+        F.array_repeat(pair, int(num_hashes)),
+        lambda s, i: F.pmod(s["a"] + i.cast("long") * s["b"], m),
+    )
 
 
 def word_index(position: Column) -> Column:

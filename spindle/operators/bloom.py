@@ -1,18 +1,50 @@
 """Bloom filters over film keys, built and probed inside Spark.
 
-Building explodes each key into its bit positions and ORs bits per 64-bit word. The OR is
-combined inside every task (a per-task filter) before the shuffle, and the final filter is a
-dense array of ``ceil(num_bits / 64)`` longs whose size depends only on ``num_bits``.
+Spark computes the two hashes of every key with its own JVM hash functions. Each task then
+sets the bits of its keys in a local word array (a per-task filter, vectorised with numpy in
+``mapInPandas``) and emits only its non-zero words; a grouped ``bit_or`` merges them. The final
+filter is a dense array of ``ceil(num_bits / 64)`` longs whose size depends only on
+``num_bits``. Probing ships that array to every task and tests whole Arrow batches at once.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindle.functions import bloom as bf
 
 FILTER_SCHEMA = "num_bits int, num_hashes int, words array<bigint>"
+# Largest filter, in bytes, that is shipped to every task for probing.
+MAX_PROBE_BYTES = 256 * 1024 * 1024
+
+
+def _partial_filters(num_bits: int, num_hashes: int):
+    """The per-task step of :func:`build`: OR the bits of a task's keys into local words.
+
+    The returned function uses only numpy and pandas and is shipped by value, so executors do
+    not need this package installed.
+    """
+    n_words = (num_bits + 63) // 64
+
+    def per_task(batches):
+        words = np.zeros(n_words, dtype=np.uint64)
+        steps = np.arange(num_hashes, dtype=np.int64)
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            a = pdf["a"].to_numpy(np.int64)
+            b = pdf["b"].to_numpy(np.int64)
+            # (a + i * b) mod num_bits; a and b are already reduced modulo num_bits.
+            pos = ((a[:, None] + steps[None, :] * b[:, None]) % np.int64(num_bits)).ravel()
+            np.bitwise_or.at(words, pos >> 6, np.left_shift(np.uint64(1), (pos & 63).astype(np.uint64)))
+        nz = np.nonzero(words)[0]
+        if len(nz):
+            yield pd.DataFrame({"w": nz.astype(np.int32), "bits": words[nz].view(np.int64)})
+
+    return per_task
 
 
 def build(keys: DataFrame, key: str | Column, num_bits: int = 500, num_hashes: int = 3) -> DataFrame:
@@ -23,12 +55,11 @@ def build(keys: DataFrame, key: str | Column, num_bits: int = 500, num_hashes: i
     if num_bits <= 0 or num_hashes <= 0:
         raise ValueError("num_bits and num_hashes must be positive")
     k = F.col(key) if isinstance(key, str) else key
-    pos = keys.select(k.alias("_key")).filter(F.col("_key").isNotNull()).select(
-        F.explode(bf.positions(F.col("_key"), num_bits, num_hashes)).alias("p")
-    )
-    words = pos.groupBy(bf.word_index(F.col("p")).alias("w")).agg(
-        F.bit_or(bf.bit(F.col("p"))).alias("bits")
+    hashes = keys.select(k.alias("_key")).filter(F.col("_key").isNotNull()).select(
+        bf.hash_a(F.col("_key"), num_bits).alias("a"), bf.hash_b(F.col("_key"), num_bits).alias("b")
     )
+    partial = hashes.mapInPandas(_partial_filters(num_bits, num_hashes), "w int, bits bigint")
+    words = partial.groupBy("w").agg(F.bit_or("bits").alias("bits"))
     return dense(words, num_bits, num_hashes)
 
 
@@ -76,17 +107,33 @@ def merge(filters: DataFrame) -> DataFrame:
     )
 
 
-def probe(rows: DataFrame, key: str | Column, bloom: DataFrame) -> DataFrame:
+def probe(rows: DataFrame, key: str | Column, bloom: DataFrame, max_bytes: int = MAX_PROBE_BYTES) -> DataFrame:
     """Rows of ``rows`` whose ``key`` may be in the single-row filter ``bloom``.
 
-    The filter's two shape numbers are read first; its words enter the plan as a scalar
-    subquery, which Spark evaluates once and ships with the tasks, so ``rows`` are filtered in
-    place without a join or a shuffle.
+    The filter row is read once and shipped to every task as a broadcast value; its size is
+    ``num_bits / 8`` bytes and is checked against ``max_bytes``. Rows are filtered in place,
+    without a join or a shuffle: Spark computes the key hashes, and a vectorised pandas UDF
+    tests the bits of a whole Arrow batch at a time.
     """
-    shape = bloom.select("num_bits", "num_hashes").first()
-    if shape is None:
+    row = bloom.select("num_bits", "num_hashes", "words").first()
+    if row is None:
         raise ValueError("the Bloom filter table is empty")
+    num_bits, num_hashes = int(row["num_bits"]), int(row["num_hashes"])
+    if bf.num_words(num_bits) * 8 > max_bytes:
+        raise ValueError(f"a filter of {num_bits} bits exceeds the probe limit of {max_bytes} bytes")
+    words = rows.sparkSession.sparkContext.broadcast(np.asarray(row["words"], dtype=np.int64).view(np.uint64))
+
+    steps = np.arange(num_hashes, dtype=np.int64)
+
+    @F.pandas_udf("boolean")
+    def may_contain(a: pd.Series, b: pd.Series) -> pd.Series:
+        w = words.value
+        av, bv = a.to_numpy(np.int64), b.to_numpy(np.int64)
+        pos = (av[:, None] + steps[None, :] * bv[:, None]) % np.int64(num_bits)
+        bits = (w[pos >> 6] >> (pos & 63).astype(np.uint64)) & np.uint64(1)
+        return pd.Series(bits.all(axis=1))
+
     k = F.col(key) if isinstance(key, str) else key
-    with_words = rows.withColumn("_bloom_words", bloom.select("words").scalar())
-    test = k.isNotNull() & bf.might_contain(k, F.col("_bloom_words"), shape["num_bits"], shape["num_hashes"])
-    return with_words.filter(test).drop("_bloom_words")
+    hashed = rows.withColumn("_bloom_a", bf.hash_a(k, num_bits)).withColumn("_bloom_b", bf.hash_b(k, num_bits))
+    hit = F.when(F.col("_bloom_a").isNull(), F.lit(False)).otherwise(may_contain("_bloom_a", "_bloom_b"))
+    return hashed.filter(hit).drop("_bloom_a", "_bloom_b")
