@@ -21,7 +21,7 @@ def number_within(df: DataFrame, group: str, order: str, chunk: int | Column = D
     offset of the file split a line was read from; ``order`` then only has to increase within
     a chunk.
     """
-    cid = chunk if isinstance(chunk, Column) else F.floor(F.col(order) / chunk).cast("long")
+    cid = chunk if isinstance(chunk, Column) else F.expr(f"`{order}` div {int(chunk)}")
     with_chunk = df.withColumn("_chunk", cid)
     sizes = with_chunk.groupBy(group, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

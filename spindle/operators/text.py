@@ -85,10 +85,12 @@ def inverted_index(lines: DataFrame) -> DataFrame:
     """``(word, files)``: for each single-space token, the distinct base names of the files
     holding it, sorted in byte order and joined by ','.
 
-    Pairs are de-duplicated per task before the shuffle, so a common word costs at most one
-    row per file and task.
+    Each task keeps one set of file names per word before the single shuffle on the word, so
+    a common word costs at most one set per task and the merged set is bounded by the number
+    of files.
     """
-    return files_by_word(word_files(lines))
+    tokens = lines.select("file", F.explode(tk.single_space_tokens(F.col("line"))).alias("word"))
+    return tokens.groupBy("word").agg(F.array_join(F.array_sort(F.collect_set("file")), ",").alias("files"))
 
 
 def files_by_word(pairs: DataFrame) -> DataFrame:

@@ -12,13 +12,12 @@ def latest_weight_per_film(weights: DataFrame, order: str = "line_no") -> DataFr
     """One row per film: the weight on its line with the largest ``order`` value.
 
     ``max_by`` is combined per task before the shuffle, so a film with many corrections costs
-    one row per task. Returns ``title, year, weight`` and the winning ``order`` column.
+    one row per task; with a numeric ``order`` both aggregates have fixed-width buffers and
+    run as a hash aggregation. Returns ``title, year, weight`` and the winning ``order``.
     """
-    best = F.max_by(F.struct(F.col("weight"), F.col(order)), F.col(order))
-    return (
-        weights.groupBy(*FILM)
-        .agg(best.alias("_best"))
-        .select(*FILM, F.col("_best.weight").alias("weight"), F.col(f"_best.{order}").alias(order))
+    return weights.groupBy(*FILM).agg(
+        F.max_by("weight", order).alias("weight"),
+        F.max(order).alias(order),
     )
 
 
