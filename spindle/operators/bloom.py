@@ -137,3 +137,18 @@ def probe(rows: DataFrame, key: str | Column, bloom: DataFrame, max_bytes: int =
     hashed = rows.withColumn("_bloom_a", bf.hash_a(k, num_bits)).withColumn("_bloom_b", bf.hash_b(k, num_bits))
     hit = F.when(F.col("_bloom_a").isNull(), F.lit(False)).otherwise(may_contain("_bloom_a", "_bloom_b"))
     return hashed.filter(hit).drop("_bloom_a", "_bloom_b")
+
+
+def prefilter(rows: DataFrame, key: str | Column, bloom: DataFrame, exact_against: DataFrame | None = None) -> DataFrame:
+    """Approximate semi-join: rows whose ``key`` may be in ``bloom``.
+
+    With ``exact_against`` (a one-column DataFrame of the true keys) the survivors are also
+    semi-joined against it, so the result is exact; the filter has then already removed most
+    non-members before that shuffle.
+    """
+    kept = probe(rows, key, bloom)
+    if exact_against is None:
+        return kept
+    k = F.col(key) if isinstance(key, str) else key
+    truth = exact_against.select(exact_against.columns[0]).withColumnRenamed(exact_against.columns[0], "_bloom_key").distinct()
+    return kept.withColumn("_bloom_key", k).join(truth, "_bloom_key", "left_semi").drop("_bloom_key")

@@ -280,10 +280,9 @@ def bloom_prefilter_credits(
     weighted = weights(spark, data_dir)
     save_bloom(bloom.build(film_keys(weighted), "key", num_bits, num_hashes), filter_path)
     loaded = load_bloom(spark, filter_path)
-    cands = bloom.probe(credits(spark, data_dir).select("actor", "title", "year"), fl.film_key(F.col("title"), F.col("year")), loaded)
-    if exact:
-        cands = cands.join(weighted.select("title", "year").distinct(), ["title", "year"], "left_semi")
-    return cands
+    truth = film_keys(weighted) if exact else None
+    rows = credits(spark, data_dir).select("actor", "title", "year")
+    return bloom.prefilter(rows, fl.film_key(F.col("title"), F.col("year")), loaded, exact_against=truth)
 
 
 def save_bloom(filter_df: DataFrame, path: str, mode: str = "error") -> None:

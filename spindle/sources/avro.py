@@ -37,13 +37,16 @@ def record_schema(name: str, fields: list[tuple[str, T.DataType]], nullable: boo
     return json.dumps(schema)
 
 
-def read_avro(spark: SparkSession, path: str, with_position: bool = False) -> DataFrame:
+def read_avro(spark: SparkSession, path: str, with_position: bool = False, limit: int | None = None) -> DataFrame:
     """Read Avro files with the schema embedded in them.
 
     With ``with_position`` a ``position`` struct orders records by file and offset, standing
-    in for the input order of the records.
+    in for the input order of the records. ``limit`` keeps at most that many records (a
+    preview).
     """
     df = spark.read.format(AVRO).load(path)
+    if limit is not None:
+        df = df.limit(limit)
     if with_position:
         df = df.select(
             "*",

@@ -112,6 +112,42 @@ def credits_usable(lines: DataFrame, carry=None) -> DataFrame:
     return typed.filter(F.col("year").isNotNull())
 
 
+def parse_delimited(lines: DataFrame, schema, mode: str = "strict", carry=None) -> DataFrame:
+    """Typed columns from TAB-separated ``line`` values for any flat ``schema``.
+
+    ``schema`` is a list of ``(name, type)`` with types 'string', 'int' or 'double'.
+    ``mode='strict'`` keeps lines with exactly ``len(schema)`` fields once trailing empty
+    fields are dropped, keeps strings byte for byte and fails the job on a malformed number;
+    ``mode='lenient'`` keeps every line, takes fields by position, and turns empty, missing or
+    unparseable fields into null.
+    """
+    if mode not in ("strict", "lenient"):
+        raise ValueError("mode must be 'strict' or 'lenient'")
+    keep = _carried(lines, carry)
+    if mode == "strict":
+        src = lines.select(*keep, fl.strict_fields(F.col("line")).alias("_f")).filter(F.size("_f") == len(schema))
+    else:
+        src = lines.select(*keep, fl.raw_fields(F.col("line")).alias("_f"))
+    cols = []
+    for i, (name, dtype) in enumerate(schema):
+        raw = F.col("_f").getItem(i) if mode == "strict" else fl.empty_to_null(F.get(F.col("_f"), i))
+        if dtype == "string":
+            value = raw
+        elif dtype == "int":
+            value = fl.strict_int(raw, name) if mode == "strict" else fl.lenient_int(raw)
+        elif dtype == "double":
+            value = fl.strict_double(raw, name) if mode == "strict" else fl.lenient_double(raw)
+        else:
+            raise ValueError(f"unsupported type {dtype!r} for {name}")
+        cols.append(value.alias(name))
+    return src.select(*keep, *cols)
+
+
+def read_delimited(spark: SparkSession, path: str, schema, mode: str = "strict") -> DataFrame:
+    """Read a folder of TAB-separated files into typed columns; see :func:`parse_delimited`."""
+    return parse_delimited(read_lines(spark, path), schema, mode)
+
+
 def read_credits(spark: SparkSession, path: str, mode: str = "strict") -> DataFrame:
     """Credits from a folder of tab-separated files; ``mode`` is 'strict' or 'lenient'."""
     lines = read_lines(spark, path)

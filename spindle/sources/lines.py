@@ -42,3 +42,34 @@ def read_lines_with_position(spark: SparkSession, path: str) -> DataFrame:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def read_fixed_width(spark: SparkSession, path: str, layout: dict, min_length: int | None = None) -> DataFrame:
+    """Read fixed-width records: ``layout`` maps a column name to ``(first position, width)``
+    (1-based) or to ``(first position, width, type)``.
+
+    With ``min_length`` a shorter record fails the job.
+    """
+    line = F.col("value")
+    df = spark.read.text(path)
+    if min_length is not None:
+        df = df.filter(
+            F.when(F.length(line) >= min_length, F.lit(True)).otherwise(
+                F.raise_error(F.concat(F.lit(f"record shorter than {min_length} characters: "), line))
+            )
+        )
+    cols = []
+    for name, spec in layout.items():
+        col = F.substring(line, spec[0], spec[1])
+        if len(spec) > 2 and spec[2] != "string":
+            col = col.cast(spec[2])
+        cols.append(col.alias(name))
+    return df.select(*cols)
+
+
+WEATHER_LAYOUT = {"year": (16, 4), "temperature": (88, 5, "int"), "quality": (93, 1)}
+
+
+def read_weather(spark: SparkSession, path: str) -> DataFrame:
+    """``(year, temperature, quality)`` of the weather records under ``path``."""
+    return read_fixed_width(spark, path, WEATHER_LAYOUT, min_length=93)

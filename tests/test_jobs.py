@@ -231,3 +231,32 @@ def test_weight_upsert_is_idempotent(spark, tmp_dir):
     assert current == {("Alpha", 2001, 9.0, 5), ("Beta", 2001, 2.0, 2)}
     jobs.upsert_weights(spark, later, table)
     assert as_set(jobs.read_weight_table(spark, table)) == current
+
+
+def test_generic_readers(spark, credits_dir, weights_dir, tmp_dir):
+    from spindle.sources.delimited import read_delimited
+    from spindle.sources.lines import read_weather
+
+    strict = read_delimited(spark, weights_dir, [("title", "string"), ("year", "int"), ("weight", "double")])
+    assert strict.count() == 5
+    lenient = read_delimited(spark, credits_dir, [("actor", "string"), ("title", "string"), ("year", "int")], "lenient")
+    assert lenient.count() == len(CREDITS)
+    from tests.test_weather import record
+
+    folder = write_files(os.path.join(tmp_dir, "weather"), {"x-1950": [record(temp="-0042", quality="4")]})
+    assert [tuple(r) for r in read_weather(spark, folder).collect()] == [("1950", -42, "4")]
+    short = write_files(os.path.join(tmp_dir, "short"), {"x-1950": ["0" * 92]})
+    with pytest.raises(Exception, match="shorter than 93"):
+        read_weather(spark, short).collect()
+
+
+def test_prefilter_exact_equals_semi_join(spark):
+    from spindle.operators import bloom
+
+    members = spark.createDataFrame([(f"k{i}",) for i in range(0, 400, 2)], "key string")
+    rows = spark.createDataFrame([(f"k{i}", i) for i in range(400)], "key string, n int")
+    f = bloom.build(members, "key", 256, 2)  # small on purpose, so false positives occur
+    rough = bloom.prefilter(rows, "key", f)
+    exact = bloom.prefilter(rows, "key", f, exact_against=members)
+    assert rough.count() > 200
+    assert sorted(r.n for r in exact.collect()) == list(range(0, 400, 2))
