@@ -50,6 +50,20 @@ def actors_per_film(credits: DataFrame) -> DataFrame:
     return credits.groupBy(*FILM).agg(F.count_distinct("actor").alias("actors"))
 
 
+def career_span(credits: DataFrame) -> DataFrame:
+    """``(actor, first_year, last_year, films)``: the years of an actor's first and last credit
+    and the number of distinct films credited.
+
+    The distinct film count is expanded into a shuffle on (actor, title, year) first, so an
+    actor credited in a large share of all films is spread over many tasks.
+    """
+    return credits.groupBy("actor").agg(
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.count_distinct("title", "year").alias("films"),
+    )
+
+
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """``(line, copies, first_line_no)`` for each non-blank line text held by two or more rows."""
     return (

@@ -58,6 +58,16 @@ def mean_word_length(lines: DataFrame) -> DataFrame:
     )
 
 
+def word_length_histogram(lines: DataFrame) -> DataFrame:
+    """``(length, words)``: how many white-space tokens have each length in UTF-16 units."""
+    return (
+        words(lines)
+        .select(tk.utf16_length(F.col("word")).cast("int").alias("length"))
+        .groupBy("length")
+        .agg(F.count(F.lit(1)).alias("words"))
+    )
+
+
 def grep_count(lines: DataFrame, regex: str, group: int = 0) -> DataFrame:
     """``(count, match)`` for every non-overlapping match of ``regex`` (case-sensitive), or of
     capture ``group`` ('' when it did not take part); most frequent first, then by match."""

@@ -36,6 +36,17 @@ def max_temperature(records: DataFrame, strict: bool = True) -> DataFrame:
     return valid_readings(records, strict).groupBy("year").agg(F.max("temperature").alias("max_temperature"))
 
 
+def temperature_range(records: DataFrame) -> DataFrame:
+    """``(year, min_temperature, max_temperature, mean_temperature, readings)`` over valid
+    readings, in tenths of a degree; sums and counts are combined per task."""
+    return valid_readings(records).groupBy("year").agg(
+        F.min("temperature").alias("min_temperature"),
+        F.max("temperature").alias("max_temperature"),
+        F.avg("temperature").alias("mean_temperature"),
+        F.count(F.lit(1)).alias("readings"),
+    )
+
+
 def max_temperature_per_station_year(records: DataFrame) -> DataFrame:
     """``(station, year, max_temperature)`` over valid readings."""
     r = readings(records)

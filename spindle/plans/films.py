@@ -112,6 +112,11 @@ def approx_top_actors(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
     return approx.approx_top_actors(dl.credits_lenient(credit_lines(spark, data_dir), carry=()), n)
 
 
+def actor_career_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per actor: the first and last year credited and the number of distinct films."""
+    return movies.career_span(credits(spark, data_dir))
+
+
 # Weights ------------------------------------------------------------------------------------
 
 def read_weight_lines_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -422,3 +427,6 @@ SELECT actor, title AS movie, year FROM (
   FROM ({_CREDIT_FIELDS_SQL}) WHERE len(f) = 3) WHERE year IS NOT NULL"""
 MOVIES_TABLE_COUNT_SQL = "SELECT count(*) AS count FROM credit_lines"
 CREDIT_COUNTS_PER_YEAR_INT_SQL = f"SELECT year, CAST(count(*) AS INTEGER) AS count FROM ({_VALID_CREDITS_SQL}) GROUP BY year"
+ACTOR_CAREER_SPAN_SQL = f"""
+SELECT actor, min(year) AS first_year, max(year) AS last_year, count(DISTINCT (title, year)) AS films
+FROM ({_VALID_CREDITS_SQL}) GROUP BY actor"""

@@ -44,6 +44,11 @@ def max_temperature_per_station_year(spark: SparkSession, data_dir: str) -> Data
     return wx.max_temperature_per_station_year(weather_lines(spark, data_dir).select("line"))
 
 
+def temperature_range_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest, highest and mean valid temperature and the number of valid readings per year."""
+    return wx.temperature_range(weather_lines(spark, data_dir).select("line"))
+
+
 # Reference SQL (DuckDB dialect) over ``weather_lines``; tests compare each report with it.
 
 _READINGS_SQL = """
@@ -65,3 +70,7 @@ FROM weather_lines
 WHERE CAST(substring(line, 16, 4) AS INTEGER) < CAST(regexp_extract(file, '[^-]*$') AS INTEGER)"""
 MAX_TEMPERATURE_PER_STATION_YEAR_SQL = f"""
 SELECT station, year, max(temperature) AS max_temperature FROM ({_VALID_SQL}) GROUP BY station, year"""
+TEMPERATURE_RANGE_PER_YEAR_SQL = f"""
+SELECT year, min(temperature) AS min_temperature, max(temperature) AS max_temperature,
+       avg(temperature) AS mean_temperature, count(*) AS readings
+FROM ({_VALID_SQL}) GROUP BY year"""

@@ -197,3 +197,8 @@ def test_count_reducer_over_partitions(spark):
     rows = ["Cooper, Chris (I)\tSeabiscuit\t2003"] * 9
     lines = line_table(spark, rows).repartition(3)
     assert as_list(movies.credits_per_year(dl.credits(lines))) == [(2003, 9)]
+
+
+def test_career_span(credit_lines):
+    got = as_set(movies.career_span(dl.credits(credit_lines)))
+    assert got == {("Ann", 2001, 2001, 2), ("Bob", 2001, 2001, 1), ("Cy", 2003, 2003, 1), ("", 2003, 2003, 1)}

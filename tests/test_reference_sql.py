@@ -55,6 +55,9 @@ CASES = {
     "dedupe_weather_records": (weather.dedupe_weather_records, weather.DEDUPE_WEATHER_RECORDS_SQL),
     "late_weather_records": (weather.late_weather_records, weather.LATE_WEATHER_RECORDS_SQL),
     "max_temperature_per_station_year": (weather.max_temperature_per_station_year, weather.MAX_TEMPERATURE_PER_STATION_YEAR_SQL),
+    "temperature_range_per_year": (weather.temperature_range_per_year, weather.TEMPERATURE_RANGE_PER_YEAR_SQL),
+    "actor_career_span": (films.actor_career_span, films.ACTOR_CAREER_SPAN_SQL),
+    "word_length_histogram": (text.word_length_histogram, text.WORD_LENGTH_HISTOGRAM_SQL),
     "sort_records": (records.sort_records, records.ALL_RECORDS_SQL),
     "total_order_sort": (records.total_order_sort, records.ALL_RECORDS_SQL),
 }

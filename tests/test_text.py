@@ -96,3 +96,9 @@ def test_top_words_and_words_per_file(lines):
 def test_repeated_lines_count_each_time(spark):
     df = text_table(spark, [("f", "x y"), ("f", "x y"), ("g", "x")])
     assert counts(tx.word_count(df)) == {"x": 3, "y": 2}
+
+
+def test_word_length_histogram(spark, lines):
+    assert as_set(tx.word_length_histogram(lines)) == {(3, 3), (4, 2), (5, 2)}
+    emoji = text_table(spark, [("e", "a\U0001F600 bb b")])
+    assert as_set(tx.word_length_histogram(emoji)) == {(3, 1), (2, 1), (1, 1)}

@@ -77,3 +77,9 @@ def test_dedupe_keeps_smallest_file(spark):
 def test_station_year_maximum(records):
     got = as_set(wx.max_temperature_per_station_year(records))
     assert ("100001", "1951", 100) in got and ("100000", "1951", 500) in got
+
+
+def test_temperature_range(records):
+    got = {r[0]: r[1:] for r in as_list(wx.temperature_range(records))}
+    assert got["1950"] == (-9999, 311, (311 - 9999) / 2, 2)
+    assert got["1951"] == (-20, 500, (-20 - 10 + 500 + 100) / 4, 4)
