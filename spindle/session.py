@@ -29,7 +29,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Streaming state, staged tables and saved filters live below it, so they survive the loss
-    of any executor. The setting is read from the session; it is never invented here.
+    of any executor. The folder is read from the session (``setCheckpointDir`` or
+    ``spark.checkpoint.dir``). Only when neither is set, a ``_checkpoints`` folder below the
+    session's table storage (``spark.sql.warehouse.dir``) is registered as the checkpoint
+    folder and used.
     """
     jsc = spark.sparkContext._jsc
     current = jsc.sc().getCheckpointDir()
@@ -38,9 +41,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-    )
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not warehouse:
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
+    return jsc.sc().getCheckpointDir().get()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
