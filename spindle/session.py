@@ -12,11 +12,14 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Streaming state (word counts, per-film weights, seen word/file pairs) can outgrow memory.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
 def get_session(master: str | None = None, app_name: str = "spindle", conf: dict | None = None) -> SparkSession:
-    """Return the active session, or build one with adaptive execution and UTC time."""
+    """Return the active session, or build one with adaptive execution, UTC time and a
+    RocksDB state store for streaming jobs."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
