@@ -74,7 +74,8 @@ def optimal_size(keys: int, fpp: float) -> tuple[int, int]:
         raise ValueError("fpp must lie strictly between 0 and 1")
     n = max(int(keys), 0)
     num_bits = max(64, math.ceil(-n * math.log(fpp) / (math.log(2) ** 2)))
-    num_hashes = max(1, round(num_bits / n * math.log(2))) if n else 1
+    # Half rounds up (Python's round() would round it to even).
+    num_hashes = max(1, math.floor(num_bits / n * math.log(2) + 0.5)) if n else 1
     return num_bits, num_hashes
 
 
