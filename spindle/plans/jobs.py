@@ -2,8 +2,9 @@
 
 Each function takes the input path(s), the output path and the job's parameters. Outputs that
 a job promises in order are written globally sorted, so the part files read in name order
-hold the sorted rows. By default an existing output folder is an error; jobs documented to
-replace their output use Spark's overwrite save mode.
+hold the sorted rows. An existing output folder is an error: the library never deletes a
+folder it was handed. Jobs that are often re-run take ``mode``, Spark's save mode, so the
+caller may choose ``"overwrite"`` explicitly.
 """
 
 from __future__ import annotations
@@ -71,9 +72,9 @@ def busy_years(spark: SparkSession, src: str, dst: str, min_count: int | None =
     write_tsv(movies.busy_years(dl.read_credits(spark, src), n), dst, order_by="year")
 
 
-def top_actors(spark: SparkSession, src: str, dst: str, n: int = 10) -> None:
-    """Write ``actor<TAB>count`` of the ``n`` most credited actors, replacing ``dst``."""
-    write_tsv(movies.top_actors(dl.read_credits(spark, src, "lenient"), n), dst, mode="overwrite", order_by=[F.desc("count"), "actor"])
+def top_actors(spark: SparkSession, src: str, dst: str, n: int = 10, mode: str = "error") -> None:
+    """Write ``actor<TAB>count`` of the ``n`` most credited actors."""
+    write_tsv(movies.top_actors(dl.read_credits(spark, src, "lenient"), n), dst, mode=mode, order_by=[F.desc("count"), "actor"])
 
 
 def quarantine_credits(spark: SparkSession, src: str, good_dst: str, bad_dst: str) -> dict:
@@ -138,18 +139,18 @@ def sequence_credits_per_year(spark: SparkSession, src: str, dst: str) -> None:
     sequence.write_sequence(counts.orderBy("year"), dst, "year", "count", "int", "int")
 
 
-def credits_to_avro(spark: SparkSession, src: str, dst: str) -> None:
-    """Write valid credit lines as Avro ``Movie`` records (deflate level 9), replacing ``dst``."""
+def credits_to_avro(spark: SparkSession, src: str, dst: str, mode: str = "error") -> None:
+    """Write valid credit lines as Avro ``Movie`` records (deflate level 9), in input order."""
     credits = dl.credits(read_lines_with_position(spark, src)).orderBy("position")
-    avro.write_avro(credits.select("title", "actor", "year"), dst, "Movie", MOVIE_SCHEMA, "deflate", 9, mode="overwrite")
+    avro.write_avro(credits.select("title", "actor", "year"), dst, "Movie", MOVIE_SCHEMA, "deflate", 9, mode=mode)
 
 
-def weights_to_avro(spark: SparkSession, src: str, dst: str) -> None:
+def weights_to_avro(spark: SparkSession, src: str, dst: str, mode: str = "error") -> None:
     """Write valid weight lines as Avro ``MovieWeights`` records (weight as float, deflate
-    level 9), replacing ``dst``."""
+    level 9), in input order."""
     weights = dl.weights(read_lines_with_position(spark, src)).orderBy("position")
     out = weights.select("title", "year", F.col("weight").cast("float").alias("weight"))
-    avro.write_avro(out, dst, "MovieWeights", MOVIE_WEIGHTS_SCHEMA, "deflate", 9, mode="overwrite")
+    avro.write_avro(out, dst, "MovieWeights", MOVIE_WEIGHTS_SCHEMA, "deflate", 9, mode=mode)
 
 
 def avro_credits_per_year(spark: SparkSession, src: str, dst: str, output_format: str = "text") -> None:
@@ -168,16 +169,16 @@ def merged_records(spark: SparkSession, *paths: str) -> DataFrame:
     return records.union_merged(*[avro.read_avro(spark, p) for p in paths])
 
 
-def weights_with_cast(spark: SparkSession, credits_src: str, weights_src: str, dst: str) -> None:
+def weights_with_cast(spark: SparkSession, credits_src: str, weights_src: str, dst: str, mode: str = "error") -> None:
     """Read Avro credits and weights, write one ``MovieJoin`` record per weighted film with its
-    weight and sorted cast, replacing ``dst``. The last weight record of a film wins."""
+    weight and sorted cast. The last weight record of a film wins."""
     credits = avro.read_avro(spark, credits_src).select("title", "actor", "year")
     weights = avro.read_avro(spark, weights_src, with_position=True).select(
         "title", "year", F.col("weight").cast("double").alias("weight"), "position"
     )
     current = wt.latest_weight_per_film(weights, order="position")
     out = joins.weights_with_cast(credits, current)
-    avro.write_avro(out, dst, "MovieJoin", MOVIE_JOIN_SCHEMA, mode="overwrite")
+    avro.write_avro(out, dst, "MovieJoin", MOVIE_JOIN_SCHEMA, mode=mode)
 
 
 def search_credits_with_weight(spark: SparkSession, weights_src: str, src: str, dst: str, regex: str) -> None:
@@ -188,16 +189,16 @@ def search_credits_with_weight(spark: SparkSession, weights_src: str, src: str,
     write_tsv(joins.search_credits_with_weight(dl.read_credits(spark, src), current, regex), dst)
 
 
-def top_weighted_credits(spark: SparkSession, weights_src: str, credits_src: str, dst: str, n: int = 10) -> None:
-    """Write the credits of the ``n`` highest-weighted rows as TSV, replacing ``dst``."""
+def top_weighted_credits(spark: SparkSession, weights_src: str, credits_src: str, dst: str, n: int = 10, mode: str = "error") -> None:
+    """Write the credits of the ``n`` highest-weighted rows as TSV."""
     out = joins.top_weighted_credits(dl.read_weights(spark, weights_src, "lenient"), dl.read_credits(spark, credits_src, "lenient"), n)
-    write_tsv(out, dst, mode="overwrite")
+    write_tsv(out, dst, mode=mode)
 
 
-def top_weighted_with_cast(spark: SparkSession, weights_src: str, credits_src: str, dst: str, n: int = 10) -> None:
-    """Write the ``n`` highest-weighted rows with their actors as a bag, replacing ``dst``."""
+def top_weighted_with_cast(spark: SparkSession, weights_src: str, credits_src: str, dst: str, n: int = 10, mode: str = "error") -> None:
+    """Write the ``n`` highest-weighted rows with their actors as a bag."""
     out = joins.top_weighted_with_cast(dl.read_weights(spark, weights_src, "lenient"), dl.read_credits(spark, credits_src, "lenient"), n)
-    write_tsv(out, dst, mode="overwrite", order_by=[F.desc("weight"), "title", "year"])
+    write_tsv(out, dst, mode=mode, order_by=[F.desc("weight"), "title", "year"])
 
 
 def max_weight_per_year(spark: SparkSession, src: str, dst: str) -> None:
