@@ -34,6 +34,15 @@ def read_text_output(folder) -> list[str]:
     return out
 
 
+def in_folder(folder: str):
+    """A function naming paths inside ``folder``."""
+
+    def path(name: str) -> str:
+        return os.path.join(folder, name)
+
+    return path
+
+
 def _header(folder: str) -> bytes:
     part = sorted(glob.glob(os.path.join(folder, "part-*.avro")))[0]
     with open(part, "rb") as fh:
@@ -260,3 +269,64 @@ def test_prefilter_exact_equals_semi_join(spark):
     exact = bloom.prefilter(rows, "key", f, exact_against=members)
     assert rough.count() > 200
     assert sorted(r.n for r in exact.collect()) == list(range(0, 400, 2))
+
+
+def test_text_and_weather_jobs_write_expected_lines(spark, tmp_dir):
+    from tests.test_weather import record
+
+    text = write_files(os.path.join(tmp_dir, "text"), {"a.txt": ["The cat, the  hat.", ""], "b.txt": ["the cat's (hat) ", "   "]})
+    out = in_folder(tmp_dir)
+    jobs.word_count(spark, text, out("wc"))
+    assert read_text_output(out("wc")) == ["(hat)\t1", "The\t1", "cat's\t1", "cat,\t1", "hat.\t1", "the\t2"]
+    jobs.frequent_words(spark, text, out("fw"), min_count=1)
+    assert read_text_output(out("fw")) == ["cat\t2", "the\t2"]
+    jobs.mean_word_length(spark, text, out("mean"))
+    assert read_text_output(out("mean")) == [f"7\t27\t{27 / 7}"]
+    jobs.grep_count(spark, text, out("grep"), "([ch])at", 1)
+    assert read_text_output(out("grep")) == ["2\tc", "2\th"]
+    jobs.inverted_index(spark, text, out("ii"))
+    assert read_text_output(out("ii"))[:2] == ["\ta.txt", "(hat)\tb.txt"]
+    jobs.search_lines(spark, text, out("search"), "HAT\\.")
+    assert read_text_output(out("search")) == ["a.txt\tThe cat, the  hat."]
+    weather = write_files(os.path.join(tmp_dir, "weather"), {"s-1950": [record(temp="+0011"), record(date="19490101", temp="-0005")]})
+    jobs.max_temperature(spark, weather, out("maxt"))
+    assert read_text_output(out("maxt")) == ["1949\t-5", "1950\t11"]
+
+
+def test_film_jobs_write_expected_lines(spark, credits_dir, weights_dir, tmp_dir):
+    out = in_folder(tmp_dir)
+    jobs.credits_per_actor(spark, credits_dir, out("actors"))
+    assert read_text_output(out("actors")) == ["\t1", "Ann\t3", "Bob\t1", "Cy\t1"]
+    jobs.top_actors(spark, credits_dir, out("top"), n=2)
+    assert read_text_output(out("top")) == ["Ann\t3", "Bob\t1"]
+    jobs.max_weight_per_year(spark, weights_dir, out("maxw"))
+    assert read_text_output(out("maxw")) == ["2001\t7.5", "2002\t9.0", "2003\t-1.5"]
+    jobs.sort_movies(spark, weights_dir, out("sortm"), by="title")
+    assert read_text_output(out("sortm")) == ["2001\tAlpha", "2001\tBeta", "2001\tBeta", "2003\tGamma", "2002\tOmega"]
+    jobs.sort_by_year_title(spark, weights_dir, out("syt"))
+    assert read_text_output(out("syt")) == ["2001\tAlpha", "2001\tBeta", "2002\tOmega", "2003\tGamma"]
+    jobs.search_credits_with_weight(spark, weights_dir, credits_dir, out("grepw"), "ann")
+    assert sorted(read_text_output(out("grepw"))) == ["Ann\tAlpha\t2001\t7.5", "Ann\tAlpha\t2001\t7.5", "Ann\tBeta\t2001\t4.25"]
+    jobs.top_weighted_credits(spark, weights_dir, credits_dir, out("twc"), n=2)
+    assert sorted(read_text_output(out("twc"))) == ["Alpha\t2001\t7.5\tAnn", "Alpha\t2001\t7.5\tAnn", "Alpha\t2001\t7.5\tBob"]
+    jobs.top_weighted_with_cast(spark, weights_dir, credits_dir, out("twa"), n=2)
+    assert read_text_output(out("twa")) == ["Omega\t2002\t9.0\t{}", "Alpha\t2001\t7.5\t{(Ann),(Ann),(Bob)}"]
+    with pytest.raises(Exception):
+        jobs.top_actors(spark, credits_dir, out("top"), n=2)
+    jobs.top_actors(spark, credits_dir, out("top"), n=1, mode="overwrite")
+    assert read_text_output(out("top")) == ["Ann\t3"]
+
+
+def test_bloom_jobs(spark, credits_dir, tmp_dir):
+    one, two, merged = (os.path.join(tmp_dir, n) for n in ("f1", "f2", "merged"))
+    first = write_files(os.path.join(tmp_dir, "c1"), {"a": CREDITS[:3]})
+    second = write_files(os.path.join(tmp_dir, "c2"), {"b": CREDITS[3:6]})
+    jobs.build_bloom_filter(spark, first, one, num_bits=640, num_hashes=3)
+    jobs.build_bloom_filter(spark, second, two, num_bits=640, num_hashes=3)
+    jobs.merge_bloom_filters(spark, [one, two], merged)
+    whole = os.path.join(tmp_dir, "whole")
+    jobs.build_bloom_filter(spark, credits_dir, whole, num_bits=640, num_hashes=3)
+    assert avro.read_avro(spark, merged).first().words == avro.read_avro(spark, whole).first().words
+    hits = os.path.join(tmp_dir, "hits")
+    jobs.bloom_prefilter(spark, merged, credits_dir, hits)
+    assert len(read_text_output(hits)) == 6  # every valid credit line, no false negatives
