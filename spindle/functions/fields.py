@@ -9,7 +9,7 @@ Two reading regimes exist:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An int field: optional sign, ASCII digits, nothing else (no spaces).
@@ -43,18 +43,26 @@ def lenient_double(text: Column) -> Column:
 
 def strict_int(text: Column, what: str) -> Column:
     """Like :func:`lenient_int`, but a bad value raises an error that fails the job."""
-    parsed = lenient_int(text)
-    return F.when(parsed.isNotNull(), parsed).otherwise(
-        F.raise_error(F.concat(F.lit(f"malformed {what}: '"), F.coalesce(text, F.lit("")), F.lit("'")))
-    )
+    return F.coalesce(lenient_int(text), _fail(text, what).cast("int"))
 
 
 def strict_double(text: Column, what: str) -> Column:
     """Like :func:`lenient_double`, but a bad value raises an error that fails the job."""
-    parsed = lenient_double(text)
-    return F.when(parsed.isNotNull(), parsed).otherwise(
-        F.raise_error(F.concat(F.lit(f"malformed {what}: '"), F.coalesce(text, F.lit("")), F.lit("'")))
-    )
+    return F.coalesce(lenient_double(text), _fail(text, what).cast("double"))
+
+
+def _fail(text: Column, what: str) -> Column:
+    return F.raise_error(F.concat(F.lit(f"malformed {what}: '"), F.coalesce(text, F.lit("")), F.lit("'")))
+
+
+def with_fields(df: DataFrame, keep, fields: Column, name: str = "_f") -> DataFrame:
+    """``df`` reduced to the ``keep`` columns plus the split ``fields`` as column ``name``.
+
+    The split array comes out of a one-element generator, so it is computed once per row:
+    Catalyst pushes later filters (including the not-null checks it infers for join keys)
+    down to this point but cannot copy the split expression into them.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(fields.alias(name)))))
 
 
 def empty_to_null(text: Column) -> Column:

@@ -22,8 +22,7 @@ def classify_credit_lines(lines: DataFrame) -> DataFrame:
     """Every credit line with ``reason``: null for a good line, 'field_count' when the field
     count is not three, 'bad_year' when the year is not an int. Typed ``actor, title, year``
     are filled for good lines."""
-    f = fl.strict_fields(F.col("line"))
-    with_f = lines.select("*", f.alias("_f"))
+    with_f = fl.with_fields(lines, lines.columns, fl.strict_fields(F.col("line")))
     three = F.size("_f") == 3
     year = F.when(three, fl.lenient_int(F.col("_f").getItem(2)))
     return with_f.select(

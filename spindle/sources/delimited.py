@@ -34,7 +34,7 @@ def credits(lines: DataFrame, carry=None) -> DataFrame:
     used; jobs that never read the year never fail on it.
     """
     keep = _carried(lines, carry)
-    parts = lines.select(*keep, fl.strict_fields(F.col("line")).alias("_f")).filter(F.size("_f") == 3)
+    parts = fl.with_fields(lines, keep, fl.strict_fields(F.col("line"))).filter(F.size("_f") == 3)
     return parts.select(
         *keep,
         F.col("_f").getItem(0).alias("actor"),
@@ -49,8 +49,8 @@ def credits_lenient(lines: DataFrame, carry=None) -> DataFrame:
     An empty, missing or unparseable field is null; no line is dropped.
     """
     keep = _carried(lines, carry)
-    f = fl.raw_fields(F.col("line"))
-    return lines.select(
+    f = F.col("_f")
+    return fl.with_fields(lines, keep, fl.raw_fields(F.col("line"))).select(
         *keep,
         fl.empty_to_null(F.get(f, 0)).alias("actor"),
         fl.empty_to_null(F.get(f, 1)).alias("title"),
@@ -65,7 +65,7 @@ def weights(lines: DataFrame, carry=None) -> DataFrame:
     weight in a valid line fails the job when that column is used.
     """
     keep = _carried(lines, carry)
-    parts = lines.select(*keep, fl.strict_fields(F.col("line")).alias("_f")).filter(F.size("_f") == 3)
+    parts = fl.with_fields(lines, keep, fl.strict_fields(F.col("line"))).filter(F.size("_f") == 3)
     return parts.select(
         *keep,
         F.col("_f").getItem(0).alias("title"),
@@ -77,8 +77,8 @@ def weights(lines: DataFrame, carry=None) -> DataFrame:
 def weights_lenient(lines: DataFrame, carry=None) -> DataFrame:
     """Every line as ``(title, year, weight)``; bad or missing fields are null."""
     keep = _carried(lines, carry)
-    f = fl.raw_fields(F.col("line"))
-    return lines.select(
+    f = F.col("_f")
+    return fl.with_fields(lines, keep, fl.raw_fields(F.col("line"))).select(
         *keep,
         fl.empty_to_null(F.get(f, 0)).alias("title"),
         fl.lenient_int(fl.empty_to_null(F.get(f, 1))).alias("year"),
@@ -89,7 +89,7 @@ def weights_lenient(lines: DataFrame, carry=None) -> DataFrame:
 def weights_usable(lines: DataFrame, carry=None) -> DataFrame:
     """Valid weight lines whose year and weight both parse; other lines are skipped, not fatal."""
     keep = _carried(lines, carry)
-    parts = lines.select(*keep, fl.strict_fields(F.col("line")).alias("_f")).filter(F.size("_f") == 3)
+    parts = fl.with_fields(lines, keep, fl.strict_fields(F.col("line"))).filter(F.size("_f") == 3)
     typed = parts.select(
         *keep,
         F.col("_f").getItem(0).alias("title"),
@@ -102,7 +102,7 @@ def weights_usable(lines: DataFrame, carry=None) -> DataFrame:
 def credits_usable(lines: DataFrame, carry=None) -> DataFrame:
     """Valid credit lines whose year parses; other lines are skipped, not fatal."""
     keep = _carried(lines, carry)
-    parts = lines.select(*keep, fl.strict_fields(F.col("line")).alias("_f")).filter(F.size("_f") == 3)
+    parts = fl.with_fields(lines, keep, fl.strict_fields(F.col("line"))).filter(F.size("_f") == 3)
     typed = parts.select(
         *keep,
         F.col("_f").getItem(0).alias("actor"),
@@ -125,9 +125,9 @@ def parse_delimited(lines: DataFrame, schema, mode: str = "strict", carry=None)
         raise ValueError("mode must be 'strict' or 'lenient'")
     keep = _carried(lines, carry)
     if mode == "strict":
-        src = lines.select(*keep, fl.strict_fields(F.col("line")).alias("_f")).filter(F.size("_f") == len(schema))
+        src = fl.with_fields(lines, keep, fl.strict_fields(F.col("line"))).filter(F.size("_f") == len(schema))
     else:
-        src = lines.select(*keep, fl.raw_fields(F.col("line")).alias("_f"))
+        src = fl.with_fields(lines, keep, fl.raw_fields(F.col("line")))
     cols = []
     for i, (name, dtype) in enumerate(schema):
         raw = F.col("_f").getItem(i) if mode == "strict" else fl.empty_to_null(F.get(F.col("_f"), i))
