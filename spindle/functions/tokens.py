@@ -22,6 +22,14 @@ TOKENIZERS = {
     "quotes_parens": QUOTES_PARENS,
 }
 
+# The same tokenizers as runs of separators: splitting on them and dropping empty pieces gives
+# the same tokens, and is cheaper than extracting every match.
+SEPARATORS = {
+    "whitespace": "[ \t\n\r\f]+",
+    "punctuation": "[ \t\n\r\f,.:;?!\\[\\]']+",
+    "quotes_parens": '[ ",()*]+',
+}
+
 
 def pattern_for(tokenizer: str) -> str:
     try:
@@ -35,6 +43,13 @@ def tokens(line: Column, tokenizer: str = "whitespace") -> Column:
     return F.regexp_extract_all(line, F.lit(pattern_for(tokenizer)), 0)
 
 
+def pieces(line: Column, tokenizer: str = "whitespace") -> Column:
+    """``line`` split on runs of the tokenizer's separators; may hold empty pieces at the ends,
+    which callers drop after exploding."""
+    pattern_for(tokenizer)
+    return F.split(line, SEPARATORS[tokenizer], -1)
+
+
 def single_space_tokens(line: Column) -> Column:
     """Split on single spaces the way Java's ``split(" ")`` does.
 

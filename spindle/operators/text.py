@@ -14,7 +14,8 @@ from spindle.functions import tokens as tk
 
 def words(lines: DataFrame, tokenizer: str = "whitespace", keep=()) -> DataFrame:
     """One row ``word`` per token occurrence, with the columns in ``keep``."""
-    return lines.select(*keep, F.explode(tk.tokens(F.col("line"), tokenizer)).alias("word"))
+    exploded = lines.select(*keep, F.explode(tk.pieces(F.col("line"), tokenizer)).alias("word"))
+    return exploded.filter(F.col("word") != "")
 
 
 def word_count(lines: DataFrame, tokenizer: str = "whitespace") -> DataFrame:
