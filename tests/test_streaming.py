@@ -90,3 +90,17 @@ def test_credit_counts_skip_bad_years(spark, tmp_dir):
     sj.run_to_end(sj.start_keyed(sj.credits_per_year_updates(lines), ck, out))
     assert as_set(kt.read_current(spark, out, ["year"])) == {(2001, 2)}
     assert dl.credits_usable(df).count() == 2
+
+
+def test_stream_of_text_files_and_compaction(spark, tmp_dir):
+    src, ck, out, snap = (os.path.join(tmp_dir, d) for d in ("in", "ck", "out", "snap"))
+    os.makedirs(src)
+    for i, body in enumerate(["a b a\n\n", "b c\nc c\n"]):
+        with open(os.path.join(src, f"doc {i}.txt"), "w", encoding="utf-8") as fh:
+            fh.write(body)
+        lines = sj.stream_lines(spark, src, max_files_per_trigger=1)
+        sj.run_to_end(sj.start_keyed(sj.word_count_updates(lines), ck, out))
+    want = {("a", 2), ("b", 2), ("c", 3)}
+    assert as_set(kt.read_current(spark, out, ["word"])) == want
+    kt.compact(spark, out, ["word"], snap)
+    assert as_set(kt.read_current(spark, snap, ["word"])) == want
