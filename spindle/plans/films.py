@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.functions import fields as fl
-from spindle.operators import approx, bloom, joins, movies, records, weights as wt
+from spindle.functions.bloom import optimal_size
+from spindle.operators import approx, bloom, joins, movies, ordering, records, weights as wt
+from spindle.operators.numbering import number_within
+from spindle.session import work_dir
+from spindle.sources import avro, sequence, tables
 from spindle.sources import delimited as dl
-from spindle.sources import avro, tables
 from spindle.sources.lines import read_table
-from spindle.session import work_dir
 
 CREDITS = "credit_lines"
 WEIGHTS = "weight_lines"
@@ -142,16 +144,12 @@ def top_weighted_films(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
 
 def sort_by_year_title(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Distinct (year, title) of valid weight lines, ordered by year then title."""
-    from spindle.operators.ordering import sort_by_year_title as sort_op
-
-    return sort_op(weights(spark, data_dir).select("year", "title"), partitions)
+    return ordering.sort_by_year_title(weights(spark, data_dir).select("year", "title"), partitions)
 
 
 def sort_movies(spark: SparkSession, data_dir: str, by: str = "year") -> DataFrame:
     """(year, title) of every valid weight line, ordered by ``by``."""
-    from spindle.operators.ordering import sort_movies as sort_op
-
-    return sort_op(weights(spark, data_dir).select("year", "title"), by)
+    return ordering.sort_movies(weights(spark, data_dir).select("year", "title"), by)
 
 
 # Joins -------------------------------------------------------------------------------------
@@ -228,8 +226,6 @@ def merged_credit_weight_records(spark: SparkSession, data_dir: str) -> DataFram
 
 def credits_to_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(file, key, value)``: every credit line keyed by its 1-based position in its file."""
-    from spindle.operators.numbering import number_within
-
     return number_within(credit_lines(spark, data_dir), "file", "line_no").select(
         "file", F.col("number").cast("int").alias("key"), F.col("line").alias("value")
     )
@@ -258,8 +254,6 @@ def build_bloom_filter(spark: SparkSession, data_dir: str, num_bits: int = 500,
 
 def sized_bloom_filter(spark: SparkSession, data_dir: str, fpp: float = 0.01) -> DataFrame:
     """A Bloom filter of film keys sized for ``fpp`` from the exact number of distinct keys."""
-    from spindle.functions.bloom import optimal_size
-
     keys = film_keys(credits(spark, data_dir))
     n = keys.agg(F.count_distinct("key").alias("n")).first()["n"]
     num_bits, num_hashes = optimal_size(n, fpp)
@@ -312,8 +306,6 @@ def credits_per_year_from_avro(spark: SparkSession, path: str) -> DataFrame:
 
 def credits_per_year_from_sequence(spark: SparkSession, path: str) -> DataFrame:
     """``(year, count int)``: valid credit lines per year over the values of SequenceFiles."""
-    from spindle.sources import sequence
-
     values = sequence.read_sequence(spark, path).select(F.col("value").cast("string").alias("line"))
     counted = movies.credits_per_year(dl.credits(values))
     return counted.select("year", F.col("count").cast("int").alias("count"))

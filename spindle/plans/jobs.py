@@ -9,7 +9,7 @@ caller may choose ``"overwrite"`` explicitly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -116,7 +116,7 @@ def credits_to_sequence(spark: SparkSession, src: str, dst: str) -> None:
     n_files = names.count()
     if n_files == 0:
         raise ValueError(f"no input lines under {src}")
-    ranks = names.select("file", (F.dense_rank().over(_by_name()) - 1).alias("_pid"))
+    ranks = names.select("file", (F.dense_rank().over(Window.orderBy("file")) - 1).alias("_pid"))
     placed = numbered.join(broadcast_if_small(ranks), "file")
     ordered = placed.repartitionById(n_files, "_pid").sortWithinPartitions("line_no")
     sequence.write_sequence(
@@ -125,12 +125,6 @@ def credits_to_sequence(spark: SparkSession, src: str, dst: str) -> None:
     )
 
 
-def _by_name():
-    from pyspark.sql import Window
-
-    return Window.orderBy("file")
-
-
 def sequence_credits_per_year(spark: SparkSession, src: str, dst: str) -> None:
     """Count valid credit lines per year from the values of SequenceFiles (keys ignored) and
     write an int/int SequenceFile of ``(year, count)``."""
