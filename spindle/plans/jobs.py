@@ -213,6 +213,29 @@ def sort_movies(spark: SparkSession, src: str, dst: str, by: str = "year") -> No
     write_tsv(ordering.sort_movies(films, by), dst)
 
 
+def prepare_film_tables(
+    spark: SparkSession,
+    credits_lines: DataFrame,
+    weight_lines: DataFrame,
+    location: str,
+    buckets: int,
+    prefix: str = "film",
+) -> tuple[DataFrame, DataFrame]:
+    """Parse a credit dump and a weight file once and save them as tables bucketed by the film
+    key ``(title, year)``: ``<prefix>_credits`` (valid credits with ``line_no``) and
+    ``<prefix>_weights`` (the current weight of each film).
+
+    Reports that join or group the two by film then read both sides without a shuffle, e.g.
+    ``joins.weights_with_cast(spark.table("film_credits"), spark.table("film_weights"))``.
+    """
+    credits = dl.credits(credits_lines).select("line_no", "actor", "title", "year")
+    current = wt.latest_weight_per_film(dl.weights(weight_lines))
+    base = location.rstrip("/")
+    c = tables.save_bucketed(credits, f"{prefix}_credits", ["title", "year"], buckets, f"{base}/{prefix}_credits")
+    w = tables.save_bucketed(current, f"{prefix}_weights", ["title", "year"], buckets, f"{base}/{prefix}_weights")
+    return c, w
+
+
 def movies_table_count(spark: SparkSession, src: str, table: str = "movies") -> DataFrame:
     """Register ``table`` over the credit files at ``src`` in place and return its row count."""
     tables.create_external_table(spark, table, src)

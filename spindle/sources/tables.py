@@ -89,3 +89,17 @@ def create_partitioned_table(spark: SparkSession, name: str, path: str, partitio
 def table_count(spark: SparkSession, name: str) -> DataFrame:
     """One row ``count``: the number of rows of table ``name``."""
     return spark.table(name).agg(F.count(F.lit(1)).alias("count"))
+
+
+def save_bucketed(df: DataFrame, name: str, keys, buckets: int, path: str | None = None) -> DataFrame:
+    """Save ``df`` as catalog table ``name`` bucketed and sorted by ``keys``.
+
+    Two tables bucketed the same way on the join keys are joined, and grouped by those keys,
+    without a shuffle. With ``path`` the files live at that location (an external table).
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    writer = df.write.mode("error").format("parquet").bucketBy(buckets, *keys).sortBy(*keys)
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
+    return df.sparkSession.table(name)

@@ -63,3 +63,23 @@ def test_no_row_at_a_time_python_udfs(spark, folder):
             if name in ("movies_partitioned_table", "bloom_prefilter_credits", "sized_bloom_filter"):
                 continue  # these write files or run a sizing job while building the plan
             assert "BatchEvalPython" not in plan_of(fn(spark, folder)), name
+
+
+def test_bucketed_film_tables_join_without_a_shuffle(spark, folder, tmp_dir):
+    from spindle.operators import joins
+    from spindle.plans import jobs
+    from spindle.sources.lines import read_table
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        credits, current = jobs.prepare_film_tables(
+            spark, read_table(spark, folder, "credit_lines"), read_table(spark, folder, "weight_lines"), tmp_dir, 4, prefix="bucket_test"
+        )
+        out = joins.weights_with_cast(credits, current)
+        plan = plan_of(out)
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert out.count() == films.weights_with_cast(spark, folder).count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.sql("DROP TABLE IF EXISTS bucket_test_credits")
+        spark.sql("DROP TABLE IF EXISTS bucket_test_weights")
