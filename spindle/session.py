@@ -54,3 +54,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of the job ``name``."""
     return f"{checkpoint_root(spark).rstrip('/')}/spindle/{name}-{uuid.uuid4().hex}"
+
+
+def sizing_conf(input_bytes: int, cores: int, partition_bytes: int = 128 * 1024 * 1024) -> dict:
+    """Settings that keep shuffle and scan partitions near ``partition_bytes`` for an input of
+    ``input_bytes`` on ``cores`` executor cores.
+
+    The shuffle partition count is the larger of the input size over ``partition_bytes`` and
+    three waves of tasks; adaptive execution then coalesces small partitions and splits skewed
+    ones toward the same advisory size, so partitions fit in executor memory and spill little.
+    """
+    shuffle = max(int(input_bytes // partition_bytes) + 1, 3 * cores)
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
