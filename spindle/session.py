@@ -56,15 +56,19 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/spindle/{name}-{uuid.uuid4().hex}"
 
 
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
 def sizing_conf(input_bytes: int, cores: int, partition_bytes: int = 128 * 1024 * 1024) -> dict:
     """Settings that keep shuffle and scan partitions near ``partition_bytes`` for an input of
     ``input_bytes`` on ``cores`` executor cores.
 
-    The shuffle partition count is the larger of the input size over ``partition_bytes`` and
-    three waves of tasks; adaptive execution then coalesces small partitions and splits skewed
-    ones toward the same advisory size, so partitions fit in executor memory and spill little.
+    The shuffle partition count is the input size over ``partition_bytes``, at least three
+    waves of tasks and at most 100,000 (beyond that every map task writes too many tiny
+    segments); adaptive execution then coalesces small partitions and splits skewed ones toward
+    the same advisory size, so partitions fit in executor memory and spill little.
     """
-    shuffle = max(int(input_bytes // partition_bytes) + 1, 3 * cores)
+    shuffle = min(max(int(input_bytes // partition_bytes) + 1, 3 * cores), MAX_SHUFFLE_PARTITIONS)
     return {
         "spark.sql.shuffle.partitions": str(shuffle),
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
