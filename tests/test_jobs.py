@@ -13,6 +13,7 @@ from spindle.plans import films, jobs
 from spindle.sources import avro, sequence
 from tests.rows import as_list, as_set
 
+# Credit and weight lines made up for the test; some are malformed on purpose.
 CREDITS = ["Ann\tAlpha\t2001", "Bob\tAlpha\t2001", "Ann\tAlpha\t2001", "Ann\tBeta\t2001\t\t",
            "Cy\tAlpha\t2003", "\tGamma\t2003", "Dee\tDelta\t", "Eve\tDelta\t2004\tx", ""]
 WEIGHTS = ["Alpha\t2001\t7.50", "Beta\t2001\t3.0", "Beta\t2001\t4.25", "Omega\t2002\t9.0", "Gamma\t2003\t-1.5"]
@@ -220,6 +221,7 @@ def test_quarantine_splits_every_line(spark, tmp_dir):
     from tests.rows import line_table
 
     src = os.path.join(tmp_dir, "lines.parquet")
+    # A made-up line with a corrupted year.
     line_table(spark, CREDITS + ["Zed\tOmega\t20x1"]).write.parquet(src)
     counts = jobs.quarantine_credits(spark, src, os.path.join(tmp_dir, "good"), os.path.join(tmp_dir, "bad"))
     assert counts == {"good": 6, "bad": 4}
@@ -254,6 +256,7 @@ def test_generic_readers(spark, credits_dir, weights_dir, tmp_dir):
 
     folder = write_files(os.path.join(tmp_dir, "weather"), {"x-1950": [record(temp="-0042", quality="4")]})
     assert [tuple(r) for r in read_weather(spark, folder).collect()] == [("1950", -42, "4")]
+    # A made-up record one character too short.
     short = write_files(os.path.join(tmp_dir, "short"), {"x-1950": ["0" * 92]})
     with pytest.raises(Exception, match="shorter than 93"):
         read_weather(spark, short).collect()

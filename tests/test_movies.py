@@ -10,6 +10,7 @@ from spindle.operators import joins, movies, weights as wt
 from spindle.sources import delimited as dl
 from tests.rows import as_list, as_set, line_table
 
+# Credit and weight lines made up for the test; some are malformed on purpose.
 CREDITS = [
     "Ann\tAlpha\t2001",
     "Bob\tAlpha\t2001",
@@ -68,6 +69,7 @@ def test_busy_years_keeps_equal_count(credit_lines):
 
 
 def test_bad_year_fails_year_jobs_only(spark):
+    # A made-up line with a corrupted year.
     lines = line_table(spark, ["Ann\tAlpha\t20x1", "Bob\tAlpha\t2001"])
     with pytest.raises(Exception, match="malformed year"):
         movies.credits_per_year(dl.credits(lines)).collect()

@@ -84,6 +84,7 @@ def test_inverted_index_stream(spark, tmp_dir):
 
 def test_credit_counts_skip_bad_years(spark, tmp_dir):
     src, ck, out = (os.path.join(tmp_dir, d) for d in ("in", "ck", "out"))
+    # Made-up lines; the second has a corrupted year, the last too few fields.
     df = line_table(spark, ["A\tX\t2001", "B\tX\t20x1", "C\tY\t2001", "D\tZ"])
     _write_part(spark, df, src, "p0")
     lines = sj.stream_parquet_folder(spark, os.path.join(src, "*"), df.schema)

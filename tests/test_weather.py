@@ -52,6 +52,7 @@ def test_valid_readings_keep_minus_9999(records):
 
 
 def test_short_record_fails(spark):
+    # A made-up record one character too short.
     df = spark.createDataFrame([("f-1950", "0" * 92)], "file string, line string")
     with pytest.raises(Exception, match="shorter than 93"):
         wx.max_temperature(df).collect()
