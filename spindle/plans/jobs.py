@@ -289,18 +289,43 @@ def max_temperature(spark: SparkSession, src: str, dst: str) -> None:
     write_tsv(wx.max_temperature(read_lines(spark, src)), dst, order_by="year")
 
 
-def sort_records(spark: SparkSession, src: str, dst: str, partitions: int) -> None:
-    """Read bytes/bytes SequenceFiles and write ``partitions`` SequenceFiles, each sorted by key,
-    all records of a key in one file."""
-    recs = sequence.read_sequence(spark, src)
-    sequence.write_sequence(ordering.sort_records(recs, partitions), dst, "key", "value", "bytes", "bytes")
-
-
-def total_order_sort(spark: SparkSession, src: str, dst: str, partitions: int) -> None:
-    """Read bytes/bytes SequenceFiles and write ``partitions`` files whose concatenation in name
-    order is sorted by key."""
-    recs = sequence.read_sequence(spark, src)
-    sequence.write_sequence(ordering.total_order_sort(recs, partitions), dst, "key", "value", "bytes", "bytes")
+RECORD_FORMATS = ("sequence", "avro", "parquet")
+
+
+def read_records(spark: SparkSession, src: str, fmt: str = "sequence") -> DataFrame:
+    """``(key, value)`` binary records from SequenceFiles, Avro or Parquet files."""
+    if fmt == "sequence":
+        return sequence.read_sequence(spark, src)
+    if fmt == "avro":
+        return avro.read_avro(spark, src).select("key", "value")
+    if fmt == "parquet":
+        return spark.read.parquet(src).select("key", "value")
+    raise ValueError(f"format must be one of {RECORD_FORMATS}")
+
+
+def write_records(df: DataFrame, dst: str, fmt: str = "sequence") -> None:
+    """Write ``(key, value)`` records, one file per partition, keeping the partition order."""
+    if fmt == "sequence":
+        sequence.write_sequence(df, dst, "key", "value", "bytes", "bytes")
+    elif fmt == "avro":
+        avro.write_avro(df, dst, "BytesRecord", codec=None)
+    elif fmt == "parquet":
+        df.write.mode("error").parquet(dst)
+    else:
+        raise ValueError(f"format must be one of {RECORD_FORMATS}")
+
+
+def sort_records(spark: SparkSession, src: str, dst: str, partitions: int, input_format: str = "sequence", output_format: str = "sequence") -> None:
+    """Hash-partition binary key/value records into ``partitions`` files, each sorted by key,
+    all records of a key in one file. Formats: 'sequence' (bytes/bytes), 'avro', 'parquet'."""
+    recs = read_records(spark, src, input_format)
+    write_records(ordering.sort_records(recs, partitions), dst, output_format)
+
+
+def total_order_sort(spark: SparkSession, src: str, dst: str, partitions: int, input_format: str = "sequence", output_format: str = "sequence") -> None:
+    """Write ``partitions`` files whose concatenation in name order is sorted by key."""
+    recs = read_records(spark, src, input_format)
+    write_records(ordering.total_order_sort(recs, partitions), dst, output_format)
 
 
 def build_bloom_filter(spark: SparkSession, src: str, dst: str, num_bits: int = 500, num_hashes: int = 3) -> None:

@@ -333,3 +333,15 @@ def test_bloom_jobs(spark, credits_dir, tmp_dir):
     hits = os.path.join(tmp_dir, "hits")
     jobs.bloom_prefilter(spark, merged, credits_dir, hits)
     assert len(read_text_output(hits)) == 6  # every valid credit line, no false negatives
+
+
+@pytest.mark.parametrize("fmt", ["avro", "parquet"])
+def test_total_order_sort_in_other_formats(spark, tmp_dir, fmt):
+    rows = [(bytearray(bytes([b, 7])), bytearray(b"v")) for b in (9, 3, 200, 3, 0)]
+    src, dst = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "dst")
+    jobs.write_records(spark.createDataFrame(rows, "key binary, value binary"), src, fmt)
+    jobs.total_order_sort(spark, src, dst, 2, input_format=fmt, output_format=fmt)
+    keys = []
+    for part in sorted(p for p in os.listdir(dst) if p.startswith("part-")):
+        keys += [bytes(r.key) for r in jobs.read_records(spark, os.path.join(dst, part), fmt).collect()]
+    assert keys == sorted(bytes(k) for k, _ in rows)
