@@ -244,6 +244,7 @@ def movies_partitioned_table(spark: SparkSession, data_dir: str, table: str = "m
 # Bloom filters --------------------------------------------------------------------------------
 
 def film_keys(credits_df: DataFrame) -> DataFrame:
+    """One ``key`` per row: the title, '_' and the year in plain decimal."""
     return credits_df.select(fl.film_key(F.col("title"), F.col("year")).alias("key"))
 
 

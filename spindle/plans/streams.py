@@ -22,9 +22,13 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def streaming_credits_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit rows per year, kept current as credit files arrive."""
+    """Credit rows per year, kept current as credit files arrive; lines that cannot be counted
+    are set aside with their reason in ``rejects`` next to the output."""
     ck, out = _folders(spark, "streaming_credits_per_year")
-    sj.run_to_end(sj.start_keyed(sj.credits_per_year_updates(sj.stream_table(spark, data_dir, "credit_lines")), ck, out))
+    lines = sj.stream_table(spark, data_dir, "credit_lines")
+    rejects = sj.start_rejects(sj.credit_rejects(lines), ck + "-rejects", out + "-rejects")
+    sj.run_to_end(sj.start_keyed(sj.credits_per_year_updates(lines), ck, out))
+    sj.run_to_end(rejects)
     return kt.read_current(spark, out, ["year"])
 
 
@@ -37,10 +41,13 @@ def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_max_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly maximum temperatures, kept current as weather files arrive, late records included."""
+    """Yearly maximum temperatures, kept current as weather files arrive, late records included;
+    records too short to read are set aside in ``rejects`` next to the output."""
     ck, out = _folders(spark, "streaming_max_temperature")
-    records = sj.stream_table(spark, data_dir, "weather_lines").select("line")
-    sj.run_to_end(sj.start_keyed(sj.max_temperature_updates(records), ck, out))
+    records = sj.stream_table(spark, data_dir, "weather_lines").select("file", "line")
+    rejects = sj.start_rejects(sj.weather_rejects(records), ck + "-rejects", out + "-rejects")
+    sj.run_to_end(sj.start_keyed(sj.max_temperature_updates(records.select("line")), ck, out))
+    sj.run_to_end(rejects)
     return kt.read_current(spark, out, ["year"])
 
 

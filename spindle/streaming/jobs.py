@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spindle.functions import fixed_width as fw
 from spindle.functions.tokens import single_space_tokens
+from spindle.operators import records as rec
 from spindle.operators import text as tx
 from spindle.operators import weights as wt
 from spindle.sources import delimited as dl
@@ -118,6 +119,24 @@ def start_search(lines: DataFrame, regex: str, checkpoint: str, output: str, ava
     return writer.start()
 
 
+def credit_rejects(lines: DataFrame) -> DataFrame:
+    """Credit lines the counting stream sets aside, with ``reason`` 'field_count' or 'bad_year'."""
+    classified = rec.classify_credit_lines(lines)
+    return classified.filter(F.col("reason").isNotNull()).select(*lines.columns, "reason")
+
+
+def weather_rejects(records: DataFrame) -> DataFrame:
+    """Weather records too short to hold a temperature and quality code."""
+    return records.filter(~fw.long_enough(F.col("line"))).withColumn("reason", F.lit("short_record"))
+
+
+def start_rejects(rejects: DataFrame, checkpoint: str, output: str, available_now: bool = True) -> StreamingQuery:
+    """Append set-aside rows to Parquet files at ``output``, exactly once across restarts."""
+    writer = rejects.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", output).outputMode("append")
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
 def start_word_files(lines: DataFrame, checkpoint: str, output: str, available_now: bool = True) -> StreamingQuery:
     """Append each new distinct ``(word, file)`` pair of single-space tokens to ``output``.
 

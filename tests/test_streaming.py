@@ -105,3 +105,20 @@ def test_stream_of_text_files_and_compaction(spark, tmp_dir):
     assert as_set(kt.read_current(spark, out, ["word"])) == want
     kt.compact(spark, out, ["word"], snap)
     assert as_set(kt.read_current(spark, snap, ["word"])) == want
+
+
+def test_set_aside_lines_are_kept(spark, tmp_dir):
+    from tests.test_weather import record
+
+    src, ck, out = (os.path.join(tmp_dir, d) for d in ("in", "ck", "out"))
+    # Made-up lines; the second has a corrupted year, the last too few fields.
+    df = line_table(spark, ["A\tX\t2001", "B\tX\t20x1", "D\tZ"])
+    _write_part(spark, df, src, "p0")
+    lines = sj.stream_parquet_folder(spark, os.path.join(src, "*"), df.schema)
+    sj.run_to_end(sj.start_rejects(sj.credit_rejects(lines), ck, out))
+    assert as_set(spark.read.parquet(out).select("line_no", "reason")) == {(2, "bad_year"), (3, "field_count")}
+    wsrc, wck, wout = (os.path.join(tmp_dir, d) for d in ("win", "wck", "wout"))
+    _write_part(spark, spark.createDataFrame([("f-1950", record()), ("f-1950", "short")], "file string, line string"), wsrc, "p0")
+    recs = sj.stream_parquet_folder(spark, os.path.join(wsrc, "*"), "file string, line string")
+    sj.run_to_end(sj.start_rejects(sj.weather_rejects(recs), wck, wout))
+    assert [tuple(r) for r in spark.read.parquet(wout).collect()] == [("f-1950", "short", "short_record")]
