@@ -74,20 +74,23 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def group_concat(df: DataFrame, keys, value: str, sep: str = ", ", order_by: str | None = None, skip_empty: bool = True) -> DataFrame:
     """Join each group's ``value`` strings with ``sep``.
 
     Values are ordered by ``order_by`` when given, else by the value itself; repeats are kept;
-    null values, and empty ones when ``skip_empty``, are left out. The result column is named
-    after ``value``.
+    null values, and empty ones when ``skip_empty``, are left out, and a group with none gives
+    ''. The result column is named after ``value``. Each task keeps partial lists that are
+    merged and ordered once per group.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    v = F.col(value)
-    keep = v.isNotNull() & (v != "") if skip_empty else v.isNotNull()
-    sort_key = F.col(order_by) if order_by else v
-    items = F.collect_list(F.when(keep, F.struct(sort_key.alias("k"), v.alias("v"))))
-    joined = F.array_join(F.transform(F.array_sort(items), lambda x: x["v"]), sep)
-    return df.groupBy(*keys).agg(joined.alias(value))
+    kept = f"CASE WHEN `{value}` <> '' THEN `{value}` END" if skip_empty else f"`{value}`"
+    order = order_by or value
+    joined = F.expr(f"listagg({kept}, {_sql_string(sep)}) WITHIN GROUP (ORDER BY `{order}`)")
+    return df.groupBy(*keys).agg(F.coalesce(joined, F.lit("")).alias(value))
 
 
 def cast_list_per_film(credits: DataFrame) -> DataFrame:

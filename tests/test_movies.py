@@ -204,3 +204,10 @@ def test_count_reducer_over_partitions(spark):
 def test_career_span(credit_lines):
     got = as_set(movies.career_span(dl.credits(credit_lines)))
     assert got == {("Ann", 2001, 2001, 2), ("Bob", 2001, 2001, 1), ("Cy", 2003, 2003, 1), ("", 2003, 2003, 1)}
+
+
+def test_group_concat_quotes_separator_and_keeps_empty_values(spark):
+    df = spark.createDataFrame([("k", 2, "b"), ("k", 1, ""), ("k", 3, "a"), ("z", 1, None)], "k string, o int, v string")
+    got = dict(as_list(movies.group_concat(df, "k", "v", sep="'\\\\", order_by="o", skip_empty=False)))
+    assert got == {"k": "'\\\\b'\\\\a", "z": ""}
+    assert dict(as_list(movies.group_concat(df, "k", "v", sep="|"))) == {"k": "a|b", "z": ""}
