@@ -23,6 +23,7 @@ from spindle.streaming import keyed_table as kt
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder on its file system."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -66,10 +67,15 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _keyed(updates: DataFrame, checkpoint: str, output: str, available_now: bool) -> StreamingQuery:
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(kt.append_batch(output))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+def _start(writer, available_now: bool) -> StreamingQuery:
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def _append_files(rows: DataFrame, checkpoint: str, output: str, available_now: bool) -> StreamingQuery:
+    """Append ``rows`` to Parquet files at ``output`` through the file sink, whose commit log
+    next to the data makes every row visible exactly once across restarts."""
+    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", output).outputMode("append")
+    return _start(writer, available_now)
 
 
 # Counts kept current ------------------------------------------------------------------------
@@ -102,21 +108,16 @@ def latest_weight_updates(lines: DataFrame) -> DataFrame:
 
 def start_keyed(updates: DataFrame, checkpoint: str, output: str, available_now: bool = True) -> StreamingQuery:
     """Start a query that merges each batch of ``updates`` into the keyed table at ``output``."""
-    return _keyed(updates, checkpoint, output, available_now)
+    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(kt.append_batch(output))
+    return _start(writer, available_now)
 
 
 # Appended rows ------------------------------------------------------------------------------
 
 def start_search(lines: DataFrame, regex: str, checkpoint: str, output: str, available_now: bool = True) -> StreamingQuery:
-    """Append lines matching ``regex`` (ASCII case ignored) to Parquet files at ``output``.
-
-    The file sink logs committed files next to the data, so readers see each match exactly
-    once across restarts.
-    """
-    hits = tx.search_lines(lines, regex)
-    writer = hits.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", output).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    """Append lines matching ``regex`` (ASCII case ignored) to Parquet files at ``output``,
+    each match exactly once across restarts."""
+    return _append_files(tx.search_lines(lines, regex), checkpoint, output, available_now)
 
 
 def credit_rejects(lines: DataFrame) -> DataFrame:
@@ -132,9 +133,7 @@ def weather_rejects(records: DataFrame) -> DataFrame:
 
 def start_rejects(rejects: DataFrame, checkpoint: str, output: str, available_now: bool = True) -> StreamingQuery:
     """Append set-aside rows to Parquet files at ``output``, exactly once across restarts."""
-    writer = rejects.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", output).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _append_files(rejects, checkpoint, output, available_now)
 
 
 def start_word_files(lines: DataFrame, checkpoint: str, output: str, available_now: bool = True) -> StreamingQuery:
@@ -145,9 +144,7 @@ def start_word_files(lines: DataFrame, checkpoint: str, output: str, available_n
     """
     pairs = lines.select("file", F.explode(single_space_tokens(F.col("line"))).alias("word"))
     pairs = pairs.dropDuplicates(["word", "file"]).select("word", "file")
-    writer = pairs.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", output).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _append_files(pairs, checkpoint, output, available_now)
 
 
 def read_index(spark: SparkSession, output: str) -> DataFrame:
