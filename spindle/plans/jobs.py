@@ -104,12 +104,13 @@ def number_lines(spark: SparkSession, src: str) -> DataFrame:
     return numbered.select("file", F.col("number").alias("line_no"), "line")
 
 
-def credits_to_sequence(spark: SparkSession, src: str, dst: str) -> None:
-    """Write one block-compressed int/text SequenceFile per input file: every line,
-    unvalidated, keyed by its 1-based line number. An existing ``dst`` is an error.
+def credits_to_sequence(spark: SparkSession, src: str, dst: str) -> list[str]:
+    """Write one block-compressed int/text SequenceFile per input file, named
+    ``<input file name>.seq``: every line, unvalidated, keyed by its 1-based line number.
+    An existing ``dst`` is an error. Returns the names written.
 
-    Files are named ``part-r-NNNNN`` in the order of the input file names; the partition of
-    each input file is chosen by its rank among the names.
+    Each input file goes to the partition given by its rank among the file names, so partition
+    ``i`` holds exactly the ``i``-th file; the part files this run wrote are then renamed.
     """
     numbered = number_lines(spark, src)
     names = numbered.select("file").distinct()
@@ -123,6 +124,8 @@ def credits_to_sequence(spark: SparkSession, src: str, dst: str) -> None:
         ordered.select(F.col("line_no").cast("int").alias("key"), F.col("line").alias("value")),
         dst, "key", "value", "int", "text", compression_type="BLOCK",
     )
+    in_order = [r.file for r in ranks.orderBy("_pid").collect()]
+    return sequence.rename_parts(spark, dst, [f"{name}.seq" for name in in_order])
 
 
 def sequence_credits_per_year(spark: SparkSession, src: str, dst: str) -> None:

@@ -102,3 +102,21 @@ def write_sequence(
     kc, vc = convert[key_type], convert[value_type]
     pairs = df.select(key, value).rdd.map(lambda r: (kc(r[0]), vc(r[1])))
     pairs.saveAsNewAPIHadoopFile(path, OUTPUT_FORMAT, keyClass=key_cls, valueClass=value_cls, conf=conf)
+
+
+def rename_parts(spark: SparkSession, path: str, names: list[str]) -> list[str]:
+    """Rename the part files ``part-r-00000``, ``part-r-00001``, ... that a write just made
+    under ``path`` to ``names`` in that order (with their checksum files)."""
+    jvm, fs, root = _hadoop_path(spark, path)
+    done = []
+    for i, name in enumerate(names):
+        part = jvm.org.apache.hadoop.fs.Path(root, f"part-r-{i:05d}")
+        if not fs.exists(part):
+            continue
+        if not fs.rename(part, jvm.org.apache.hadoop.fs.Path(root, name)):
+            raise OSError(f"could not rename {part} to {name}")
+        crc = jvm.org.apache.hadoop.fs.Path(root, f".part-r-{i:05d}.crc")
+        if fs.exists(crc):
+            fs.rename(crc, jvm.org.apache.hadoop.fs.Path(root, f".{name}.crc"))
+        done.append(name)
+    return done

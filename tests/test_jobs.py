@@ -162,9 +162,9 @@ def test_avro_bytes_round_trip(spark, tmp_dir):
 
 def test_sequence_round_trip(spark, credits_dir, tmp_dir):
     seq = os.path.join(tmp_dir, "seq")
-    jobs.credits_to_sequence(spark, credits_dir, seq)
-    parts = sorted(p for p in os.listdir(seq) if p.startswith("part-"))
-    assert len(parts) == 2  # one file per input file
+    written = jobs.credits_to_sequence(spark, credits_dir, seq)
+    parts = sorted(p for p in os.listdir(seq) if p.endswith(".seq") and not p.startswith("."))
+    assert parts == written == ["credits 1.list.seq", "credits-2.list.seq"]  # one file per input file
     assert sequence.header_types(spark, seq) == ("org.apache.hadoop.io.IntWritable", "org.apache.hadoop.io.Text")
     first = [(r.key, r.value) for r in sequence.read_sequence(spark, os.path.join(seq, parts[0])).collect()]
     assert first == list(enumerate(CREDITS[:5], start=1))

@@ -47,3 +47,21 @@ def test_union_merged_aligns_by_name(spark):
     merged = records.union_merged(a, b)
     assert merged.columns == ["title", "actor", "year", "weight"]
     assert as_set(merged) == {("T", "Ann", 2001, None), ("T", None, 2001, 1.5)}
+
+
+def test_sizing_conf_bounds():
+    from spindle.session import MAX_SHUFFLE_PARTITIONS, sizing_conf
+
+    small = sizing_conf(10 * 2**20, 8)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    huge = sizing_conf(100 * 2**40, 8000)
+    assert int(huge["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
+    assert huge["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == str(128 * 2**20)
+
+
+def test_work_dirs_live_below_the_checkpoint_folder(spark):
+    from spindle.session import checkpoint_root, work_dir
+
+    root = checkpoint_root(spark)
+    a, b = work_dir(spark, "job"), work_dir(spark, "job")
+    assert a.startswith(root.rstrip("/")) and a != b
