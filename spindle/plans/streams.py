@@ -27,7 +27,7 @@ def streaming_credits_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     ck, out = _folders(spark, "streaming_credits_per_year")
     lines = sj.stream_table(spark, data_dir, "credit_lines")
     rejects = sj.start_rejects(sj.credit_rejects(lines), ck + "-rejects", out + "-rejects")
-    sj.run_to_end(sj.start_keyed(sj.credits_per_year_updates(lines), ck, out))
+    sj.run_to_end(sj.start_keyed(sj.credits_per_year_updates(lines), ck, out, keys=["year"]))
     sj.run_to_end(rejects)
     return kt.read_current(spark, out, ["year"])
 
@@ -36,7 +36,7 @@ def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """White-space word counts, kept current as text files arrive."""
     ck, out = _folders(spark, "streaming_word_count")
     lines = sj.stream_table(spark, data_dir, "text_lines").select("file", "line")
-    sj.run_to_end(sj.start_keyed(sj.word_count_updates(lines), ck, out))
+    sj.run_to_end(sj.start_keyed(sj.word_count_updates(lines), ck, out, keys=["word"]))
     return kt.read_current(spark, out, ["word"])
 
 
@@ -46,7 +46,7 @@ def streaming_max_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     ck, out = _folders(spark, "streaming_max_temperature")
     records = sj.stream_table(spark, data_dir, "weather_lines").select("file", "line")
     rejects = sj.start_rejects(sj.weather_rejects(records), ck + "-rejects", out + "-rejects")
-    sj.run_to_end(sj.start_keyed(sj.max_temperature_updates(records.select("line")), ck, out))
+    sj.run_to_end(sj.start_keyed(sj.max_temperature_updates(records.select("line")), ck, out, keys=["year"]))
     sj.run_to_end(rejects)
     return kt.read_current(spark, out, ["year"])
 
@@ -55,7 +55,7 @@ def streaming_latest_weight_per_film(spark: SparkSession, data_dir: str) -> Data
     """The current weight table, upserted as weight lines arrive."""
     ck, out = _folders(spark, "streaming_latest_weight_per_film")
     lines = sj.stream_table(spark, data_dir, "weight_lines")
-    sj.run_to_end(sj.start_keyed(sj.latest_weight_updates(lines), ck, out))
+    sj.run_to_end(sj.start_keyed(sj.latest_weight_updates(lines), ck, out, keys=["title", "year"]))
     return kt.read_current(spark, out, ["title", "year"]).select("title", "year", "weight", "line_no")
 
 

@@ -106,9 +106,21 @@ def latest_weight_updates(lines: DataFrame) -> DataFrame:
     return wt.latest_weight_per_film(usable).select("title", "year", "weight", "line_no")
 
 
-def start_keyed(updates: DataFrame, checkpoint: str, output: str, available_now: bool = True) -> StreamingQuery:
-    """Start a query that merges each batch of ``updates`` into the keyed table at ``output``."""
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(kt.append_batch(output))
+def start_keyed(
+    updates: DataFrame,
+    checkpoint: str,
+    output: str,
+    available_now: bool = True,
+    keys=None,
+    compact_every: int = 50,
+) -> StreamingQuery:
+    """Start a query that merges each batch of ``updates`` into the keyed table at ``output``.
+
+    With ``keys`` (the grouping columns of ``updates``) a snapshot is written every
+    ``compact_every`` batches, which bounds what readers of a long-running table scan.
+    """
+    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(kt.append_batch(output, keys, compact_every if keys else None))
     return _start(writer, available_now)
 
 

@@ -122,3 +122,20 @@ def test_set_aside_lines_are_kept(spark, tmp_dir):
     recs = sj.stream_parquet_folder(spark, os.path.join(wsrc, "*"), "file string, line string")
     sj.run_to_end(sj.start_rejects(sj.weather_rejects(recs), wck, wout))
     assert [tuple(r) for r in spark.read.parquet(wout).collect()] == [("f-1950", "short", "short_record")]
+
+
+def test_keyed_table_snapshots_bound_the_log(spark, tmp_dir):
+    src, ck, out = (os.path.join(tmp_dir, d) for d in ("in", "ck", "out"))
+    os.makedirs(src)
+    rows = [[("a", "x y")], [("b", "y")], [("c", "z x")], [("d", "x")], [("e", "")]]
+    for i, batch in enumerate(rows):
+        spark.createDataFrame(batch, "file string, line string").coalesce(1).write.parquet(os.path.join(src, f"b{i}"))
+        lines = sj.stream_parquet_folder(spark, os.path.join(src, "*"), "file string, line string", max_files_per_trigger=1)
+        sj.run_to_end(sj.start_keyed(sj.word_count_updates(lines), ck, out, keys=["word"], compact_every=2))
+    snap = kt.latest_snapshot(spark, out)
+    assert snap is not None and snap[0] == 3  # written after the fourth batch
+    want = {("x", 3), ("y", 2), ("z", 1)}
+    assert as_set(kt.read_current(spark, out, ["word"])) == want
+    # A replayed snapshot attempt and a replayed batch change nothing.
+    kt.write_snapshot(spark, out, ["word"], 3)
+    assert as_set(kt.read_current(spark, out, ["word"])) == want
