@@ -72,7 +72,8 @@ def read_sequence(spark: SparkSession, path: str, limit: int | None = None) -> D
     except KeyError as err:
         raise ValueError(f"unsupported Writable class {err.args[0]}") from None
     rdd = spark.sparkContext.sequenceFile(path, key_cls, value_cls)
-    df = spark.createDataFrame(rdd, schema)
+    # The Writable classes in the header fix the types, so rows need no per-row check.
+    df = spark.createDataFrame(rdd, schema, verifySchema=False)
     return df.limit(limit) if limit is not None else df
 
 
