@@ -55,7 +55,7 @@ def titles_per_year(spark: SparkSession, src: str, dst: str) -> dict:
     """Write ``year<TAB>count`` of distinct titles sorted by year; returns the job counters,
     ``bad_records`` being the lines whose field count is not three.
 
-    The counter is gathered during the same scan through an observation on the aggregation.
+    The counter is gathered during the same scan, through an observation on the scanned lines.
     """
     lines = read_lines(spark, src).select("line", F.size(fl.strict_fields(F.col("line"))).alias("n"))
     obs = Observation("credit_counters")
