@@ -29,6 +29,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="spindle-warehouse-"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
