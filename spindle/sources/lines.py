@@ -11,13 +11,15 @@ def base_name(metadata_file_name) -> F.Column:
     return F.url_decode(F.replace(metadata_file_name, F.lit("+"), F.lit("%2B")))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
     """One row ``(file, line)`` per line of the files under ``path``; blank lines are kept.
 
     ``file`` is the base name of the file holding the line. Splits of large files are read in
-    parallel; no row passes through Python.
+    parallel; no row passes through Python. With ``recursive`` files in sub-folders are read
+    too.
     """
-    df = spark.read.text(path)
+    reader = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
+    df = reader.text(path)
     return df.select(base_name(F.col("_metadata.file_name")).alias("file"), F.col("value").alias("line"))
 
 

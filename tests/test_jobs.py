@@ -345,3 +345,12 @@ def test_total_order_sort_in_other_formats(spark, tmp_dir, fmt):
     for part in sorted(p for p in os.listdir(dst) if p.startswith("part-")):
         keys += [bytes(r.key) for r in jobs.read_records(spark, os.path.join(dst, part), fmt).collect()]
     assert keys == sorted(bytes(k) for k, _ in rows)
+
+
+def test_read_lines_in_sub_folders(spark, tmp_dir):
+    from spindle.sources.lines import read_lines
+
+    write_files(os.path.join(tmp_dir, "nested", "inner"), {"deep.txt": ["x"]})
+    write_files(os.path.join(tmp_dir, "nested"), {"top.txt": ["y"]})
+    got = {(r.file, r.line) for r in read_lines(spark, os.path.join(tmp_dir, "nested"), recursive=True).collect()}
+    assert got == {("deep.txt", "x"), ("top.txt", "y")}

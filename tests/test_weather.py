@@ -84,3 +84,9 @@ def test_temperature_range(records):
     got = {r[0]: r[1:] for r in as_list(wx.temperature_range(records))}
     assert got["1950"] == (-9999, 311, (311 - 9999) / 2, 2)
     assert got["1951"] == (-20, 500, (-20 - 10 + 500 + 100) / 4, 4)
+
+
+def test_late_record_with_impossible_date_is_still_reported(spark):
+    # A made-up record dated 30 February 1950, filed under 1952.
+    df = spark.createDataFrame([("s-1952", record(date="19500230"), dt.datetime(1953, 1, 1))], "file string, line string, loaded_at timestamp")
+    assert as_list(wx.late_records(df)) == [("s-1952", "100000", None, dt.datetime(1953, 1, 1), 2)]
