@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +19,41 @@ def approx_titles_per_year(credits: DataFrame, rsd: float = 0.01) -> DataFrame:
     return credits.groupBy("year").agg(F.approx_count_distinct("title", rsd).alias("count"))
 
 
-def approx_top_actors(actors: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` most credited non-null actors, ``(actor, count)`` by count descending.
+def _frequent_items(column: str, k: int):
+    """The per-task step of :func:`approx_top_actors`: a Misra-Gries summary of at most ``k``
+    counters over the task's values, fed with exact counts of each Arrow batch.
+
+    Merging two summaries adds their counters and, when more than ``k`` remain, subtracts the
+    (k+1)-th largest count from all and drops those left at zero or below. Every count is then
+    an underestimate by at most (rows seen) / (k + 1). The function uses only pandas and is
+    shipped by value.
+    """
+
+    def per_task(batches):
+        summary = pd.Series(dtype="int64")
+        for pdf in batches:
+            counts = pdf[column].value_counts()
+            summary = summary.add(counts, fill_value=0).astype("int64")
+            if len(summary) > k:
+                cut = summary.nlargest(k + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        if len(summary):
+            yield pd.DataFrame({column: summary.index.astype(str), "count": summary.to_numpy(dtype="int64")})
+
+    return per_task
+
+
+def approx_top_actors(actors: DataFrame, n: int = 10, eps: float = 0.0005) -> DataFrame:
+    """The ``n`` most credited non-null actors, ``(actor, count)`` by count descending, with
+    every count at most ``eps * N`` below the exact one (N = number of non-null lines).
 
-    The counts come from a grouped count with map-side combining: each task ships one partial
-    count per actor it saw, and the top ``n`` are taken per partition before a final merge. The
-    counts are therefore exact, well inside any stated error bound, and the cost grows with
-    the number of distinct actors rather than with the number of lines.
+    Each task keeps a mergeable frequent-items summary of ``ceil(1 / eps)`` counters, so the
+    shuffle carries at most that many rows per task whatever the number of distinct actors;
+    summing the summaries keeps the error bound. Any actor whose count exceeds the n-th largest
+    by more than ``2 * eps * N`` ranks in the top ``n``.
     """
-    counts = actors.filter(F.col("actor").isNotNull()).groupBy("actor").agg(F.count(F.lit(1)).alias("count"))
+    k = math.ceil(1 / eps)
+    named = actors.filter(F.col("actor").isNotNull()).select("actor")
+    partial = named.mapInPandas(_frequent_items("actor", k), "actor string, count bigint")
+    counts = partial.groupBy("actor").agg(F.sum("count").alias("count"))
     return counts.orderBy(F.desc("count"), F.asc("actor")).limit(n)

@@ -33,14 +33,34 @@ def test_approx_distinct_titles_within_bounds(spark):
     assert {r.year for r in approx.approx_titles_per_year(df).collect()} == set(exact)
 
 
-def test_approx_top_actors_is_exact(spark):
-    lines = line_table(spark, ["A\tx\t1"] * 5 + ["B\ty\t2"] * 3 + ["\tz\t3"] * 9 + ["C"])
+def test_approx_top_actors_small_input_is_exact(spark):
     from spindle.sources import delimited as dl
 
+    # Made-up lines; an empty first field is not an actor.
+    lines = line_table(spark, ["A\tx\t1"] * 5 + ["B\ty\t2"] * 3 + ["\tz\t3"] * 9 + ["C"])
     got = [tuple(r) for r in approx.approx_top_actors(dl.credits_lenient(lines), 2).collect()]
     assert got == [("A", 5), ("B", 3)]
 
 
+def test_approx_top_actors_bounds_against_brute_force(spark):
+    rnd = random.Random(11)
+    # A long tail of made-up names plus a few heavy ones, over several partitions.
+    names = [f"tail{rnd.randrange(20000)}" for _ in range(60000)] + ["hot"] * 9000 + ["warm"] * 3000 + ["mild"] * 1200
+    rnd.shuffle(names)
+    df = spark.createDataFrame([(a,) for a in names], "actor string").repartition(6)
+    n, eps = 5, 0.0005
+    got = approx.approx_top_actors(df, n, eps).collect()
+    exact = dict(df.groupBy("actor").count().collect())
+    total = len(names)
+    assert len(got) == n
+    for actor, count in got:
+        assert exact[actor] - eps * total <= count <= exact[actor]
+    nth = sorted(exact.values(), reverse=True)[n - 1]
+    must = {a for a, c in exact.items() if c > nth + 2 * eps * total}
+    assert must <= {a for a, _ in got}
+    assert {"hot", "warm", "mild"} <= {a for a, _ in got}
+
+
 def test_union_merged_aligns_by_name(spark):
     a = spark.createDataFrame([("T", "Ann", 2001)], "title string, actor string, year int")
     b = spark.createDataFrame([("T", 2001, 1.5)], "title string, year int, weight float")

@@ -20,7 +20,6 @@ CASES = {
     "duplicate_credit_lines": (films.duplicate_credit_lines, films.DUPLICATE_CREDIT_LINES_SQL),
     "cast_list_per_film": (films.cast_list_per_film, films.CAST_LIST_PER_FILM_SQL),
     "top_actors": (films.top_actors, films.TOP_ACTORS_SQL),
-    "approx_top_actors": (films.approx_top_actors, films.TOP_ACTORS_SQL),
     "read_weight_lines_lenient": (films.read_weight_lines_lenient, films.READ_WEIGHT_LINES_LENIENT_SQL),
     "latest_weight_per_film": (films.latest_weight_per_film, films.LATEST_WEIGHT_PER_FILM_SQL),
     "max_weight_per_year": (films.max_weight_per_year, films.MAX_WEIGHT_PER_YEAR_SQL),
