@@ -281,8 +281,12 @@ def inverted_index(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def search_lines(spark: SparkSession, src: str, dst: str, regex: str) -> None:
-    """Write ``file<TAB>line`` of matching lines ordered by file."""
-    write_tsv(tx.search_lines(read_lines(spark, src), regex), dst, order_by="file")
+    """Write ``file<TAB>line`` of matching lines ordered by file, and within a file in input
+    order. Sorting on the position as well lets the lines of one huge file span several
+    range partitions instead of one."""
+    lines = read_lines_with_position(spark, src)
+    hits = lines.filter(F.col("line").rlike("(?i)" + regex)).orderBy("file", "position")
+    write_tsv(hits.select("file", "line"), dst)
 
 
 # Weather, records and filters ---------------------------------------------------------------------

@@ -354,3 +354,10 @@ def test_read_lines_in_sub_folders(spark, tmp_dir):
     write_files(os.path.join(tmp_dir, "nested"), {"top.txt": ["y"]})
     got = {(r.file, r.line) for r in read_lines(spark, os.path.join(tmp_dir, "nested"), recursive=True).collect()}
     assert got == {("deep.txt", "x"), ("top.txt", "y")}
+
+
+def test_search_job_keeps_file_then_input_order(spark, tmp_dir):
+    src = write_files(os.path.join(tmp_dir, "t"), {"b.txt": ["zeta hit", "alpha hit", "none"], "a.txt": ["HIT two", "x"]})
+    out = os.path.join(tmp_dir, "o")
+    jobs.search_lines(spark, src, out, "hit")
+    assert read_text_output(out) == ["a.txt\tHIT two", "b.txt\tzeta hit", "b.txt\talpha hit"]
