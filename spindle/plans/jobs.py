@@ -77,21 +77,42 @@ def top_actors(spark: SparkSession, src: str, dst: str, n: int = 10, mode: str =
     write_tsv(movies.top_actors(dl.read_credits(spark, src, "lenient"), n), dst, mode=mode, order_by=[F.desc("count"), "actor"])
 
 
-def quarantine_credits(spark: SparkSession, src: str, good_dst: str, bad_dst: str) -> dict:
-    """Split the credit dump: typed good lines to a Parquet table at ``good_dst``, bad lines
-    with ``file``, ``line_no``, the raw line and ``reason`` to ``bad_dst``.
+def quarantine_credits(spark: SparkSession, src: str, dst: str) -> dict:
+    """Validate a credit dump in one pass: every line lands in exactly one of two folders under
+    ``dst``: ``outcome=good`` holds typed credits ``(line_no, actor, title, year)``, and
+    ``outcome=bad`` holds ``(file, line_no, line, reason)`` with reason 'field_count' or
+    'bad_year'. Columns that do not apply to a side are null there and cost next to nothing
+    in Parquet.
 
     ``src`` is a folder of credit files or a Parquet line table with ``line_no``. Returns the
-    numbers of good and bad lines, observed while writing.
+    numbers of good and bad lines, observed while writing, and the two folder paths.
     """
     lines = spark.read.parquet(src) if src.rstrip("/").endswith(".parquet") else number_lines(spark, src)
     classified = records.classify_credit_lines(lines)
-    good_obs, bad_obs = Observation("good_lines"), Observation("bad_lines")
-    good = classified.filter(F.col("reason").isNull()).select("line_no", "actor", "title", "year")
-    bad = classified.filter(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
-    good.observe(good_obs, F.count(F.lit(1)).alias("n")).write.mode("error").parquet(good_dst)
-    bad.observe(bad_obs, F.count(F.lit(1)).alias("n")).write.mode("error").parquet(bad_dst)
-    return {"good": good_obs.get["n"], "bad": bad_obs.get["n"]}
+    bad = F.col("reason").isNotNull()
+    out = classified.select(
+        "line_no",
+        F.when(bad, F.col("file")).alias("file"),
+        F.when(bad, F.col("line")).alias("line"),
+        "actor",
+        "title",
+        "year",
+        "reason",
+        F.when(bad, F.lit("bad")).otherwise(F.lit("good")).alias("outcome"),
+    )
+    obs = Observation("quarantine_counts")
+    counted = out.observe(obs, F.count_if(~bad).alias("good"), F.count_if(bad).alias("bad"))
+    counted.write.mode("error").partitionBy("outcome").parquet(dst)
+    base = dst.rstrip("/")
+    return {**obs.get, "good_path": f"{base}/outcome=good", "bad_path": f"{base}/outcome=bad"}
+
+
+def read_quarantine(spark: SparkSession, dst: str) -> tuple[DataFrame, DataFrame]:
+    """The typed good credits and the quarantined bad lines written by :func:`quarantine_credits`."""
+    table = spark.read.parquet(dst)
+    good = table.filter(F.col("outcome") == "good").select("line_no", "actor", "title", "year")
+    bad = table.filter(F.col("outcome") == "bad").select("file", "line_no", "line", "reason")
+    return good, bad
 
 
 def number_lines(spark: SparkSession, src: str) -> DataFrame:

@@ -223,10 +223,14 @@ def test_quarantine_splits_every_line(spark, tmp_dir):
     src = os.path.join(tmp_dir, "lines.parquet")
     # A made-up line with a corrupted year.
     line_table(spark, CREDITS + ["Zed\tOmega\t20x1"]).write.parquet(src)
-    counts = jobs.quarantine_credits(spark, src, os.path.join(tmp_dir, "good"), os.path.join(tmp_dir, "bad"))
-    assert counts == {"good": 6, "bad": 4}
-    bad = as_set(spark.read.parquet(os.path.join(tmp_dir, "bad")).select("line_no", "reason"))
-    assert bad == {(7, "field_count"), (8, "field_count"), (9, "field_count"), (10, "bad_year")}
+    dst = os.path.join(tmp_dir, "checked")
+    result = jobs.quarantine_credits(spark, src, dst)
+    assert (result["good"], result["bad"]) == (6, 4)
+    assert sorted(n for n in os.listdir(dst) if not n.startswith(("_", "."))) == ["outcome=bad", "outcome=good"]
+    good, bad = jobs.read_quarantine(spark, dst)
+    assert as_set(bad.select("line_no", "reason")) == {(7, "field_count"), (8, "field_count"), (9, "field_count"), (10, "bad_year")}
+    assert as_set(good.select("line_no")) == {(i,) for i in range(1, 7)}
+    assert good.filter("line_no = 6").first().actor == ""
 
 
 def test_weight_upsert_is_idempotent(spark, tmp_dir):
