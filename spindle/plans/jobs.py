@@ -77,15 +77,21 @@ def top_actors(spark: SparkSession, src: str, dst: str, n: int = 10, mode: str =
     write_tsv(movies.top_actors(dl.read_credits(spark, src, "lenient"), n), dst, mode=mode, order_by=[F.desc("count"), "actor"])
 
 
+QUARANTINE_SCHEMA = (
+    "line_no bigint, file string, line string, actor string, title string, year int, reason string, outcome string"
+)
+
+
 def quarantine_credits(spark: SparkSession, src: str, dst: str) -> dict:
     """Validate a credit dump in one pass: every line lands in exactly one of two folders under
     ``dst``: ``outcome=good`` holds typed credits ``(line_no, actor, title, year)``, and
     ``outcome=bad`` holds ``(file, line_no, line, reason)`` with reason 'field_count' or
     'bad_year'. Columns that do not apply to a side are null there and cost next to nothing
-    in Parquet.
+    in Parquet; :func:`read_quarantine` reads each side with its own columns, and an empty
+    side as no rows.
 
     ``src`` is a folder of credit files or a Parquet line table with ``line_no``. Returns the
-    numbers of good and bad lines, observed while writing, and the two folder paths.
+    numbers of good and bad lines, observed while writing.
     """
     lines = spark.read.parquet(src) if src.rstrip("/").endswith(".parquet") else number_lines(spark, src)
     classified = records.classify_credit_lines(lines)
@@ -94,22 +100,22 @@ def quarantine_credits(spark: SparkSession, src: str, dst: str) -> dict:
         "line_no",
         F.when(bad, F.col("file")).alias("file"),
         F.when(bad, F.col("line")).alias("line"),
-        "actor",
-        "title",
-        "year",
+        F.when(~bad, F.col("actor")).alias("actor"),
+        F.when(~bad, F.col("title")).alias("title"),
+        F.when(~bad, F.col("year")).alias("year"),
         "reason",
         F.when(bad, F.lit("bad")).otherwise(F.lit("good")).alias("outcome"),
     )
     obs = Observation("quarantine_counts")
     counted = out.observe(obs, F.count_if(~bad).alias("good"), F.count_if(bad).alias("bad"))
     counted.write.mode("error").partitionBy("outcome").parquet(dst)
-    base = dst.rstrip("/")
-    return {**obs.get, "good_path": f"{base}/outcome=good", "bad_path": f"{base}/outcome=bad"}
+    return dict(obs.get)
 
 
 def read_quarantine(spark: SparkSession, dst: str) -> tuple[DataFrame, DataFrame]:
-    """The typed good credits and the quarantined bad lines written by :func:`quarantine_credits`."""
-    table = spark.read.parquet(dst)
+    """The typed good credits and the quarantined bad lines written by :func:`quarantine_credits`;
+    a side without rows reads as an empty DataFrame."""
+    table = spark.read.schema(QUARANTINE_SCHEMA).parquet(dst)
     good = table.filter(F.col("outcome") == "good").select("line_no", "actor", "title", "year")
     bad = table.filter(F.col("outcome") == "bad").select("file", "line_no", "line", "reason")
     return good, bad

@@ -224,8 +224,7 @@ def test_quarantine_splits_every_line(spark, tmp_dir):
     # A made-up line with a corrupted year.
     line_table(spark, CREDITS + ["Zed\tOmega\t20x1"]).write.parquet(src)
     dst = os.path.join(tmp_dir, "checked")
-    result = jobs.quarantine_credits(spark, src, dst)
-    assert (result["good"], result["bad"]) == (6, 4)
+    assert jobs.quarantine_credits(spark, src, dst) == {"good": 6, "bad": 4}
     assert sorted(n for n in os.listdir(dst) if not n.startswith(("_", "."))) == ["outcome=bad", "outcome=good"]
     good, bad = jobs.read_quarantine(spark, dst)
     assert as_set(bad.select("line_no", "reason")) == {(7, "field_count"), (8, "field_count"), (9, "field_count"), (10, "bad_year")}
@@ -233,6 +232,21 @@ def test_quarantine_splits_every_line(spark, tmp_dir):
     assert good.filter("line_no = 6").first().actor == ""
 
 
+def test_quarantine_with_an_empty_side(spark, tmp_dir):
+    from tests.rows import line_table
+
+    clean = os.path.join(tmp_dir, "clean.parquet")
+    line_table(spark, ["Ann\tAlpha\t2001"]).write.parquet(clean)
+    assert jobs.quarantine_credits(spark, clean, os.path.join(tmp_dir, "c")) == {"good": 1, "bad": 0}
+    good, bad = jobs.read_quarantine(spark, os.path.join(tmp_dir, "c"))
+    assert (good.count(), bad.count()) == (1, 0)
+    empty = os.path.join(tmp_dir, "empty.parquet")
+    line_table(spark, []).write.parquet(empty)
+    assert jobs.quarantine_credits(spark, empty, os.path.join(tmp_dir, "e")) == {"good": 0, "bad": 0}
+    good, bad = jobs.read_quarantine(spark, os.path.join(tmp_dir, "e"))
+    assert (good.count(), bad.count()) == (0, 0)
+
+
 def test_weight_upsert_is_idempotent(spark, tmp_dir):
     from tests.rows import line_table
 
