@@ -33,8 +33,9 @@ def year(line: Column) -> Column:
 
 
 def temperature(line: Column) -> Column:
-    """Signed temperature in tenths of a degree; '+0311' is 311."""
-    return field(line, TEMPERATURE).cast("int")
+    """Signed temperature in tenths of a degree; '+0311' is 311. A field that is not a number
+    gives null, which is never a valid reading."""
+    return field(line, TEMPERATURE).try_cast("int")
 
 
 def quality(line: Column) -> Column:

@@ -28,8 +28,11 @@ def number_within(df: DataFrame, group: str, order: str, chunk: int | Column = D
     offsets = sizes.select(group, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     local = Window.partitionBy(group, "_chunk").orderBy(order)
     numbered = with_chunk.withColumn("_local", F.row_number().over(local))
+    offsets = offsets.select(F.col(group).alias("_g"), F.col("_chunk").alias("_c"), "_before")
+    # Null-safe keys: rows with a null group or order are numbered too (nulls sort first).
+    same = F.col(group).eqNullSafe(F.col("_g")) & F.col("_chunk").eqNullSafe(F.col("_c"))
     return (
-        numbered.join(offsets, [group, "_chunk"], "inner")
+        numbered.join(offsets, same, "inner")
         .withColumn("number", F.col("_before") + F.col("_local"))
-        .drop("_chunk", "_local", "_before")
+        .drop("_chunk", "_local", "_before", "_g", "_c")
     )

@@ -93,7 +93,8 @@ def word_count_updates(lines: DataFrame) -> DataFrame:
 
 def max_temperature_updates(records: DataFrame) -> DataFrame:
     """Running yearly maxima with no lateness cut-off: state is kept per year for good, so a
-    record arriving years late still updates its own year. Short records are left out."""
+    record arriving years late still updates its own year. Short records and records whose
+    temperature does not parse are left out."""
     line = F.col("line")
     readings = records.filter(fw.long_enough(line)).select(fw.year(line).alias("year"), fw.temperature(line).alias("t"), fw.quality(line).alias("q"))
     return readings.filter(fw.valid_reading(F.col("t"), F.col("q"))).groupBy("year").agg(F.max("t").alias("max_temperature"))
@@ -119,6 +120,7 @@ def start_keyed(
     With ``keys`` (the grouping columns of ``updates``) a snapshot is written every
     ``compact_every`` batches, which bounds what readers of a long-running table scan.
     """
+    kt.declare(updates.sparkSession, output, updates.schema)
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(kt.append_batch(output, keys, compact_every if keys else None))
     return _start(writer, available_now)
@@ -139,8 +141,11 @@ def credit_rejects(lines: DataFrame) -> DataFrame:
 
 
 def weather_rejects(records: DataFrame) -> DataFrame:
-    """Weather records too short to hold a temperature and quality code."""
-    return records.filter(~fw.long_enough(F.col("line"))).withColumn("reason", F.lit("short_record"))
+    """Weather records the maximum stream cannot read: too short ('short_record') or with a
+    temperature field that is not a signed number ('bad_temperature')."""
+    line = F.col("line")
+    reason = F.when(~fw.long_enough(line), F.lit("short_record")).when(fw.temperature(line).isNull(), F.lit("bad_temperature"))
+    return records.withColumn("reason", reason).filter(F.col("reason").isNotNull())
 
 
 def start_rejects(rejects: DataFrame, checkpoint: str, output: str, available_now: bool = True) -> StreamingQuery:

@@ -4,7 +4,9 @@ Layout under the table folder:
 
 * ``spindle_batch=<id>/``: the rows a micro-batch changed, one folder per batch;
 * ``_snapshots/<id>-<attempt>/``: the whole current table as of batch ``id``, complete once its
-  ``_SUCCESS`` marker exists.
+  ``_SUCCESS`` marker exists;
+* ``_schema.json``: the table's schema, so a table whose batches all came out empty still
+  reads as an empty table.
 
 The current table takes the newest complete snapshot and, for each key, the row of the largest
 batch written after it; older batch folders are pruned by the reader. A batch replayed after a
@@ -14,13 +16,16 @@ changes what readers see, so the table is exactly-once without deleting or rewri
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BATCH = "spindle_batch"
 SNAPSHOTS = "_snapshots"
+SCHEMA_FILE = "_schema.json"
 
 
 def append_batch(path: str, keys=None, compact_every: int | None = None):
@@ -60,9 +65,36 @@ def latest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
     return best
 
 
+def declare(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Record the row schema of the table at ``path`` (once; later calls keep the first)."""
+    jvm, fs, target = _fs(spark, f"{path.rstrip('/')}/{SCHEMA_FILE}")
+    if fs.exists(target):
+        return
+    full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType(), True)])
+    out = fs.create(target, False)
+    try:
+        out.write(bytearray(full.json().encode("utf-8")))
+    finally:
+        out.close()
+
+
+def declared_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """The schema recorded by :func:`declare`, or None."""
+    jvm, fs, target = _fs(spark, f"{path.rstrip('/')}/{SCHEMA_FILE}")
+    if not fs.exists(target):
+        return None
+    stream = fs.open(target)
+    try:
+        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return T.StructType.fromJson(json.loads(text))
+
+
 def read_current(spark: SparkSession, path: str, keys, schema=None) -> DataFrame:
     """The current rows: for each key, the row written by the latest batch."""
     keys = [keys] if isinstance(keys, str) else list(keys)
+    schema = schema if schema is not None else declared_schema(spark, path)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

@@ -85,3 +85,9 @@ def test_work_dirs_live_below_the_checkpoint_folder(spark):
     root = checkpoint_root(spark)
     a, b = work_dir(spark, "job"), work_dir(spark, "job")
     assert a.startswith(root.rstrip("/")) and a != b
+
+
+def test_number_within_keeps_null_groups(spark):
+    df = spark.createDataFrame([("f", 1), ("f", 2), (None, 3), (None, 4)], "file string, line_no long")
+    got = as_set(number_within(df, "file", "line_no").select("file", "line_no", "number"))
+    assert got == {("f", 1, 1), ("f", 2, 2), (None, 3, 1), (None, 4, 2)}

@@ -139,3 +139,19 @@ def test_keyed_table_snapshots_bound_the_log(spark, tmp_dir):
     # A replayed snapshot attempt and a replayed batch change nothing.
     kt.write_snapshot(spark, out, ["word"], 3)
     assert as_set(kt.read_current(spark, out, ["word"])) == want
+
+
+def test_stream_with_nothing_valid_reads_as_empty(spark, tmp_dir):
+    from tests.test_weather import record
+
+    src, ck, out = (os.path.join(tmp_dir, d) for d in ("in", "ck", "out"))
+    # Made-up records: one too short, one with a corrupted temperature, one missing.
+    rows = [("f-1950", "short"), ("f-1950", record(temp="+03a1")), ("f-1950", record(temp="+9999"))]
+    _write_part(spark, spark.createDataFrame(rows, "file string, line string"), src, "p0")
+    recs = sj.stream_parquet_folder(spark, os.path.join(src, "*"), "file string, line string")
+    sj.run_to_end(sj.start_keyed(sj.max_temperature_updates(recs), ck, out, keys=["year"]))
+    current = kt.read_current(spark, out, ["year"])
+    assert current.columns == ["year", "max_temperature"] and current.count() == 0
+    rck, rout = os.path.join(tmp_dir, "rck"), os.path.join(tmp_dir, "rout")
+    sj.run_to_end(sj.start_rejects(sj.weather_rejects(recs), rck, rout))
+    assert sorted(r.reason for r in spark.read.parquet(rout).collect()) == ["bad_temperature", "short_record"]
