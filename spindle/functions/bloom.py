@@ -14,6 +14,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Filters are addressed with int bit counts, as stored in their saved rows.
+MAX_BITS = 2**31 - 1
+
+
+def check_size(num_bits: int, num_hashes: int) -> None:
+    if not 0 < num_bits <= MAX_BITS or num_hashes <= 0:
+        raise ValueError(f"num_bits must lie in 1..{MAX_BITS} and num_hashes be positive")
+
+
 def num_words(num_bits: int) -> int:
     return (num_bits + 63) // 64
 
@@ -37,10 +46,11 @@ def positions(key: Column, num_bits: int, num_hashes: int) -> Column:
     """
     m = F.lit(int(num_bits)).cast("long")
     pair = F.struct(F.pmod(F.xxhash64(key), m).alias("a"), F.pmod(F.hash(key).cast("long"), m).alias("b"))
-    return F.transform(
+    # Spark hashes null to the seed, so a null key gets no positions at all.
+    return F.when(key.isNotNull(), F.transform(
         F.array_repeat(pair, int(num_hashes)),
         lambda s, i: F.pmod(s["a"] + i.cast("long") * s["b"], m),
-    )
+    ))
 
 
 def word_index(position: Column) -> Column:
@@ -62,10 +72,10 @@ def might_contain(key: Column, words: Column, num_bits: int, num_hashes: int) ->
     ``words`` must be a column or an array expression, not a subquery: Spark does not allow
     subqueries inside higher-order functions, so attach a scalar subquery as a column first.
     """
-    return F.forall(
+    return F.coalesce(F.forall(
         positions(key, num_bits, num_hashes),
         lambda p: F.call_function("shiftright", F.element_at(words, word_index(p) + 1), bit_in_word(p)).bitwiseAND(1) == 1,
-    )
+    ), F.lit(False))
 
 
 def optimal_size(keys: int, fpp: float) -> tuple[int, int]:
@@ -74,6 +84,8 @@ def optimal_size(keys: int, fpp: float) -> tuple[int, int]:
         raise ValueError("fpp must lie strictly between 0 and 1")
     n = max(int(keys), 0)
     num_bits = max(64, math.ceil(-n * math.log(fpp) / (math.log(2) ** 2)))
+    if num_bits > MAX_BITS:
+        raise ValueError(f"{n} keys at fpp {fpp} need {num_bits} bits, more than one filter row holds ({MAX_BITS})")
     # Half rounds up (Python's round() would round it to even).
     num_hashes = max(1, math.floor(num_bits / n * math.log(2) + 0.5)) if n else 1
     return num_bits, num_hashes

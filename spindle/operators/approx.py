@@ -13,8 +13,9 @@ def approx_titles_per_year(credits: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``(year, count)``: HyperLogLog++ estimate of distinct titles per year.
 
     With relative standard deviation ``rsd`` = 1% the estimate stays within 5% with very high
-    probability; small sets are counted exactly by the sparse representation. Each task keeps
-    one fixed-size sketch per year, so the shuffle is tiny whatever the input size.
+    probability, and small sets are estimated by linear counting, which is close to exact.
+    Each task keeps one fixed-size sketch per year, so the shuffle is tiny whatever the input
+    size.
     """
     return credits.groupBy("year").agg(F.approx_count_distinct("title", rsd).alias("count"))
 

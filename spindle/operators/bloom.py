@@ -52,8 +52,7 @@ def build(keys: DataFrame, key: str | Column, num_bits: int = 500, num_hashes: i
 
     The result does not depend on partitioning or row order; empty input gives zero words.
     """
-    if num_bits <= 0 or num_hashes <= 0:
-        raise ValueError("num_bits and num_hashes must be positive")
+    bf.check_size(num_bits, num_hashes)
     k = F.col(key) if isinstance(key, str) else key
     hashes = keys.select(k.alias("_key")).filter(F.col("_key").isNotNull()).select(
         bf.hash_a(F.col("_key"), num_bits).alias("a"), bf.hash_b(F.col("_key"), num_bits).alias("b")

@@ -90,9 +90,9 @@ def weighted_credits_per_actor(
     current_weights: DataFrame,
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
 ) -> DataFrame:
-    """``(actor, films, total_weight)`` over films with a current, non-NaN weight; each film
-    counts once per actor however many credit lines it has."""
-    w = current_weights.filter(~F.isnan("weight")).select(*FILM, "weight")
+    """``(actor, films, total_weight)`` over films with a current weight that is neither null nor
+    NaN; each film counts once per actor however many credit lines it has."""
+    w = current_weights.filter(F.col("weight").isNotNull() & ~F.isnan("weight")).select(*FILM, "weight")
     pairs = credits.select("actor", *FILM).distinct()
     joined = pairs.join(broadcast_if_small(w, broadcast_limit), FILM, "inner")
     return joined.groupBy("actor").agg(

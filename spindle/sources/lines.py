@@ -50,7 +50,8 @@ def read_fixed_width(spark: SparkSession, path: str, layout: dict, min_length: i
     """Read fixed-width records: ``layout`` maps a column name to ``(first position, width)``
     (1-based) or to ``(first position, width, type)``.
 
-    With ``min_length`` a shorter record fails the job.
+    With ``min_length`` a shorter record fails the job. A typed field that does not parse is
+    null.
     """
     line = F.col("value")
     df = spark.read.text(path)
@@ -64,7 +65,7 @@ def read_fixed_width(spark: SparkSession, path: str, layout: dict, min_length: i
     for name, spec in layout.items():
         col = F.substring(line, spec[0], spec[1])
         if len(spec) > 2 and spec[2] != "string":
-            col = col.cast(spec[2])
+            col = col.try_cast(spec[2])
         cols.append(col.alias(name))
     return df.select(*cols)
 

@@ -118,4 +118,6 @@ def write_snapshot(spark: SparkSession, path: str, keys, batch_id: int) -> str:
 
 def compact(spark: SparkSession, path: str, keys, dest: str) -> None:
     """Write the current rows of the table at ``path`` as a new table at ``dest``."""
-    read_current(spark, path, keys).withColumn(BATCH, F.lit(0).cast("long")).write.mode("error").partitionBy(BATCH).parquet(dest)
+    current = read_current(spark, path, keys)
+    current.withColumn(BATCH, F.lit(0).cast("long")).write.mode("error").partitionBy(BATCH).parquet(dest)
+    declare(spark, dest, current.schema)

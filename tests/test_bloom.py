@@ -90,3 +90,21 @@ def test_optimal_size_edges():
     assert optimal_size(0, 0.01) == (64, 1)
     with pytest.raises(ValueError):
         optimal_size(10, 1.5)
+
+
+def test_null_keys_are_never_members(spark):
+    from spindle.functions.bloom import might_contain
+
+    f = bloom.build(keys_df(spark, KEYS), "key", 512, 3).first()
+    df = spark.createDataFrame([(None,), ("Film 1_1991",)], "key string")
+    got = [r.hit for r in df.select(might_contain(F.col("key"), F.lit(f.words), 512, 3).alias("hit")).collect()]
+    assert got == [False, True]
+
+
+def test_oversized_filters_are_refused():
+    from spindle.functions.bloom import check_size
+
+    with pytest.raises(ValueError):
+        optimal_size(400_000_000, 0.0001)
+    with pytest.raises(ValueError):
+        check_size(2**31, 3)

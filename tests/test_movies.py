@@ -211,3 +211,9 @@ def test_group_concat_quotes_separator_and_keeps_empty_values(spark):
     got = dict(as_list(movies.group_concat(df, "k", "v", sep="'\\\\", order_by="o", skip_empty=False)))
     assert got == {"k": "'\\\\b'\\\\a", "z": ""}
     assert dict(as_list(movies.group_concat(df, "k", "v", sep="|"))) == {"k": "a|b", "z": ""}
+
+
+def test_null_current_weight_is_not_a_weighted_film(spark, credit_lines):
+    current = spark.createDataFrame([("Alpha", 2001, None), ("Beta", 2001, 4.25)], "title string, year int, weight double")
+    got = as_set(joins.weighted_credits_per_actor(dl.credits(credit_lines), current))
+    assert got == {("Ann", 1, 4.25)}
