@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,9 +32,13 @@ def data_bytes(df: DataFrame) -> int:
 def broadcast_if_small(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """``broadcast(df)`` when its measured size is within ``limit``, else ``df`` unchanged.
 
-    Beyond the limit the join falls back to a shuffle join that Spark plans (and adaptive
-    execution may still convert at run time).
+    The side is cached while it is measured, so a broadcast reuses the measured rows instead
+    of computing them again; a side over the limit is uncached and left to a shuffle join that
+    Spark plans (and adaptive execution may still convert at run time). Measuring runs one
+    job when this is called.
     """
-    if data_bytes(df) <= limit:
-        return F.broadcast(df)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if data_bytes(kept) <= limit:
+        return F.broadcast(kept)
+    kept.unpersist()
     return df

@@ -19,6 +19,7 @@ from spindle.operators import bloom, joins, movies, ordering, records, text as t
 from spindle.operators import weights as wt
 from spindle.operators.numbering import number_within
 from spindle.sources import avro, delimited as dl, sequence, tables
+from spindle.sources.fs import filesystem
 from spindle.sources.lines import read_lines, read_lines_with_position
 from spindle.sources.text_out import write_tsv
 
@@ -137,22 +138,21 @@ def credits_to_sequence(spark: SparkSession, src: str, dst: str) -> list[str]:
     An existing ``dst`` is an error. Returns the names written.
 
     Each input file goes to the partition given by its rank among the file names, so partition
-    ``i`` holds exactly the ``i``-th file; the part files this run wrote are then renamed.
+    ``i`` holds exactly the ``i``-th file; the part files this run wrote are then renamed. The
+    list of names (one per input file) is the only thing gathered on the driver.
     """
-    numbered = number_lines(spark, src)
-    names = numbered.select("file").distinct()
-    n_files = names.count()
-    if n_files == 0:
+    # The file names are metadata: one per input file, listed once by a plain scan.
+    names = sorted(r.file for r in read_lines(spark, src).select("file").distinct().collect())
+    if not names:
         raise ValueError(f"no input lines under {src}")
-    ranks = names.select("file", (F.dense_rank().over(Window.orderBy("file")) - 1).alias("_pid"))
-    placed = numbered.join(broadcast_if_small(ranks), "file")
-    ordered = placed.repartitionById(n_files, "_pid").sortWithinPartitions("line_no")
+    ranks = spark.createDataFrame(list(enumerate(names)), "_pid int, file string")
+    placed = number_lines(spark, src).join(F.broadcast(ranks), "file")
+    ordered = placed.repartitionById(len(names), "_pid").sortWithinPartitions("line_no")
     sequence.write_sequence(
         ordered.select(F.col("line_no").cast("int").alias("key"), F.col("line").alias("value")),
         dst, "key", "value", "int", "text", compression_type="BLOCK",
     )
-    in_order = [r.file for r in ranks.orderBy("_pid").collect()]
-    return sequence.rename_parts(spark, dst, [f"{name}.seq" for name in in_order])
+    return sequence.rename_parts(spark, dst, [f"{name}.seq" for name in names])
 
 
 def sequence_credits_per_year(spark: SparkSession, src: str, dst: str) -> None:
@@ -405,9 +405,7 @@ def read_weight_table(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def _versions(spark: SparkSession, table: str, complete: bool) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    jvm, fs, root = filesystem(spark, table)
     if not fs.exists(root):
         return []
     found = []

@@ -21,11 +21,55 @@ def _carried(df: DataFrame, carry) -> list[str]:
     return [c for c in wanted if c in df.columns]
 
 
+CREDIT_FIELDS = (("actor", "string"), ("title", "string"), ("year", "int"))
+WEIGHT_FIELDS = (("title", "string"), ("year", "int"), ("weight", "double"))
+MODES = ("strict", "lenient", "usable")
+
+
 def field_count(lines: DataFrame) -> DataFrame:
     """Adds ``n_fields``: the number of TAB-separated fields after dropping trailing empty ones."""
     return lines.withColumn("n_fields", F.size(fl.strict_fields(F.col("line"))))
 
 
+def parse_delimited(lines: DataFrame, schema, mode: str = "strict", carry=None) -> DataFrame:
+    """Typed columns from TAB-separated ``line`` values for any flat ``schema``.
+
+    ``schema`` is a list of ``(name, type)`` with types 'string', 'int' or 'double'.
+
+    * ``strict`` keeps lines with exactly ``len(schema)`` fields once trailing empty fields are
+      dropped, keeps strings byte for byte and fails the job on a malformed number (only when
+      that column is used);
+    * ``usable`` splits the same way but skips lines whose numbers do not parse;
+    * ``lenient`` keeps every line, takes fields by position, and turns empty, missing or
+      unparseable fields into null.
+    """
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {MODES}")
+    keep = _carried(lines, carry)
+    if mode == "lenient":
+        src = fl.with_fields(lines, keep, fl.raw_fields(F.col("line")))
+    else:
+        src = fl.with_fields(lines, keep, fl.strict_fields(F.col("line"))).filter(F.size("_f") == len(schema))
+    cols, numbers = [], []
+    for i, (name, dtype) in enumerate(schema):
+        raw = fl.empty_to_null(F.get(F.col("_f"), i)) if mode == "lenient" else F.col("_f").getItem(i)
+        if dtype == "string":
+            value = raw
+        elif dtype in ("int", "double"):
+            lenient = fl.lenient_int if dtype == "int" else fl.lenient_double
+            strict = fl.strict_int if dtype == "int" else fl.strict_double
+            value = strict(raw, name) if mode == "strict" else lenient(raw)
+            numbers.append(name)
+        else:
+            raise ValueError(f"unsupported type {dtype!r} for {name}")
+        cols.append(value.alias(name))
+    typed = src.select(*keep, *cols)
+    if mode == "usable":
+        for name in numbers:
+            typed = typed.filter(F.col(name).isNotNull())
+    return typed
+
+
 def credits(lines: DataFrame, carry=None) -> DataFrame:
     """Valid credit lines as ``(actor, title, year int)`` plus carried columns.
 
@@ -33,14 +77,7 @@ def credits(lines: DataFrame, carry=None) -> DataFrame:
     are kept byte for byte. A malformed year in a valid line fails the job when ``year`` is
     used; jobs that never read the year never fail on it.
     """
-    keep = _carried(lines, carry)
-    parts = fl.with_fields(lines, keep, fl.strict_fields(F.col("line"))).filter(F.size("_f") == 3)
-    return parts.select(
-        *keep,
-        F.col("_f").getItem(0).alias("actor"),
-        F.col("_f").getItem(1).alias("title"),
-        fl.strict_int(F.col("_f").getItem(2), "year").alias("year"),
-    )
+    return parse_delimited(lines, CREDIT_FIELDS, "strict", carry)
 
 
 def credits_lenient(lines: DataFrame, carry=None) -> DataFrame:
@@ -48,14 +85,12 @@ def credits_lenient(lines: DataFrame, carry=None) -> DataFrame:
 
     An empty, missing or unparseable field is null; no line is dropped.
     """
-    keep = _carried(lines, carry)
-    f = F.col("_f")
-    return fl.with_fields(lines, keep, fl.raw_fields(F.col("line"))).select(
-        *keep,
-        fl.empty_to_null(F.get(f, 0)).alias("actor"),
-        fl.empty_to_null(F.get(f, 1)).alias("title"),
-        fl.lenient_int(fl.empty_to_null(F.get(f, 2))).alias("year"),
-    )
+    return parse_delimited(lines, CREDIT_FIELDS, "lenient", carry)
+
+
+def credits_usable(lines: DataFrame, carry=None) -> DataFrame:
+    """Valid credit lines whose year parses; other lines are skipped, not fatal."""
+    return parse_delimited(lines, CREDIT_FIELDS, "usable", carry)
 
 
 def weights(lines: DataFrame, carry=None) -> DataFrame:
@@ -64,83 +99,17 @@ def weights(lines: DataFrame, carry=None) -> DataFrame:
     Valid means exactly three fields after dropping trailing empty ones. A malformed year or
     weight in a valid line fails the job when that column is used.
     """
-    keep = _carried(lines, carry)
-    parts = fl.with_fields(lines, keep, fl.strict_fields(F.col("line"))).filter(F.size("_f") == 3)
-    return parts.select(
-        *keep,
-        F.col("_f").getItem(0).alias("title"),
-        fl.strict_int(F.col("_f").getItem(1), "year").alias("year"),
-        fl.strict_double(F.col("_f").getItem(2), "weight").alias("weight"),
-    )
+    return parse_delimited(lines, WEIGHT_FIELDS, "strict", carry)
 
 
 def weights_lenient(lines: DataFrame, carry=None) -> DataFrame:
     """Every line as ``(title, year, weight)``; bad or missing fields are null."""
-    keep = _carried(lines, carry)
-    f = F.col("_f")
-    return fl.with_fields(lines, keep, fl.raw_fields(F.col("line"))).select(
-        *keep,
-        fl.empty_to_null(F.get(f, 0)).alias("title"),
-        fl.lenient_int(fl.empty_to_null(F.get(f, 1))).alias("year"),
-        fl.lenient_double(fl.empty_to_null(F.get(f, 2))).alias("weight"),
-    )
+    return parse_delimited(lines, WEIGHT_FIELDS, "lenient", carry)
 
 
 def weights_usable(lines: DataFrame, carry=None) -> DataFrame:
     """Valid weight lines whose year and weight both parse; other lines are skipped, not fatal."""
-    keep = _carried(lines, carry)
-    parts = fl.with_fields(lines, keep, fl.strict_fields(F.col("line"))).filter(F.size("_f") == 3)
-    typed = parts.select(
-        *keep,
-        F.col("_f").getItem(0).alias("title"),
-        fl.lenient_int(F.col("_f").getItem(1)).alias("year"),
-        fl.lenient_double(F.col("_f").getItem(2)).alias("weight"),
-    )
-    return typed.filter(F.col("year").isNotNull() & F.col("weight").isNotNull())
-
-
-def credits_usable(lines: DataFrame, carry=None) -> DataFrame:
-    """Valid credit lines whose year parses; other lines are skipped, not fatal."""
-    keep = _carried(lines, carry)
-    parts = fl.with_fields(lines, keep, fl.strict_fields(F.col("line"))).filter(F.size("_f") == 3)
-    typed = parts.select(
-        *keep,
-        F.col("_f").getItem(0).alias("actor"),
-        F.col("_f").getItem(1).alias("title"),
-        fl.lenient_int(F.col("_f").getItem(2)).alias("year"),
-    )
-    return typed.filter(F.col("year").isNotNull())
-
-
-def parse_delimited(lines: DataFrame, schema, mode: str = "strict", carry=None) -> DataFrame:
-    """Typed columns from TAB-separated ``line`` values for any flat ``schema``.
-
-    ``schema`` is a list of ``(name, type)`` with types 'string', 'int' or 'double'.
-    ``mode='strict'`` keeps lines with exactly ``len(schema)`` fields once trailing empty
-    fields are dropped, keeps strings byte for byte and fails the job on a malformed number;
-    ``mode='lenient'`` keeps every line, takes fields by position, and turns empty, missing or
-    unparseable fields into null.
-    """
-    if mode not in ("strict", "lenient"):
-        raise ValueError("mode must be 'strict' or 'lenient'")
-    keep = _carried(lines, carry)
-    if mode == "strict":
-        src = fl.with_fields(lines, keep, fl.strict_fields(F.col("line"))).filter(F.size("_f") == len(schema))
-    else:
-        src = fl.with_fields(lines, keep, fl.raw_fields(F.col("line")))
-    cols = []
-    for i, (name, dtype) in enumerate(schema):
-        raw = F.col("_f").getItem(i) if mode == "strict" else fl.empty_to_null(F.get(F.col("_f"), i))
-        if dtype == "string":
-            value = raw
-        elif dtype == "int":
-            value = fl.strict_int(raw, name) if mode == "strict" else fl.lenient_int(raw)
-        elif dtype == "double":
-            value = fl.strict_double(raw, name) if mode == "strict" else fl.lenient_double(raw)
-        else:
-            raise ValueError(f"unsupported type {dtype!r} for {name}")
-        cols.append(value.alias(name))
-    return src.select(*keep, *cols)
+    return parse_delimited(lines, WEIGHT_FIELDS, "usable", carry)
 
 
 def read_delimited(spark: SparkSession, path: str, schema, mode: str = "strict") -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from spindle.sources.fs import filesystem
+
 OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
 
 WRITABLES = {
@@ -20,15 +22,8 @@ WRITABLES = {
 _BY_CLASS = {cls: dtype for cls, dtype in WRITABLES.values()}
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return jvm, fs, p
-
-
 def _data_files(spark: SparkSession, path: str) -> list:
-    jvm, fs, p = _hadoop_path(spark, path)
+    jvm, fs, p = filesystem(spark, path)
     status = fs.getFileStatus(p)
     if not status.isDirectory():
         return [p]
@@ -42,7 +37,7 @@ def _data_files(spark: SparkSession, path: str) -> list:
 
 def header_types(spark: SparkSession, path: str) -> tuple[str, str]:
     """Key and value class names from the header of the first SequenceFile under ``path``."""
-    jvm, _, _ = _hadoop_path(spark, path)
+    jvm, _, _ = filesystem(spark, path)
     files = _data_files(spark, path)
     if not files:
         raise FileNotFoundError(f"no SequenceFile under {path}")
@@ -108,7 +103,7 @@ def write_sequence(
 def rename_parts(spark: SparkSession, path: str, names: list[str]) -> list[str]:
     """Rename the part files ``part-r-00000``, ``part-r-00001``, ... that a write just made
     under ``path`` to ``names`` in that order (with their checksum files)."""
-    jvm, fs, root = _hadoop_path(spark, path)
+    jvm, fs, root = filesystem(spark, path)
     done = []
     for i, name in enumerate(names):
         part = jvm.org.apache.hadoop.fs.Path(root, f"part-r-{i:05d}")

@@ -18,18 +18,11 @@ from spindle.operators import records as rec
 from spindle.operators import text as tx
 from spindle.operators import weights as wt
 from spindle.sources import delimited as dl
+from spindle.sources.fs import is_directory
 from spindle.sources.lines import base_name
 from spindle.streaming import keyed_table as kt
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is an existing folder on its file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
-
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet line table ``name`` below ``folder``: a ``<name>.parquet`` file or
     folder of part files. New files are picked up as they arrive."""

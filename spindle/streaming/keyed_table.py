@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spindle.sources.fs import filesystem
+
 BATCH = "spindle_batch"
 SNAPSHOTS = "_snapshots"
 SCHEMA_FILE = "_schema.json"
@@ -44,15 +46,9 @@ def append_batch(path: str, keys=None, compact_every: int | None = None):
     return write
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def latest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
     """``(batch id, folder)`` of the newest complete snapshot, or None."""
-    jvm, fs, root = _fs(spark, f"{path.rstrip('/')}/{SNAPSHOTS}")
+    jvm, fs, root = filesystem(spark, f"{path.rstrip('/')}/{SNAPSHOTS}")
     if not fs.exists(root):
         return None
     best = None
@@ -67,7 +63,7 @@ def latest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
 
 def declare(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Record the row schema of the table at ``path`` (once; later calls keep the first)."""
-    jvm, fs, target = _fs(spark, f"{path.rstrip('/')}/{SCHEMA_FILE}")
+    jvm, fs, target = filesystem(spark, f"{path.rstrip('/')}/{SCHEMA_FILE}")
     if fs.exists(target):
         return
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType(), True)])
@@ -80,7 +76,7 @@ def declare(spark: SparkSession, path: str, schema: T.StructType) -> None:
 
 def declared_schema(spark: SparkSession, path: str) -> T.StructType | None:
     """The schema recorded by :func:`declare`, or None."""
-    jvm, fs, target = _fs(spark, f"{path.rstrip('/')}/{SCHEMA_FILE}")
+    jvm, fs, target = filesystem(spark, f"{path.rstrip('/')}/{SCHEMA_FILE}")
     if not fs.exists(target):
         return None
     stream = fs.open(target)
