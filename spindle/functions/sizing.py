@@ -35,7 +35,8 @@ def broadcast_if_small(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> D
     The side is cached while it is measured, so a broadcast reuses the measured rows instead
     of computing them again; a side over the limit is uncached and left to a shuffle join that
     Spark plans (and adaptive execution may still convert at run time). Measuring runs one
-    job when this is called.
+    job when this is called. A broadcast side stays cached, at most ``limit`` bytes of data,
+    until the session's cache is cleared (``spark.catalog.clearCache()``).
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     if data_bytes(kept) <= limit:
