@@ -63,13 +63,14 @@ def top_weighted_with_cast(weights: DataFrame, credits: DataFrame, n: int = 10)
     """The top ``n`` weight rows, one per distinct ``(title, year, weight)``, each with the
     sorted array of its actors (repeats kept, empty when it has none).
 
-    Credits are first cut down to the top films by a broadcast semi-join, so only their
-    lines are shuffled.
+    The top list (at most ``n`` rows) is computed once when this is called. Credits are cut
+    down to the top films by a broadcast semi-join, so only their lines are shuffled.
     """
-    top = top_weighted(weights, n).distinct()
-    top_b = F.broadcast(top)
-    cast = credits.select(*FILM, "actor").join(F.broadcast(top.select(*FILM).distinct()), FILM, "left_semi")
-    joined = top_b.join(cast, FILM, "left")
+    ranked = top_weighted(weights, n).distinct()
+    # At most n rows: computed once and reused by both joins instead of ranking twice.
+    top = F.broadcast(ranked.sparkSession.createDataFrame(ranked.collect(), ranked.schema))
+    cast = credits.select(*FILM, "actor").join(top, FILM, "left_semi")
+    joined = top.join(cast, FILM, "left")
     return joined.groupBy(*FILM, "weight").agg(F.array_sort(F.collect_list("actor")).alias("actors"))
 
 
