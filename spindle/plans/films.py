@@ -254,9 +254,16 @@ def build_bloom_filter(spark: SparkSession, data_dir: str, num_bits: int = 500,
 
 
 def sized_bloom_filter(spark: SparkSession, data_dir: str, fpp: float = 0.01) -> DataFrame:
-    """A Bloom filter of film keys sized for ``fpp`` from the exact number of distinct keys."""
-    keys = film_keys(credits(spark, data_dir))
-    n = keys.agg(F.count_distinct("key").alias("n")).first()["n"]
+    """A Bloom filter of film keys sized for ``fpp`` from the exact number of distinct keys.
+
+    The distinct keys are written once to a table below the checkpoint folder; the count that
+    sizes the filter and the filter itself are both computed from that table, so the credit
+    dump is parsed once.
+    """
+    path = work_dir(spark, "film_keys")
+    film_keys(credits(spark, data_dir)).distinct().write.mode("error").parquet(path)
+    keys = spark.read.parquet(path)
+    n = keys.count()
     num_bits, num_hashes = optimal_size(n, fpp)
     built = bloom.build(keys, "key", num_bits, num_hashes)
     return built.select(
