@@ -66,6 +66,20 @@ def quality_report(records: DataFrame) -> DataFrame:
     ).withColumn("usable", fw.usable_quality(F.col("quality")))
 
 
+def station_quality(records: DataFrame) -> DataFrame:
+    """``(station, year, records, valid, missing, suspect)`` per station and observation year:
+    all records, valid readings, records with temperature +9999, and records whose quality
+    code marks the value suspect or wrong."""
+    r = readings(records)
+    t, q = F.col("temperature"), F.col("quality")
+    return r.groupBy("station", "year").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(fw.valid_reading(t, q)).alias("valid"),
+        F.count_if(t == fw.MISSING_TEMPERATURE).alias("missing"),
+        F.count_if(~fw.usable_quality(q)).alias("suspect"),
+    )
+
+
 def dedupe_records(records: DataFrame) -> DataFrame:
     """``(line, copies, file)``: each distinct record text once, with its number of copies and
     the smallest file name holding it."""

@@ -49,6 +49,11 @@ def temperature_range_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return wx.temperature_range(weather_lines(spark, data_dir).select("line"))
 
 
+def weather_readings_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and year: records, valid readings, missing temperatures, suspect codes."""
+    return wx.station_quality(weather_lines(spark, data_dir).select("line"))
+
+
 # Reference SQL (DuckDB dialect) over ``weather_lines``; tests compare each report with it.
 
 _READINGS_SQL = """
@@ -74,3 +79,9 @@ TEMPERATURE_RANGE_PER_YEAR_SQL = f"""
 SELECT year, min(temperature) AS min_temperature, max(temperature) AS max_temperature,
        avg(temperature) AS mean_temperature, count(*) AS readings
 FROM ({_VALID_SQL}) GROUP BY year"""
+WEATHER_READINGS_PER_STATION_SQL = f"""
+SELECT station, year, count(*) AS records,
+       count(*) FILTER (WHERE temperature <> 9999 AND quality IN ('0', '1', '4', '5', '9')) AS valid,
+       count(*) FILTER (WHERE temperature = 9999) AS missing,
+       count(*) FILTER (WHERE quality NOT IN ('0', '1', '4', '5', '9')) AS suspect
+FROM ({_READINGS_SQL}) GROUP BY station, year"""

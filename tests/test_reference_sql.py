@@ -57,6 +57,7 @@ CASES = {
     "temperature_range_per_year": (weather.temperature_range_per_year, weather.TEMPERATURE_RANGE_PER_YEAR_SQL),
     "actor_career_span": (films.actor_career_span, films.ACTOR_CAREER_SPAN_SQL),
     "word_length_histogram": (text.word_length_histogram, text.WORD_LENGTH_HISTOGRAM_SQL),
+    "weather_readings_per_station": (weather.weather_readings_per_station, weather.WEATHER_READINGS_PER_STATION_SQL),
     "sort_records": (records.sort_records, records.ALL_RECORDS_SQL),
     "total_order_sort": (records.total_order_sort, records.ALL_RECORDS_SQL),
 }

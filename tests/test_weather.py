@@ -90,3 +90,9 @@ def test_late_record_with_impossible_date_is_still_reported(spark):
     # A made-up record dated 30 February 1950, filed under 1952.
     df = spark.createDataFrame([("s-1952", record(date="19500230"), dt.datetime(1953, 1, 1))], "file string, line string, loaded_at timestamp")
     assert as_list(wx.late_records(df)) == [("s-1952", "100000", None, dt.datetime(1953, 1, 1), 2)]
+
+
+def test_station_quality(records):
+    got = {(s, y): rest for s, y, *rest in as_list(wx.station_quality(records))}
+    assert got[("100000", "1950")] == [4, 2, 1, 1]
+    assert got[("100001", "1951")] == [1, 1, 0, 0]
