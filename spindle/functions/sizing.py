@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,16 +29,20 @@ def data_bytes(df: DataFrame) -> int:
 
 
 def broadcast_if_small(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when its measured size is within ``limit``, else ``df`` unchanged.
-
-    The side is cached while it is measured, so a broadcast reuses the measured rows instead
-    of computing them again; a side over the limit is uncached and left to a shuffle join that
-    Spark plans (and adaptive execution may still convert at run time). Measuring runs one
-    job when this is called. A broadcast side stays cached, at most ``limit`` bytes of data,
-    until the session's cache is cleared (``spark.catalog.clearCache()``).
+    """``df`` written once to a fresh table below the checkpoint folder, broadcast when its
+    measured size is within ``limit``.
+
+    The join then reads the written rows instead of computing them a second time, and a
+    later call writes and measures again, so changed inputs are never served from an old copy.
+    Beyond the limit the written table joins through a shuffle join that Spark plans (and
+    adaptive execution may still convert at run time). Writing and measuring run when this is
+    called.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if data_bytes(kept) <= limit:
-        return F.broadcast(kept)
-    kept.unpersist()
-    return df
+    from spindle.session import work_dir
+
+    path = work_dir(df.sparkSession, "measured")
+    df.write.mode("error").parquet(path)
+    written = df.sparkSession.read.parquet(path)
+    if data_bytes(written) <= limit:
+        return F.broadcast(written)
+    return written

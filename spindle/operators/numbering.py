@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK = 1 << 20
+NULL_CHUNK = -(2**63)
 
 
 def number_within(df: DataFrame, group: str, order: str, chunk: int | Column = DEFAULT_CHUNK) -> DataFrame:
@@ -21,18 +22,17 @@ def number_within(df: DataFrame, group: str, order: str, chunk: int | Column = D
     offset of the file split a line was read from; ``order`` then only has to increase within
     a chunk.
     """
-    cid = chunk if isinstance(chunk, Column) else F.expr(f"`{order}` div {int(chunk)}")
-    with_chunk = df.withColumn("_chunk", cid)
-    sizes = with_chunk.groupBy(group, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(group, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    local = Window.partitionBy(group, "_chunk").orderBy(order)
+    raw = chunk if isinstance(chunk, Column) else F.expr(f"`{order}` div {int(chunk)}")
+    # Rows with a null order take the smallest chunk (numbered first); the group goes into a
+    # struct, which compares equal even when the group is null, so every row is kept.
+    with_chunk = df.withColumn("_chunk", F.coalesce(raw.cast("long"), F.lit(NULL_CHUNK))).withColumn("_gk", F.struct(F.col(group).alias("g")))
+    sizes = with_chunk.groupBy("_gk", "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_gk").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_gk", "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    local = Window.partitionBy("_gk", "_chunk").orderBy(order)
     numbered = with_chunk.withColumn("_local", F.row_number().over(local))
-    offsets = offsets.select(F.col(group).alias("_g"), F.col("_chunk").alias("_c"), "_before")
-    # Null-safe keys: rows with a null group or order are numbered too (nulls sort first).
-    same = F.col(group).eqNullSafe(F.col("_g")) & F.col("_chunk").eqNullSafe(F.col("_c"))
     return (
-        numbered.join(offsets, same, "inner")
+        numbered.join(offsets, ["_gk", "_chunk"], "inner")
         .withColumn("number", F.col("_before") + F.col("_local"))
-        .drop("_chunk", "_local", "_before", "_g", "_c")
+        .drop("_gk", "_chunk", "_local", "_before")
     )

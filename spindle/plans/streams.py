@@ -83,7 +83,7 @@ SELECT year, count(*) AS count FROM (
 WHERE year IS NOT NULL GROUP BY year"""
 STREAMING_MAX_TEMPERATURE_SQL = """
 SELECT year, max(t) AS max_temperature FROM (
-  SELECT substring(line, 16, 4) AS year, CAST(substring(line, 88, 5) AS INTEGER) AS t, substring(line, 93, 1) AS q
+  SELECT substring(line, 16, 4) AS year, TRY_CAST(substring(line, 88, 5) AS INTEGER) AS t, substring(line, 93, 1) AS q
   FROM weather_lines WHERE length(line) >= 93)
 WHERE t <> 9999 AND q IN ('0', '1', '4', '5', '9') GROUP BY year"""
 STREAMING_LATEST_WEIGHT_PER_FILM_SQL = """

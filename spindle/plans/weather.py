@@ -58,7 +58,7 @@ def weather_readings_per_station(spark: SparkSession, data_dir: str) -> DataFram
 
 _READINGS_SQL = """
 SELECT file, line, loaded_at, substring(line, 5, 6) AS station, substring(line, 16, 4) AS year,
-       CAST(substring(line, 88, 5) AS INTEGER) AS temperature, substring(line, 93, 1) AS quality
+       TRY_CAST(substring(line, 88, 5) AS INTEGER) AS temperature, substring(line, 93, 1) AS quality
 FROM weather_lines"""
 _VALID_SQL = f"SELECT * FROM ({_READINGS_SQL}) WHERE temperature <> 9999 AND quality IN ('0', '1', '4', '5', '9')"
 MAX_TEMPERATURE_SQL = f"SELECT year, max(temperature) AS max_temperature FROM ({_VALID_SQL}) GROUP BY year"
