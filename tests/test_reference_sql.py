@@ -65,15 +65,12 @@ CASES = {
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request):
+    """The sf0.01 tables, and the small copy with repeated rows and keys ("odd")."""
     import os
 
-    root = data_root()
-    path = os.path.join(root, request.param)
+    path = os.path.join(data_root(), request.param)
     if not os.path.isdir(path):
-        # The copy with nulls, repeated rows and repeated keys sits next to the scale folders.
-        path = os.path.join(os.path.dirname(root.rstrip("/")), request.param)
-        if not os.path.isdir(path):
-            pytest.skip(f"no {request.param} folder")
+        pytest.skip(f"no {request.param} folder under TEST_DATA_DIR")
     return path
 
 
