@@ -379,3 +379,14 @@ def test_search_job_keeps_file_then_input_order(spark, tmp_dir):
     out = os.path.join(tmp_dir, "o")
     jobs.search_lines(spark, src, out, "hit")
     assert read_text_output(out) == ["a.txt\tHIT two", "b.txt\tzeta hit", "b.txt\talpha hit"]
+
+
+def test_tsv_lines_format_nulls_bags_and_numbers(spark):
+    from spindle.sources.text_out import to_tsv_lines
+
+    df = spark.createDataFrame(
+        [("a", None, 7.5, ["x", None]), ("", 2001, float("nan"), [])],
+        "s string, i int, d double, bag array<string>",
+    )
+    got = [r.value for r in to_tsv_lines(df).collect()]
+    assert got == ["a\t\t7.5\t{(x),()}", "\t2001\tNaN\t{}"]
