@@ -83,3 +83,21 @@ def test_bucketed_film_tables_join_without_a_shuffle(spark, folder, tmp_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.sql("DROP TABLE IF EXISTS bucket_test_credits")
         spark.sql("DROP TABLE IF EXISTS bucket_test_weights")
+
+
+def test_inverted_index_shuffles_once(spark, folder):
+    plan = plan_of(text.inverted_index(spark, folder))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "partial_collect_set" in plan
+
+
+def test_cast_join_and_grouping_share_one_partitioning(spark, folder):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(films.weights_with_cast(spark, folder))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    top = plan.split("SortMergeJoin")[0]
+    assert "SortMergeJoin" in plan and "Exchange" not in top  # no shuffle between join and grouping
