@@ -155,3 +155,12 @@ def test_stream_with_nothing_valid_reads_as_empty(spark, tmp_dir):
     rck, rout = os.path.join(tmp_dir, "rck"), os.path.join(tmp_dir, "rout")
     sj.run_to_end(sj.start_rejects(sj.weather_rejects(recs), rck, rout))
     assert sorted(r.reason for r in spark.read.parquet(rout).collect()) == ["bad_temperature", "short_record"]
+
+
+def test_stream_table_stored_as_a_folder(spark, tmp_dir):
+    from spindle.plans import streams
+
+    # Made-up credit lines, written as a folder of part files like any Spark-written table.
+    df = line_table(spark, ["A\tX\t2001", "B\tY\t2001", "C\tZ\t1999", "bad"]).repartition(2)
+    df.write.parquet(os.path.join(tmp_dir, "credit_lines.parquet"))
+    assert as_set(streams.streaming_credits_per_year(spark, tmp_dir)) == {(2001, 2), (1999, 1)}
