@@ -1,7 +1,9 @@
 """Reports over the film credit dump (``credit_lines``) and film weight file (``weight_lines``).
 
 Both tables hold raw lines: ``line_no`` (unique, in load order), ``file`` and ``line``.
-Each function reads the whole tables below ``data_dir`` and returns a lazy DataFrame.
+Each function reads the whole tables below ``data_dir`` and returns a DataFrame. Most build a
+lazy plan only; the Bloom filter, partitioned-table and measured-join reports first write or
+measure an intermediate result below the checkpoint folder.
 """
 
 from __future__ import annotations
