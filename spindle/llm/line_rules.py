@@ -10,28 +10,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindle.llm.shared import stage
-from spindle.llm.words import fingerprints, spread, window_names
+from spindle.llm.words import SPACE, each_text, spread, window_names
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
+# Bytes that begin a character of a word: neither white space nor the rest of a longer character.
+COUNTED = ~SPACE & ((np.arange(256) & 0xC0) != 0x80)
 DIGITS = re.compile(rb"[0-9]+")
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def measures(text: bytes) -> tuple[int, int, int, int, int]:
-    """Words, characters in words, symbols, repeated lines, and words in repeated five-word runs."""
-    words = text.split()
+def measures(text: bytes, words: np.ndarray) -> tuple[int, int, int, int, int]:
+    """Words, characters in words, symbols, repeated lines, and words in repeated five-word runs.
+
+    ``words`` are the fingerprints of the words of ``text``.
+    """
     seen: set[bytes] = set()
     repeated = 0
     for line in text.split(b"\n"):
         if line in seen:
             repeated += bool(line.strip())
         seen.add(line)
-    names = window_names(fingerprints(words), WINDOW)
+    names = window_names(words, WINDOW)
     ordered = np.sort(names)
     twice = ordered[1:][ordered[1:] == ordered[:-1]]
     covered = int(spread(np.flatnonzero(np.isin(names, twice)), WINDOW, len(words)).sum()) if len(twice) else 0
-    return len(words), len(b"".join(words).decode("utf-8", "replace")), len(text) - len(text.translate(None, SYMBOLS)), repeated, covered
+    characters = np.count_nonzero(COUNTED[np.frombuffer(text, np.uint8)])
+    return len(words), characters, len(text) - len(text.translate(None, SYMBOLS)), repeated, covered
 
 
 def lines(text: bytes) -> dict[int, int]:
@@ -52,8 +57,8 @@ def _described(texts):
     import pyarrow as pa
 
     counts, names, words = [], [], []
-    for text in texts.to_pylist():
-        counts.append(measures(text or b""))
+    for text, known in zip(texts.to_pylist(), each_text(texts), strict=True):
+        counts.append(measures(text or b"", known))
         found = lines(text or b"")
         names.append(list(found))
         words.append(list(found.values()))

@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindle.llm.shared import stage
-from spindle.llm.words import fingerprints
+from spindle.llm.words import each_text
 
 OTHERS = "(others)"
 SLOTS = 128
 
 
-def profile(words: list[bytes]) -> np.ndarray:
+def profile(words: np.ndarray) -> np.ndarray:
     """Square roots of the shares of hashed words: texts on one topic lie close together."""
-    counts = np.bincount((fingerprints(words) % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+    counts = np.bincount((words % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
     return np.sqrt(counts / max(len(words), 1))
 
 
@@ -59,8 +59,9 @@ def mix_sources(docs: DataFrame, sources: dict[str, float], languages: dict[str,
 
     ``sources`` and ``languages`` give target shares of the words; what they leave of 1 goes to all
     categories they don't name, taken together. Topics get shares in proportion to the square roots of
-    their sizes, so that small ones gain and large ones lose. Topics are found in about ``fitted_on`` documents picked by a hash of their id; every document is then dealt to one,
-    counted and sampled. The decision depends on ``doc_id`` and ``seed`` only, so a repeated
+    their sizes, so that small ones gain and large ones lose. Topics are found in
+    about ``fitted_on`` documents picked by a hash of their id; every document is then dealt to
+    one, counted and sampled. The decision depends on ``doc_id`` and ``seed`` only, so a repeated
     run, and a repeated row, gets the same one.
 
     Null and empty texts have no words: they count for nothing and are sampled at the rate of their
@@ -77,7 +78,7 @@ def mix_sources(docs: DataFrame, sources: dict[str, float], languages: dict[str,
     def profiled(texts):
         import pyarrow as pa
 
-        return pa.array([profile((t or b"").split()).tolist() for t in texts.to_pylist()], pa.list_(pa.float64()))
+        return pa.array([profile(words).tolist() for words in each_text(texts)], pa.list_(pa.float64()))
 
     picked = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30) < fitted_on / max(total, 1))
     seen = sorted(r.p for r in picked.select(F.arrow_udf(profiled, "array<double>")(body).alias("p")).collect())
@@ -86,7 +87,7 @@ def mix_sources(docs: DataFrame, sources: dict[str, float], languages: dict[str,
     def placed(texts):
         import pyarrow as pa
 
-        split = [(t or b"").split() for t in texts.to_pylist()]
+        split = list(each_text(texts))
         nearest = [int((centres @ profile(w) - (centres**2).sum(1) / 2).argmax()) for w in split]
         return pa.StructArray.from_arrays([pa.array(nearest, pa.int32()), pa.array([len(w) for w in split], pa.int64())], ["topic", "words"])
 

@@ -21,53 +21,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindle.llm.shared import components, stage
-from spindle.llm.words import BASE, fingerprints, long_lists, mix, window_names
+from spindle.llm.words import BASE, each_text, fingerprints, long_lists, mix, window_names
 
-# Texts of similarity 0.8 share a band of four registers with probability 0.41, so at least one of
-# 24 with probability 0.999997.
-BANDS = 24
-ROWS = 4
-# Rounds without a new link after which the search ends.
-QUIET_ROUNDS = 2
+# Texts of similarity 0.8 share a band of five registers with probability 0.33, so fewer than two of
+# 32 with probability 0.00005.
+BANDS = 32
+ROWS = 5
+SHARED = 2
+TEXTS_AT_ONCE = 64
 
 
-def shingles(text: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
+def shingles(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Names and counts of the runs of ``width`` words; a shorter text is one run."""
-    words = fingerprints(text.split())
     return np.unique(window_names(words, min(width, len(words))) if len(words) else words, return_counts=True)
 
 
-def signature(names: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
-    """The earliest point of each of ``size`` registers, as a 64-bit name of that point."""
-    low, width, key, most = np.zeros(len(names)), np.ones(len(names)), mix(names), counts
-    parts = [(key, low, width, most)]
+def signatures(names: np.ndarray, counts: np.ndarray, owner: np.ndarray, texts: int, size: int, reach: float = 4.0) -> np.ndarray:
+    """For each text the earliest point of each of ``size`` registers, as 64-bit names of the points.
+
+    ``names``, ``counts`` and ``owner`` hold the shingles of all texts; every text has at least one.
+    """
+    parts = [(mix(names), owner, np.zeros(len(names)), np.ones(len(names)), counts)]
     start = 1
     while (more := counts > start).any():
-        n = int(more.sum())
-        parts.append((mix(names[more] + np.uint64(start)), np.full(n, float(start)), np.full(n, float(start)), counts[more]))
+        n = np.full(int(more.sum()), float(start))
+        parts.append((mix(names[more] + np.uint64(start)), owner[more], n, n, counts[more]))
         start *= 2
-    key, low, width, most = (np.concatenate(x) for x in zip(*parts, strict=True))
-    # So many points fill all registers nearly always; otherwise look twice as far.
-    horizon = size * (math.log(size) + 4) / counts.sum()
-    while True:
-        k, lo, w, c, time, step = key, low, width, most, np.zeros(len(key)), 0
-        found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        while len(k):
-            step += 1
-            draw = mix(k + np.uint64(step * int(BASE) % 2**64))
-            time = time - np.log(((draw >> np.uint64(11)).astype(float) + 0.5) * 2.0**-53) / w
-            live = time < horizon
-            k, lo, w, c, time, draw = k[live], lo[live], w[live], c[live], time[live], draw[live]
-            place = mix(draw)
-            met = lo + np.floor((place >> np.uint64(32)).astype(float) * 2.0**-32 * w) < c
-            found.append((time[met], (place[met] & np.uint64(0xFFFFFFFF)) % np.uint64(size), draw[met]))
-        time, register, draw = (np.concatenate(x) for x in zip(*found, strict=True))
-        latest_first = np.argsort(-time, kind="stable")
-        result = np.zeros(size, np.uint64)
-        result[register[latest_first]] = draw[latest_first]
-        if len(np.unique(register)) == size:
-            return result
-        horizon *= 2
+    key, text, low, width, most = (np.concatenate(x) for x in zip(*parts, strict=True))
+    # So many points fill all registers of a text nearly always; otherwise look further below.
+    horizon = (size * (math.log(size) + reach) / np.bincount(owner, counts, texts))[text]
+    time, step, found = np.zeros(len(key)), 0, []
+    while len(key):
+        step += 1
+        draw = mix(key + np.uint64(step * int(BASE) % 2**64))
+        time = time - np.log(((draw >> np.uint64(11)).astype(float) + 0.5) * 2.0**-53) / width
+        live = time < horizon
+        key, text, low, width, most, horizon, time, draw = (x[live] for x in (key, text, low, width, most, horizon, time, draw))
+        place = mix(draw)
+        met = low + np.floor((place >> np.uint64(32)).astype(float) * 2.0**-32 * width) < most
+        register = text * size + ((place & np.uint64(0xFFFFFFFF)) % np.uint64(size)).astype(np.int64)
+        found.append((time[met], register[met], draw[met]))
+    time, register, draw = (np.concatenate(x) for x in zip(*found, strict=True))
+    earliest = np.full(texts * size, np.inf)
+    np.minimum.at(earliest, register, time)
+    best = time == earliest[register]
+    result = np.zeros(texts * size, np.uint64)
+    result[register[best]] = draw[best]
+    result = result.reshape(texts, size)
+    open_ = np.flatnonzero(np.isinf(earliest).reshape(texts, size).any(1))
+    if len(open_):
+        some = np.isin(owner, open_)
+        result[open_] = signatures(names[some], counts[some], np.searchsorted(open_, owner[some]), len(open_), size, 2 * reach + math.log(size))
+    return result
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -81,14 +86,29 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 def _bands(width: int):
     @F.arrow_udf("array<bigint>")
     def bands(texts):
-        def one(text: bytes | None) -> np.ndarray:
-            names, counts = shingles(text or b"", width)
-            if not len(names):
-                return np.empty(0, np.uint64)
-            rows = signature(names, counts, BANDS * ROWS).reshape(BANDS, ROWS)
-            return np.array([window_names(r, ROWS)[0] for r in rows]) + np.arange(BANDS, dtype=np.uint64)
-
-        return long_lists(map(one, texts.to_pylist()))
+        result = [np.empty(0, np.uint64)] * len(texts)
+        held: list[tuple[int, np.ndarray, np.ndarray]] = []
+
+        def flush() -> None:
+            sizes = [len(names) for _, names, _ in held]
+            owner = np.repeat(np.arange(len(held)), sizes)
+            made = signatures(np.concatenate([h[1] for h in held]), np.concatenate([h[2] for h in held]), owner, len(held), BANDS * ROWS)
+            rows = made.reshape(len(held), BANDS, ROWS)
+            keys = np.arange(BANDS, dtype=np.uint64)[None]
+            for r in range(ROWS):
+                keys = mix(keys * BASE + rows[:, :, r])
+            for (i, _, _), bands_of in zip(held, keys, strict=True):
+                result[i] = bands_of
+            held.clear()
+
+        for i, words in enumerate(each_text(texts)):
+            if len(words):
+                held.append((i, *shingles(words, width)))
+                if len(held) >= TEXTS_AT_ONCE:
+                    flush()
+        if held:
+            flush()
+        return long_lists(result)
 
     return bands
 
@@ -99,7 +119,7 @@ def _overlap(width: int):
         import pyarrow as pa
 
         # One text of a pair is often the same in many rows.
-        seen = lru_cache(64)(lambda text: shingles(text, width))
+        seen = lru_cache(64)(lambda text: shingles(fingerprints(text), width))
         return pa.array([similarity(seen(a), seen(b)) for a, b in zip(left.to_pylist(), right.to_pylist(), strict=True)], pa.float64())
 
     return overlap
@@ -110,9 +130,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: float = 0.8) -> Data
 
     A group joins texts that are linked directly or through others. Exact copies are folded
     into one text first. Texts that share a band are then compared with one member of the band,
-    chosen at random anew in each round, until two successive rounds find no further link; bands
-    that lie in one group already cost nothing more. So the work grows with the number of texts,
-    not with the pairs within a group, and no band has a size limit.
+    chosen at random anew in each round, until a round finds no further link; so a large group costs one
+    comparison per text and round, not one per pair. At last, texts of different groups that still
+    share bands are compared pair by pair. No band has a size limit.
 
     Null texts and texts without words stand alone. Rows without a doc_id are left out; rows that
     share one give one row. An empty table gives an empty table; other columns are ignored.
@@ -126,20 +146,29 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: float = 0.8) -> Data
     full = rows.groupBy("band").agg(F.min("id").alias("x"), F.max("id").alias("y")).filter("x < y").select("band")
     members = stage(rows.join(full, "band"), "shared-bands")
     bodies = stage(texts.join(members.select("id").distinct(), "id").dropDuplicates(["id"]), "candidate-texts")
-    links, groups, quiet, turn = copies, None, 0, 0
-    while quiet < QUIET_ROUNDS:
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        other = bodies.select(F.col("id").alias("other"), F.col("body").alias("body2"))
+        both = pairs.join(bodies, "id").join(other, "other").filter(_overlap(width)("body", "body2") >= least)
+        return stage(both.select(F.col("id").alias("a"), F.col("other").alias("b")), "near-links")
+
+    def grouped() -> DataFrame:
+        return members.join(groups, F.col("id") == F.col("node"), "left").select("id", "band", F.coalesce("component", "id").alias("g"))
+
+    links, groups, turn = copies, components(copies), 0
+    while True:
         turn += 1
-        own = members.withColumn("g", F.col("id")) if groups is None else members.join(groups, F.col("id") == F.col("node"), "left").select("id", "band", F.coalesce("component", "id").alias("g"))
+        own = grouped()
         chosen = own.groupBy("band").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "g")).alias("c"), F.min("g").alias("x"), F.max("g").alias("y")).filter("x < y")
-        pairs = own.join(chosen, "band").filter("g <> c.g").select(own["id"], F.col("c.id").alias("other")).distinct()
-        both = pairs.join(bodies, "id").join(bodies.select(F.col("id").alias("other"), F.col("body").alias("body2")), "other")
-        new = stage(both.filter(_overlap(width)("body", "body2") >= least).select(F.col("id").alias("a"), F.col("other").alias("b")), "near-links")
+        new = linked(own.join(chosen, "band").filter("g <> c.g").select("id", F.col("c.id").alias("other")).distinct())
         if new.isEmpty():
-            quiet += 1
-            continue
-        quiet, links = 0, links.unionByName(new)
-        groups = components(links)
-    if groups is None:
+            break
+        links = links.unionByName(new)
         groups = components(links)
+    apart = grouped().join(chosen.select("band"), "band")
+    pairs = apart.join(apart.select("band", F.col("id").alias("other"), F.col("g").alias("g2")), "band").filter("g < g2").groupBy("id", "other").agg(F.count("*").alias("n"))
+    new = linked(pairs.filter(F.col("n") >= SHARED).select("id", "other"))
+    if not new.isEmpty():
+        groups = components(links.unionByName(new))
     result = signed.select("id").distinct().join(groups, F.col("id") == F.col("node"), "left")
     return result.select(F.col("id").alias("doc_id"), F.coalesce("component", "id").alias("component_id"), F.coalesce(F.col("component") == F.col("id"), F.lit(True)).alias("kept"))

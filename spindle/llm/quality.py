@@ -16,22 +16,25 @@ from pyspark.sql import functions as F
 
 from spindle.llm.gru import sigmoid
 from spindle.llm.shared import stage
+from spindle.llm.words import each_text
 
 SYMBOLS = b"#*$%&|<>{}[]=_~^\\"
 FEATURES = 9
 
 
-def describe(text: bytes | None) -> list[float]:
-    """Measures of a text that tell prose from lists, symbols, shouting and repetition."""
+def describe(text: bytes | None, words: np.ndarray) -> list[float]:
+    """Measures of a text that tell prose from lists, symbols, shouting and repetition.
+
+    ``words`` are the fingerprints of its words.
+    """
     text = text or b""
-    words = text.split()
-    n, size = max(len(words), 1), max(len(text), 1)
+    n, size, distinct = max(len(words), 1), max(len(text), 1), len(np.unique(words))
     lines = [line for line in text.split(b"\n") if line.strip()]
     return [
         math.log1p(len(words)),
-        len(set(words)) / n,
-        math.log(len(set(words)) + 1) / math.log(n + 1.5),
-        sum(map(len, words)) / n / 10,
+        distinct / n,
+        math.log(distinct + 1) / math.log(n + 1.5),
+        len(text) / n / 10,
         (len(text) - len(text.translate(None, SYMBOLS))) / size * 10,
         (len(text) - len(text.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))) / size * 3,
         (len(text) - len(text.translate(None, b"0123456789"))) / size * 10,
@@ -84,7 +87,7 @@ def site_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path:
     def features(texts):
         import pyarrow as pa
 
-        return pa.array([describe(t) for t in texts.to_pylist()], pa.list_(pa.float64()))
+        return pa.array([describe(t, w) for t, w in zip(texts.to_pylist(), each_text(texts), strict=True)], pa.list_(pa.float64()))
 
     place = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((host, "host"), (path, "path"))]
     known = stage(docs.select("doc_id", *place, F.arrow_udf(features, "array<double>")(F.col("text").cast("binary")).alias("f")), "text-measures")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from spindle.llm.shared import stage
-from spindle.llm.words import fingerprints, long_lists, mix, spread, window_names
+from spindle.llm.words import each_text, long_lists, mix, spread, window_names
 
 GROUP = 3
 CHOICE = 4
@@ -62,7 +62,7 @@ def marks(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _marks_of(texts):
-    return long_lists(np.unique(marks(fingerprints(words))[0]) if len(words := (t or b"").split()) >= SHORTEST else np.empty(0, np.uint64) for t in texts.to_pylist())
+    return long_lists(np.unique(marks(words)[0]) if len(words) >= SHORTEST else np.empty(0, np.uint64) for words in each_text(texts))
 
 
 def _list(values, i: int) -> np.ndarray:
@@ -73,8 +73,7 @@ def _list(values, i: int) -> np.ndarray:
 def _windows_near(width: int):
     @F.arrow_udf("array<bigint>")
     def near(texts, shared):
-        def one(i: int, text: bytes) -> np.ndarray:
-            words = fingerprints(text.split())
+        def one(i: int, words: np.ndarray) -> np.ndarray:
             names, starts, ends = marks(words)
             hit = np.isin(names, _list(shared, i))
             # The windows that hold a whole shared mark.
@@ -85,7 +84,7 @@ def _windows_near(width: int):
             np.add.at(edge, last[ok] + 1, -1)
             return np.unique(window_names(words, width)[np.cumsum(edge)[: len(words) - width + 1] > 0])
 
-        return long_lists(one(i, t) for i, t in enumerate(texts.to_pylist()))
+        return long_lists(one(i, words) for i, words in enumerate(each_text(texts)))
 
     return near
 
@@ -96,16 +95,16 @@ def _without(width: int, layout: str):
         import pyarrow as pa
 
         kept, counts, gone = [], [], []
-        for i, text in enumerate(texts.to_pylist()):
+        for i, (text, known) in enumerate(zip(texts.to_pylist(), each_text(texts), strict=True)):
             text = text or b""
-            words = text.split()
-            counts.append(len(words))
+            counts.append(len(known))
             names = _list(repeated, i)
             if len(names) == 0:
                 gone.append(0)
-                kept.append(text if layout == "original" else b" ".join(words))
+                kept.append(text if layout == "original" else b" ".join(text.split()))
                 continue
-            starts = np.flatnonzero(np.isin(window_names(fingerprints(words), width), names))
+            words = text.split()
+            starts = np.flatnonzero(np.isin(window_names(known, width), names))
             drop = spread(starts, width, len(words)).tolist()
             gone.append(sum(drop))
             pieces = PIECE.findall(text) if layout == "original" else words

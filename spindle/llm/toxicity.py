@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spindle.llm import gru
 from spindle.llm.shared import stage
-from spindle.llm.words import fingerprints, mix
+from spindle.llm.words import SPACE, mix, name_words, word_starts
 
 WIDTH = 32
 GRAMS = (3, 4, 5, 6)
@@ -22,47 +22,56 @@ WORD_SLOTS = 1 << 17
 GRAM_SLOTS = 1 << 18
 # Occurrences that a word or character sequence must outweigh to count as evidence.
 CAUTION = 2.0
-REMEMBERED = 400_000
-SLAB = 4096
-
-
-def tokens(text: bytes | None) -> list[bytes]:
-    return (text or b"").lower().split()
-
-
-def grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Slots of the character sequences of each word, edges included, and the word of each."""
-    stream = np.frombuffer(b"".join(b"^%b$" % w for w in words), np.uint8).astype(np.uint64)
-    sizes = np.array([len(w) + 2 for w in words])
-    owner = np.repeat(np.arange(len(words)), sizes)
-    slots, owners, name = [], [], np.zeros(len(stream), np.uint64)
-    for n in range(1, max(GRAMS) + 1):
-        if n > len(stream):
-            break
-        name = name[: len(stream) - n + 1] * np.uint64(257) + stream[n - 1 :] + np.uint64(1)
-        if n in GRAMS:
-            inside = owner[: len(name)] == owner[n - 1 :]
-            slots.append((mix(name[inside]) % np.uint64(GRAM_SLOTS)).astype(np.int64))
-            owners.append(owner[: len(name)][inside])
-    return np.concatenate(slots), np.concatenate(owners)
+SLAB = 2048
+TEXTS_AT_ONCE = 300
+
+
+class Words:
+    """The distinct words of some texts, in lower case, and each text as their numbers."""
+
+    def __init__(self, texts: list[bytes | None]):
+        lower = [(t or b"").lower() for t in texts]
+        # A space around every text gives its first and last words an edge like all others.
+        self.data = np.frombuffer(b" " + b" ".join(lower) + b" ", np.uint8)
+        starts = word_starts(self.data, np.zeros(1, np.int64))
+        self.names, first, numbers = np.unique(name_words(self.data, starts), return_index=True, return_inverse=True)
+        self.starts = starts[first]
+        cuts = np.searchsorted(starts, np.cumsum([1, *(len(t) + 1 for t in lower)]))
+        self.texts = [numbers[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+
+    def grams(self) -> tuple[np.ndarray, np.ndarray]:
+        """Slots of the character sequences of each distinct word, edges included, and the word of each."""
+        gaps = np.append(np.flatnonzero(SPACE[self.data]), len(self.data))
+        sizes = gaps[np.searchsorted(gaps, self.starts)] - self.starts + 2
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        begins = np.cumsum(sizes) - sizes
+        at = np.arange(len(owner)) + np.repeat(self.starts - 1 - begins, sizes)
+        stream = np.where(SPACE[self.data[at]], 32, self.data[at]).astype(np.uint64) if len(at) else np.empty(0, np.uint64)
+        slots, owners, name = [], [], np.zeros(len(stream), np.uint64)
+        for n in range(1, min(max(GRAMS), len(stream)) + 1):
+            name = name[: len(stream) - n + 1] * np.uint64(257) + stream[n - 1 :] + np.uint64(1)
+            if n in GRAMS:
+                inside = owner[: len(name)] == owner[n - 1 :]
+                slots.append((mix(name[inside]) % np.uint64(GRAM_SLOTS)).astype(np.int64))
+                owners.append(owner[: len(name)][inside])
+        return np.concatenate([*slots, np.empty(0, np.int64)]), np.concatenate([*owners, np.empty(0, np.int64)])
 
 
 class Evidence:
     """Log-odds of words and character sequences from labelled texts, each counted once per text."""
 
-    def __init__(self, texts: list[list[bytes]], labels: np.ndarray):
+    def __init__(self, texts: list[bytes], labels: np.ndarray):
         self.texts = np.array([(labels == 0).sum(), (labels == 1).sum()], float)
-        self.words, self.grams = np.zeros((2, WORD_SLOTS)), np.zeros((2, GRAM_SLOTS))
-        for words, label in zip(texts, labels, strict=True):
-            if words:
-                distinct = list(set(words))
-                self.words[label, np.unique(self.slots(distinct))] += 1
-                self.grams[label, np.unique(grams(distinct)[0])] += 1
-        self.tables = [(self.odds(self.words, own), self.odds(self.grams, own)) for own in (0, 1, None)]
+        words, grams = np.zeros((2, WORD_SLOTS)), np.zeros((2, GRAM_SLOTS))
+        for text, label in zip(texts, labels, strict=True):
+            seen = Words([text])
+            words[label, np.unique(self.slots(seen))] += 1
+            grams[label, np.unique(seen.grams()[0])] += 1
+        self.tables = {own: (self.odds(words, own), self.odds(grams, own)) for own in (0, 1, None)}
 
     @staticmethod
-    def slots(words: list[bytes]) -> np.ndarray:
-        return (fingerprints(words) % np.uint64(WORD_SLOTS)).astype(np.int64)
+    def slots(words: Words) -> np.ndarray:
+        return (words.names % np.uint64(WORD_SLOTS)).astype(np.int64)
 
     def odds(self, counts: np.ndarray, own: int | None) -> np.ndarray:
         """Log-odds; for ``own`` 0 or 1, as a text with that label sees them without itself."""
@@ -73,12 +82,13 @@ class Evidence:
         rates = (counts + CAUTION * share[:, None]) / self.texts[:, None]
         return np.log(rates[1] / rates[0]).astype(np.float32)
 
-    def features(self, words: list[bytes], own: int | None = None) -> np.ndarray:
-        by_word, by_gram = self.tables[2 if own is None else own]
-        slots, owner = grams(words)
-        found, strongest = by_gram[slots], np.full(len(words), -9, np.float32)
+    def features(self, words: Words, own: int | None = None) -> np.ndarray:
+        """Evidence of each distinct word: its own, and the mean and strongest of its characters."""
+        by_word, by_gram = self.tables[own]
+        slots, owner = words.grams()
+        found, strongest = by_gram[slots], np.full(len(words.names), -9, np.float32)
         np.maximum.at(strongest, owner, found)
-        mean = np.bincount(owner, found, len(words)) / np.maximum(np.bincount(owner, minlength=len(words)), 1)
+        mean = np.bincount(owner, found, len(strongest)) / np.maximum(np.bincount(owner, minlength=len(strongest)), 1)
         return np.column_stack([by_word[self.slots(words)], mean, np.where(strongest == -9, 0, strongest)]).astype(np.float32)
 
 
@@ -86,20 +96,18 @@ class Model:
     """Scores texts; ``fit`` makes one from labelled texts."""
 
     def __init__(self, evidence: Evidence, net: dict, scale: tuple[float, float]):
-        self.table, self.net, self.scale = evidence, net, scale
-        evidence.words = evidence.grams = None
-        evidence.tables = [None, None, evidence.tables[2]]
+        evidence.tables = {None: evidence.tables[None]}
+        self.evidence, self.net, self.scale = evidence, net, scale
 
     @staticmethod
-    def fit(texts: list[bytes], labels: np.ndarray, share: float) -> Model | None:
+    def fit(texts: list[bytes | None], labels: np.ndarray, share: float) -> Model | None:
         """``share`` is that of toxic texts among all; None when a class has no example."""
-        split = [tokens(t) for t in texts]
-        some = [i for i, words in enumerate(split) if words]
-        split, labels = [split[i] for i in some], labels[some]
+        some = [i for i, text in enumerate(texts) if text and text.strip()]
+        texts, labels = [texts[i] for i in some], labels[some]
         if len(set(labels.tolist())) < 2:
             return None
-        evidence = Evidence(split, labels)
-        seen = [evidence.features(words, int(y)) for words, y in zip(split, labels, strict=True)]
+        evidence = Evidence(texts, labels)
+        seen = [evidence.features(w, int(y))[w.texts[0]] for w, y in ((Words([t]), y) for t, y in zip(texts, labels, strict=True))]
         net = gru.fit(seen, labels, WIDTH)
         worst = np.array([gru.run(net, x[at] * ok[:, :, None], ok).max() for x in seen for at, ok in [gru.windows(len(x), WIDTH)]])
         # Logits of whole texts become chances at the share of toxic texts among all.
@@ -114,44 +122,19 @@ class Model:
 
     def __call__(self, texts: list[bytes | None]) -> np.ndarray:
         """The chance that each text is toxic; 0 for texts without words."""
-        known = self.__dict__.setdefault("known", {})
-        if len(known) > REMEMBERED or "rows" not in self.__dict__:
-            known.clear()
-            self.rows = np.zeros((0, 3), np.float32)
-        split = [tokens(t) for t in texts]
-        new = list({w for words in split for w in words}.difference(known))
-        if new:
-            known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
-            parts = [self.table.features(new[i : i + 20_000]) for i in range(0, len(new), 20_000)]
-            self.rows = np.concatenate([self.rows, *parts])
+        words = Words(texts)
+        features = self.evidence.features(words)
+        made = [(i, *gru.windows(len(ids), WIDTH)) for i, ids in enumerate(words.texts) if len(ids)]
         worst = np.full(len(texts), -np.inf)
-        held: list[tuple] = []
-        waiting = 0
-
-        def flush() -> None:
-            nonlocal waiting
-            ids, ok = np.concatenate([h[1] for h in held]), np.concatenate([h[2] for h in held])
-            owner = np.repeat([h[0] for h in held], [len(h[1]) for h in held])
+        if made:
+            ids = np.concatenate([words.texts[i][at] for i, at, _ in made])
+            real = np.concatenate([ok for _, _, ok in made])
+            owner = np.repeat([i for i, _, _ in made], [len(ok) for _, _, ok in made])
             for i in range(0, len(ids), SLAB):
                 part = slice(i, i + SLAB)
-                np.maximum.at(worst, owner[part], gru.run(self.net, self.rows[ids[part]] * ok[part][:, :, None], ok[part]))
-            held.clear()
-            waiting = 0
-
-        for i, words in enumerate(split):
-            if words:
-                ids = np.fromiter(map(known.__getitem__, words), np.int32, len(words))
-                at, ok = gru.windows(len(words), WIDTH)
-                held.append((i, ids[at], ok))
-                waiting += len(at)
-                if waiting >= SLAB:
-                    flush()
-        if held:
-            flush()
-        return np.where(np.isfinite(worst), gru.sigmoid(self.scale[0] * np.where(np.isfinite(worst), worst, 0) + self.scale[1]), 0.0)
-
-    def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("known", "rows")}
+                np.maximum.at(worst, owner[part], gru.run(self.net, features[ids[part]] * real[part][:, :, None], real[part]))
+        read = np.isfinite(worst)
+        return np.where(read, gru.sigmoid(self.scale[0] * np.where(read, worst, 0) + self.scale[1]), 0.0)
 
 
 def train(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> Model | None:
@@ -184,7 +167,7 @@ def score(docs: DataFrame, model: Model | None, least: float = 0.7) -> DataFrame
         import pyarrow as pa
 
         bodies = texts.to_pylist()
-        return pa.array(np.concatenate([model(bodies[i : i + 1000]) for i in range(0, len(bodies), 1000)] or [np.empty(0)]))
+        return pa.array(np.concatenate([model(bodies[i : i + TEXTS_AT_ONCE]) for i in range(0, len(bodies), TEXTS_AT_ONCE)] or [np.empty(0)]))
 
     scored = docs.withColumn("score", F.arrow_udf(chances, "double")(F.col("text").cast("binary")))
     return scored.withColumn("predicted", (F.col("score") >= least).cast("int"))

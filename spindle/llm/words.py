@@ -1,45 +1,76 @@
-"""Words of a text as 64-bit fingerprints, and hashing of runs of them with numpy.
+"""Words of texts as 64-bit fingerprints, and hashing of runs of them with numpy.
 
 A word is a run of characters other than ASCII white space, compared byte for byte. Equal words
 have equal fingerprints in every task, so word sequences can be named and compared across a
 cluster without a shared dictionary. Two different sequences get the same 64-bit name with
-probability 2**-60 or less per pair.
+probability 2**-50 or less per pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import xxhash
 
-# Distinct words remembered by one Python worker; beyond it the memory is emptied and refilled.
-REMEMBERED = 300_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
+SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
+# Bytes hashed at a time: enough to keep numpy busy, few enough to stay in the processor's cache.
+CHUNK = 1 << 19
 
 
-class Fingerprints(dict):
-    """Fingerprints of words (bytes), computed on first use."""
+def mix(x: np.ndarray) -> np.ndarray:
+    """A bijection of 64-bit integers whose output bits all depend on all input bits."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
 
+def word_starts(data: np.ndarray, breaks: np.ndarray) -> np.ndarray:
+    """Where words begin in ``data`` (bytes); a word ends at white space and at each of ``breaks``."""
+    visible = ~SPACE[data]
+    begins = visible.copy()
+    begins[1:] &= ~visible[:-1]
+    breaks = breaks[breaks < len(data)]
+    begins[breaks] = visible[breaks]
+    return np.flatnonzero(begins)
 
-_known = Fingerprints()
 
+def name_words(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Fingerprints of the words that begin at ``starts``: sums of bytes times a factor by place."""
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    data = data[starts[0] :]
+    starts = starts - starts[0]
+    sizes = np.diff(starts, append=len(data))
+    places = np.arange(len(data)) - np.repeat(starts, sizes)
+    factors = mix(np.arange(1, int(sizes.max()) + 1, dtype=np.uint64) * BASE) | np.uint64(1)
+    values = np.where(SPACE, 0, np.arange(256) + 1).astype(np.uint64)[data]
+    values *= factors[places]
+    return mix(np.add.reduceat(values, starts))
 
-def fingerprints(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(_known.__getitem__, words), np.uint64, len(words))
 
+def fingerprints(text: bytes | None) -> np.ndarray:
+    """Fingerprints of the words of one text, in order; none for null."""
+    data = np.frombuffer(text or b"", np.uint8)
+    return name_words(data, word_starts(data, np.zeros(1, np.int64)))
 
-def mix(x: np.ndarray) -> np.ndarray:
-    """A bijection of 64-bit integers whose output bits all depend on all input bits."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+
+def each_text(texts) -> Iterator[np.ndarray]:
+    """The fingerprints of each text of an Arrow binary array, in order; none for null."""
+    import pyarrow as pa
+
+    texts = texts.cast(pa.large_binary())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK, "right")) - 1)
+        piece, ends = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+        starts = word_starts(piece, ends)
+        names, cuts = name_words(piece, starts), np.searchsorted(starts, ends)
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            yield names[a:b]
+        first = last
 
 
 def window_names(symbols: np.ndarray, width: int) -> np.ndarray:
