@@ -29,6 +29,8 @@ BANDS = 32
 ROWS = 5
 SHARED = 2
 TEXTS_AT_ONCE = 64
+# Rounds of comparisons with one member of each band.
+ROUNDS = 2
 
 
 def shingles(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,9 +132,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: float = 0.8) -> Data
 
     A group joins texts that are linked directly or through others. Exact copies are folded
     into one text first. Texts that share a band are then compared with one member of the band,
-    chosen at random anew in each round, until a round finds no further link; so a large group costs one
-    comparison per text and round, not one per pair. At last, texts of different groups that still
-    share bands are compared pair by pair. No band has a size limit.
+    chosen at random anew in each of two rounds, so a large group costs a few comparisons per text, not
+    one per pair. At last, texts of different groups that still share bands are compared pair by
+    pair. No band has a size limit.
 
     Null texts and texts without words stand alone. Rows without a doc_id are left out; rows that
     share one give one row. An empty table gives an empty table; other columns are ignored.
@@ -141,7 +143,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: float = 0.8) -> Data
     signed = stage(texts.select("id", F.md5("body").alias("copy"), _bands(width)("body").alias("bands")), "signatures")
     some = signed.filter(F.size("bands") > 0)
     firsts = some.groupBy("copy").agg(F.min("id").alias("first"))
-    copies = some.join(firsts, "copy").filter("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     rows = some.join(firsts, F.col("id") == F.col("first"), "left_semi").select("id", F.explode("bands").alias("band"))
     full = rows.groupBy("band").agg(F.min("id").alias("x"), F.max("id").alias("y")).filter("x < y").select("band")
     members = stage(rows.join(full, "band"), "shared-bands")
@@ -152,23 +153,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: float = 0.8) -> Data
         both = pairs.join(bodies, "id").join(other, "other").filter(_overlap(width)("body", "body2") >= least)
         return stage(both.select(F.col("id").alias("a"), F.col("other").alias("b")), "near-links")
 
-    def grouped() -> DataFrame:
-        return members.join(groups, F.col("id") == F.col("node"), "left").select("id", "band", F.coalesce("component", "id").alias("g"))
-
-    links, groups, turn = copies, components(copies), 0
-    while True:
-        turn += 1
-        own = grouped()
+    groups = texts.sparkSession.createDataFrame([], "node bigint, component bigint")
+    links = None
+    for turn in range(ROUNDS + 1):
+        own = members.join(groups, F.col("id") == F.col("node"), "left").select("id", "band", F.coalesce("component", "id").alias("g"))
         chosen = own.groupBy("band").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "g")).alias("c"), F.min("g").alias("x"), F.max("g").alias("y")).filter("x < y")
-        new = linked(own.join(chosen, "band").filter("g <> c.g").select("id", F.col("c.id").alias("other")).distinct())
-        if new.isEmpty():
-            break
-        links = links.unionByName(new)
+        if turn < ROUNDS:
+            pairs = own.join(chosen, "band").filter("g <> c.g").select("id", F.col("c.id").alias("other")).distinct()
+        else:
+            apart = own.join(chosen.select("band"), "band")
+            others = apart.select("band", F.col("id").alias("other"), F.col("g").alias("g2"))
+            pairs = apart.join(others, "band").filter("g < g2").groupBy("id", "other").agg(F.count("*").alias("n")).filter(F.col("n") >= SHARED).select("id", "other")
+        new = linked(pairs)
+        links = new if links is None else links.unionByName(new)
         groups = components(links)
-    apart = grouped().join(chosen.select("band"), "band")
-    pairs = apart.join(apart.select("band", F.col("id").alias("other"), F.col("g").alias("g2")), "band").filter("g < g2").groupBy("id", "other").agg(F.count("*").alias("n"))
-    new = linked(pairs.filter(F.col("n") >= SHARED).select("id", "other"))
-    if not new.isEmpty():
-        groups = components(links.unionByName(new))
-    result = signed.select("id").distinct().join(groups, F.col("id") == F.col("node"), "left")
-    return result.select(F.col("id").alias("doc_id"), F.coalesce("component", "id").alias("component_id"), F.coalesce(F.col("component") == F.col("id"), F.lit(True)).alias("kept"))
+    group = firsts.join(groups, F.col("first") == F.col("node"), "left").select("copy", F.coalesce("component", "first").alias("component"))
+    result = signed.select("id", F.when(F.size("bands") > 0, F.col("copy")).alias("copy")).dropDuplicates(["id"]).join(group, "copy", "left")
+    component = F.coalesce("component", "id")
+    return result.select(F.col("id").alias("doc_id"), component.alias("component_id"), (component == F.col("id")).alias("kept"))
