@@ -58,21 +58,18 @@ def build(keys: DataFrame, key: str | Column, num_bits: int = 500, num_hashes: i
         bf.hash_a(F.col("_key"), num_bits).alias("a"), bf.hash_b(F.col("_key"), num_bits).alias("b")
     )
     partial = hashes.mapInPandas(_partial_filters(num_bits, num_hashes), "w int, bits bigint")
-    words = partial.groupBy("w").agg(F.bit_or("bits").alias("bits"))
-    return dense(words, num_bits, num_hashes)
+    return dense(partial, num_bits, num_hashes)
 
 
 def dense(words: DataFrame, num_bits: int, num_hashes: int) -> DataFrame:
-    """Gather sparse ``(w, bits)`` rows (at most one per word) into the dense filter row."""
-    n = bf.num_words(num_bits)
-    gathered = words.agg(F.map_from_entries(F.collect_list(F.struct("w", "bits"))).alias("m"))
+    """OR sparse ``(w, bits)`` rows into the dense filter row; words without a row are zero."""
+    zeros = words.sparkSession.range(bf.num_words(num_bits)).select(F.col("id").cast("int").alias("w"), F.lit(0).cast("long").alias("bits"))
+    each = words.unionByName(zeros).groupBy("w").agg(F.bit_or("bits").alias("bits"))
+    gathered = each.agg(F.array_sort(F.collect_list(F.struct("w", "bits"))).alias("ws"))
     return gathered.select(
         F.lit(num_bits).cast("int").alias("num_bits"),
         F.lit(num_hashes).cast("int").alias("num_hashes"),
-        F.transform(
-            F.sequence(F.lit(0), F.lit(n - 1)),
-            lambda w: F.coalesce(F.element_at(F.col("m"), w), F.lit(0).cast("long")),
-        ).alias("words"),
+        F.transform("ws", lambda x: x["bits"]).alias("words"),
     )
 
 

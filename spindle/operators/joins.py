@@ -50,13 +50,18 @@ def weights_with_cast(credits: DataFrame, current_weights: DataFrame) -> DataFra
     ).select(*FILM, F.col("weight").cast("float").alias("weight"), "actor")
 
 
+def as_read(column: str):
+    """A first field as it stands in its line: the lenient reading has null for an empty one."""
+    return F.coalesce(F.col(column), F.lit("")).alias(column)
+
+
 def top_weighted_credits(weights: DataFrame, credits: DataFrame, n: int = 10) -> DataFrame:
     """The top ``n`` weight rows joined to their credits: one row per (top row, credit).
 
     The top list is at most ``n`` rows and is broadcast; the credits are filtered in place.
     """
     top = F.broadcast(top_weighted(weights, n))
-    return top.join(credits.select(*FILM, "actor"), FILM, "inner").select("title", "year", "weight", "actor")
+    return top.join(credits.select(*FILM, as_read("actor")), FILM, "inner").select("title", "year", "weight", "actor")
 
 
 def top_weighted_with_cast(weights: DataFrame, credits: DataFrame, n: int = 10) -> DataFrame:
@@ -69,21 +74,22 @@ def top_weighted_with_cast(weights: DataFrame, credits: DataFrame, n: int = 10)
     ranked = top_weighted(weights, n).distinct()
     # At most n rows: computed once and reused by both joins instead of ranking twice.
     top = F.broadcast(ranked.sparkSession.createDataFrame(ranked.collect(), ranked.schema))
-    cast = credits.select(*FILM, "actor").join(top, FILM, "left_semi")
+    cast = credits.select(*FILM, as_read("actor")).join(top, FILM, "left_semi")
     joined = top.join(cast, FILM, "left")
     return joined.groupBy(*FILM, "weight").agg(F.array_sort(F.collect_list("actor")).alias("actors"))
 
 
 def films_without_cast(weights: DataFrame, credits: DataFrame) -> DataFrame:
-    """Distinct weighted films that occur in no credit."""
+    """Distinct weighted films that occur in no credit. A weight that isn't a number fails the job."""
     films = credits.select(*FILM).distinct()
-    return weights.select(*FILM).distinct().join(films, FILM, "left_anti")
+    # The filter keeps all rows; it makes Spark read the weight, and so fail on a malformed one.
+    return weights.filter(F.col("weight").isNotNull()).select(*FILM).distinct().join(films, FILM, "left_anti")
 
 
 def credits_without_weight(credits: DataFrame, weights: DataFrame) -> DataFrame:
     """Credited films with no weight line, with their number of credit lines."""
     per_film = credits.groupBy(*FILM).agg(F.count(F.lit(1)).alias("credits"))
-    return per_film.join(weights.select(*FILM).distinct(), FILM, "left_anti")
+    return per_film.join(weights.filter(F.col("weight").isNotNull()).select(*FILM).distinct(), FILM, "left_anti")
 
 
 def weighted_credits_per_actor(

@@ -33,16 +33,17 @@ def sort_by_year_title(films: DataFrame, partitions: int | None = None) -> DataF
     return rows.repartition(partitions, "year").distinct().sortWithinPartitions("year", "title")
 
 
-def sort_records(records: DataFrame, partitions: int, keys=("key",)) -> DataFrame:
+def sort_records(records: DataFrame, partitions: int | None = None, keys=("key",)) -> DataFrame:
     """Hash-partition records by key into ``partitions`` partitions, each sorted by key.
 
     Records of one key share a partition; there is no order across partitions.
     """
     keys = list(keys)
-    return records.repartition(partitions, *keys).sortWithinPartitions(*keys)
+    placed = records.repartition(*keys) if partitions is None else records.repartition(partitions, *keys)
+    return placed.sortWithinPartitions(*keys)
 
 
-def total_order_sort(records: DataFrame, partitions: int, keys=("key",), tie_breakers=("value",)) -> DataFrame:
+def total_order_sort(records: DataFrame, partitions: int | None = None, keys=("key",), tie_breakers=("value",)) -> DataFrame:
     """Range-partition records into ``partitions`` sorted partitions; read in partition order,
     keys are non-decreasing.
 
@@ -50,4 +51,5 @@ def total_order_sort(records: DataFrame, partitions: int, keys=("key",), tie_bre
     values is spread over several partitions instead of landing in one.
     """
     cols = list(keys) + [c for c in tie_breakers if c in records.columns]
-    return records.repartitionByRange(partitions, *cols).sortWithinPartitions(*cols)
+    placed = records.repartitionByRange(*cols) if partitions is None else records.repartitionByRange(partitions, *cols)
+    return placed.sortWithinPartitions(*cols)

@@ -38,6 +38,16 @@ def words_per_file(lines: DataFrame, tokenizer: str = "whitespace") -> DataFrame
     return words(lines, tokenizer, keep=("file",)).groupBy("file", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def word_count_per_month(lines: DataFrame, tokenizer: str = "whitespace") -> DataFrame:
+    """``(month, word, count)``: occurrences of each token by the UTC month of ``loaded_at``.
+
+    ``month`` is the first day of the month, whatever the session's time zone.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("loaded_at") / 86_400_000_000).cast("int"))
+    dated = lines.select("line", F.trunc(day, "month").alias("month"))
+    return words(dated, tokenizer, keep=("month",)).groupBy("month", "word").agg(F.count(F.lit(1)).alias("count"))
+
+
 def mean_word_length(lines: DataFrame) -> DataFrame:
     """One row ``(count, length, mean)`` over white-space tokens.
 

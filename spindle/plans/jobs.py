@@ -327,7 +327,7 @@ RECORD_FORMATS = ("sequence", "avro", "parquet")
 
 
 def read_records(spark: SparkSession, src: str, fmt: str = "sequence") -> DataFrame:
-    """``(key, value)`` binary records from SequenceFiles, Avro or Parquet files."""
+    """``(key, value)`` records from SequenceFiles, Avro or Parquet files, with their own types."""
     if fmt == "sequence":
         return sequence.read_sequence(spark, src)
     if fmt == "avro":
@@ -340,7 +340,8 @@ def read_records(spark: SparkSession, src: str, fmt: str = "sequence") -> DataFr
 def write_records(df: DataFrame, dst: str, fmt: str = "sequence") -> None:
     """Write ``(key, value)`` records, one file per partition, keeping the partition order."""
     if fmt == "sequence":
-        sequence.write_sequence(df, dst, "key", "value", "bytes", "bytes")
+        types = [sequence.writable_type(df, c) for c in ("key", "value")]
+        sequence.write_sequence(df, dst, "key", "value", *types)
     elif fmt == "avro":
         avro.write_avro(df, dst, "BytesRecord", codec=None)
     elif fmt == "parquet":
@@ -349,14 +350,15 @@ def write_records(df: DataFrame, dst: str, fmt: str = "sequence") -> None:
         raise ValueError(f"format must be one of {RECORD_FORMATS}")
 
 
-def sort_records(spark: SparkSession, src: str, dst: str, partitions: int, input_format: str = "sequence", output_format: str = "sequence") -> None:
-    """Hash-partition binary key/value records into ``partitions`` files, each sorted by key,
-    all records of a key in one file. Formats: 'sequence' (bytes/bytes), 'avro', 'parquet'."""
+def sort_records(spark: SparkSession, src: str, dst: str, partitions: int | None = None, input_format: str = "sequence", output_format: str = "sequence") -> None:
+    """Hash-partition key/value records into ``partitions`` files, each sorted by key, all records
+    of a key in one file. Formats: 'sequence' (bytes, text or int; types are kept), 'avro' (bytes),
+    'parquet'. Without ``partitions`` Spark's shuffle setting decides."""
     recs = read_records(spark, src, input_format)
     write_records(ordering.sort_records(recs, partitions), dst, output_format)
 
 
-def total_order_sort(spark: SparkSession, src: str, dst: str, partitions: int, input_format: str = "sequence", output_format: str = "sequence") -> None:
+def total_order_sort(spark: SparkSession, src: str, dst: str, partitions: int | None = None, input_format: str = "sequence", output_format: str = "sequence") -> None:
     """Write ``partitions`` files whose concatenation in name order is sorted by key."""
     recs = read_records(spark, src, input_format)
     write_records(ordering.total_order_sort(recs, partitions), dst, output_format)

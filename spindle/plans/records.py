@@ -8,19 +8,18 @@ from spindle.operators import ordering
 from spindle.sources.lines import read_table
 
 RECORDS = "byte_records"
-DEFAULT_PARTITIONS = 4
 
 
 def byte_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RECORDS)
 
 
-def sort_records(spark: SparkSession, data_dir: str, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
+def sort_records(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Records hash-partitioned by key into ``partitions`` partitions, each sorted by key."""
     return ordering.sort_records(byte_records(spark, data_dir), partitions)
 
 
-def total_order_sort(spark: SparkSession, data_dir: str, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
+def total_order_sort(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Records in ``partitions`` range partitions whose concatenation is sorted by key."""
     return ordering.total_order_sort(byte_records(spark, data_dir), partitions)
 

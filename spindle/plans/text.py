@@ -66,6 +66,11 @@ def words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.words_per_file(text_lines(spark, data_dir))
 
 
+def word_count_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each white-space-separated word by the month its file arrived in."""
+    return tx.word_count_per_month(read_table(spark, data_dir, TEXT))
+
+
 def word_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of white-space-separated words of each length (UTF-16 units)."""
     return tx.word_length_histogram(text_lines(spark, data_dir))
@@ -102,6 +107,10 @@ SEARCH_HITS_PER_FILE_SQL = f"SELECT file, count(*) AS hits FROM ({SEARCH_LINES_S
 WORDS_PER_FILE_SQL = f"""
 SELECT file, word, count(*) AS count FROM (SELECT file, unnest(regexp_extract_all(line, '{_WS}')) AS word FROM text_lines)
 GROUP BY file, word"""
+WORD_COUNT_PER_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', loaded_at) AS DATE) AS month, word, count(*) AS count
+FROM (SELECT CAST(loaded_at AS TIMESTAMP) AS loaded_at, unnest(regexp_extract_all(line, '{_WS}')) AS word FROM text_lines)
+GROUP BY 1, 2"""
 WORD_LENGTH_HISTOGRAM_SQL = f"""
 SELECT CAST(length(w) + length(regexp_replace(w, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')) AS INTEGER) AS length,
        count(*) AS words

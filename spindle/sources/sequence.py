@@ -84,9 +84,17 @@ def write_sequence(
 ) -> None:
     """Write columns ``key`` and ``value`` of ``df`` as a SequenceFile per partition.
 
-    ``key_type`` and ``value_type`` name the Writables: 'int', 'long', 'text' or 'bytes'.
+    ``key_type`` and ``value_type`` name the Writables: 'int', 'text' or 'bytes', and must match the
+    types of the columns. Spark turns small whole numbers into 32-bit Writables, so 'long' can be
+    read but not written: cast to int, or use Avro or Parquet.
     ``compression_type`` is 'RECORD' or 'BLOCK'. An existing ``path`` is an error.
     """
+    for column, kind in ((key, key_type), (value, value_type)):
+        given = df.schema[column].dataType
+        if kind == "long":
+            raise ValueError("long values can't be written to SequenceFiles; cast them to int or use Avro or Parquet")
+        if given != WRITABLES[kind][1]:
+            raise ValueError(f"column {column} is {given.simpleString()} and can't be written as {kind}")
     key_cls = WRITABLES[key_type][0]
     value_cls = WRITABLES[value_type][0]
     conf = {}
@@ -94,12 +102,21 @@ def write_sequence(
         conf["mapreduce.output.fileoutputformat.compress"] = "true"
         conf["mapreduce.output.fileoutputformat.compress.type"] = compression_type
         conf["mapreduce.output.fileoutputformat.compress.codec"] = codec or "org.apache.hadoop.io.compress.DefaultCodec"
-    convert = {"bytes": bytearray, "int": int, "long": int, "text": str}
+    convert = {"bytes": bytearray, "int": int, "text": str}
     kc, vc = convert[key_type], convert[value_type]
     pairs = df.select(key, value).rdd.map(lambda r: (kc(r[0]), vc(r[1])))
     pairs.saveAsNewAPIHadoopFile(path, OUTPUT_FORMAT, keyClass=key_cls, valueClass=value_cls, conf=conf)
 
 
+def writable_type(df: DataFrame, column: str) -> str:
+    """The name under which :func:`write_sequence` takes the type of ``column``."""
+    given = df.schema[column].dataType
+    for name, (_, dtype) in WRITABLES.items():
+        if dtype == given:
+            return name
+    raise ValueError(f"column {column} is {given.simpleString()}, which SequenceFiles can't hold here")
+
+
 def rename_parts(spark: SparkSession, path: str, names: list[str]) -> list[str]:
     """Rename the part files ``part-r-00000``, ``part-r-00001``, ... that a write just made
     under ``path`` to ``names`` in that order (with their checksum files)."""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindle.sources.fs import filesystem
 from spindle.functions import fields as fl
 
 MOVIE_COLUMNS = (("actor", "string"), ("movie", "string"), ("year", "int"))
@@ -38,6 +39,18 @@ def _typed_view_sql(name: str, source: str, columns, partition: str | None = Non
     return f"CREATE OR REPLACE VIEW `{name}` AS SELECT {', '.join(parts)} FROM `{source}`"
 
 
+def _release(spark: SparkSession, name: str, path: str) -> None:
+    """Drop the declaration ``name`` of the files at ``path``; any other table of that name is an error."""
+    if not spark.catalog.tableExists(name):
+        return
+    about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED `{name}`").collect()}
+    _, fs, asked = filesystem(spark, path)
+    _, _, found = filesystem(spark, about.get("Location") or "/")
+    if about.get("Type") != "EXTERNAL" or fs.makeQualified(found).toString() != fs.makeQualified(asked).toString():
+        raise ValueError(f"table {name} exists and isn't an external table over {path}; choose another name")
+    spark.sql(f"DROP TABLE `{name}`")
+
+
 def create_external_table(spark: SparkSession, name: str, path: str, columns=MOVIE_COLUMNS) -> DataFrame:
     """Declare ``name`` over the tab-separated files at ``path`` without copying them.
 
@@ -45,7 +58,7 @@ def create_external_table(spark: SparkSession, name: str, path: str, columns=MOV
     """
     raw = f"{name}_lines"
     spark.sql(f"DROP VIEW IF EXISTS `{name}`")
-    spark.sql(f"DROP TABLE IF EXISTS `{raw}`")
+    _release(spark, raw, path)
     spark.sql(f"CREATE TABLE `{raw}` (value STRING) USING text LOCATION '{_quote(path)}'")
     spark.sql(_typed_view_sql(name, raw, columns))
     return spark.table(name)
@@ -74,7 +87,7 @@ def create_partitioned_table(spark: SparkSession, name: str, path: str, partitio
     """
     raw = f"{name}_lines"
     spark.sql(f"DROP VIEW IF EXISTS `{name}`")
-    spark.sql(f"DROP TABLE IF EXISTS `{raw}`")
+    _release(spark, raw, path)
     spark.sql(
         f"CREATE TABLE `{raw}` (value STRING, `{partition}` INT) USING text "
         f"PARTITIONED BY (`{partition}`) LOCATION '{_quote(path)}'"

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spindle.plans import films, jobs
-from spindle.sources import avro, sequence
+from spindle.sources import avro, sequence, tables
 from tests.rows import as_list, as_set
 
 # Credit and weight lines made up for the test; some are malformed on purpose.
@@ -154,10 +154,10 @@ def test_avro_round_trip_and_counts(spark, credits_dir, weights_dir, tmp_dir):
 
 
 def test_avro_bytes_round_trip(spark, tmp_dir):
-    df = spark.createDataFrame([(bytearray(b"Hello there"),)], "b binary")
+    df = spark.createDataFrame([(bytearray(b"\x00\xff pixels"),)], "b binary")
     path = os.path.join(tmp_dir, "bytes.avro")
-    avro.write_avro(df, path, "SmallFilesTest")
-    assert bytes(avro.read_avro(spark, path).first()["b"]) == b"Hello there"
+    avro.write_avro(df, path, "Thumbnail")
+    assert bytes(avro.read_avro(spark, path).first()["b"]) == b"\x00\xff pixels"
 
 
 def test_sequence_round_trip(spark, credits_dir, tmp_dir):
@@ -189,7 +189,40 @@ def test_byte_record_sort_jobs(spark, tmp_dir):
     assert keys == sorted(bytes(k) for k, _ in rows)
     hashed = os.path.join(tmp_dir, "hashed")
     jobs.sort_records(spark, src, hashed, 2)
-    assert sequence.read_sequence(spark, hashed).count() == len(rows)
+    files = [[bytes(r.key) for r in sequence.read_sequence(spark, p).collect()] for p in glob.glob(os.path.join(hashed, "part-*"))]
+    assert all(keys == sorted(keys) for keys in files)
+    assert sum(len(set(keys)) for keys in files) == len({bytes(k) for k, _ in rows})
+    assert sum(map(len, files)) == len(rows)
+
+
+@pytest.mark.parametrize(("kind", "name", "values"), [("int", "int", [2003, -1, 7, 7]), ("string", "text", ["b", "", "é", "a"])])
+def test_sort_jobs_keep_types_and_values(spark, tmp_dir, kind, name, values):
+    rows = [(v, v) for v in values]
+    src = os.path.join(tmp_dir, "typed")
+    sequence.write_sequence(spark.createDataFrame(rows, f"key {kind}, value {kind}"), src, "key", "value", name, name)
+    for job, folder in ((jobs.sort_records, "hashed"), (jobs.total_order_sort, "ordered")):
+        dst = os.path.join(tmp_dir, folder)
+        job(spark, src, dst, 2)
+        assert sequence.header_types(spark, dst) == sequence.header_types(spark, src)
+        assert sorted(tuple(r) for r in sequence.read_sequence(spark, dst).collect()) == sorted(rows)
+
+
+def test_sequence_refuses_types_it_would_corrupt(spark, tmp_dir):
+    df = spark.createDataFrame([(1, 2)], "k int, v bigint")
+    for kinds in (("bytes", "int"), ("int", "long"), ("int", "text")):
+        with pytest.raises(ValueError):
+            sequence.write_sequence(df, os.path.join(tmp_dir, "no"), "k", "v", *kinds)
+
+
+def test_existing_tables_survive_a_clash_of_names(spark, credits_dir, tmp_dir):
+    spark.range(3).write.saveAsTable("taken_lines")
+    for declare in (tables.create_external_table, tables.create_partitioned_table):
+        with pytest.raises(ValueError):
+            declare(spark, "taken", credits_dir)
+    assert spark.table("taken_lines").count() == 3
+    spark.sql("DROP TABLE taken_lines")
+    first = tables.create_external_table(spark, "taken", credits_dir).count()
+    assert tables.create_external_table(spark, "taken", credits_dir).count() == first
 
 
 def test_external_table_counts_every_line(spark, credits_dir):

@@ -177,9 +177,8 @@ def test_cast_list_in_line_order(spark):
 
 
 def test_group_concat_with_order(spark):
-    df = spark.createDataFrame([("Once in a lifetime", 1, "John"), ("Once in a lifetime", 3, "Kary"),
-                                ("Once in a lifetime", 2, "Mary")], "k string, o int, v string")
-    assert as_list(movies.group_concat(df, "k", "v", order_by="o")) == [("Once in a lifetime", "John, Mary, Kary")]
+    df = spark.createDataFrame([("Delta", 9, "z"), ("Delta", 20, "a"), ("Delta", 10, "m"), ("Echo", 1, "q")], "k string, o int, v string")
+    assert as_set(movies.group_concat(df, "k", "v", order_by="o")) == {("Delta", "z, m, a"), ("Echo", "q")}
 
 
 def test_actors_per_film_and_duplicates(credit_lines):
@@ -194,11 +193,10 @@ def test_top_actors_counts_every_line_but_null(spark):
     assert got == [("Ann", 2), ("Bob", 1)]
 
 
-def test_count_reducer_over_partitions(spark):
-    # Partial counts of 2, 3 and 4 rows for 2003 in three partitions make 9.
-    rows = ["Cooper, Chris (I)\tSeabiscuit\t2003"] * 9
-    lines = line_table(spark, rows).repartition(3)
-    assert as_list(movies.credits_per_year(dl.credits(lines))) == [(2003, 9)]
+def test_partial_counts_of_a_year_add_up(spark):
+    rows = [f"Actor {i}\tFilm {i % 4}\t{1990 + i % 2}" for i in range(50)]
+    lines = line_table(spark, rows).repartition(7)
+    assert as_set(movies.credits_per_year(dl.credits(lines))) == {(1990, 25), (1991, 25)}
 
 
 def test_career_span(credit_lines):

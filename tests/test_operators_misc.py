@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from spindle.operators import approx, records
+from spindle.operators import approx, joins, records
 from spindle.operators.numbering import number_within
+from spindle.sources import delimited as dl
 from tests.rows import as_set, line_table
 
 
@@ -91,3 +93,16 @@ def test_number_within_keeps_null_groups(spark):
     df = spark.createDataFrame([("f", 1), ("f", 2), (None, 3), (None, 4)], "file string, line_no long")
     got = as_set(number_within(df, "file", "line_no").select("file", "line_no", "number"))
     assert got == {("f", 1, 1), ("f", 2, 2), (None, 3, 1), (None, 4, 2)}
+
+
+def test_approx_top_actors_fills_the_list_from_a_flat_input(spark):
+    actors = spark.range(5000).selectExpr("concat('a', id) AS actor").repartition(4)
+    rows = approx.approx_top_actors(actors, 10).collect()
+    assert len(rows) == 10 and all(0 < r["count"] <= 3 for r in rows)
+
+
+def test_films_without_cast_fail_on_a_malformed_weight(spark):
+    # Made-up weight lines; the second is malformed on purpose.
+    films = line_table(spark, ["A\t2000\t1.5", "B\t2001\tabc"])
+    with pytest.raises(Exception, match="(?i)cast|weight|number"):
+        joins.films_without_cast(dl.weights(films), dl.credits(line_table(spark, []))).collect()

@@ -47,6 +47,7 @@ CASES = {
     "search_lines": (text.search_lines, text.SEARCH_LINES_SQL),
     "top_words": (text.top_words, text.TOP_WORDS_SQL),
     "search_hits_per_file": (text.search_hits_per_file, text.SEARCH_HITS_PER_FILE_SQL),
+    "word_count_per_month": (text.word_count_per_month, text.WORD_COUNT_PER_MONTH_SQL),
     "words_per_file": (text.words_per_file, text.WORDS_PER_FILE_SQL),
     "max_temperature": (weather.max_temperature, weather.MAX_TEMPERATURE_SQL),
     "valid_weather_readings": (weather.valid_weather_readings, weather.VALID_WEATHER_READINGS_SQL),
