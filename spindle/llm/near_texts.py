@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 from spindle.llm.shared import components, stage
 from spindle.llm.words import BASE, each_text, fingerprints, long_lists, mix, window_names
 
-# Texts of similarity 0.8 share a band of five registers with probability 0.33, so fewer than two of
-# 32 with probability 0.00005.
+# Texts of similarity 0.8 share a band of five registers with probability 0.33, so fewer than three
+# of 32 with probability 0.0004. Pairs of lower similarity mostly share fewer and cost nothing more.
 BANDS = 32
 ROWS = 5
-SHARED = 2
+SHARED = 3
 TEXTS_AT_ONCE = 64
 # Rounds of comparisons with one member of each band.
-ROUNDS = 2
+ROUNDS = 3
 
 
 def shingles(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,8 +120,8 @@ def _overlap(width: int):
     def overlap(left, right):
         import pyarrow as pa
 
-        # One text of a pair is often the same in many rows.
-        seen = lru_cache(64)(lambda text: shingles(fingerprints(text), width))
+        # Members of a large group are compared with many others.
+        seen = lru_cache(512)(lambda text: shingles(fingerprints(text), width))
         return pa.array([similarity(seen(a), seen(b)) for a, b in zip(left.to_pylist(), right.to_pylist(), strict=True)], pa.float64())
 
     return overlap
@@ -132,7 +132,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: float = 0.8) -> Data
 
     A group joins texts that are linked directly or through others. Exact copies are folded
     into one text first. Texts that share a band are then compared with one member of the band,
-    chosen at random anew in each of two rounds, so a large group costs a few comparisons per text, not
+    chosen at random anew in each of three rounds, so a large group costs a few comparisons per text, not
     one per pair. At last, texts of different groups that still share bands are compared pair by
     pair. No band has a size limit.
 
