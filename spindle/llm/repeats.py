@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from spindle.llm.shared import stage
-from spindle.llm.words import each_text, long_lists, mix, spread, window_names
+from spindle.llm.words import each_text, long_lists, spread, window_names
 
 GROUP = 3
 CHOICE = 4
@@ -35,7 +35,7 @@ PIECE = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 
 def pair_up(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join left and right partners; returns the new symbols and where each begins."""
-    left = (mix(symbols) >> np.uint64(63)).astype(bool)
+    left = (symbols >> np.uint64(63)).astype(bool)
     joined = left[:-1] & ~left[1:]
     names = symbols.copy()
     names[:-1][joined] = window_names(symbols, 2)[joined]

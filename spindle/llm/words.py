@@ -15,7 +15,7 @@ import numpy as np
 BASE = np.uint64(0x9E3779B97F4A7C15)
 SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 # Bytes hashed at a time: enough to keep numpy busy, few enough to stay in the processor's cache.
-CHUNK = 1 << 19
+CHUNK = 1 << 17
 
 
 def mix(x: np.ndarray) -> np.ndarray:
