@@ -20,14 +20,20 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindle.llm.shared import components, stage
+from spindle.llm.shared import components, each_cell, in_cells, smallest_reachable, stage
 from spindle.llm.words import BASE, each_text, fingerprints, long_lists, mix, window_names
 
-# Texts of similarity 0.8 share a band of five registers with probability 0.33, so fewer than three
-# of 32 with probability 0.0004. Pairs of lower similarity mostly share fewer and cost nothing more.
+# Texts of similarity 0.8 share a band of five registers with probability 0.33, so none of 32 with
+# probability 0.000003.
 BANDS = 32
 ROWS = 5
-SHARED = 3
+# Registers in which two texts agree estimate their similarity. A pair right at the threshold
+# falls this many spreads below it, and goes uncompared, with probability 0.0001.
+SPREADS = 4.0
+# Rows of a band that one task compares with as many others.
+BLOCK = 2000
+# Bytes of texts that one task compares with as many others.
+TEXT_BLOCK = 8 << 20
 TEXTS_AT_ONCE = 64
 # Rounds of comparisons with one member of each band.
 ROUNDS = 3
@@ -86,21 +92,24 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 
 def _bands(width: int):
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("struct<bands:array<bigint>,registers:binary>")
     def bands(texts):
-        result = [np.empty(0, np.uint64)] * len(texts)
+        import pyarrow as pa
+
+        result, registers = [np.empty(0, np.uint64)] * len(texts), [b""] * len(texts)
         held: list[tuple[int, np.ndarray, np.ndarray]] = []
 
         def flush() -> None:
             sizes = [len(names) for _, names, _ in held]
             owner = np.repeat(np.arange(len(held)), sizes)
             made = signatures(np.concatenate([h[1] for h in held]), np.concatenate([h[2] for h in held]), owner, len(held), BANDS * ROWS)
-            rows = made.reshape(len(held), BANDS, ROWS)
+            short = made.astype(np.uint16)
+            rows = short.reshape(len(held), BANDS, ROWS).astype(np.uint64)
             keys = np.arange(BANDS, dtype=np.uint64)[None]
             for r in range(ROWS):
                 keys = mix(keys * BASE + rows[:, :, r])
-            for (i, _, _), bands_of in zip(held, keys, strict=True):
-                result[i] = bands_of
+            for (i, _, _), bands_of, own in zip(held, keys, short, strict=True):
+                result[i], registers[i] = bands_of, own.tobytes()
             held.clear()
 
         for i, words in enumerate(each_text(texts)):
@@ -110,21 +119,86 @@ def _bands(width: int):
                     flush()
         if held:
             flush()
-        return long_lists(result)
+        return pa.StructArray.from_arrays([long_lists(result), pa.array(registers, pa.binary())], ["bands", "registers"])
 
     return bands
 
 
-def _overlap(width: int):
-    @F.arrow_udf("double")
-    def overlap(left, right):
+def needed(least: float) -> float:
+    """In how many registers texts of similarity ``least`` agree at the least."""
+    return BANDS * ROWS * least - SPREADS * math.sqrt(BANDS * ROWS * least * (1 - least))
+
+
+def unpacked(registers: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(registers), np.uint16).reshape(-1, BANDS * ROWS)
+
+
+class Multisets:
+    """Shingles of some texts, laid out so that one text is compared with many at once."""
+
+    def __init__(self, texts: list[bytes], width: int):
+        made = [shingles(fingerprints(text), width) for text in texts]
+        names, self.codes = np.unique(np.concatenate([names for names, _ in made]), return_inverse=True)
+        self.counts = np.concatenate([counts for _, counts in made])
+        self.ends = np.cumsum([len(names) for names, _ in made])
+        self.starts = self.ends - [len(names) for names, _ in made]
+        self.totals = np.array([counts.sum() for _, counts in made])
+        self.own = np.zeros(len(names), np.int64)
+
+    def similarities(self, a: int, others: np.ndarray) -> np.ndarray:
+        """Weighted Jaccard similarity of text ``a`` to each of ``others``."""
+        codes = self.codes[self.starts[a] : self.ends[a]]
+        self.own[codes] = self.counts[self.starts[a] : self.ends[a]]
+        sizes = self.ends[others] - self.starts[others]
+        firsts = np.cumsum(sizes) - sizes
+        at = np.arange(sizes.sum()) + np.repeat(self.starts[others] - firsts, sizes)
+        shared = np.add.reduceat(np.minimum(self.own[self.codes[at]], self.counts[at]), firsts)
+        self.own[codes] = 0
+        return shared / (self.totals[a] + self.totals[others] - shared)
+
+
+def _alike(least: float, width: int | None = None):
+    """Links between the texts of a cell that are in different groups: each text and the smallest id it reaches.
+
+    Texts are linked when their registers don't rule out a similarity of ``least``; with ``width``,
+    only when their shingles have it.
+    """
+
+    def compare(batches):
+        import pyarrow as pa
+
+        for rows in each_cell(batches):
+            ids, groups, part = (rows.column(c).to_numpy() for c in ("id", "g", "part"))
+            registers = unpacked(rows.column("registers").to_pylist())
+            x, y = (rows.column(c)[0].as_py() for c in "xy")
+            texts = Multisets(rows.column("body").to_pylist(), width) if width else None
+            right, links = np.flatnonzero(part == y), []
+            for a in np.flatnonzero(part == x):
+                others = right[groups[right] != groups[a]]
+                others = others[np.count_nonzero(registers[others] == registers[a], 1) >= needed(least)]
+                if texts and len(others):
+                    others = others[texts.similarities(a, others) >= least]
+                links.append((np.full(len(others), a), others))
+            i, j = (np.concatenate(side) for side in zip(*links, strict=True)) if links else (np.empty(0, np.int64),) * 2
+            some = np.unique(np.concatenate([i, j]))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(smallest_reachable(ids, i, j)[some])], ["a", "b"])
+
+    return compare
+
+
+def _linked(width: int, least: float):
+    @F.arrow_udf("boolean")
+    def linked(left, right, left_registers, right_registers):
         import pyarrow as pa
 
         # Members of a large group are compared with many others.
         seen = lru_cache(512)(lambda text: shingles(fingerprints(text), width))
-        return pa.array([similarity(seen(a), seen(b)) for a, b in zip(left.to_pylist(), right.to_pylist(), strict=True)], pa.float64())
+        near = np.count_nonzero(unpacked(left_registers.to_pylist()) == unpacked(right_registers.to_pylist()), 1) >= needed(least)
+        for i in np.flatnonzero(near):
+            near[i] = similarity(seen(left[i].as_py()), seen(right[i].as_py())) >= least
+        return pa.array(near)
 
-    return overlap
+    return linked
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, least: float = 0.8) -> DataFrame:
@@ -133,40 +207,47 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: float = 0.8) -> Data
     A group joins texts that are linked directly or through others. Exact copies are folded
     into one text first. Texts that share a band are then compared with one member of the band,
     chosen at random anew in each of three rounds, so a large group costs a few comparisons per text, not
-    one per pair. At last, texts of different groups that still share bands are compared pair by
-    pair. No band has a size limit.
+    one per pair. At last, the registers of all texts of different groups that still share a band are
+    compared, in blocks, and then those texts that are alike by their registers, directly or through
+    others. No band has a size limit.
 
     Null texts and texts without words stand alone. Rows without a doc_id are left out; rows that
     share one give one row. An empty table gives an empty table; other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("body")).filter("id IS NOT NULL")
-    signed = stage(texts.select("id", F.md5("body").alias("copy"), _bands(width)("body").alias("bands")), "signatures")
+    signed = stage(texts.select("id", F.md5("body").alias("copy"), _bands(width)("body").alias("made")).select("id", "copy", "made.*"), "signatures")
     some = signed.filter(F.size("bands") > 0)
     firsts = some.groupBy("copy").agg(F.min("id").alias("first"))
     rows = some.join(firsts, F.col("id") == F.col("first"), "left_semi").select("id", F.explode("bands").alias("band"))
     full = rows.groupBy("band").agg(F.min("id").alias("x"), F.max("id").alias("y")).filter("x < y").select("band")
     members = stage(rows.join(full, "band"), "shared-bands")
-    bodies = stage(texts.join(members.select("id").distinct(), "id").dropDuplicates(["id"]), "candidate-texts")
+    registers = signed.select("id", "registers").dropDuplicates(["id"])
+    bodies = stage(texts.join(members.select("id").distinct(), "id").dropDuplicates(["id"]).join(registers, "id"), "candidate-texts")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        other = bodies.select(F.col("id").alias("other"), F.col("body").alias("body2"))
-        both = pairs.join(bodies, "id").join(other, "other").filter(_overlap(width)("body", "body2") >= least)
+        other = bodies.select(F.col("id").alias("other"), F.col("body").alias("body2"), F.col("registers").alias("registers2"))
+        both = pairs.join(bodies, "id").join(other, "other").filter(_linked(width, least)("body", "body2", "registers", "registers2"))
         return stage(both.select(F.col("id").alias("a"), F.col("other").alias("b")), "near-links")
 
+    def grouped() -> DataFrame:
+        return members.join(groups, F.col("id") == F.col("node"), "left").select("id", "band", F.coalesce("component", "id").alias("g"))
+
     groups = texts.sparkSession.createDataFrame([], "node bigint, component bigint")
     links = None
-    for turn in range(ROUNDS + 1):
-        own = members.join(groups, F.col("id") == F.col("node"), "left").select("id", "band", F.coalesce("component", "id").alias("g"))
-        chosen = own.groupBy("band").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "g")).alias("c"), F.min("g").alias("x"), F.max("g").alias("y")).filter("x < y")
-        if turn < ROUNDS:
-            pairs = own.join(chosen, "band").filter("g <> c.g").select("id", F.col("c.id").alias("other")).distinct()
-        else:
-            apart = own.join(chosen.select("band"), "band")
-            others = apart.select("band", F.col("id").alias("other"), F.col("g").alias("g2"))
-            pairs = apart.join(others, "band").filter("g < g2").groupBy("id", "other").agg(F.count("*").alias("n")).filter(F.col("n") >= SHARED).select("id", "other")
-        new = linked(pairs)
+    for again in range(ROUNDS):
+        own = grouped()
+        chosen = own.groupBy("band").agg(F.min(F.struct(F.xxhash64("id", F.lit(again)).alias("h"), "id", "g")).alias("c"), F.min("g").alias("x"), F.max("g").alias("y")).filter("x < y")
+        new = linked(own.join(chosen, "band").filter("g <> c.g").select("id", F.col("c.id").alias("other")).distinct())
         links = new if links is None else links.unionByName(new)
         groups = components(links)
+    own = grouped()
+    apart = own.join(own.groupBy("band").agg(F.min("g").alias("x"), F.max("g").alias("y")).filter("x < y").select("band"), "band")
+    alike = stage(in_cells(apart.join(registers, "id"), ["band"], BLOCK).drop("band").mapInArrow(_alike(least), "a bigint, b bigint"), "alike")
+    near = components(alike).withColumnRenamed("component", "near")
+    near = near.unionByName(near.select(F.col("near").alias("node"), "near").distinct())
+    left = near.join(bodies, F.col("node") == F.col("id")).join(groups, "node", "left").select("id", "near", F.coalesce("component", "id").alias("g"), "registers", "body")
+    last = stage(in_cells(left, ["near"], TEXT_BLOCK, "length(body)").mapInArrow(_alike(least, width), "a bigint, b bigint"), "near-links")
+    groups = components(links.unionByName(last))
     group = firsts.join(groups, F.col("first") == F.col("node"), "left").select("copy", F.coalesce("component", "first").alias("component"))
     result = signed.select("id", F.when(F.size("bands") > 0, F.col("copy")).alias("copy")).dropDuplicates(["id"]).join(group, "copy", "left")
     component = F.coalesce("component", "id")

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindle.llm.shared import components, stage
+from spindle.llm.shared import components, each_cell, in_cells, smallest_reachable, stage
 
 # Chance that a pair right at the threshold shares no key.
 MISSED = 1e-5
@@ -59,17 +59,6 @@ def links_in(units: np.ndarray, left: np.ndarray, right: np.ndarray, turn: np.nd
     return i[sure], j[sure]
 
 
-def smallest_reachable(ids: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """For each row the smallest id it reaches over the links ``i``-``j``."""
-    least = ids.copy()
-    while True:
-        old = least.copy()
-        np.minimum.at(least, i, old[j])
-        np.minimum.at(least, j, least[i])
-        if (least == old).all():
-            return least
-
-
 def _unit(vectors: list) -> np.ndarray:
     x = np.array(vectors, np.float64)
     x = x / np.abs(x).max(1, keepdims=True)
@@ -121,12 +110,7 @@ def near_vectors(table: DataFrame, least: float = 0.98, block: int = BLOCK) -> D
 
     keyed = distinct.select("id", "copies", "v", "label", F.size("v").alias("size"), F.posexplode(F.arrow_udf(keys, "array<bigint>")("v")).alias("turn", "key"))
     by = ["label", "size", "turn", "key"]
-    parts = keyed.groupBy(*by).agg(F.count("*").alias("n")).filter("n > 1").select(*by, F.ceil(F.col("n") / block).cast("int").alias("parts"))
-    placed = keyed.join(parts, by).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    # Each block meets every other one, and itself, once.
-    paired = placed.withColumn("o", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumns({"x": F.least("part", "o"), "y": F.greatest("part", "o")})
-    cell = [*by, "x", "y"]
-    placed = paired.withColumn("cell", F.xxhash64(*cell)).select("cell", "turn", "part", "x", "y", "id", "copies", "v")
+    placed = in_cells(keyed, by, block).select("cell", "turn", "part", "x", "y", "id", "copies", "v")
 
     def compare(batches):
         made: dict[int, np.ndarray] = {}
@@ -150,19 +134,9 @@ def near_vectors(table: DataFrame, least: float = 0.98, block: int = BLOCK) -> D
             some = links > 0
             return pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(links[some]), pa.array(smallest_reachable(ids, i, j)[some])], ["id", "links", "least"])
 
-        held = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-            cells = rows.column("cell").to_numpy()
-            cuts = [0, *(np.flatnonzero(cells[1:] != cells[:-1]) + 1).tolist()]
-            for a, b in zip(cuts, cuts[1:], strict=False):
-                if b - a > 1:
-                    yield one(rows.slice(a, b - a))
-            held = rows.slice(cuts[-1])
-        if held is not None and held.num_rows > 1:
-            yield one(held)
-
-    found = stage(placed.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "id bigint, links bigint, least bigint"), "vector-links")
+        yield from map(one, each_cell(batches))
+
+    found = stage(placed.mapInArrow(compare, "id bigint, links bigint, least bigint"), "vector-links")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("id").alias("a"), F.col("least").alias("b")))
     per_first = firsts.join(counts, F.col("first") == F.col("id"), "left").join(groups, F.col("first") == F.col("node"), "left")

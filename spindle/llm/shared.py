@@ -1,7 +1,10 @@
-"""Intermediate tables and connected components for the training-data operators."""
+"""Intermediate tables, pairs of blocks and connected components for the training-data operators."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,47 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_cells(rows: DataFrame, by: list[str], block: int, size: str = "1") -> DataFrame:
+    """``rows`` with an ``id``, dealt so that any two with equal ``by`` meet in one cell.
+
+    A key with many rows is split into parts whose rows have a total ``size`` (an SQL expression) of
+    about ``block``, and a cell holds two parts ``x`` and ``y`` or, where these are equal, one. Cells lie whole and in a row in one task; keys with
+    one row have none. Adds ``cell``, ``part``, ``x`` and ``y``.
+    """
+    parts = rows.groupBy(*by).agg(F.count("*").alias("n"), F.sum(F.expr(size)).alias("total")).filter("n > 1").select(*by, F.ceil(F.col("total") / block).cast("int").alias("parts"))
+    placed = rows.join(parts, by).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    paired = placed.withColumn("o", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumns({"x": F.least("part", "o"), "y": F.greatest("part", "o")})
+    return paired.withColumn("cell", F.xxhash64(*by, "x", "y")).drop("o", "parts").repartition("cell").sortWithinPartitions("cell")
+
+
+def each_cell(batches: Iterable) -> Iterator:
+    """The rows of each cell with two rows or more, as Arrow tables, from batches in order of ``cell``."""
+    import pyarrow as pa
+
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+        cells = rows.column("cell").to_numpy()
+        cuts = [0, *(np.flatnonzero(cells[1:] != cells[:-1]) + 1).tolist()]
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            if b - a > 1:
+                yield rows.slice(a, b - a)
+        held = rows.slice(cuts[-1])
+    if held is not None and held.num_rows > 1:
+        yield held
+
+
+def smallest_reachable(ids: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each row the smallest id it reaches over the links ``i``-``j``."""
+    least = ids.copy()
+    while True:
+        old = least.copy()
+        np.minimum.at(least, i, old[j])
+        np.minimum.at(least, j, least[i])
+        if (least == old).all():
+            return least
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of an undirected graph: (node, component), component the smallest node.
 
