@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from spindle.llm.shared import stage
-from spindle.llm.words import each_text, long_lists, spread, window_names
+from spindle.llm.words import each_text, fingerprints, long_lists, spread, window_names
 
 GROUP = 3
 CHOICE = 4
@@ -95,16 +95,15 @@ def _without(width: int, layout: str):
         import pyarrow as pa
 
         kept, counts, gone = [], [], []
-        for i, (text, known) in enumerate(zip(texts.to_pylist(), each_text(texts), strict=True)):
+        for i, text in enumerate(texts.to_pylist()):
             text = text or b""
-            counts.append(len(known))
-            names = _list(repeated, i)
+            words, names = text.split(), _list(repeated, i)
+            counts.append(len(words))
             if len(names) == 0:
                 gone.append(0)
-                kept.append(text if layout == "original" else b" ".join(text.split()))
+                kept.append(text if layout == "original" else b" ".join(words))
                 continue
-            words = text.split()
-            starts = np.flatnonzero(np.isin(window_names(known, width), names))
+            starts = np.flatnonzero(np.isin(window_names(fingerprints(text), width), names))
             drop = spread(starts, width, len(words)).tolist()
             gone.append(sum(drop))
             pieces = PIECE.findall(text) if layout == "original" else words

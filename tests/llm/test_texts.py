@@ -82,14 +82,17 @@ def test_signatures_estimate_weighted_similarity():
     assert abs((made[0] == made[1]).mean() - near_texts.similarity((names, a), (names, b))) < 0.015
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize(("rounds", "block", "text_block"), [(3, 2000, 8 << 20), (1, 5, 3000)])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, rounds, block, text_block):
+    for name, value in (("ROUNDS", rounds), ("BLOCK", block), ("TEXT_BLOCK", text_block)):
+        monkeypatch.setattr(near_texts, name, value)
     rng = random.Random(2)
     texts: list = [*ODD]
     for size in (2, 5, 40):
         base = prose(rng, 150)
         for _ in range(size):
             words = list(base)
-            for _ in range(rng.randint(0, 4)):
+            for _ in range(rng.randint(0, 7)):
                 words[rng.randrange(len(words))] = "changed"
             texts.append(" ".join(words))
     texts += [" ".join(prose(rng, 50)) for _ in range(30)]
@@ -109,6 +112,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_texts.near_duplicates(corpus(spark, texts).limit(0)).count() == 0
 
 
+def test_many_texts_compare_like_single_ones():
+    rng = random.Random(4)
+    texts = [" ".join(rng.choice("abc") for _ in range(rng.randint(1, 60))).encode() for _ in range(30)]
+    single = [near_texts.shingles(fingerprints(text), 3) for text in texts]
+    many = near_texts.Multisets(texts, 3)
+    for a in range(len(texts)):
+        others = np.array([b for b in range(len(texts)) if b != a])
+        assert many.similarities(a, others).tolist() == [near_texts.similarity(single[a], single[b]) for b in others]
+
+
 def test_line_rules_measure_and_find_boilerplate(spark):
     rng = random.Random(3)
     footer = "All  rights reserved by the 2024 owners of this small site"
