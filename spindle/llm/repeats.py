@@ -70,19 +70,26 @@ def _list(values, i: int) -> np.ndarray:
     return values[i].values.to_numpy(zero_copy_only=False).view(np.uint64) if values[i].is_valid else np.empty(0, np.uint64)
 
 
+def _among(names: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which of ``names`` are in ``known``, which isn't empty."""
+    known = np.sort(known)
+    return known[np.minimum(np.searchsorted(known, names), len(known) - 1)] == names
+
+
 def _windows_near(width: int):
     @F.arrow_udf("array<bigint>")
     def near(texts, shared):
         def one(i: int, words: np.ndarray) -> np.ndarray:
             names, starts, ends = marks(words)
-            hit = np.isin(names, _list(shared, i))
+            known = _list(shared, i)
+            hit = _among(names, known)
             # The windows that hold a whole shared mark.
             first, last = np.maximum(ends[hit] - width, 0), np.minimum(starts[hit], len(words) - width)
-            edge = np.zeros(len(words) + 2, np.int32)
             ok = first <= last
-            np.add.at(edge, first[ok], 1)
-            np.add.at(edge, last[ok] + 1, -1)
-            return np.unique(window_names(words, width)[np.cumsum(edge)[: len(words) - width + 1] > 0])
+            edge = np.bincount(first[ok], minlength=len(words) + 2) - np.bincount(last[ok] + 1, minlength=len(words) + 2)
+            windows = window_names(words, width)[np.cumsum(edge)[: len(words) - width + 1] > 0]
+            # A window can only recur within the text if one of its marks does.
+            return np.unique(windows) if hit.sum() > len(known) else windows
 
         return long_lists(one(i, words) for i, words in enumerate(each_text(texts)))
 
@@ -103,7 +110,7 @@ def _without(width: int, layout: str):
                 gone.append(0)
                 kept.append(text if layout == "original" else b" ".join(words))
                 continue
-            starts = np.flatnonzero(np.isin(window_names(fingerprints(text), width), names))
+            starts = np.flatnonzero(_among(window_names(fingerprints(text), width), names))
             drop = spread(starts, width, len(words)).tolist()
             gone.append(sum(drop))
             pieces = PIECE.findall(text) if layout == "original" else words
