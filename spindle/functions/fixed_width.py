@@ -10,6 +10,7 @@ STATION = (5, 6)
 WBAN = (11, 5)
 DATE = (16, 8)
 YEAR = (16, 4)
+MONTH = (20, 2)
 TIME = (24, 4)
 TEMPERATURE = (88, 5)
 QUALITY = (93, 1)

@@ -6,7 +6,7 @@ frequent word is summed inside each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spindle.functions import tokens as tk
@@ -117,3 +117,19 @@ def inverted_index(lines: DataFrame) -> DataFrame:
 def files_by_word(pairs: DataFrame) -> DataFrame:
     """Fold distinct ``(word, file)`` pairs into ``(word, files)``."""
     return pairs.groupBy("word").agg(F.array_join(F.array_sort(F.collect_list("file")), ",").alias("files"))
+
+
+def keywords_per_file(lines: DataFrame, n: int = 10) -> DataFrame:
+    """``(file, word, occurrences, score)``: the ``n`` words that set each file apart from the others.
+
+    Words are runs of letters, combining marks and decimal digits in lower case. The score is
+    the occurrences in the file times ln(files / files that hold the word), so a word of every
+    file scores 0. Equal scores, to six decimals, are ranked by word.
+    """
+    found = lines.select("file", F.explode(F.regexp_extract_all("line", F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))).alias("word"))
+    counts = found.groupBy("file", F.lower("word").alias("word")).agg(F.count("*").alias("occurrences"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("holders"))
+    files = lines.agg(F.count_distinct("file")).scalar()
+    scored = counts.join(spread, "word").select("file", "word", "occurrences", (F.col("occurrences") * F.ln(files / F.col("holders"))).alias("score"))
+    rank = F.row_number().over(Window.partitionBy("file").orderBy(F.desc(F.round("score", 6)), "word"))
+    return scored.withColumn("rank", rank).filter(F.col("rank") <= n).drop("rank")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spindle.functions import fixed_width as fw
@@ -86,6 +86,26 @@ def dedupe_records(records: DataFrame) -> DataFrame:
     return records.groupBy("line").agg(F.count(F.lit(1)).alias("copies"), F.min("file").alias("file"))
 
 
+def monthly_anomalies(records: DataFrame, base_from: int = 1961, base_to: int = 1990) -> DataFrame:
+    """``(station, year, month, mean_temperature, normal, anomaly)`` in tenths of a degree.
+
+    ``normal`` is the mean of all valid readings of the station and calendar month in the years
+    ``base_from`` to ``base_to``, null if there are none. Repeated records count once. The normals
+    come from the monthly sums, so the readings themselves are grouped once.
+    """
+    line = F.col("line")
+    valid = fw.valid_reading(fw.temperature(line), fw.quality(line))
+    once = records.select("line").filter(fw.require_long_enough(line)).filter(valid).distinct()
+    months = once.groupBy(fw.station(line).alias("station"), fw.year(line).alias("year"), fw.field(line, fw.MONTH).alias("month")).agg(
+        F.sum(fw.temperature(line)).alias("total"), F.count("*").alias("n")
+    )
+    base = F.col("year").try_cast("int").between(base_from, base_to)
+    by = Window.partitionBy("station", "month")
+    normal = F.sum(F.when(base, F.col("total"))).over(by) / F.sum(F.when(base, F.col("n"))).over(by)
+    means = months.select("station", "year", "month", (F.col("total") / F.col("n")).alias("mean_temperature"), normal.alias("normal"))
+    return means.withColumn("anomaly", F.col("mean_temperature") - F.col("normal"))
+
+
 def late_records(records: DataFrame) -> DataFrame:
     """Records filed under a later year than their own observation date.
 

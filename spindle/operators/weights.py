@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 FILM = ["title", "year"]
@@ -34,3 +34,15 @@ def top_weighted(weights: DataFrame, n: int = 10) -> DataFrame:
     """
     rows = weights.filter(F.col("weight").isNotNull()).select("title", "year", "weight")
     return rows.orderBy(F.desc("weight"), F.asc("title"), F.asc("year")).limit(n)
+
+
+def weight_history(weights: DataFrame, order: str = "line_no") -> DataFrame:
+    """``(title, year, weight, from_line, to_line)``: each weight a film has had, and where it began and ended.
+
+    A line that repeats the weight before it starts nothing new; NaN equals NaN. ``to_line`` is
+    null for the current weight. Both windows share one shuffle on the film.
+    """
+    by = Window.partitionBy(*FILM).orderBy(order)
+    before = weights.select(*FILM, "weight", F.col(order).alias("from_line"), F.lag("weight").over(by).alias("before"))
+    starts = before.filter(~F.col("before").eqNullSafe(F.col("weight"))).drop("before")
+    return starts.withColumn("to_line", F.lead("from_line").over(Window.partitionBy(*FILM).orderBy("from_line")))

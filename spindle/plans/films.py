@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spindle.functions import fields as fl
 from spindle.functions.bloom import optimal_size
-from spindle.operators import approx, bloom, joins, movies, ordering, records, weights as wt
+from spindle.operators import approx, bloom, casts, joins, movies, ordering, records, titles, weights as wt
 from spindle.operators.numbering import number_within
 from spindle.session import work_dir
 from spindle.sources import avro, sequence, tables
@@ -116,6 +116,16 @@ def approx_top_actors(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
     return approx.approx_top_actors(dl.credits_lenient(credit_lines(spark, data_dir), carry=()), n)
 
 
+def frequent_costars(spark: SparkSession, data_dir: str, min_films: int = 2) -> DataFrame:
+    """Pairs of actors who share at least ``min_films`` films."""
+    return casts.frequent_costars(credits(spark, data_dir), min_films)
+
+
+def degrees_of_separation(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+    """How many shared films separate every actor from ``start`` (default: the one with the most films)."""
+    return casts.degrees_of_separation(credits(spark, data_dir), start)
+
+
 def actor_career_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per actor: the first and last year credited and the number of distinct films."""
     return movies.career_span(credits(spark, data_dir))
@@ -134,6 +144,16 @@ def latest_weight_per_film(spark: SparkSession, data_dir: str) -> DataFrame:
     return wt.latest_weight_per_film(usable).select("title", "year", "weight", "line_no")
 
 
+def film_weight_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every weight a film has had and the lines between which it was current."""
+    return wt.weight_history(dl.weights_usable(weight_lines(spark, data_dir)))
+
+
+def match_unweighted_films(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    """For films without a weight, weighted films with nearly the same title."""
+    return titles.match_unweighted_films(credits(spark, data_dir), weights(spark, data_dir), max_distance)
+
+
 def max_weight_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest weight per year; NaN counts as absent."""
     return wt.max_weight_per_year(weights(spark, data_dir))
@@ -432,3 +452,32 @@ CREDIT_COUNTS_PER_YEAR_INT_SQL = f"SELECT year, CAST(count(*) AS INTEGER) AS cou
 ACTOR_CAREER_SPAN_SQL = f"""
 SELECT actor, min(year) AS first_year, max(year) AS last_year, count(DISTINCT (title, year)) AS films
 FROM ({_VALID_CREDITS_SQL}) GROUP BY actor"""
+_CAST_SQL = f"""
+SELECT DISTINCT actor, title, year FROM ({_VALID_CREDITS_SQL}) WHERE actor NOT IN ('', 'Crowd, Uncredited')"""
+FREQUENT_COSTARS_SQL = f"""
+WITH members AS ({_CAST_SQL})
+SELECT a.actor, b.actor AS costar, count(*) AS films
+FROM members a JOIN members b ON a.title = b.title AND a.year = b.year AND a.actor < b.actor
+GROUP BY a.actor, b.actor HAVING count(*) >= 2"""
+DEGREES_OF_SEPARATION_SQL = f"""
+WITH RECURSIVE members AS MATERIALIZED ({_CAST_SQL}),
+pairs AS MATERIALIZED (
+  SELECT DISTINCT a.actor, b.actor AS other FROM members a JOIN members b ON a.title = b.title AND a.year = b.year),
+found(actor, distance) USING KEY (actor) AS (
+  SELECT * FROM (SELECT actor, 0 FROM members GROUP BY actor ORDER BY count(*) DESC, actor LIMIT 1)
+  UNION
+  SELECT p.other, min(f.distance) + 1 FROM found f JOIN pairs p ON p.actor = f.actor
+  WHERE p.other NOT IN (SELECT actor FROM recurring.found) GROUP BY p.other)
+SELECT actor, distance FROM (SELECT DISTINCT actor FROM members) LEFT JOIN found USING (actor)"""
+FILM_WEIGHT_HISTORY_SQL = f"""
+SELECT title, year, weight, line_no AS from_line, lead(line_no) OVER (PARTITION BY title, year ORDER BY line_no) AS to_line
+FROM (SELECT *, lag(weight) OVER (PARTITION BY title, year ORDER BY line_no) AS before FROM ({_VALID_WEIGHTS_SQL}))
+WHERE before IS DISTINCT FROM weight"""
+MATCH_UNWEIGHTED_FILMS_SQL = f"""
+WITH weighted AS (SELECT DISTINCT title, year FROM ({_VALID_WEIGHTS_SQL})),
+without AS (SELECT DISTINCT title, year FROM ({_VALID_CREDITS_SQL}) EXCEPT SELECT * FROM weighted),
+codes AS (SELECT a.title, b.title AS match_title FROM (SELECT DISTINCT title FROM without) a, (SELECT DISTINCT title FROM weighted) b
+  WHERE abs(length(a.title) - length(b.title)) <= 2)
+SELECT a.title, a.year, b.title AS match_title, b.year AS match_year, levenshtein(a.title, b.title) AS distance
+FROM codes c JOIN without a ON a.title = c.title JOIN weighted b ON b.title = c.match_title
+WHERE levenshtein(a.title, b.title) <= 2"""

@@ -51,6 +51,11 @@ def search_lines(spark: SparkSession, data_dir: str, regex: str = DEFAULT_SEARCH
     return tx.search_lines(text_lines(spark, data_dir), regex)
 
 
+def keywords_per_file(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` words that set each document apart from the rest."""
+    return tx.keywords_per_file(text_lines(spark, data_dir), n)
+
+
 def top_words(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most frequent white-space-separated words."""
     return tx.top_words(text_lines(spark, data_dir), n)
@@ -115,3 +120,11 @@ WORD_LENGTH_HISTOGRAM_SQL = f"""
 SELECT CAST(length(w) + length(regexp_replace(w, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')) AS INTEGER) AS length,
        count(*) AS words
 FROM (SELECT unnest(regexp_extract_all(line, '{_WS}')) AS w FROM text_lines) GROUP BY 1"""
+KEYWORDS_PER_FILE_SQL = r"""
+WITH found AS (SELECT file, unnest(regexp_extract_all(line, '[\p{L}\p{M}\p{Nd}]+')) AS word FROM text_lines),
+counts AS (SELECT file, lower(word) AS word, count(*) AS occurrences FROM found GROUP BY file, lower(word)),
+scored AS (
+  SELECT file, word, occurrences, occurrences * ln((SELECT count(DISTINCT file) FROM text_lines) / count(*) OVER (PARTITION BY word)) AS score
+  FROM counts)
+SELECT file, word, occurrences, score FROM scored
+QUALIFY row_number() OVER (PARTITION BY file ORDER BY round(score, 6) DESC, word) <= 10"""

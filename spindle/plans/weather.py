@@ -39,6 +39,11 @@ def late_weather_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return wx.late_records(weather_lines(spark, data_dir))
 
 
+def monthly_temperature_anomalies(spark: SparkSession, data_dir: str, base_from: int = 1961, base_to: int = 1990) -> DataFrame:
+    """How much warmer or colder each month was than the station's normal for that month."""
+    return wx.monthly_anomalies(weather_lines(spark, data_dir), base_from, base_to)
+
+
 def max_temperature_per_station_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest valid temperature per station and year."""
     return wx.max_temperature_per_station_year(weather_lines(spark, data_dir).select("line"))
@@ -85,3 +90,11 @@ SELECT station, year, count(*) AS records,
        count(*) FILTER (WHERE temperature = 9999) AS missing,
        count(*) FILTER (WHERE quality NOT IN ('0', '1', '4', '5', '9')) AS suspect
 FROM ({_READINGS_SQL}) GROUP BY station, year"""
+MONTHLY_TEMPERATURE_ANOMALIES_SQL = """
+WITH readings AS (
+  SELECT substr(line, 5, 6) AS station, substr(line, 16, 4) AS year, substr(line, 20, 2) AS month, CAST(substr(line, 88, 5) AS INTEGER) AS t
+  FROM (SELECT DISTINCT line FROM weather_lines)
+  WHERE substr(line, 88, 5) <> '+9999' AND substr(line, 93, 1) IN ('0', '1', '4', '5', '9')),
+normals AS (SELECT station, month, avg(t) AS normal FROM readings WHERE CAST(year AS INTEGER) BETWEEN 1961 AND 1990 GROUP BY station, month)
+SELECT station, year, month, avg(t) AS mean_temperature, any_value(normal) AS normal, avg(t) - any_value(normal) AS anomaly
+FROM readings LEFT JOIN normals USING (station, month) GROUP BY station, year, month"""

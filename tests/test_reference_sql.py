@@ -59,6 +59,12 @@ CASES = {
     "actor_career_span": (films.actor_career_span, films.ACTOR_CAREER_SPAN_SQL),
     "word_length_histogram": (text.word_length_histogram, text.WORD_LENGTH_HISTOGRAM_SQL),
     "weather_readings_per_station": (weather.weather_readings_per_station, weather.WEATHER_READINGS_PER_STATION_SQL),
+    "frequent_costars": (films.frequent_costars, films.FREQUENT_COSTARS_SQL),
+    "degrees_of_separation": (films.degrees_of_separation, films.DEGREES_OF_SEPARATION_SQL),
+    "film_weight_history": (films.film_weight_history, films.FILM_WEIGHT_HISTORY_SQL),
+    "match_unweighted_films": (films.match_unweighted_films, films.MATCH_UNWEIGHTED_FILMS_SQL),
+    "keywords_per_file": (text.keywords_per_file, text.KEYWORDS_PER_FILE_SQL),
+    "monthly_temperature_anomalies": (weather.monthly_temperature_anomalies, weather.MONTHLY_TEMPERATURE_ANOMALIES_SQL),
     "sort_records": (records.sort_records, records.ALL_RECORDS_SQL),
     "total_order_sort": (records.total_order_sort, records.ALL_RECORDS_SQL),
 }
