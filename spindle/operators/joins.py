@@ -105,3 +105,12 @@ def weighted_credits_per_actor(
     return joined.groupBy("actor").agg(
         F.count(F.lit(1)).alias("films"), F.sum("weight").alias("total_weight")
     )
+
+
+def film_catalog(credits: DataFrame, current_weights: DataFrame) -> DataFrame:
+    """``(title, year, weight, actors)``: every film of either input, with its weight (null without one)
+    and its distinct non-empty actor names in byte order (an empty array without any)."""
+    named = F.when(F.col("actor") != "", F.col("actor"))
+    casts = credits.groupBy(*FILM).agg(F.array_sort(F.collect_set(named)).alias("actors"))
+    films = casts.join(current_weights.select(*FILM, "weight"), FILM, "full")
+    return films.select(*FILM, "weight", F.coalesce("actors", F.array().cast("array<string>")).alias("actors"))

@@ -32,3 +32,14 @@ def classify_credit_lines(lines: DataFrame) -> DataFrame:
         year.alias("year"),
         F.when(~three, F.lit("field_count")).when(year.isNull(), F.lit("bad_year")).alias("reason"),
     )
+
+
+def classify_weight_lines(lines: DataFrame) -> DataFrame:
+    """Every weight line with ``reason``: null for a good line, else 'field_count', 'bad_year' or
+    'bad_weight'. Typed ``title, year, weight`` are filled for good lines."""
+    with_f = fl.with_fields(lines, lines.columns, fl.strict_fields(F.col("line")))
+    three = F.size("_f") == 3
+    year = F.when(three, fl.lenient_int(F.col("_f").getItem(1)))
+    weight = F.when(three, fl.lenient_double(F.col("_f").getItem(2)))
+    reason = F.when(~three, F.lit("field_count")).when(year.isNull(), F.lit("bad_year")).when(weight.isNull(), F.lit("bad_weight"))
+    return with_f.select(*lines.columns, F.when(three, F.col("_f").getItem(0)).alias("title"), year.alias("year"), weight.alias("weight"), reason.alias("reason"))

@@ -106,6 +106,35 @@ def monthly_anomalies(records: DataFrame, base_from: int = 1961, base_to: int =
     return means.withColumn("anomaly", F.col("mean_temperature") - F.col("normal"))
 
 
+def archive_records(records: DataFrame) -> DataFrame:
+    """Every record of ``(file, line)`` typed for the archive, with ``reason`` null when it is usable.
+
+    Adds ``station, observed, temperature`` (null when missing), ``quality, year`` and ``record``, a
+    fingerprint of the whole line. Reasons are 'short', 'bad_time' and 'bad_temperature'.
+    """
+    line = F.col("line")
+    at = F.concat(fw.field(line, fw.DATE), fw.field(line, fw.TIME))
+    parts = [F.substring(at, start, size).try_cast("int") for start, size in ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2))]
+    observed = F.when(at.rlike("^[0-9]{12}$"), F.try_make_timestamp(*parts, F.lit(0), F.lit("UTC")))
+    number = fw.field(line, fw.TEMPERATURE).rlike("^[+-]?[0-9]+$")
+    reason = (
+        F.when(~F.coalesce(fw.long_enough(line), F.lit(False)), F.lit("short"))
+        .when(observed.isNull(), F.lit("bad_time"))
+        .when(~number, F.lit("bad_temperature"))
+    )
+    return records.select(
+        "file",
+        "line",
+        fw.station(line).alias("station"),
+        observed.alias("observed"),
+        F.nullif(fw.temperature(line), F.lit(fw.MISSING_TEMPERATURE)).alias("temperature"),
+        fw.quality(line).alias("quality"),
+        parts[0].alias("year"),
+        F.sha2(line, 256).alias("record"),
+        reason.alias("reason"),
+    )
+
+
 def late_records(records: DataFrame) -> DataFrame:
     """Records filed under a later year than their own observation date.
 

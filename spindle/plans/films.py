@@ -15,6 +15,7 @@ from spindle.functions import fields as fl
 from spindle.functions.bloom import optimal_size
 from spindle.operators import approx, bloom, casts, joins, movies, ordering, records, titles, weights as wt
 from spindle.operators.numbering import number_within
+from spindle.plans import jobs
 from spindle.session import work_dir
 from spindle.sources import avro, sequence, tables
 from spindle.sources import delimited as dl
@@ -144,6 +145,13 @@ def latest_weight_per_film(spark: SparkSession, data_dir: str) -> DataFrame:
     return wt.latest_weight_per_film(usable).select("title", "year", "weight", "line_no")
 
 
+def build_film_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One film table from both dumps, written by year, with each film's current weight and cast."""
+    dest = work_dir(spark, "film_catalog")
+    jobs.build_film_catalog(credit_lines(spark, data_dir), weight_lines(spark, data_dir), dest)
+    return jobs.read_film_catalog(spark, dest)
+
+
 def film_weight_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every weight a film has had and the lines between which it was current."""
     return wt.weight_history(dl.weights_usable(weight_lines(spark, data_dir)))
@@ -481,3 +489,7 @@ codes AS (SELECT a.title, b.title AS match_title FROM (SELECT DISTINCT title FRO
 SELECT a.title, a.year, b.title AS match_title, b.year AS match_year, levenshtein(a.title, b.title) AS distance
 FROM codes c JOIN without a ON a.title = c.title JOIN weighted b ON b.title = c.match_title
 WHERE levenshtein(a.title, b.title) <= 2"""
+BUILD_FILM_CATALOG_SQL = f"""
+SELECT title, year, any_value(weight) AS weight, coalesce(list(DISTINCT actor ORDER BY actor) FILTER (WHERE actor <> ''), []) AS actors
+FROM (SELECT title, year, actor FROM ({_VALID_CREDITS_SQL})) FULL JOIN ({_CURRENT_WEIGHTS_SQL}) USING (title, year)
+GROUP BY title, year"""

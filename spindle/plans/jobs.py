@@ -421,3 +421,61 @@ def _versions(spark: SparkSession, table: str, complete: bool) -> list[int]:
 
 def _next_version(spark: SparkSession, table: str) -> int:
     return max(_versions(spark, table, complete=False), default=0) + 1
+
+
+def _set_aside(classified: DataFrame, dst: str, columns: list[str], mode: str = "error") -> dict:
+    """Write the lines with a ``reason`` to ``dst``; the numbers of usable and unusable lines, from the same pass."""
+    obs = Observation()
+    counted = classified.observe(obs, F.count_if(F.col("reason").isNull()).alias("usable"), F.count_if(F.col("reason").isNotNull()).alias("unusable"))
+    counted.filter("reason IS NOT NULL").select(*columns, "line", "reason").write.mode(mode).parquet(dst)
+    return dict(obs.get)
+
+
+def build_film_catalog(credit_lines: DataFrame, weight_lines: DataFrame, dst: str) -> dict:
+    """Load credit and weight lines ``(file, line_no, line)`` into one film table.
+
+    Writes ``films`` (one row per film with its current weight and cast, in ``year=`` folders) and
+    ``unusable/table=<name>`` (each line that can't be read, with its reason) under ``dst``, which must
+    not exist. Returns the numbers of usable and unusable lines per input.
+    """
+    inputs = {"credit_lines": records.classify_credit_lines(credit_lines), "weight_lines": records.classify_weight_lines(weight_lines)}
+    report = {name: _set_aside(rows, f"{dst}/unusable/table={name}", ["file", "line_no"]) for name, rows in inputs.items()}
+    credits, weights = (rows.filter("reason IS NULL") for rows in inputs.values())
+    films = joins.film_catalog(credits, wt.latest_weight_per_film(weights))
+    # Ranges of (year, title) let several tasks write a busy year and keep the files few.
+    films.repartitionByRange("year", "title").write.partitionBy("year").parquet(f"{dst}/films")
+    return report
+
+
+def read_film_catalog(spark: SparkSession, dst: str) -> DataFrame:
+    """The film table written by :func:`build_film_catalog`; a filter on the year reads its folder only."""
+    table = spark.read.schema("title string, weight double, actors array<string>, year int").parquet(f"{dst}/films")
+    return table.select("title", "year", "weight", "actors")
+
+
+def load_weather_archive(spark: SparkSession, lines: DataFrame, archive: str) -> dict:
+    """Add weather records ``(file, line)`` to the typed archive at ``archive``, each distinct line once.
+
+    ``records`` below it holds the archive in folders by observation year, wherever a late record was
+    filed, and ``unusable`` the unreadable records with file and reason. Records that the archive
+    has are skipped, so loading a file again, or after a stopped run, changes nothing. Returns the
+    numbers of usable and unusable lines.
+    """
+    typed = wx.archive_records(lines)
+    report = _set_aside(typed, f"{archive}/unusable", ["file"], "append")
+    new = typed.filter("reason IS NULL").drop("file", "line", "reason").dropDuplicates(["year", "record"])
+    path = f"{archive}/records"
+    _, fs, root = filesystem(spark, path)
+    if fs.exists(root):
+        new = new.join(_archived(spark, archive).select("year", "record"), ["year", "record"], "left_anti")
+    new.repartitionByRange("year", "record").write.mode("append").partitionBy("year").parquet(path)
+    return report
+
+
+def _archived(spark: SparkSession, archive: str) -> DataFrame:
+    return spark.read.schema("station string, observed timestamp, temperature int, quality string, record string, year int").parquet(f"{archive}/records")
+
+
+def read_weather_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """The records loaded by :func:`load_weather_archive`."""
+    return _archived(spark, archive).select("station", "observed", "temperature", "quality", "year")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spindle.operators import weather as wx
+from spindle.plans import jobs
+from spindle.session import work_dir
 from spindle.sources.lines import read_table
 
 WEATHER = "weather_lines"
@@ -44,6 +46,13 @@ def monthly_temperature_anomalies(spark: SparkSession, data_dir: str, base_from:
     return wx.monthly_anomalies(weather_lines(spark, data_dir), base_from, base_to)
 
 
+def load_weather_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All readable records in a new archive kept by observation year, each once."""
+    archive = work_dir(spark, "weather_archive")
+    jobs.load_weather_archive(spark, weather_lines(spark, data_dir), archive)
+    return jobs.read_weather_archive(spark, archive)
+
+
 def max_temperature_per_station_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest valid temperature per station and year."""
     return wx.max_temperature_per_station_year(weather_lines(spark, data_dir).select("line"))
@@ -98,3 +107,8 @@ WITH readings AS (
 normals AS (SELECT station, month, avg(t) AS normal FROM readings WHERE CAST(year AS INTEGER) BETWEEN 1961 AND 1990 GROUP BY station, month)
 SELECT station, year, month, avg(t) AS mean_temperature, any_value(normal) AS normal, avg(t) - any_value(normal) AS anomaly
 FROM readings LEFT JOIN normals USING (station, month) GROUP BY station, year, month"""
+LOAD_WEATHER_ARCHIVE_SQL = """
+SELECT substr(line, 5, 6) AS station, try_strptime(substr(line, 16, 12), '%Y%m%d%H%M') AS observed,
+       nullif(CAST(substr(line, 88, 5) AS INTEGER), 9999) AS temperature, substr(line, 93, 1) AS quality, CAST(substr(line, 16, 4) AS INTEGER) AS year
+FROM (SELECT DISTINCT line FROM weather_lines WHERE length(line) >= 93)
+WHERE observed IS NOT NULL AND TRY_CAST(substr(line, 88, 5) AS INTEGER) IS NOT NULL"""

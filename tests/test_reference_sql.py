@@ -65,6 +65,8 @@ CASES = {
     "match_unweighted_films": (films.match_unweighted_films, films.MATCH_UNWEIGHTED_FILMS_SQL),
     "keywords_per_file": (text.keywords_per_file, text.KEYWORDS_PER_FILE_SQL),
     "monthly_temperature_anomalies": (weather.monthly_temperature_anomalies, weather.MONTHLY_TEMPERATURE_ANOMALIES_SQL),
+    "build_film_catalog": (films.build_film_catalog, films.BUILD_FILM_CATALOG_SQL),
+    "load_weather_archive": (weather.load_weather_archive, weather.LOAD_WEATHER_ARCHIVE_SQL),
     "sort_records": (records.sort_records, records.ALL_RECORDS_SQL),
     "total_order_sort": (records.total_order_sort, records.ALL_RECORDS_SQL),
 }
