@@ -54,11 +54,24 @@ def rake(words: np.ndarray, shares: list[np.ndarray], keep: float, rounds: int =
     return rates
 
 
+def targets(shares: dict[str, float], words: np.ndarray) -> np.ndarray:
+    """Target shares of the named categories and, last, of all others together.
+
+    ``words`` are the sizes in the same order. If the named ones leave nothing of 1, the others keep their part of all words.
+    """
+    rest = 1 - sum(shares.values())
+    if rest > 1e-9:
+        return np.array([*shares.values(), rest])
+    rest = words[-1] / max(words.sum(), 1)
+    return np.array([*(share * (1 - rest) for share in shares.values()), rest])
+
+
 def mix_sources(docs: DataFrame, sources: dict[str, float], languages: dict[str, float], n_topics: int = 8, keep: float = 0.5, fitted_on: int = 5000, seed: int = 1) -> DataFrame:
     """One row per document: doc_id, source, lang, topic, words, probability, sampled.
 
     ``sources`` and ``languages`` give target shares of the words; what they leave of 1 goes to all
-    categories they don't name, taken together. Topics get shares in proportion to the square roots of
+    categories they don't name, taken together. If they leave nothing, these keep their own part of the
+    words, so only a category named with a share of 0 is left out. Topics get shares in proportion to the square roots of
     their sizes, so that small ones gain and large ones lose. Topics are found in
     about ``fitted_on`` documents picked by a hash of their id; every document is then dealt to
     one, counted and sampled. The decision depends on ``doc_id`` and ``seed`` only, so a repeated
@@ -103,8 +116,8 @@ def mix_sources(docs: DataFrame, sources: dict[str, float], languages: dict[str,
     words = np.zeros([len(a) for a in axes])
     for r in cells.collect():
         words[axes[0].index(r.s), axes[1].index(r.l), r.topic] += r.words
-    targets = [np.array([*d.values(), max(0.0, 1 - sum(d.values()))]) for d in (sources, languages)]
-    rates = rake(words, [*targets, np.sqrt(words.sum((0, 1)))], keep)
+    wanted = [targets(sources, words.sum((1, 2))), targets(languages, words.sum((0, 2)))]
+    rates = rake(words, [*wanted, np.sqrt(words.sum((0, 1)))], keep)
     table = [(s, lang, t, float(rates[i, j, t])) for i, s in enumerate(axes[0]) for j, lang in enumerate(axes[1]) for t in axes[2]]
     chances = docs.sparkSession.createDataFrame(table, "s string, l string, topic int, probability double")
     result = known.join(F.broadcast(chances), ["s", "l", "topic"])

@@ -13,7 +13,7 @@ from spindle.llm import line_rules, mixing, near_texts, near_vectors, packing, p
 from spindle.llm.tokenizer import default_ranks
 from spindle.session import work_dir
 
-# Shares of all words after mixing; the rest goes to the sources and languages not named.
+# Shares of all words after mixing. What they leave of 1 goes to the sources and languages not named; if nothing, these keep their own part.
 SOURCE_SHARES = {"src0": 0.15}
 LANGUAGE_SHARES = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 

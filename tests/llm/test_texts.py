@@ -169,6 +169,19 @@ def test_mixing_samples_by_its_probabilities(spark):
         mixing.mix_sources(docs, {"s1": 1.4}, {})
 
 
+def test_mixing_keeps_languages_without_a_target(spark):
+    rng = random.Random(6)
+    docs = corpus(spark, [" ".join(prose(rng, 30)) for _ in range(1200)])
+    rows = mixing.mix_sources(docs, {}, {"en": 0.7, "fr": 0.3}, n_topics=2).collect()
+    assert min(r.probability for r in rows) > 0
+    words = sum(r.words for r in rows if r.sampled)
+    assert abs(sum(r.words for r in rows if r.sampled and r.lang != "en") / words - 2 / 3) < 0.08
+    only = mixing.mix_sources(docs.filter("lang IS NULL"), {}, {"en": 0.7, "fr": 0.3}, n_topics=2).collect()
+    assert abs(sum(r.sampled for r in only) / len(only) - 0.5) < 0.1
+    none = mixing.mix_sources(docs, {}, {"en": 0.0, "de": 0.5}, n_topics=2).collect()
+    assert not any(r.sampled for r in none if r.lang == "en")
+
+
 def test_site_record_decides_unclear_documents(spark):
     rng = random.Random(5)
     good = [" ".join(prose(rng, 60)) + "." for _ in range(200)]
