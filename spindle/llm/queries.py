@@ -61,7 +61,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality measures of every document and whether it holds up without boilerplate lines."""
+    """Every document without its boilerplate lines, its quality measures, and whether it holds up."""
     return line_rules.line_frequency(table(spark, data_dir, "documents"))
 
 

@@ -141,6 +141,10 @@ def test_line_rules_measure_and_find_boilerplate(spark):
         assert r.base_failed == (len(words) < 10 or 100 * len(covered) > 20 * len(words))
     assert all(rows[i].kept and rows[i].n_boilerplate == 11 for i in range(len(ODD), len(ODD) + 120))
     assert not any(rows[i].kept for i in range(len(texts) - 5, len(texts)))
+    assert all(rows[i].text == texts[i].split("\n")[0] for i in range(len(ODD), len(ODD) + 120))
+    assert all(rows[i].text == (text or "") for i, text in enumerate(ODD)) and rows[len(texts) - 1].text == ""
+    nameless = line_rules.line_frequency(docs.union(docs.filter("doc_id = 50").withColumn("doc_id", __import__("pyspark").sql.functions.lit(None).cast("bigint"))))
+    assert [r.text for r in nameless.filter("doc_id IS NULL").collect()] == [texts[50].split("\n")[0]]
     assert line_rules.line_frequency(docs.limit(0)).count() == 0
 
 
