@@ -2,7 +2,8 @@
 
 Every page scores its containers by the text that lies directly in them, away from links. Their paths,
 such as ``html/body/div.post-#``, are votes: numbers are generalised, so that the pages of one
-template vote alike. The winning path of a host then says where the text of each of its pages is.
+template vote alike. The winning path of a host then says where the text of each of its pages is: in
+the article around it.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ NAMED = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", r
 NUMBER = re.compile(r"\d+")
 # Elements whose content isn't text of the page.
 RAW = frozenset("script style noscript template textarea title svg iframe object select button math".split())
-# Elements that never hold the article's text.
+# Elements that rarely hold the article's text; their names count like the words below.
 ASIDE = frozenset("nav header footer aside form dialog menu".split())
 CONTAINERS = frozenset("html body main article section div table tbody tr td th ul ol dl li dd blockquote figure details center".split()) | ASIDE
 BREAKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 hr pre dt address figcaption caption summary thead tfoot fieldset head".split())
@@ -31,12 +32,18 @@ MARKS = frozenset(
     "comment comments reply replies disqus newsletter subscribe subscription signup login search pagination pager widget".split()
 )
 ALWAYS_KEPT = frozenset("html body main article".split())
+NO_MARKS: frozenset[str] = frozenset()
 
 
-def blocks(page: str) -> list[tuple[str, str, int]]:
-    """Text blocks outside menus, notices and the like: container path, text, characters in links."""
-    found: list[tuple[str, str, int]] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, path, whether its text counts
+def blocks(page: str) -> list[tuple[str, str, float]]:
+    """Text blocks outside menus, notices and the like: container path, text, weight.
+
+    The weight is the text's length less twice that of its links.
+    """
+    found: list[tuple[str, str, int, int]] = []  # path, text, characters in links, container
+    stack: list[tuple[str, str, int]] = []  # tag, path, container
+    around: list[int] = []  # for each container the next one out, or -1
+    marks: list[frozenset[str]] = []
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -44,14 +51,14 @@ def blocks(page: str) -> list[tuple[str, str, int]]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            found.append((stack[-1][1] if stack else "", text, linked))
+            found.append((stack[-1][1] if stack else "", text, linked, stack[-1][2] if stack else -1))
         parts.clear()
         linked = 0
 
     for tag in TAG.finditer(page):
         if tag.start() < at:
             continue
-        if tag.start() > at and (not stack or stack[-1][2]):
+        if tag.start() > at:
             text = html.unescape(page[at : tag.start()])
             parts.append(text)
             linked += len(text) * in_link
@@ -78,21 +85,27 @@ def blocks(page: str) -> list[tuple[str, str, int]]:
                 continue
             named = {k.lower(): v.strip("\"'").lower() for k, v in NAMED.findall(tag[3])} if tag[3] else {}
             words = set(re.split(r"[^a-z]+", " ".join(named.values())))
-            text_here = (not stack or stack[-1][2]) and name not in ASIDE and (name in ALWAYS_KEPT or not words & MARKS)
-            label = ".".join([name, *sorted(NUMBER.sub("#", named.get("class", "")).split())])
-            stack.append((name, f"{stack[-1][1]}/{label}" if stack else label, text_here))
-    if at < len(page) and (not stack or stack[-1][2]):
-        parts.append(html.unescape(page[at:]))
+            label = ".".join([name, *sorted(NUMBER.sub("#", named.get("class", "")).replace("/", "|").split())])
+            around.append(stack[-1][2] if stack else -1)
+            marks.append(NO_MARKS if name in ALWAYS_KEPT else words & MARKS | {name} & ASIDE)
+            stack.append((name, f"{stack[-1][1]}/{label}" if stack else label, len(marks) - 1))
+    parts.append(html.unescape(page[at:]))
     end_block()
-    return found
+    return _weighed(found, around, marks)
+
 
+def _weighed(found: list[tuple[str, str, int, int]], around: list[int], marks: list[frozenset[str]]) -> list[tuple[str, str, float]]:
+    hidden = [False]  # by container + 1
+    for i, own in enumerate(marks):
+        hidden.append(hidden[around[i] + 1] or bool(own))
+    return [(path, text, max(len(text) - 2 * linked, 0)) for path, text, linked, i in found if not hidden[i + 1]]
 
-def scores(found: list[tuple[str, str, int]]) -> dict[str, float]:
+
+def scores(found: list[tuple[str, str, float]]) -> dict[str, float]:
     """Share of a page's text that speaks for each container: fully for the one around a block,
     half for the next one out."""
     total: dict[str, float] = {}
-    for path, text, linked in found:
-        weight = max(len(text) - 2 * linked, 0)
+    for path, _, weight in found:
         total[path] = total.get(path, 0) + weight
         if "/" in path:
             outer = path.rpartition("/")[0]
@@ -101,11 +114,43 @@ def scores(found: list[tuple[str, str, int]]) -> dict[str, float]:
     return {path: score / whole for path, score in total.items() if score} if whole else {}
 
 
-def text_in(found: list[tuple[str, str, int]], path: str | None) -> str:
-    """The blocks within ``path``, or within the page's own best container if it has no such path."""
+def within(found: list[tuple[str, str, float]], path: str) -> list[tuple[str, str, float]]:
+    return [block for block in found if block[0] == path or block[0].startswith(path + "/")]
+
+
+def widened(found: list[tuple[str, str, float]], path: str) -> str:
+    """The outermost container around ``path`` that still holds mainly the article.
+
+    That is the outermost article element, else the main element. Without either, it is the
+    outermost container whose text lies mostly in the one at ``path``; the page's body only
+    counts if it holds unlinked text itself, as it also holds all that isn't the article. Where
+    the text of a page is spread over several containers, the one around most of it is taken.
+    """
+    steps = path.split("/")
+    outer = ["/".join(steps[: i + 1]) for i in range(len(steps))]
+    for name in ("article", "main"):
+        for at, step in zip(outer, steps, strict=True):
+            if step.split(".")[0] == name:
+                return at
+    whole = sum(weight for _, _, weight in found)
+    core = sum(weight for _, _, weight in within(found, path))
+    while 2 * core < whole and "/" in path:
+        path = path.rpartition("/")[0]
+        core = sum(weight for _, _, weight in within(found, path))
+    for at, step in zip(outer[: path.count("/") + 1], steps, strict=False):
+        name = step.split(".")[0]
+        if name == "html" or name == "body" and not any(where == at and weight for where, _, weight in found):
+            continue
+        if 2 * core > sum(len(text) for _, text, _ in within(found, at)):
+            return at
+    return path
+
+
+def text_in(found: list[tuple[str, str, float]], path: str | None) -> str:
+    """The blocks of the article around ``path``, or around the page's own best container if it has no such path."""
 
     def inside(where: str | None) -> list[str]:
-        return [text for at, text, _ in found if where is not None and (at == where or at.startswith(where + "/"))]
+        return [text for _, text, _ in within(found, widened(found, where))] if where is not None and within(found, where) else []
 
     own = scores(found)
     best = max(own, key=lambda p: (own[p], p)) if own else None
@@ -128,7 +173,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     """One row per page: page_id, url, text, n_chars.
 
     ``text`` is the main text: white space within a block is one space, blocks are joined by an
-    empty line in page order, character references are decoded. A page without the winning
+    empty line in page order, character references are decoded. It is all of the article around the
+    winning container, with its title, sections, lists and tables. A page without the winning
     container of its host is read by its own best one.
 
     Null and empty pages have an empty text. Pages without a readable host form one host. Repeated

@@ -76,6 +76,28 @@ def test_pages_give_their_article(spark):
     assert [found[i].text for i in (20, 21, 22, 23)] == ["", "", "plain <text", "deep"]
 
 
+def texts_of(spark, bodies: list[str]) -> list[str]:
+    """Main texts of pages on a host each."""
+    rows = [(i, f"http://h{i}.example/", f"<html><body>{body}</body></html>") for i, body in enumerate(bodies)]
+    return [r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_pages_keep_all_parts_of_an_article(spark):
+    long = "One two three four. " * 20
+    part = f"<h2>Part</h2><p>{long}</p>"
+    start, end = "<h1>Title</h1><p>Intro</p>", "<blockquote>Quote</blockquote>"
+    parts = [
+        f"<section>{part}</section>" * 4,
+        f"<table>{f'<tr><td>{long}</td><td>2</td></tr>' * 9}</table>",
+        f"<ul>{f'<li>{long}</li>' * 9}</ul>",
+        f"<blockquote>{long}</blockquote>" * 3,
+    ]
+    bodies = [f"<div>Site</div>{a}{start}{middle}{end}{b}<div>Imprint</div>" for middle in parts for a, b in (("<article>", "</article>"), ("<main>", "</main>"), ("<div class='post'>", "</div>"))]
+    for text in texts_of(spark, bodies):
+        assert text.startswith("Title\n\nIntro\n\n") and text.endswith("Quote")
+        assert text.count("One two") >= 60
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((12, 24))
