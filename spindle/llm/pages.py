@@ -38,12 +38,15 @@ NO_MARKS: frozenset[str] = frozenset()
 def blocks(page: str) -> list[tuple[str, str, float]]:
     """Text blocks outside menus, notices and the like: container path, text, weight.
 
-    The weight is the text's length less twice that of its links.
+    The weight is the text's length less twice that of its links, halved within marked containers
+    that stay. These are the ones that hold an article or main element, and those marked by words
+    whose containers hold most of the page's text: there such a word names the layout.
     """
     found: list[tuple[str, str, int, int]] = []  # path, text, characters in links, container
     stack: list[tuple[str, str, int]] = []  # tag, path, container
     around: list[int] = []  # for each container the next one out, or -1
     marks: list[frozenset[str]] = []
+    holds_article: set[int] = set()
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -85,20 +88,32 @@ def blocks(page: str) -> list[tuple[str, str, float]]:
                 continue
             named = {k.lower(): v.strip("\"'").lower() for k, v in NAMED.findall(tag[3])} if tag[3] else {}
             words = set(re.split(r"[^a-z]+", " ".join(named.values())))
+            if name in ("article", "main"):
+                holds_article.update(i for _, _, i in stack)
             label = ".".join([name, *sorted(NUMBER.sub("#", named.get("class", "")).replace("/", "|").split())])
             around.append(stack[-1][2] if stack else -1)
             marks.append(NO_MARKS if name in ALWAYS_KEPT else words & MARKS | {name} & ASIDE)
             stack.append((name, f"{stack[-1][1]}/{label}" if stack else label, len(marks) - 1))
     parts.append(html.unescape(page[at:]))
     end_block()
-    return _weighed(found, around, marks)
+    return _weighed(found, around, marks, holds_article)
 
 
-def _weighed(found: list[tuple[str, str, int, int]], around: list[int], marks: list[frozenset[str]]) -> list[tuple[str, str, float]]:
-    hidden = [False]  # by container + 1
+def _weighed(found: list[tuple[str, str, int, int]], around: list[int], marks: list[frozenset[str]], holds_article: set[int]) -> list[tuple[str, str, float]]:
+    hiding, doubted = [NO_MARKS], [False]  # by container + 1, with those of the containers around it
     for i, own in enumerate(marks):
-        hidden.append(hidden[around[i] + 1] or bool(own))
-    return [(path, text, max(len(text) - 2 * linked, 0)) for path, text, linked, i in found if not hidden[i + 1]]
+        outer = around[i] + 1
+        hiding.append(hiding[outer] if i in holds_article or not own else hiding[outer] | own)
+        doubted.append(doubted[outer] or bool(own))
+    covered: dict[str, int] = {}
+    whole = 0
+    for _, text, linked, i in found:
+        weight = max(len(text) - 2 * linked, 0)
+        whole += weight
+        for word in hiding[i + 1]:
+            covered[word] = covered.get(word, 0) + weight
+    layout = {word for word, weight in covered.items() if 2 * weight > whole}
+    return [(path, text, max(len(text) - 2 * linked, 0) / (1 + doubted[i + 1])) for path, text, linked, i in found if hiding[i + 1] <= layout]
 
 
 def scores(found: list[tuple[str, str, float]]) -> dict[str, float]:

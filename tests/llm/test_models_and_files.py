@@ -98,6 +98,20 @@ def test_pages_keep_all_parts_of_an_article(spark):
         assert text.count("One two") >= 60
 
 
+def test_marked_containers_around_an_article_are_read(spark):
+    text = "<p>" + "One two three four. " * 20 + "</p>"
+    aside = "<div class='sidebar'>Other pages</div>"
+    bodies = [
+        f"<div class='layout with-sidebar'><article>{text}</article>{aside}</div>",
+        f"<div class='elementor-widget-container'>{text}</div>{aside}",
+        "".join(f"<div class='part-{c}'><div class='elementor-widget-container'>{text}</div></div>" for c in "abc") + aside,
+        f"<form>{text}{aside}</form>",
+        f"<article>{text}</article><div class='comments'>{text}<p>More</p></div>",
+    ]
+    assert [t.count("One") for t in texts_of(spark, bodies)] == [20, 20, 60, 20, 20]
+    assert not any("Other" in t for t in texts_of(spark, bodies))
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((12, 24))
