@@ -17,6 +17,8 @@ from spindle.llm.words import each_text
 
 OTHERS = "(others)"
 SLOTS = 128
+# Sources with more than one part in so many of all words are raked one by one, smaller ones in groups.
+LARGE = 1000
 
 
 def profile(words: np.ndarray) -> np.ndarray:
@@ -69,16 +71,17 @@ def targets(shares: dict[str, float], words: np.ndarray) -> np.ndarray:
 def mix_sources(docs: DataFrame, sources: dict[str, float], languages: dict[str, float], n_topics: int = 8, keep: float = 0.5, fitted_on: int = 5000, seed: int = 1) -> DataFrame:
     """One row per document: doc_id, source, lang, topic, words, probability, sampled.
 
-    ``sources`` and ``languages`` give target shares of the words; what they leave of 1 goes to all
-    categories they don't name, taken together. If they leave nothing, these keep their own part of the
-    words, so only a category named with a share of 0 is left out. Topics get shares in proportion to the square roots of
+    ``sources`` and ``languages`` give target shares of the words; what they leave of 1 goes to the
+    categories they don't name. If they leave nothing, these keep their own part of the
+    words, so only a category named with a share of 0 is left out. Languages not named are taken together;
+    every source not named has a target of its own, in proportion to the square root of its size. Topics get shares in proportion to the square roots of
     their sizes, so that small ones gain and large ones lose. Topics are found in
     about ``fitted_on`` documents picked by a hash of their id; every document is then dealt to
     one, counted and sampled. The decision depends on ``doc_id`` and ``seed`` only, so a repeated
     run, and a repeated row, gets the same one.
 
     Null and empty texts have no words: they count for nothing and are sampled at the rate of their
-    cell. A null source or language counts as not named, a null doc_id as one id. An empty table
+    cell. A null source counts as an empty one, a null language as not named, a null doc_id as one id. An empty table
     gives an empty table; other columns are ignored.
     """
     for name, shares in (("sources", sources), ("languages", languages)):
@@ -106,19 +109,43 @@ def mix_sources(docs: DataFrame, sources: dict[str, float], languages: dict[str,
 
     known = stage(docs.select("doc_id", "source", "lang", F.arrow_udf(placed, "struct<topic:int,words:bigint>")(body).alias("t"), luck.alias("luck")).select("doc_id", "source", "lang", "t.*", "luck"), "placed")
 
-    def category(column: str, shares: dict[str, float]):
-        return F.when(F.col(column).isin(list(shares)), F.col(column)).otherwise(OTHERS)
-
-    known = known.withColumns({"s": category("source", sources), "l": category("lang", languages)})
-    # One row per cell; the targets bound their number, not the data.
-    cells = known.groupBy("s", "l", "topic").agg(F.sum("words").alias("words"))
-    axes = [[*sources, OTHERS], [*languages, OTHERS], list(range(len(centres)))]
-    words = np.zeros([len(a) for a in axes])
-    for r in cells.collect():
-        words[axes[0].index(r.s), axes[1].index(r.l), r.topic] += r.words
-    wanted = [targets(sources, words.sum((1, 2))), targets(languages, words.sum((0, 2)))]
-    rates = rake(words, [*wanted, np.sqrt(words.sum((0, 1)))], keep)
-    table = [(s, lang, t, float(rates[i, j, t])) for i, s in enumerate(axes[0]) for j, lang in enumerate(axes[1]) for t in axes[2]]
-    chances = docs.sparkSession.createDataFrame(table, "s string, l string, topic int, probability double")
-    result = known.join(F.broadcast(chances), ["s", "l", "topic"])
+    known = known.withColumns({"s": F.coalesce("source", F.lit("")), "l": F.when(F.col("lang").isin(list(languages)), F.col("lang")).otherwise(OTHERS)})
+    cells = stage(known.groupBy("s", "l", "topic").agg(F.sum("words").alias("words")), "cells")
+    chances = stage(_chances(cells, sources, languages, len(centres), keep), "chances")
+    result = known.join(chances, ["s", "l", "topic"])
     return result.select("doc_id", "source", "lang", "topic", "words", "probability", (F.col("luck") < F.col("probability")).alias("sampled"))
+
+
+def _chances(cells: DataFrame, sources: dict[str, float], languages: dict[str, float], n_topics: int, keep: float) -> DataFrame:
+    """The sampling probability of every cell (s, l, topic).
+
+    Rates are raked for groups of sources, whose number the data can't raise without bound: each
+    named or large source is one, small ones share one if they have about the same size and the same
+    largest cell. Every source of a group is then scaled to its own part of what the group gives.
+    """
+    total = cells.agg(F.sum("words")).first()[0] or 0
+    size = F.col("size")
+    alone = F.col("s").isin(list(sources)) | (size * LARGE > total)
+    each = cells.groupBy("s").agg(F.sum("words").alias("size"), F.max_by(F.concat_ws("/", "l", "topic"), F.struct("words", "l", "topic")).alias("main"))
+    each = each.select("s", F.sqrt(size).alias("pull"), F.when(alone, F.concat(F.lit("="), "s")).otherwise(F.concat_ws("/", F.floor(F.log2(size + 1)).cast("string"), "main")).alias("g"))
+    placed = stage(cells.join(each, "s"), "grouped-cells")
+    pulls = {r.g: r.pull for r in each.groupBy("g").agg(F.sum("pull").alias("pull")).collect()}
+    named = [f"={s}" for s in sources]
+    axes = [[*named, *sorted(pulls.keys() - set(named))], [*languages, OTHERS], list(range(n_topics))]
+    at = [{name: i for i, name in enumerate(axis)} for axis in axes]
+    found = [(r.g, r.l, r.topic, r.words) for r in placed.groupBy("g", "l", "topic").agg(F.sum("words").alias("words")).collect()]
+    words = np.zeros([len(axis) for axis in axes])
+    for g, lang, topic, n in found:
+        words[at[0][g], at[1][lang], at[2][topic]] = n
+    by_group = words.sum((1, 2))
+    by_source = targets(sources, np.array([*by_group[: len(named)], by_group[len(named) :].sum()]))
+    pull = np.array([pulls[g] for g in axes[0][len(named) :]])
+    wanted = [np.array([*by_source[:-1], *(by_source[-1] * pull / max(pull.sum(), 1e-300))]), targets(languages, words.sum((0, 2))), np.sqrt(words.sum((0, 1)))]
+    rates = rake(words, wanted, keep)
+    table = [(g, lang, topic, float(rates[at[0][g], at[1][lang], at[2][topic]])) for g, lang, topic, _ in found]
+    rated = placed.join(F.broadcast(cells.sparkSession.createDataFrame(table, "g string, l string, topic int, rate double")), ["g", "l", "topic"])
+    taken = rated.groupBy("g", "s").agg(F.first("pull").alias("pull"), F.sum(F.col("words") * F.col("rate")).alias("taken"))
+    whole = taken.groupBy("g").agg(F.sum("pull").alias("all_pull"), F.sum("taken").alias("all_taken"), F.count("*").alias("n"))
+    factor = F.when((F.col("n") > 1) & (F.col("taken") > 0), F.col("pull") / F.col("all_pull") * F.col("all_taken") / F.col("taken")).otherwise(1.0)
+    factors = taken.join(whole, "g").select("s", factor.alias("factor"))
+    return rated.join(factors, "s").select("s", "l", "topic", F.least(F.lit(1.0), F.col("rate") * F.col("factor")).alias("probability"))

@@ -186,6 +186,20 @@ def test_mixing_keeps_languages_without_a_target(spark):
     assert not any(r.sampled for r in none if r.lang == "en")
 
 
+@pytest.mark.parametrize("large", [1000, 2])
+def test_mixing_weighs_every_source(spark, monkeypatch, large):
+    monkeypatch.setattr(mixing, "LARGE", large)
+    rng = random.Random(7)
+    sizes = {"big": 1600, "mid": 400, "low": 300, "tiny": 100}
+    names = [name for name, n in sizes.items() for _ in range(n)]
+    rows = [(i, " ".join(prose(rng, 30)), "en", name, 0) for i, name in enumerate(names)]
+    found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint"), {}, {"en": 1.0}, n_topics=1, keep=0.3).collect()
+    taken = {name: sum(r.words * r.probability for r in found if r.source == name) for name in sizes}
+    roots = {name: n**0.5 for name, n in sizes.items()}
+    for name in sizes:
+        assert abs(taken[name] / sum(taken.values()) - min(roots[name] / sum(roots.values()), 1)) < 0.03
+
+
 def test_site_record_decides_unclear_documents(spark):
     rng = random.Random(5)
     good = [" ".join(prose(rng, 60)) + "." for _ in range(200)]
