@@ -34,7 +34,7 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def sample_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """A sample in which sources, languages and topics have their target shares."""
-    chosen = mixing.mix_sources(docs, {}, queries.LANGUAGE_SHARES).filter("sampled").select(F.col("doc_id").alias("chosen"))
+    chosen = mixing.mix_sources(docs, {}, queries.LANGUAGE_SHARES, ranks=default_ranks()).filter("sampled").select(F.col("doc_id").alias("chosen"))
     return docs.join(stage(chosen, "chosen"), F.col("doc_id") == F.col("chosen"), "left_semi")
 
 

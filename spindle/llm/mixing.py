@@ -1,4 +1,4 @@
-"""Sample documents so that sources, languages and topics have given shares of all words.
+"""Sample documents so that sources, languages and topics have given shares of all words or tokens.
 
 Iterative proportional fitting rakes the sampling rates of the cells source x language x topic until
 the sampled words meet the target shares of every source, then of every language, then of every
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindle.llm.shared import stage
+from spindle.llm.tokenizer import encoder
 from spindle.llm.words import each_text
 
 OTHERS = "(others)"
@@ -27,6 +28,14 @@ def profile(words: np.ndarray) -> np.ndarray:
     return np.sqrt(counts / max(len(words), 1))
 
 
+def token_counts(texts, ranks: str | None) -> list[int | None]:
+    """Tokens of each text of an Arrow binary array; null for all without a rank file."""
+    if ranks is None:
+        return [None] * len(texts)
+    encode = encoder(ranks)
+    return [len(encode((text or b"").decode("utf-8", "replace"))) // 4 for text in texts.to_pylist()]
+
+
 def topics(profiles: np.ndarray, count: int, seed: int = 11) -> np.ndarray:
     """Centres of ``count`` topics by k-means."""
     rng = np.random.default_rng(seed)
@@ -68,8 +77,11 @@ def targets(shares: dict[str, float], words: np.ndarray) -> np.ndarray:
     return np.array([*(share * (1 - rest) for share in shares.values()), rest])
 
 
-def mix_sources(docs: DataFrame, sources: dict[str, float], languages: dict[str, float], n_topics: int = 8, keep: float = 0.5, fitted_on: int = 5000, seed: int = 1) -> DataFrame:
-    """One row per document: doc_id, source, lang, topic, words, probability, sampled.
+def mix_sources(docs: DataFrame, sources: dict[str, float], languages: dict[str, float], n_topics: int = 8, keep: float = 0.5, fitted_on: int = 5000, seed: int = 1, ranks: str | None = None) -> DataFrame:
+    """One row per document: doc_id, source, lang, topic, words, tokens, probability, sampled.
+
+    With ``ranks``, a tokenizer's rank file, all shares below are shares of its tokens instead of
+    words. Without it ``tokens`` is null.
 
     ``sources`` and ``languages`` give target shares of the words; what they leave of 1 goes to the
     categories they don't name. If they leave nothing, these keep their own part of the
@@ -105,15 +117,15 @@ def mix_sources(docs: DataFrame, sources: dict[str, float], languages: dict[str,
 
         split = list(each_text(texts))
         nearest = [int((centres @ profile(w) - (centres**2).sum(1) / 2).argmax()) for w in split]
-        return pa.StructArray.from_arrays([pa.array(nearest, pa.int32()), pa.array([len(w) for w in split], pa.int64())], ["topic", "words"])
+        return pa.StructArray.from_arrays([pa.array(nearest, pa.int32()), pa.array([len(w) for w in split], pa.int64()), pa.array(token_counts(texts, ranks), pa.int64())], ["topic", "words", "tokens"])
 
-    known = stage(docs.select("doc_id", "source", "lang", F.arrow_udf(placed, "struct<topic:int,words:bigint>")(body).alias("t"), luck.alias("luck")).select("doc_id", "source", "lang", "t.*", "luck"), "placed")
+    known = stage(docs.select("doc_id", "source", "lang", F.arrow_udf(placed, "struct<topic:int,words:bigint,tokens:bigint>")(body).alias("t"), luck.alias("luck")).select("doc_id", "source", "lang", "t.*", "luck"), "placed")
 
     known = known.withColumns({"s": F.coalesce("source", F.lit("")), "l": F.when(F.col("lang").isin(list(languages)), F.col("lang")).otherwise(OTHERS)})
-    cells = stage(known.groupBy("s", "l", "topic").agg(F.sum("words").alias("words")), "cells")
+    cells = stage(known.groupBy("s", "l", "topic").agg(F.sum(F.coalesce("tokens", "words")).alias("words")), "cells")
     chances = stage(_chances(cells, sources, languages, len(centres), keep), "chances")
     result = known.join(chances, ["s", "l", "topic"])
-    return result.select("doc_id", "source", "lang", "topic", "words", "probability", (F.col("luck") < F.col("probability")).alias("sampled"))
+    return result.select("doc_id", "source", "lang", "topic", "words", "tokens", "probability", (F.col("luck") < F.col("probability")).alias("sampled"))
 
 
 def _chances(cells: DataFrame, sources: dict[str, float], languages: dict[str, float], n_topics: int, keep: float) -> DataFrame:

@@ -13,7 +13,7 @@ from spindle.llm import line_rules, mixing, near_texts, near_vectors, packing, p
 from spindle.llm.tokenizer import default_ranks
 from spindle.session import work_dir
 
-# Shares after mixing. Languages not named keep their own part, and sources get shares by their sizes.
+# Shares of all tokens after mixing. Languages not named keep their own part, and sources get shares by their sizes.
 LANGUAGE_SHARES = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 
 
@@ -49,7 +49,7 @@ def site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampling probability and decision for every document."""
-    return mixing.mix_sources(table(spark, data_dir, "documents"), {}, LANGUAGE_SHARES)
+    return mixing.mix_sources(table(spark, data_dir, "documents"), {}, LANGUAGE_SHARES, ranks=default_ranks())
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import Counter
@@ -11,6 +12,7 @@ import pytest
 
 from spindle.llm import line_rules, mixing, near_texts, quality, repeats
 from spindle.llm.words import each_text, fingerprints, window_names
+from spindle.llm.tokenizer import default_ranks, encoder
 from tests.llm.rows import ODD, corpus, prose
 
 
@@ -200,6 +202,16 @@ def test_mixing_weighs_every_source(spark, monkeypatch, large):
         assert abs(taken[name] / sum(taken.values()) - min(roots[name] / sum(roots.values()), 1)) < 0.03
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizer files")
+def test_mixing_counts_tokens(spark):
+    texts = [*ODD, *["the same text"] * 300, *["x9" * 40] * 300]
+    rows = mixing.mix_sources(corpus(spark, texts), {}, {"en": 0.5, "de": 0.25}, n_topics=2, ranks=default_ranks()).collect()
+    count = encoder(default_ranks())
+    assert all(r.tokens == len(count(texts[r.doc_id] or "")) // 4 for r in rows)
+    taken = {lang: sum(r.tokens * r.probability for r in rows if r.lang == lang) for lang in ("en", "de", None)}
+    assert abs(taken["en"] / sum(taken.values()) - 0.5) < 0.02
+
+
 def test_site_record_decides_unclear_documents(spark):
     rng = random.Random(5)
     good = [" ".join(prose(rng, 60)) + "." for _ in range(200)]
