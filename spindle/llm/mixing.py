@@ -18,14 +18,16 @@ from spindle.llm.words import each_text
 
 OTHERS = "(others)"
 SLOTS = 128
+# Profiles are whole numbers, so that their sums don't depend on the order of the rows.
+SCALE = 1 << 20
 # Sources with more than one part in so many of all words are raked one by one, smaller ones in groups.
 LARGE = 1000
 
 
 def profile(words: np.ndarray) -> np.ndarray:
-    """Square roots of the shares of hashed words: texts on one topic lie close together."""
+    """Square roots of the shares of hashed words, times SCALE: texts on one topic lie close together."""
     counts = np.bincount((words % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
-    return np.sqrt(counts / max(len(words), 1))
+    return np.rint(np.sqrt(counts / max(len(words), 1)) * SCALE).astype(np.int32)
 
 
 def token_counts(texts, ranks: str | None) -> list[int | None]:
@@ -46,6 +48,39 @@ def topics(profiles: np.ndarray, count: int, seed: int = 11) -> np.ndarray:
     return centres
 
 
+def nearest(profiles, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An Arrow array of profiles as a matrix, and the topic of each."""
+    rows = profiles.flatten().to_numpy(zero_copy_only=False).reshape(-1, SLOTS)
+    return rows, (rows / SCALE @ centres.T - (centres**2).sum(1) / 2).argmax(1)
+
+
+def settled(profiles: DataFrame, centres: np.ndarray, rounds: int = 25, still: float = 1e-3) -> np.ndarray:
+    """``centres`` after k-means rounds over all ``profiles``, until none moves by more than ``still``."""
+    for _ in range(rounds):
+
+        def sums(batches, centres=centres):
+            import pyarrow as pa
+
+            total = np.zeros((len(centres), SLOTS + 1), np.int64)
+            for batch in batches:
+                rows, topic = nearest(batch.column(0), centres)
+                for k in range(len(centres)):
+                    total[k, :SLOTS] += rows[topic == k].sum(0, dtype=np.int64)
+                    total[k, SLOTS] += np.count_nonzero(topic == k)
+            k, slot = np.indices(total.shape, np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(k.ravel()), pa.array(slot.ravel()), pa.array(total.ravel())], ["topic", "slot", "total"])
+
+        total = np.zeros((len(centres), SLOTS + 1))
+        for r in profiles.mapInArrow(sums, "topic int, slot int, total bigint").groupBy("topic", "slot").agg(F.sum("total").alias("total")).collect():
+            total[r.topic, r.slot] = r.total
+        count = total[:, SLOTS:]
+        moved = np.where(count > 0, total[:, :SLOTS] / np.maximum(count, 1) / SCALE, centres)
+        step, centres = np.sqrt(((moved - centres) ** 2).sum(1)).max(), moved
+        if step <= still:
+            break
+    return centres
+
+
 def rake(words: np.ndarray, shares: list[np.ndarray], keep: float, rounds: int = 200) -> np.ndarray:
     """Sampling rates for an array of word counts with one axis per list of target shares.
 
@@ -88,8 +123,7 @@ def mix_sources(docs: DataFrame, sources: dict[str, float], languages: dict[str,
     words, so only a category named with a share of 0 is left out. Languages not named are taken together;
     every source not named has a target of its own, in proportion to the square root of its size. Topics get shares in proportion to the square roots of
     their sizes, so that small ones gain and large ones lose. Topics are found in
-    about ``fitted_on`` documents picked by a hash of their id; every document is then dealt to
-    one, counted and sampled. The decision depends on ``doc_id`` and ``seed`` only, so a repeated
+    all documents, starting from those of about ``fitted_on`` picked by a hash of their id. The decision depends on ``doc_id`` and ``seed`` only, so a repeated
     run, and a repeated row, gets the same one.
 
     Null and empty texts have no words: they count for nothing and are sampled at the rate of their
@@ -100,27 +134,27 @@ def mix_sources(docs: DataFrame, sources: dict[str, float], languages: dict[str,
         if min(shares.values(), default=0) < 0 or sum(shares.values()) > 1 + 1e-9:
             raise ValueError(f"the shares of {name} must be positive and add up to 1 at most; got {shares}")
     body = F.col("text").cast("binary")
-    total = docs.count()
     luck = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
 
-    def profiled(texts):
+    def measured(texts):
         import pyarrow as pa
 
-        return pa.array([profile(words).tolist() for words in each_text(texts)], pa.list_(pa.float64()))
+        split = list(each_text(texts))
+        profiles = pa.array([profile(words) for words in split], pa.list_(pa.int32()))
+        return pa.StructArray.from_arrays([profiles, pa.array([len(w) for w in split], pa.int64()), pa.array(token_counts(texts, ranks), pa.int64())], ["profile", "words", "tokens"])
 
-    picked = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30) < fitted_on / max(total, 1))
-    seen = sorted(r.p for r in picked.select(F.arrow_udf(profiled, "array<double>")(body).alias("p")).collect())
-    centres = topics(np.array(seen), n_topics) if seen else np.zeros((1, SLOTS))
+    read = docs.select("doc_id", "source", "lang", F.arrow_udf(measured, "struct<profile:array<int>,words:bigint,tokens:bigint>")(body).alias("t"), luck.alias("luck"))
+    known = stage(read.select("doc_id", "source", "lang", "t.*", "luck"), "measured")
+    picked = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30) < fitted_on / max(known.count(), 1))
+    seen = sorted(r.profile for r in picked.select("profile").collect())
+    centres = settled(known.select("profile"), topics(np.array(seen) / SCALE, n_topics)) if seen else np.zeros((1, SLOTS))
 
-    def placed(texts):
+    def placed(profiles):
         import pyarrow as pa
 
-        split = list(each_text(texts))
-        nearest = [int((centres @ profile(w) - (centres**2).sum(1) / 2).argmax()) for w in split]
-        return pa.StructArray.from_arrays([pa.array(nearest, pa.int32()), pa.array([len(w) for w in split], pa.int64()), pa.array(token_counts(texts, ranks), pa.int64())], ["topic", "words", "tokens"])
-
-    known = stage(docs.select("doc_id", "source", "lang", F.arrow_udf(placed, "struct<topic:int,words:bigint,tokens:bigint>")(body).alias("t"), luck.alias("luck")).select("doc_id", "source", "lang", "t.*", "luck"), "placed")
+        return pa.array(nearest(profiles, centres)[1], pa.int32())
 
+    known = known.withColumn("topic", F.arrow_udf(placed, "int")("profile")).drop("profile")
     known = known.withColumns({"s": F.coalesce("source", F.lit("")), "l": F.when(F.col("lang").isin(list(languages)), F.col("lang")).otherwise(OTHERS)})
     cells = stage(known.groupBy("s", "l", "topic").agg(F.sum(F.coalesce("tokens", "words")).alias("words")), "cells")
     chances = stage(_chances(cells, sources, languages, len(centres), keep), "chances")

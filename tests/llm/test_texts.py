@@ -212,6 +212,15 @@ def test_mixing_counts_tokens(spark):
     assert abs(taken["en"] / sum(taken.values()) - 0.5) < 0.02
 
 
+def test_topics_settle_over_all_profiles(spark):
+    rng = np.random.default_rng(3)
+    rows = np.abs(np.repeat(np.eye(2, mixing.SLOTS), [300, 700], 0) + rng.normal(0, 0.02, (1000, mixing.SLOTS)))
+    whole = np.rint(rows * mixing.SCALE).astype(int)
+    table = spark.createDataFrame([(p.tolist(),) for p in whole], "profile array<int>").repartition(5)
+    found = mixing.settled(table, rows[[0, 999]])
+    assert np.allclose(found, [whole[:300].mean(0) / mixing.SCALE, whole[300:].mean(0) / mixing.SCALE])
+
+
 def test_site_record_decides_unclear_documents(spark):
     rng = random.Random(5)
     good = [" ".join(prose(rng, 60)) + "." for _ in range(200)]
