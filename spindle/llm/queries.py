@@ -1,6 +1,6 @@
 """Ready-made runs of the operators over a folder of tables, each over its whole table.
 
-``data_dir`` holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as Parquet tables named
+``data_dir`` holds ``documents``, ``labels``, ``pages``, ``embeddings`` and ``benchmark`` as Parquet tables named
 ``<table>.parquet``. Every function returns one row per document, page, vector, piece or sequence.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindle.llm import line_rules, mixing, near_texts, near_vectors, packing, pages, quality, repeats, shards, toxicity
+from spindle.llm import exact_copies, line_rules, mixing, near_texts, near_vectors, packing, pages, quality, repeats, resampling, shards, toxicity
 from spindle.llm.tokenizer import default_ranks
 from spindle.session import work_dir
 
@@ -82,3 +82,27 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that no earlier one repeats, as a digest."""
     cut = repeats.remove_repeats(table(spark, data_dir, "documents").select("doc_id", "text"), layout="words")
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the one that stays for its text."""
+    return exact_copies.exact_copies(table(spark, data_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn toward the word frequencies of the benchmark."""
+    return resampling.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+# Reference SQL (DuckDB dialect).
+COPIES_OF_DOCUMENTS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, length(coalesce(text, '')) AS n_chars, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g')) AS digest
+    FROM documents
+), placed AS (
+    SELECT doc_id, digest, count(*) OVER (PARTITION BY digest) AS group_size,
+           first_value(doc_id) OVER (PARTITION BY digest ORDER BY n_chars DESC, doc_id) AS keep_id
+    FROM texts
+)
+SELECT doc_id, keep_id, group_size, doc_id = keep_id AS kept, digest AS text_sha256 FROM placed
+"""
