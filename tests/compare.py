@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("credit_lines", "weight_lines", "text_lines", "weather_lines", "byte_records")
+TABLES = ("credit_lines", "weight_lines", "text_lines", "weather_lines", "byte_records", "documents", "embeddings")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
