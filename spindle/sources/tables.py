@@ -3,7 +3,11 @@
 Spark's CSV reader skips blank lines and turns empty fields into null, which would lose lines
 of a credit dump. So a table is declared in two parts: an external ``text`` table
 ``<name>_lines`` with one row per line of the files, and a view ``<name>`` that splits each
-line into typed columns. Both are listed by ``SHOW TABLES``; dropping them leaves the files.
+line into typed columns. Both are listed by ``SHOW TABLES``. ``DROP VIEW <name>`` and ``DROP TABLE
+<name>_lines`` remove them and leave the files.
+
+Both parts carry a mark in their properties. Declaring a table again, over the same files or others,
+replaces marked parts only; any other table or view of these names is an error and stays as it is.
 """
 
 from __future__ import annotations
@@ -11,10 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindle.sources.fs import filesystem
 from spindle.functions import fields as fl
 
 MOVIE_COLUMNS = (("actor", "string"), ("movie", "string"), ("year", "int"))
+MARK = "spindle.declared"
 
 
 def _quote(path: str) -> str:
@@ -36,19 +40,19 @@ def _typed_view_sql(name: str, source: str, columns, partition: str | None = Non
         parts.append(f"{raw} AS `{col}`")
     if partition:
         parts.append(f"`{partition}`")
-    return f"CREATE OR REPLACE VIEW `{name}` AS SELECT {', '.join(parts)} FROM `{source}`"
+    return f"CREATE VIEW `{name}` TBLPROPERTIES ('{MARK}' = 'true') AS SELECT {', '.join(parts)} FROM `{source}`"
 
 
-def _release(spark: SparkSession, name: str, path: str) -> None:
-    """Drop the declaration ``name`` of the files at ``path``; any other table of that name is an error."""
-    if not spark.catalog.tableExists(name):
-        return
-    about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED `{name}`").collect()}
-    _, fs, asked = filesystem(spark, path)
-    _, _, found = filesystem(spark, about.get("Location") or "/")
-    if about.get("Type") != "EXTERNAL" or fs.makeQualified(found).toString() != fs.makeQualified(asked).toString():
-        raise ValueError(f"table {name} exists and isn't an external table over {path}; choose another name")
-    spark.sql(f"DROP TABLE `{name}`")
+def _release(spark: SparkSession, name: str) -> str:
+    """Drop the earlier declaration of ``name`` and return the name of its line table."""
+    raw = f"{name}_lines"
+    there = [part for part in (name, raw) if spark.catalog.tableExists(part)]
+    for part in there:
+        if MARK not in {r.key for r in spark.sql(f"SHOW TBLPROPERTIES `{part}`").collect()}:
+            raise ValueError(f"{part} exists and was not declared by this library; choose another name")
+    for part in there:
+        spark.sql(f"DROP {'VIEW' if part == name else 'TABLE'} `{part}`")
+    return raw
 
 
 def create_external_table(spark: SparkSession, name: str, path: str, columns=MOVIE_COLUMNS) -> DataFrame:
@@ -56,10 +60,8 @@ def create_external_table(spark: SparkSession, name: str, path: str, columns=MOV
 
     Every line is a row; missing, empty or unparseable fields read as null.
     """
-    raw = f"{name}_lines"
-    spark.sql(f"DROP VIEW IF EXISTS `{name}`")
-    _release(spark, raw, path)
-    spark.sql(f"CREATE TABLE `{raw}` (value STRING) USING text LOCATION '{_quote(path)}'")
+    raw = _release(spark, name)
+    spark.sql(f"CREATE TABLE `{raw}` (value STRING) USING text LOCATION '{_quote(path)}' TBLPROPERTIES ('{MARK}' = 'true')")
     spark.sql(_typed_view_sql(name, raw, columns))
     return spark.table(name)
 
@@ -85,12 +87,10 @@ def create_partitioned_table(spark: SparkSession, name: str, path: str, partitio
 
     A filter on the year reads only the matching folders.
     """
-    raw = f"{name}_lines"
-    spark.sql(f"DROP VIEW IF EXISTS `{name}`")
-    _release(spark, raw, path)
+    raw = _release(spark, name)
     spark.sql(
         f"CREATE TABLE `{raw}` (value STRING, `{partition}` INT) USING text "
-        f"PARTITIONED BY (`{partition}`) LOCATION '{_quote(path)}'"
+        f"PARTITIONED BY (`{partition}`) LOCATION '{_quote(path)}' TBLPROPERTIES ('{MARK}' = 'true')"
     )
     spark.catalog.recoverPartitions(raw)
     cols = (("actor", "string"), ("movie", "string"), (partition, "int"))
