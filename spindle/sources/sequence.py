@@ -1,12 +1,18 @@
 """Hadoop SequenceFiles of typed key/value pairs.
 
-Spark SQL has no SequenceFile source, so these go through the RDD API at the I/O edge only:
-rows are converted to and from Writables and every other step stays in DataFrames.
+Spark SQL has no SequenceFile source. Its RDD API has one for Python, which takes and gives pickled pairs in
+batches. So rows are pickled and unpickled here a batch of Arrow columns at a time, as binary values of a
+DataFrame, and every other step stays in DataFrames. Numbers are pickled by the type of their column, since
+Python's own pickles don't tell 32-bit from 64-bit ones.
 """
 
 from __future__ import annotations
 
+import pickle
+import struct
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spindle.sources.fs import filesystem
@@ -22,6 +28,21 @@ WRITABLES = {
 _BY_CLASS = {cls: dtype for cls, dtype in WRITABLES.values()}
 
 
+def _sized(code: bytes, value: bytes) -> bytes:
+    return code + struct.pack("<I", len(value)) + value
+
+
+# Pickled forms (protocol 3): 32-bit and 64-bit integers, UTF-8 text and bytes.
+_PICKLED = {
+    "int": lambda v: b"J" + struct.pack("<i", v),
+    "long": lambda v: b"\x8a\x08" + struct.pack("<q", v),
+    "text": lambda v: _sized(b"X", v.encode()),
+    "bytes": lambda v: _sized(b"B", v),
+}
+# Rows that are pickled as one list of pairs.
+BATCH = 1000
+
+
 def _data_files(spark: SparkSession, path: str) -> list:
     jvm, fs, p = filesystem(spark, path)
     status = fs.getFileStatus(p)
@@ -66,9 +87,22 @@ def read_sequence(spark: SparkSession, path: str, limit: int | None = None) -> D
         ])
     except KeyError as err:
         raise ValueError(f"unsupported Writable class {err.args[0]}") from None
-    rdd = spark.sparkContext.sequenceFile(path, key_cls, value_cls)
-    # The Writable classes in the header fix the types, so rows need no per-row check.
-    df = spark.createDataFrame(rdd, schema, verifySchema=False)
+    jvm, sc = spark.sparkContext._jvm, spark.sparkContext._jsc
+    pickles = jvm.org.apache.spark.api.python.PythonRDD.sequenceFile(sc, path, key_cls, value_cls, None, None, 0, 0)
+    binary = jvm.org.apache.spark.sql.Encoders.BINARY()
+    batches = DataFrame(spark._jsparkSession.createDataset(pickles.rdd(), binary).toDF(), spark)
+
+    def unpickle(given):
+        import pyarrow as pa
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        arrow = to_arrow_schema(schema)
+        for batch in given:
+            pairs = [pair for value in batch.column(0) for pair in pickle.loads(value.as_py())]
+            columns = zip(*pairs, strict=True) if pairs else ([], [])
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow, strict=True)], schema=arrow)
+
+    df = batches.mapInArrow(unpickle, schema)
     return df.limit(limit) if limit is not None else df
 
 
@@ -84,28 +118,37 @@ def write_sequence(
 ) -> None:
     """Write columns ``key`` and ``value`` of ``df`` as a SequenceFile per partition.
 
-    ``key_type`` and ``value_type`` name the Writables: 'int', 'text' or 'bytes', and must match the
-    types of the columns. Spark turns small whole numbers into 32-bit Writables, so 'long' can be
-    read but not written: cast to int, or use Avro or Parquet.
+    ``key_type`` and ``value_type`` name the Writables: 'int', 'long', 'text' or 'bytes', and must match the
+    types of the columns. A null fails the job, since these files have no place for it.
     ``compression_type`` is 'RECORD' or 'BLOCK'. An existing ``path`` is an error.
     """
     for column, kind in ((key, key_type), (value, value_type)):
         given = df.schema[column].dataType
-        if kind == "long":
-            raise ValueError("long values can't be written to SequenceFiles; cast them to int or use Avro or Parquet")
         if given != WRITABLES[kind][1]:
             raise ValueError(f"column {column} is {given.simpleString()} and can't be written as {kind}")
-    key_cls = WRITABLES[key_type][0]
-    value_cls = WRITABLES[value_type][0]
-    conf = {}
+    jvm = df.sparkSession.sparkContext._jvm
+    conf = jvm.java.util.HashMap()
     if compression_type:
         conf["mapreduce.output.fileoutputformat.compress"] = "true"
         conf["mapreduce.output.fileoutputformat.compress.type"] = compression_type
         conf["mapreduce.output.fileoutputformat.compress.codec"] = codec or "org.apache.hadoop.io.compress.DefaultCodec"
-    convert = {"bytes": bytearray, "int": int, "text": str}
-    kc, vc = convert[key_type], convert[value_type]
-    pairs = df.select(key, value).rdd.map(lambda r: (kc(r[0]), vc(r[1])))
-    pairs.saveAsNewAPIHadoopFile(path, OUTPUT_FORMAT, keyClass=key_cls, valueClass=value_cls, conf=conf)
+
+    def pickled(batches):
+        import pyarrow as pa
+
+        first, second = _PICKLED[key_type], _PICKLED[value_type]
+        for batch in batches:
+            if any(column.null_count for column in batch.columns):
+                raise ValueError("SequenceFiles can't hold nulls")
+            for start in range(0, batch.num_rows, BATCH):
+                keys, values = (column.slice(start, BATCH).to_pylist() for column in batch.columns)
+                pairs = b"".join([first(k) + second(v) + b"\x86" for k, v in zip(keys, values, strict=True)])
+                yield pa.RecordBatch.from_arrays([pa.array([b"\x80\x03](" + pairs + b"e."], pa.binary())], ["value"])
+
+    rows = df.select(F.col(key).alias("key"), F.col(value).alias("value")).mapInArrow(pickled, "value binary")
+    pairs = getattr(rows._jdf, "as")(jvm.org.apache.spark.sql.Encoders.BINARY()).toJavaRDD()
+    classes = WRITABLES[key_type][0], WRITABLES[value_type][0]
+    jvm.org.apache.spark.api.python.PythonRDD.saveAsNewAPIHadoopFile(pairs, True, path, OUTPUT_FORMAT, *classes, None, None, conf)
 
 
 def writable_type(df: DataFrame, column: str) -> str:
