@@ -22,13 +22,14 @@ def search_credits_with_weight(
     regex: str,
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
 ) -> DataFrame:
-    """Credits whose ``actor<TAB>title<TAB>year`` contains a match of ``regex`` (ASCII case
-    ignored), each with its film's weight; films without a weight give nothing.
+    """Credits whose ``line``, as it was read, contains a match of ``regex`` (ASCII case ignored),
+    each with its film's weight; films without a weight give nothing.
 
     ``current_weights`` holds one row per film. It is shipped whole to every task when its
     measured size is within ``broadcast_limit``, so the credits are never shuffled.
     """
-    text = F.concat_ws("\t", "actor", "title", F.col("year").cast("string"))
+    # A malformed year fails the job on any line, so the searched text depends on the year as well.
+    text = F.coalesce(F.when(F.col("year").isNull(), F.lit("")), "line")
     hits = credits.filter(text.rlike("(?i)" + regex)).select("actor", "title", "year")
     small = broadcast_if_small(current_weights.select(*FILM, "weight"), broadcast_limit)
     return hits.join(small, FILM, "inner").select("actor", "title", "year", "weight")
@@ -50,23 +51,18 @@ def weights_with_cast(credits: DataFrame, current_weights: DataFrame) -> DataFra
     ).select(*FILM, F.col("weight").cast("float").alias("weight"), "actor")
 
 
-def as_read(column: str):
-    """A first field as it stands in its line: the lenient reading has null for an empty one."""
-    return F.coalesce(F.col(column), F.lit("")).alias(column)
-
-
 def top_weighted_credits(weights: DataFrame, credits: DataFrame, n: int = 10) -> DataFrame:
-    """The top ``n`` weight rows joined to their credits: one row per (top row, credit).
+    """The top ``n`` weight rows joined to their credits: one row per (top row, credit); an actor may be null.
 
     The top list is at most ``n`` rows and is broadcast; the credits are filtered in place.
     """
     top = F.broadcast(top_weighted(weights, n))
-    return top.join(credits.select(*FILM, as_read("actor")), FILM, "inner").select("title", "year", "weight", "actor")
+    return top.join(credits.select(*FILM, "actor"), FILM, "inner").select("title", "year", "weight", "actor")
 
 
 def top_weighted_with_cast(weights: DataFrame, credits: DataFrame, n: int = 10) -> DataFrame:
-    """The top ``n`` weight rows, one per distinct ``(title, year, weight)``, each with the
-    sorted array of its actors (repeats kept, empty when it has none).
+    """The top ``n`` weight rows, one per distinct ``(title, year, weight)``, each with the sorted
+    array of its actors: repeats kept, nulls of credits without an actor first, empty without credits.
 
     The top list (at most ``n`` rows) is computed once when this is called. Credits are cut
     down to the top films by a broadcast semi-join, so only their lines are shuffled.
@@ -74,9 +70,10 @@ def top_weighted_with_cast(weights: DataFrame, credits: DataFrame, n: int = 10)
     ranked = top_weighted(weights, n).distinct()
     # At most n rows: computed once and reused by both joins instead of ranking twice.
     top = F.broadcast(ranked.sparkSession.createDataFrame(ranked.collect(), ranked.schema))
-    cast = credits.select(*FILM, as_read("actor")).join(top, FILM, "left_semi")
+    # A struct is null only where a film has no credit, and lists leave out nothing but nulls.
+    cast = credits.select(*FILM, F.struct("actor").alias("credit")).join(top, FILM, "left_semi")
     joined = top.join(cast, FILM, "left")
-    return joined.groupBy(*FILM, "weight").agg(F.array_sort(F.collect_list("actor")).alias("actors"))
+    return joined.groupBy(*FILM, "weight").agg(F.sort_array(F.collect_list("credit")).getField("actor").alias("actors"))
 
 
 def films_without_cast(weights: DataFrame, credits: DataFrame) -> DataFrame:

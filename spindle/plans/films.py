@@ -185,8 +185,9 @@ def sort_movies(spark: SparkSession, data_dir: str, by: str = "year") -> DataFra
 # Joins -------------------------------------------------------------------------------------
 
 def search_credits_with_weight(spark: SparkSession, data_dir: str, regex: str = "ghost") -> DataFrame:
-    """Credits matching ``regex`` (ASCII case ignored) with their film's current weight."""
-    return joins.search_credits_with_weight(credits(spark, data_dir), current_weights(spark, data_dir), regex)
+    """Credits whose line matches ``regex`` (ASCII case ignored) with their film's current weight."""
+    found = dl.credits(credit_lines(spark, data_dir), carry=["line"])
+    return joins.search_credits_with_weight(found, current_weights(spark, data_dir), regex)
 
 
 def weights_with_cast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,7 +416,7 @@ SORT_MOVIES_SQL = f"SELECT year, title FROM ({_VALID_WEIGHTS_SQL}) ORDER BY year
 SEARCH_CREDITS_WITH_WEIGHT_SQL = f"""
 SELECT c.actor, c.title, c.year, w.weight
 FROM ({_VALID_CREDITS_SQL}) c JOIN ({_CURRENT_WEIGHTS_SQL}) w ON c.title = w.title AND c.year = w.year
-WHERE regexp_matches(c.actor || chr(9) || c.title || chr(9) || CAST(c.year AS VARCHAR), '(?i)ghost')"""
+WHERE c.line_no IN (SELECT line_no FROM credit_lines WHERE regexp_matches(line, '(?i)ghost'))"""
 WEIGHTS_WITH_CAST_SQL = f"""
 SELECT w.title, w.year, CAST(w.weight AS FLOAT) AS weight,
        coalesce(string_agg(c.actor, ',' ORDER BY c.actor) FILTER (WHERE c.actor <> ''), '') AS actor
@@ -425,7 +426,7 @@ TOP_WEIGHTED_CREDITS_SQL = f"""
 SELECT t.title, t.year, t.weight, c.actor
 FROM ({_TOP_WEIGHTED_SQL}) t JOIN ({_LENIENT_CREDITS_SQL}) c ON c.title = t.title AND c.year = t.year"""
 TOP_WEIGHTED_WITH_CAST_SQL = f"""
-SELECT t.title, t.year, t.weight, coalesce(list_sort(list(c.actor) FILTER (WHERE c.actor IS NOT NULL)), []) AS actors
+SELECT t.title, t.year, t.weight, coalesce(list_sort(list(c.actor) FILTER (WHERE c.line_no IS NOT NULL), 'ASC', 'NULLS FIRST'), []) AS actors
 FROM (SELECT DISTINCT * FROM ({_TOP_WEIGHTED_SQL})) t
 LEFT JOIN ({_LENIENT_CREDITS_SQL}) c ON c.title = t.title AND c.year = t.year
 GROUP BY t.title, t.year, t.weight"""

@@ -2,9 +2,8 @@
 
 Each function takes the input path(s), the output path and the job's parameters. Outputs that
 a job promises in order are written globally sorted, so the part files read in name order
-hold the sorted rows. An existing output folder is an error: the library never deletes a
-folder it was handed. Jobs that are often re-run take ``mode``, Spark's save mode, so the
-caller may choose ``"overwrite"`` explicitly.
+hold the sorted rows. Converters and top lists replace an existing output once the new one is complete
+(:func:`spindle.sources.replacing.replacing`); for all other jobs an existing output folder is an error.
 """
 
 from __future__ import annotations
@@ -19,8 +18,9 @@ from spindle.operators import bloom, joins, movies, ordering, records, text as t
 from spindle.operators import weights as wt
 from spindle.operators.numbering import number_within
 from spindle.sources import avro, delimited as dl, sequence, tables
-from spindle.sources.fs import filesystem
+from spindle.sources.fs import filesystem, is_directory
 from spindle.sources.lines import read_lines, read_lines_with_position
+from spindle.sources.replacing import replacing
 from spindle.sources.text_out import write_tsv
 
 MOVIE_SCHEMA = avro.record_schema("Movie", [("title", T.StringType()), ("actor", T.StringType()), ("year", T.IntegerType())])
@@ -73,9 +73,10 @@ def busy_years(spark: SparkSession, src: str, dst: str, min_count: int | None =
     write_tsv(movies.busy_years(dl.read_credits(spark, src), n), dst, order_by="year")
 
 
-def top_actors(spark: SparkSession, src: str, dst: str, n: int = 10, mode: str = "error") -> None:
-    """Write ``actor<TAB>count`` of the ``n`` most credited actors."""
-    write_tsv(movies.top_actors(dl.read_credits(spark, src, "lenient"), n), dst, mode=mode, order_by=[F.desc("count"), "actor"])
+def top_actors(spark: SparkSession, src: str, dst: str, n: int = 10) -> None:
+    """Write ``actor<TAB>count`` of the ``n`` most credited actors, replacing ``dst``."""
+    with replacing(spark, dst, src) as new:
+        write_tsv(movies.top_actors(dl.read_credits(spark, src, "lenient"), n), new, order_by=[F.desc("count"), "actor"])
 
 
 QUARANTINE_SCHEMA = (
@@ -124,18 +125,16 @@ def read_quarantine(spark: SparkSession, dst: str) -> tuple[DataFrame, DataFrame
 
 def number_lines(spark: SparkSession, src: str) -> DataFrame:
     """``(file, line_no, line)`` for the text files under ``src``: ``line_no`` is the 1-based
-    position of the line within its file."""
-    lines = read_lines_with_position(spark, src).select(
-        "file", "line", F.col("position.block").alias("block"), F.col("position.row").alias("row")
-    )
-    numbered = number_within(lines, "file", "row", chunk=F.col("block"))
+    position of the line within its file. Files of one name in several folders are numbered apart."""
+    lines = read_lines_with_position(spark, src).select("file", "line", "position.path", "position.block", "position.row")
+    numbered = number_within(lines, "path", "row", chunk=F.col("block"))
     return numbered.select("file", F.col("number").alias("line_no"), "line")
 
 
 def credits_to_sequence(spark: SparkSession, src: str, dst: str) -> list[str]:
     """Write one block-compressed int/text SequenceFile per input file, named
     ``<input file name>.seq``: every line, unvalidated, keyed by its 1-based line number.
-    An existing ``dst`` is an error. Returns the names written.
+    Replaces ``dst`` and returns the names written.
 
     Each input file goes to the partition given by its rank among the file names, so partition
     ``i`` holds exactly the ``i``-th file; the part files this run wrote are then renamed. The
@@ -148,11 +147,10 @@ def credits_to_sequence(spark: SparkSession, src: str, dst: str) -> list[str]:
     ranks = spark.createDataFrame(list(enumerate(names)), "_pid int, file string")
     placed = number_lines(spark, src).join(F.broadcast(ranks), "file")
     ordered = placed.repartitionById(len(names), "_pid").sortWithinPartitions("line_no")
-    sequence.write_sequence(
-        ordered.select(F.col("line_no").cast("int").alias("key"), F.col("line").alias("value")),
-        dst, "key", "value", "int", "text", compression_type="BLOCK",
-    )
-    return sequence.rename_parts(spark, dst, [f"{name}.seq" for name in names])
+    rows = ordered.select(F.col("line_no").cast("int").alias("key"), F.col("line").alias("value"))
+    with replacing(spark, dst, src) as new:
+        sequence.write_sequence(rows, new, "key", "value", "int", "text", compression_type="BLOCK")
+        return sequence.rename_parts(spark, new, [f"{name}.seq" for name in names])
 
 
 def sequence_credits_per_year(spark: SparkSession, src: str, dst: str) -> None:
@@ -163,18 +161,20 @@ def sequence_credits_per_year(spark: SparkSession, src: str, dst: str) -> None:
     sequence.write_sequence(counts.orderBy("year"), dst, "year", "count", "int", "int")
 
 
-def credits_to_avro(spark: SparkSession, src: str, dst: str, mode: str = "error") -> None:
-    """Write valid credit lines as Avro ``Movie`` records (deflate level 9), in input order."""
+def credits_to_avro(spark: SparkSession, src: str, dst: str) -> None:
+    """Write valid credit lines as Avro ``Movie`` records (deflate level 9), in input order, replacing ``dst``."""
     credits = dl.credits(read_lines_with_position(spark, src)).orderBy("position")
-    avro.write_avro(credits.select("title", "actor", "year"), dst, "Movie", MOVIE_SCHEMA, "deflate", 9, mode=mode)
+    with replacing(spark, dst, src) as new:
+        avro.write_avro(credits.select("title", "actor", "year"), new, "Movie", MOVIE_SCHEMA, "deflate", 9)
 
 
-def weights_to_avro(spark: SparkSession, src: str, dst: str, mode: str = "error") -> None:
+def weights_to_avro(spark: SparkSession, src: str, dst: str) -> None:
     """Write valid weight lines as Avro ``MovieWeights`` records (weight as float, deflate
-    level 9), in input order."""
+    level 9), in input order, replacing ``dst``."""
     weights = dl.weights(read_lines_with_position(spark, src)).orderBy("position")
     out = weights.select("title", "year", F.col("weight").cast("float").alias("weight"))
-    avro.write_avro(out, dst, "MovieWeights", MOVIE_WEIGHTS_SCHEMA, "deflate", 9, mode=mode)
+    with replacing(spark, dst, src) as new:
+        avro.write_avro(out, new, "MovieWeights", MOVIE_WEIGHTS_SCHEMA, "deflate", 9)
 
 
 def avro_credits_per_year(spark: SparkSession, src: str, dst: str, output_format: str = "text") -> None:
@@ -193,36 +193,39 @@ def merged_records(spark: SparkSession, *paths: str) -> DataFrame:
     return records.union_merged(*[avro.read_avro(spark, p) for p in paths])
 
 
-def weights_with_cast(spark: SparkSession, credits_src: str, weights_src: str, dst: str, mode: str = "error") -> None:
+def weights_with_cast(spark: SparkSession, credits_src: str, weights_src: str, dst: str) -> None:
     """Read Avro credits and weights, write one ``MovieJoin`` record per weighted film with its
-    weight and sorted cast. The last weight record of a film wins."""
+    weight and sorted cast, replacing ``dst``. The last weight record of a film wins."""
     credits = avro.read_avro(spark, credits_src).select("title", "actor", "year")
     weights = avro.read_avro(spark, weights_src, with_position=True).select(
         "title", "year", F.col("weight").cast("double").alias("weight"), "position"
     )
     current = wt.latest_weight_per_film(weights, order="position")
     out = joins.weights_with_cast(credits, current)
-    avro.write_avro(out, dst, "MovieJoin", MOVIE_JOIN_SCHEMA, mode=mode)
+    with replacing(spark, dst, credits_src, weights_src) as new:
+        avro.write_avro(out, new, "MovieJoin", MOVIE_JOIN_SCHEMA)
 
 
 def search_credits_with_weight(spark: SparkSession, weights_src: str, src: str, dst: str, regex: str) -> None:
-    """Write ``actor<TAB>title<TAB>year<TAB>weight`` for credits matching ``regex``; the
+    """Write ``actor<TAB>title<TAB>year<TAB>weight`` for credits whose line matches ``regex``; the
     current weights are shipped whole to every task when their measured size allows."""
     weights = dl.weights(read_lines_with_position(spark, weights_src))
     current = wt.latest_weight_per_film(weights, order="position")
-    write_tsv(joins.search_credits_with_weight(dl.read_credits(spark, src), current, regex), dst)
+    write_tsv(joins.search_credits_with_weight(dl.credits(read_lines(spark, src), carry=["line"]), current, regex), dst)
 
 
-def top_weighted_credits(spark: SparkSession, weights_src: str, credits_src: str, dst: str, n: int = 10, mode: str = "error") -> None:
-    """Write the credits of the ``n`` highest-weighted rows as TSV."""
+def top_weighted_credits(spark: SparkSession, weights_src: str, credits_src: str, dst: str, n: int = 10) -> None:
+    """Write the credits of the ``n`` highest-weighted rows as TSV, replacing ``dst``."""
     out = joins.top_weighted_credits(dl.read_weights(spark, weights_src, "lenient"), dl.read_credits(spark, credits_src, "lenient"), n)
-    write_tsv(out, dst, mode=mode)
+    with replacing(spark, dst, weights_src, credits_src) as new:
+        write_tsv(out, new)
 
 
-def top_weighted_with_cast(spark: SparkSession, weights_src: str, credits_src: str, dst: str, n: int = 10, mode: str = "error") -> None:
-    """Write the ``n`` highest-weighted rows with their actors as a bag."""
+def top_weighted_with_cast(spark: SparkSession, weights_src: str, credits_src: str, dst: str, n: int = 10) -> None:
+    """Write the ``n`` highest-weighted rows with their actors as a bag, replacing ``dst``."""
     out = joins.top_weighted_with_cast(dl.read_weights(spark, weights_src, "lenient"), dl.read_credits(spark, credits_src, "lenient"), n)
-    write_tsv(out, dst, mode=mode, order_by=[F.desc("weight"), "title", "year"])
+    with replacing(spark, dst, weights_src, credits_src) as new:
+        write_tsv(out, new, order_by=[F.desc("weight"), "title", "year"])
 
 
 def max_weight_per_year(spark: SparkSession, src: str, dst: str) -> None:
@@ -364,6 +367,24 @@ def total_order_sort(spark: SparkSession, src: str, dst: str, partitions: int |
     write_records(ordering.total_order_sort(recs, partitions), dst, output_format)
 
 
+def sort_typed_records(
+    spark: SparkSession, src: str, dst: str, partitions: int | None = None, total_order: bool = False, key_type: str | None = None, value_type: str | None = None
+) -> None:
+    """Sort SequenceFiles of int, long, text or binary keys and values into ``partitions`` files, each sorted by key.
+
+    All records of a key lie in one file. With ``total_order`` reading the files in name order
+    gives the keys in order as well. Numbers compare by value, text by its UTF-8 bytes, binary keys by unsigned
+    bytes; types and values are kept. A ``key_type`` or ``value_type`` ('int', 'long', 'text' or
+    'bytes') that differs from the records' fails the job before it writes anything.
+    """
+    recs = sequence.read_sequence(spark, src)
+    for column, declared in (("key", key_type), ("value", value_type)):
+        found = sequence.writable_type(recs, column)
+        if declared not in (None, found):
+            raise ValueError(f"the records under {src} have a {column} of type {found}, not {declared}")
+    write_records(ordering.total_order_sort(recs, partitions, tie_breakers=()) if total_order else ordering.sort_records(recs, partitions), dst)
+
+
 def build_bloom_filter(spark: SparkSession, src: str, dst: str, num_bits: int = 500, num_hashes: int = 3) -> None:
     """Build the Bloom filter of the film keys of the credit files and save it as one Avro record."""
     keys = dl.read_credits(spark, src).select(fl.film_key(F.col("title"), F.col("year")).alias("key"))
@@ -423,11 +444,11 @@ def _next_version(spark: SparkSession, table: str) -> int:
     return max(_versions(spark, table, complete=False), default=0) + 1
 
 
-def _set_aside(classified: DataFrame, dst: str, columns: list[str], mode: str = "error") -> dict:
+def _set_aside(classified: DataFrame, dst: str, columns: list[str]) -> dict:
     """Write the lines with a ``reason`` to ``dst``; the numbers of usable and unusable lines, from the same pass."""
     obs = Observation()
     counted = classified.observe(obs, F.count_if(F.col("reason").isNull()).alias("usable"), F.count_if(F.col("reason").isNotNull()).alias("unusable"))
-    counted.filter("reason IS NOT NULL").select(*columns, "line", "reason").write.mode(mode).parquet(dst)
+    counted.filter("reason IS NOT NULL").select(*columns, "line", "reason").write.parquet(dst)
     return dict(obs.get)
 
 
@@ -457,17 +478,22 @@ def load_weather_archive(spark: SparkSession, lines: DataFrame, archive: str) ->
     """Add weather records ``(file, line)`` to the typed archive at ``archive``, each distinct line once.
 
     ``records`` below it holds the archive in folders by observation year, wherever a late record was
-    filed, and ``unusable`` the unreadable records with file and reason. Records that the archive
-    has are skipped, so loading a file again, or after a stopped run, changes nothing. Returns the
-    numbers of usable and unusable lines.
+    filed, and ``unusable`` the unreadable ones with file and reason. What the archive has is
+    skipped, so loading a file again, or after a stopped run, changes nothing. Only the years that occur in
+    ``lines`` are read from the archive. Returns the numbers of usable and unusable lines.
     """
     typed = wx.archive_records(lines)
-    report = _set_aside(typed, f"{archive}/unusable", ["file"], "append")
+    report = typed.agg(F.count_if(F.col("reason").isNull()).alias("usable"), F.count_if(F.col("reason").isNotNull()).alias("unusable")).first().asDict()
+    bad = typed.filter("reason IS NOT NULL").select("file", "line", "reason").distinct()
+    path, aside = f"{archive}/records", f"{archive}/unusable"
+    if is_directory(spark, aside):
+        bad = bad.join(spark.read.schema(bad.schema).parquet(aside), ["file", "line"], "left_anti").select(bad.columns)
+    bad.write.mode("append").parquet(aside)
     new = typed.filter("reason IS NULL").drop("file", "line", "reason").dropDuplicates(["year", "record"])
-    path = f"{archive}/records"
-    _, fs, root = filesystem(spark, path)
-    if fs.exists(root):
-        new = new.join(_archived(spark, archive).select("year", "record"), ["year", "record"], "left_anti")
+    if is_directory(spark, path):
+        # A record names one of at most 10,000 years.
+        years = [r.year for r in new.select("year").distinct().collect()]
+        new = new.join(_archived(spark, archive).filter(F.col("year").isin(years)).select("year", "record"), ["year", "record"], "left_anti")
     new.repartitionByRange("year", "record").write.mode("append").partitionBy("year").parquet(path)
     return report
 

@@ -52,10 +52,13 @@ def streaming_max_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_latest_weight_per_film(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current weight table, upserted as weight lines arrive."""
+    """The current weight table, upserted as weight lines arrive; lines that can't be used are set
+    aside with their reason in ``rejects`` next to the output."""
     ck, out = _folders(spark, "streaming_latest_weight_per_film")
     lines = sj.stream_table(spark, data_dir, "weight_lines")
+    rejects = sj.start_rejects(sj.weight_rejects(lines), ck + "-rejects", out + "-rejects")
     sj.run_to_end(sj.start_keyed(sj.latest_weight_updates(lines), ck, out, keys=["title", "year"]))
+    sj.run_to_end(rejects)
     return kt.read_current(spark, out, ["title", "year"]).select("title", "year", "weight", "line_no")
 
 

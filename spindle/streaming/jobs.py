@@ -133,6 +133,11 @@ def credit_rejects(lines: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNotNull()).select(*lines.columns, "reason")
 
 
+def weight_rejects(lines: DataFrame) -> DataFrame:
+    """Weight lines that can't be used, with ``reason`` 'field_count', 'bad_year' or 'bad_weight'."""
+    return rec.classify_weight_lines(lines).filter(F.col("reason").isNotNull()).select(*lines.columns, "reason")
+
+
 def weather_rejects(records: DataFrame) -> DataFrame:
     """Weather records the maximum stream cannot read: too short ('short_record') or with a
     temperature field that is not a signed number ('bad_temperature')."""

@@ -195,6 +195,43 @@ def test_byte_record_sort_jobs(spark, tmp_dir):
     assert sum(map(len, files)) == len(rows)
 
 
+NUMBERS = [2**40, 1, -5, 0, -(2**63), 7, 7]
+TYPED = [("int", "int", [2003, -1, 7, 7]), ("bigint", "long", NUMBERS), ("string", "text", ["b", "", "é", "\U0001f600", "\uffff", "a"]), ("binary", "bytes", [bytearray(b"\xff"), bytearray(b"\x01a"), bytearray()])]
+
+
+@pytest.mark.parametrize(("kind", "name", "values"), TYPED)
+@pytest.mark.parametrize("total_order", [False, True])
+def test_typed_sort_keeps_types_and_puts_a_key_in_one_file(spark, tmp_dir, kind, name, values, total_order):
+    rows = [(v, n) for v in values * 3 for n in NUMBERS]
+    src, dst = os.path.join(tmp_dir, "typed"), os.path.join(tmp_dir, "sorted")
+    sequence.write_sequence(spark.createDataFrame(rows, f"key {kind}, value bigint"), src, "key", "value", name, "long")
+    jobs.sort_typed_records(spark, src, dst, 3, total_order, name, "long")
+    assert sequence.header_types(spark, dst) == (sequence.WRITABLES[name][0], "org.apache.hadoop.io.LongWritable")
+    def plain(v):
+        return v.encode() if kind == "string" else bytes(v) if kind == "binary" else v
+
+    rows = [(plain(k), v) for k, v in rows]
+    files = [[(plain(r.key), r.value) for r in sequence.read_sequence(spark, part).collect()] for part in sorted(glob.glob(os.path.join(dst, "part-*")))]
+    order = [k for part in files for k, _ in part]
+    keys = [{k for k, _ in part} for part in files]
+    assert sum(map(len, keys)) == len(set.union(*keys)) == len({k for k, _ in rows})
+    assert sorted(row for part in files for row in part) == sorted(rows)
+    ends = [0]
+    for part in files:
+        ends.append(ends[-1] + len(part))
+        assert order[ends[-2] : ends[-1]] == sorted(order[ends[-2] : ends[-1]])
+    assert not total_order or order == sorted(order)
+
+
+def test_typed_sort_refuses_other_types_without_output(spark, tmp_dir):
+    src, dst = os.path.join(tmp_dir, "typed"), os.path.join(tmp_dir, "sorted")
+    sequence.write_sequence(spark.createDataFrame([("a", 1)], "key string, value bigint"), src, "key", "value", "text", "long")
+    for kinds in (("long", "long"), ("text", "int"), ("bytes", None)):
+        with pytest.raises(ValueError, match="have a"):
+            jobs.sort_typed_records(spark, src, dst, 2, False, *kinds)
+    assert not os.path.exists(dst)
+
+
 @pytest.mark.parametrize(("kind", "name", "values"), [("int", "int", [2003, -1, 7, 7]), ("string", "text", ["b", "", "é", "a"])])
 def test_sort_jobs_keep_types_and_values(spark, tmp_dir, kind, name, values):
     rows = [(v, v) for v in values]
@@ -209,20 +246,31 @@ def test_sort_jobs_keep_types_and_values(spark, tmp_dir, kind, name, values):
 
 def test_sequence_refuses_types_it_would_corrupt(spark, tmp_dir):
     df = spark.createDataFrame([(1, 2)], "k int, v bigint")
-    for kinds in (("bytes", "int"), ("int", "long"), ("int", "text")):
+    for kinds in (("bytes", "long"), ("int", "int"), ("int", "text")):
         with pytest.raises(ValueError):
             sequence.write_sequence(df, os.path.join(tmp_dir, "no"), "k", "v", *kinds)
+    with pytest.raises(Exception, match="can't hold nulls"):
+        sequence.write_sequence(df.selectExpr("k", "nullif(v, 2) AS v"), os.path.join(tmp_dir, "no"), "k", "v", "int", "long")
 
 
 def test_existing_tables_survive_a_clash_of_names(spark, credits_dir, tmp_dir):
-    spark.range(3).write.saveAsTable("taken_lines")
-    for declare in (tables.create_external_table, tables.create_partitioned_table):
-        with pytest.raises(ValueError):
-            declare(spark, "taken", credits_dir)
-    assert spark.table("taken_lines").count() == 3
-    spark.sql("DROP TABLE taken_lines")
+    makers = {"TABLE taken_lines": "CREATE TABLE taken_lines AS SELECT 1 AS x", "VIEW taken": "CREATE VIEW taken AS SELECT 1 AS x", "TABLE taken": "CREATE TABLE taken AS SELECT 1 AS x"}
+    makers |= {"VIEW global_taken": "CREATE TEMPORARY VIEW taken AS SELECT 1 AS x"}
+    for name, statement in makers.items():
+        spark.sql(statement)
+        for declare in (tables.create_external_table, tables.create_partitioned_table):
+            with pytest.raises(ValueError, match="choose another name"):
+                declare(spark, "taken", credits_dir)
+        held = name.split()[1].removeprefix("global_")
+        assert spark.table(held).count() == 1
+        spark.sql(f"DROP {name.split()[0]} {held}")
     first = tables.create_external_table(spark, "taken", credits_dir).count()
+    # Declared again over the same files and over others.
     assert tables.create_external_table(spark, "taken", credits_dir).count() == first
+    other = write_files(os.path.join(tmp_dir, "other"), {"x": CREDITS[:2]})
+    assert tables.create_external_table(spark, "taken", other).count() == 2
+    for part in ("one", "two"):
+        assert jobs.movies_partitioned_table(spark, other, os.path.join(tmp_dir, part), table="taken").count() == 2
 
 
 def test_external_table_counts_every_line(spark, credits_dir):
@@ -365,12 +413,44 @@ def test_film_jobs_write_expected_lines(spark, credits_dir, weights_dir, tmp_dir
     assert sorted(read_text_output(out("twc"))) == ["Alpha\t2001\t7.5\tAnn", "Alpha\t2001\t7.5\tAnn", "Alpha\t2001\t7.5\tBob"]
     jobs.top_weighted_with_cast(spark, weights_dir, credits_dir, out("twa"), n=2)
     assert read_text_output(out("twa")) == ["Omega\t2002\t9.0\t{}", "Alpha\t2001\t7.5\t{(Ann),(Ann),(Bob)}"]
-    with pytest.raises(Exception):
-        jobs.top_actors(spark, credits_dir, out("top"), n=2)
-    jobs.top_actors(spark, credits_dir, out("top"), n=1, mode="overwrite")
+    jobs.top_actors(spark, credits_dir, out("top"), n=1)
     assert read_text_output(out("top")) == ["Ann\t3"]
 
 
+def test_outputs_are_replaced_when_the_new_ones_are_complete(spark, credits_dir, weights_dir, tmp_dir):
+    out = in_folder(tmp_dir)
+    inputs = {"c": credits_dir, "w": weights_dir}
+    runs = {
+        "c.seq": lambda dst: jobs.credits_to_sequence(spark, inputs["c"], dst),
+        "c.avro": lambda dst: jobs.credits_to_avro(spark, inputs["c"], dst),
+        "w.avro": lambda dst: jobs.weights_to_avro(spark, inputs["w"], dst),
+        "twc": lambda dst: jobs.top_weighted_credits(spark, inputs["w"], inputs["c"], dst),
+        "twa": lambda dst: jobs.top_weighted_with_cast(spark, inputs["w"], inputs["c"], dst),
+        "join": lambda dst: jobs.weights_with_cast(spark, out("c.avro"), out("w.avro"), dst),
+    }
+    for run_again in (False, True):
+        for name, run in runs.items():
+            run(out(name))
+            assert any(not n.startswith((".", "_")) for n in os.listdir(out(name))), name
+            assert len(glob.glob(out(f".{name}-replaced-*"))) == run_again
+    # A malformed year fails the conversion; what was there stays, and nothing else is left.
+    inputs["c"] = write_files(out("bad"), {"x": ["Ann\tAlpha\tsoon"]})
+    before = sorted(os.listdir(tmp_dir))
+    with pytest.raises(Exception, match="malformed year"):
+        runs["c.avro"](out("c.avro"))
+    assert sorted(os.listdir(tmp_dir)) == before
+    assert avro.read_avro(spark, out("c.avro")).count() == 6
+
+
+def test_outputs_never_replace_their_inputs(spark, credits_dir, tmp_dir):
+    src = write_files(os.path.join(tmp_dir, "held", "in"), {"x": CREDITS})
+    for dst in (src, os.path.join(tmp_dir, "held"), src + "/"):
+        for given in (src, os.path.join(tmp_dir, "held", "*")):
+            with pytest.raises(ValueError, match="choose another folder"):
+                jobs.credits_to_avro(spark, given, dst)
+    assert os.listdir(src) == ["x"]
+
+
 def test_bloom_jobs(spark, credits_dir, tmp_dir):
     one, two, merged = (os.path.join(tmp_dir, n) for n in ("f1", "f2", "merged"))
     first = write_files(os.path.join(tmp_dir, "c1"), {"a": CREDITS[:3]})

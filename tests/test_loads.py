@@ -32,4 +32,6 @@ def test_weather_archive_is_the_same_in_one_run_or_several(spark, tmp_dir):
         jobs.load_weather_archive(spark, whole.filter(whole.file == file), f"{tmp_dir}/many")
     one, many = (sorted(map(str, jobs.read_weather_archive(spark, f"{tmp_dir}/{name}").collect())) for name in ("one", "many"))
     assert one == many and len(one) == 3
+    assert {jobs.load_weather_archive(spark, whole, f"{tmp_dir}/one")["unusable"] for _ in range(2)} == {3}
+    assert spark.read.parquet(f"{tmp_dir}/one/unusable").count() == 3 and jobs.read_weather_archive(spark, f"{tmp_dir}/one").count() == 3
     assert {r.reason for r in spark.read.parquet(f"{tmp_dir}/one/unusable").collect()} == {"short", "bad_time", "bad_temperature"}

@@ -129,19 +129,38 @@ def test_top_weighted_orders_nan_first_then_title(spark):
 
 def test_search_credits_with_weight(credit_lines, weight_lines):
     current = wt.latest_weight_per_film(dl.weights(weight_lines))
-    got = sorted(as_list(joins.search_credits_with_weight(dl.credits(credit_lines), current, "ann")))
+    got = sorted(as_list(joins.search_credits_with_weight(dl.credits(credit_lines, carry=["line"]), current, "ann")))
     assert got == [("Ann", "Alpha", 2001, 7.5), ("Ann", "Alpha", 2001, 7.5), ("Ann", "Beta", 2001, 4.25)]
 
 
 def test_search_can_span_fields(credit_lines, weight_lines):
     current = wt.latest_weight_per_film(dl.weights(weight_lines))
-    credits = dl.credits(credit_lines)
+    credits = dl.credits(credit_lines, carry=["line"])
     got = as_list(joins.search_credits_with_weight(credits, current, "bob\talpha"))
     assert got == [("Bob", "Alpha", 2001, 7.5)]
     # Cy's film (Alpha, 2003) has no weight, so a match there gives nothing.
     assert as_list(joins.search_credits_with_weight(credits, current, "^cy\t")) == []
 
 
+def test_search_reads_the_line_as_it_was(spark, weight_lines):
+    lines = line_table(spark, ["Ann\tAlpha\t+2001", "Bob\tAlpha\t2001\t\t", "Cy\tAlpha\t2001"])
+    current = wt.latest_weight_per_film(dl.weights(weight_lines))
+    for regex, actor in ((r"\+2001", "Ann"), (r"\t\t$", "Bob"), (r"[^+]2001$", "Cy")):
+        got = as_list(joins.search_credits_with_weight(dl.credits(lines, carry=["line"]), current, regex))
+        assert got == [(actor, "Alpha", 2001, 7.5)]
+    with pytest.raises(Exception, match="malformed year"):
+        bad = dl.credits(line_table(spark, ["Ann\tAlpha\tsoon"]), carry=["line"])
+        joins.search_credits_with_weight(bad, current, "nothing here").collect()
+
+
+def test_credits_without_an_actor_are_null_and_first(spark):
+    weights = dl.weights_lenient(line_table(spark, ["F\t2000\t5", "G\t2000\t4"]))
+    credits = dl.credits_lenient(line_table(spark, ["Zed\tF\t2000", "\tF\t2000", "Amy\tF\t2000", "\tF\t2000"]))
+    assert as_set(joins.top_weighted_credits(weights, credits)) == {("F", 2000, 5.0, a) for a in (None, "Amy", "Zed")}
+    cast = {r.title: r.actors for r in joins.top_weighted_with_cast(weights, credits).collect()}
+    assert cast == {"F": [None, None, "Amy", "Zed"], "G": []}
+
+
 def test_weights_with_cast(credit_lines, weight_lines):
     current = wt.latest_weight_per_film(dl.weights(weight_lines))
     got = as_set(joins.weights_with_cast(dl.credits(credit_lines), current))

@@ -117,6 +117,8 @@ def test_set_aside_lines_are_kept(spark, tmp_dir):
     lines = sj.stream_parquet_folder(spark, os.path.join(src, "*"), df.schema)
     sj.run_to_end(sj.start_rejects(sj.credit_rejects(lines), ck, out))
     assert as_set(spark.read.parquet(out).select("line_no", "reason")) == {(2, "bad_year"), (3, "field_count")}
+    weights = line_table(spark, ["X\t2001\t5", "X\t20x1\t5", "X\t2001\tmuch", "X\t2001"])
+    assert as_set(sj.weight_rejects(weights).select("line_no", "reason")) == {(2, "bad_year"), (3, "bad_weight"), (4, "field_count")}
     wsrc, wck, wout = (os.path.join(tmp_dir, d) for d in ("win", "wck", "wout"))
     _write_part(spark, spark.createDataFrame([("f-1950", record()), ("f-1950", "short")], "file string, line string"), wsrc, "p0")
     recs = sj.stream_parquet_folder(spark, os.path.join(wsrc, "*"), "file string, line string")
