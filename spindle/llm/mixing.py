@@ -1,9 +1,10 @@
 """Sample documents so that sources, languages and topics have given shares of all words or tokens.
 
-Iterative proportional fitting rakes the sampling rates of the cells source x language x topic until
-the sampled words meet the target shares of every source, then of every language, then of every
-topic, and over again. No rate exceeds 1, so nothing is repeated: where a category has too little
-text, all of it is taken and the others come as near to their shares as the rest allows.
+Iterative proportional fitting rakes the sampling rates of the cells source x language x topic. The rate
+of a cell is the product of a factor for its source, one for its language and one for its topic. Each
+round fits the factors of all sources to their targets, inside Spark, and then scales those of languages and topics
+by how far the sampled words miss theirs. No rate exceeds 1, so nothing is repeated: where a category has too
+little text, all of it is taken and the others come as near to their shares as the rest allows.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ OTHERS = "(others)"
 SLOTS = 128
 # Profiles are whole numbers, so that their sums don't depend on the order of the rows.
 SCALE = 1 << 20
-# Sources with more than one part in so many of all words are raked one by one, smaller ones in groups.
-LARGE = 1000
+# Rounds of raking, and the share of all sampled words that may still move in the last one.
+ROUNDS = 200
+STILL = 1e-7
 
 
 def profile(words: np.ndarray) -> np.ndarray:
@@ -81,23 +83,22 @@ def settled(profiles: DataFrame, centres: np.ndarray, rounds: int = 25, still: f
     return centres
 
 
-def rake(words: np.ndarray, shares: list[np.ndarray], keep: float, rounds: int = 200) -> np.ndarray:
-    """Sampling rates for an array of word counts with one axis per list of target shares.
+def cell_rates(words: np.ndarray, wanted: np.ndarray, pull: np.ndarray, keep: float) -> np.ndarray:
+    """Sampling rates (source, cell) that take ``wanted`` words of each source, or all if it has no more.
 
-    ``keep`` is the share of all words to take. Shares of categories without words go to the others.
+    ``words`` are the sizes of its cells and ``pull`` the factors of these, the same for all sources. A
+    source without words gets the rate ``keep``.
     """
-    rates = np.full(words.shape, keep, float)
-    for _ in range(rounds):
-        before = rates.copy()
-        for axis, share in enumerate(shares):
-            rest = tuple(i for i in range(words.ndim) if i != axis)
-            share = np.where(words.sum(rest) > 0, share, 0)
-            now = (words * rates).sum(rest)
-            factor = np.divide(share / max(share.sum(), 1e-300) * keep * words.sum(), now, out=np.ones(len(share)), where=now > 0)
-            rates = np.minimum(rates * factor.reshape([-1 if i == axis else 1 for i in range(words.ndim)]), 1.0)
-        if np.abs(rates - before).max() < 1e-9:
-            break
-    return rates
+    order = np.argsort(-pull, kind="stable")
+    sizes, strength = words[:, order], pull[order]
+    # With the k strongest cells taken whole, the others must give the rest.
+    whole = np.cumsum(sizes, 1) - sizes
+    rest = np.cumsum((sizes * strength)[:, ::-1], 1)[:, ::-1]
+    factor = np.divide(wanted[:, None] - whole, rest, out=np.full(sizes.shape, np.inf), where=rest > 0)
+    fits = factor * strength <= 1
+    found = np.where(fits.any(1), np.maximum(factor[np.arange(len(words)), fits.argmax(1)], 0), np.inf)
+    rates = np.minimum(np.multiply(found[:, None], pull, out=np.zeros(words.shape), where=pull > 0), 1)
+    return np.where(words.sum(1, keepdims=True) > 0, rates, np.where(pull > 0, keep, 0.0))
 
 
 def targets(shares: dict[str, float], words: np.ndarray) -> np.ndarray:
@@ -165,33 +166,77 @@ def mix_sources(docs: DataFrame, sources: dict[str, float], languages: dict[str,
 def _chances(cells: DataFrame, sources: dict[str, float], languages: dict[str, float], n_topics: int, keep: float) -> DataFrame:
     """The sampling probability of every cell (s, l, topic).
 
-    Rates are raked for groups of sources, whose number the data can't raise without bound: each
-    named or large source is one, small ones share one if they have about the same size and the same
-    largest cell. Every source of a group is then scaled to its own part of what the group gives.
+    Sources stay in Spark, one row each; only the sums over all of them for each language and topic reach the driver.
     """
-    total = cells.agg(F.sum("words")).first()[0] or 0
-    size = F.col("size")
-    alone = F.col("s").isin(list(sources)) | (size * LARGE > total)
-    each = cells.groupBy("s").agg(F.sum("words").alias("size"), F.max_by(F.concat_ws("/", "l", "topic"), F.struct("words", "l", "topic")).alias("main"))
-    each = each.select("s", F.sqrt(size).alias("pull"), F.when(alone, F.concat(F.lit("="), "s")).otherwise(F.concat_ws("/", F.floor(F.log2(size + 1)).cast("string"), "main")).alias("g"))
-    placed = stage(cells.join(each, "s"), "grouped-cells")
-    pulls = {r.g: r.pull for r in each.groupBy("g").agg(F.sum("pull").alias("pull")).collect()}
-    named = [f"={s}" for s in sources]
-    axes = [[*named, *sorted(pulls.keys() - set(named))], [*languages, OTHERS], list(range(n_topics))]
-    at = [{name: i for i, name in enumerate(axis)} for axis in axes]
-    found = [(r.g, r.l, r.topic, r.words) for r in placed.groupBy("g", "l", "topic").agg(F.sum("words").alias("words")).collect()]
-    words = np.zeros([len(axis) for axis in axes])
-    for g, lang, topic, n in found:
-        words[at[0][g], at[1][lang], at[2][topic]] = n
-    by_group = words.sum((1, 2))
-    by_source = targets(sources, np.array([*by_group[: len(named)], by_group[len(named) :].sum()]))
-    pull = np.array([pulls[g] for g in axes[0][len(named) :]])
-    wanted = [np.array([*by_source[:-1], *(by_source[-1] * pull / max(pull.sum(), 1e-300))]), targets(languages, words.sum((0, 2))), np.sqrt(words.sum((0, 1)))]
-    rates = rake(words, wanted, keep)
-    table = [(g, lang, topic, float(rates[at[0][g], at[1][lang], at[2][topic]])) for g, lang, topic, _ in found]
-    rated = placed.join(F.broadcast(cells.sparkSession.createDataFrame(table, "g string, l string, topic int, rate double")), ["g", "l", "topic"])
-    taken = rated.groupBy("g", "s").agg(F.first("pull").alias("pull"), F.sum(F.col("words") * F.col("rate")).alias("taken"))
-    whole = taken.groupBy("g").agg(F.sum("pull").alias("all_pull"), F.sum("taken").alias("all_taken"), F.count("*").alias("n"))
-    factor = F.when((F.col("n") > 1) & (F.col("taken") > 0), F.col("pull") / F.col("all_pull") * F.col("all_taken") / F.col("taken")).otherwise(1.0)
-    factors = taken.join(whole, "g").select("s", factor.alias("factor"))
-    return rated.join(factors, "s").select("s", "l", "topic", F.least(F.lit(1.0), F.col("rate") * F.col("factor")).alias("probability"))
+    places = [(lang, topic) for lang in [*languages, OTHERS] for topic in range(n_topics)]
+    at = [F.sum(F.when((F.col("l") == lang) & (F.col("topic") == topic), F.col("words")).otherwise(0)).cast("double") for lang, topic in places]
+    every = stage(cells.groupBy("s").agg(F.array(*at).alias("words"), F.sum("words").cast("double").alias("size")), "source-words")
+    named = F.col("s").isin(list(sources))
+    known = {r.s: r.size for r in every.filter(named).select("s", "size").collect()}
+    total, others, roots = every.agg(F.sum("size"), F.sum(F.when(~named, F.col("size"))), F.sum(F.when(~named, F.sqrt("size")))).first()
+    sizes = np.array([*(known.get(s, 0.0) for s in sources), others or 0.0])
+    share = np.where(sizes > 0, targets(sources, sizes), 0)
+    share = share / max(share.sum(), 1e-300)
+    own = F.sqrt("size") * float(share[-1] / max(roots or 0, 1e-300))
+    for s, part in zip(sources, share.tolist(), strict=False):
+        own = F.when(F.col("s") == s, F.lit(part)).otherwise(own)
+    shared, goal, scale = every.withColumn("own", own), keep * (total or 0), keep * (total or 0)
+    while True:
+        # Sources with less than their part are taken whole, and all others make up for it.
+        short = F.col("own") * scale >= F.col("size")
+        whole, rest = shared.agg(F.sum(F.when(short, F.col("size")).otherwise(0.0)), F.sum(F.when(~short, F.col("own")).otherwise(0.0))).first()
+        if not rest or (goal - whole) / rest <= scale * (1 + 1e-12):
+            break
+        scale = (goal - whole) / rest
+    rows = shared.select("s", "words", F.least("size", F.col("own") * scale).alias("wanted"))
+
+    def read(batch, pull: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        words = batch.column("words").flatten().to_numpy().reshape(-1, len(places))
+        return words, cell_rates(words, batch.column("wanted").to_numpy(), pull, keep)
+
+    def sampled(pull: np.ndarray) -> np.ndarray:
+        """Words taken of each (language, topic)."""
+
+        def sums(batches):
+            import pyarrow as pa
+
+            total = np.zeros(len(places))
+            for batch in batches:
+                words, rates = read(batch, pull)
+                total += (words * rates).sum(0)
+            yield pa.RecordBatch.from_arrays([pa.array([total.tolist()])], ["taken"])
+
+        found = [r.taken for r in rows.mapInArrow(sums, "taken array<double>").collect()]
+        return np.array(found).reshape(-1, len(places)).sum(0).reshape(-1, n_topics)
+
+    def wants(words: np.ndarray, share: np.ndarray) -> np.ndarray:
+        share = np.where(words > 0, share, 0)
+        return share / max(share.sum(), 1e-300)
+
+    sums = every.agg(*(F.coalesce(F.sum(F.col("words")[i]), F.lit(0.0)) for i in range(len(places)))).first()
+    all_words = np.array(sums).reshape(-1, n_topics)
+    by_language, by_topic = all_words.sum(1), all_words.sum(0)
+    goals = wants(by_language, targets(languages, by_language)), wants(by_topic, np.sqrt(by_topic))
+    pull, before = np.ones(all_words.shape), np.zeros(all_words.shape)
+    for _ in range(ROUNDS):
+        now = sampled(pull.ravel())
+        if np.abs(now - before).sum() <= STILL * now.sum():
+            break
+        before = now
+        for axis, goal in enumerate(goals):
+            have = now.sum(1 - axis)
+            ratio = np.divide(goal * have.sum(), have, out=np.ones(len(goal)), where=have > 0)
+            ratio = ratio[:, None] if axis == 0 else ratio
+            now, pull = now * ratio, pull * ratio
+        pull = np.where(pull > 0, np.clip(pull / pull.max(), 1e-12, 1), 0)
+    final = pull.ravel()
+
+    def chances(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("s"), pa.array(read(batch, final)[1].tolist(), pa.list_(pa.float64()))], ["s", "rates"])
+
+    rated = rows.mapInArrow(chances, "s string, rates array<double>")
+    names = F.array(*(F.struct(F.lit(lang).alias("l"), F.lit(topic).alias("topic")) for lang, topic in places))
+    return rated.select("s", F.inline(F.arrays_zip(names.alias("at"), "rates"))).select("s", "at.l", "at.topic", F.col("rates").alias("probability"))

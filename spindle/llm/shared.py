@@ -5,17 +5,31 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.session import work_dir
 
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def small_batches(spark: SparkSession, size: int = 4 << 20) -> None:
+    """Let this session pass rows to Python about ``size`` bytes at a time, unless it has a limit of its own.
+
+    An executor holds several copies of a batch for each of its tasks, so batches of whole texts at Spark's default
+    of 64 MB take most of a small executor's memory.
+    """
+    if spark.conf.get(BATCH_BYTES, "1") == "1":
+        spark.conf.set(BATCH_BYTES, str(size))
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to a fresh folder below the checkpoint folder, and read from there.
 
     Later steps don't compute the rows again, and they survive the loss of any executor.
     """
+    small_batches(df.sparkSession)
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

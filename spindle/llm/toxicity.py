@@ -23,7 +23,8 @@ GRAM_SLOTS = 1 << 18
 # Occurrences that a word or character sequence must outweigh to count as evidence.
 CAUTION = 2.0
 SLAB = 2048
-TEXTS_AT_ONCE = 300
+# Texts that are read together: about as many bytes, and one text at least.
+TEXTS_AT_ONCE = 1 << 20
 
 
 class Words:
@@ -165,9 +166,11 @@ def score(docs: DataFrame, model: Model | None, least: float = 0.7) -> DataFrame
 
     def chances(texts):
         import pyarrow as pa
+        import pyarrow.compute as pc
 
-        bodies = texts.to_pylist()
-        return pa.array(np.concatenate([model(bodies[i : i + TEXTS_AT_ONCE]) for i in range(0, len(bodies), TEXTS_AT_ONCE)] or [np.empty(0)]))
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+        cuts = [0, *(np.flatnonzero(np.diff(ends // TEXTS_AT_ONCE)) + 1).tolist(), len(texts)]
+        return pa.array(np.concatenate([model(texts[a:b].to_pylist()) for a, b in zip(cuts, cuts[1:], strict=False)]))
 
     scored = docs.withColumn("score", F.arrow_udf(chances, "double")(F.col("text").cast("binary")))
     return scored.withColumn("predicted", (F.col("score") >= least).cast("int"))

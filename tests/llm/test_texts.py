@@ -150,16 +150,18 @@ def test_line_rules_measure_and_find_boilerplate(spark):
     assert line_rules.line_frequency(docs.limit(0)).count() == 0
 
 
-def test_rates_meet_all_marginals():
-    rng = np.random.default_rng(0)
-    words = rng.integers(50, 100, (3, 4, 5)).astype(float)
-    shares = [np.array([0.3, 0.4, 0.3]), np.full(4, 0.25), np.full(5, 0.2)]
-    rates = mixing.rake(words, shares, 0.5)
-    taken = words * rates
-    for axis, share in enumerate(shares):
-        got = taken.sum(tuple(i for i in range(3) if i != axis)) / taken.sum()
-        assert np.allclose(got, share, atol=1e-6)
-    assert abs(taken.sum() / words.sum() - 0.5) < 1e-6 and rates.max() <= 1
+def test_cells_give_what_their_source_must():
+    rng = np.random.default_rng(2)
+    words, pull = rng.integers(0, 50, (200, 6)).astype(float), np.array([0.5, 3, 0.1, 0, 1, 1])
+    words[0], words[1, :3], words[2] = 0, 0, [0, 0, 0, 9, 0, 0]
+    goal = rng.uniform(0, 300, 200)
+    rates = mixing.cell_rates(words, goal, pull, 0.3)
+    usable = words[:, pull > 0].sum(1)
+    assert np.allclose((words * rates).sum(1), np.minimum(goal, usable)) and rates.max() <= 1
+    assert (rates[0] == [0.3, 0.3, 0.3, 0, 0.3, 0.3]).all()
+    open_cells = (rates < 1) & (rates > 0)
+    factors = np.where(open_cells, rates / np.maximum(pull, 1e-9), np.nan)[1:]
+    assert np.nanmax(np.nanmax(factors, 1, initial=0) - np.nanmin(factors, 1, initial=1e9)) < 1e-9
 
 
 def test_mixing_samples_by_its_probabilities(spark):
@@ -188,9 +190,35 @@ def test_mixing_keeps_languages_without_a_target(spark):
     assert not any(r.sampled for r in none if r.lang == "en")
 
 
-@pytest.mark.parametrize("large", [1000, 2])
-def test_mixing_weighs_every_source(spark, monkeypatch, large):
-    monkeypatch.setattr(mixing, "LARGE", large)
+def test_mixing_meets_all_shares_with_thousands_of_sources(spark):
+    rng = np.random.default_rng(9)
+    sizes = np.maximum(1, rng.pareto(1, 3000) * 100).astype(int)
+    cells = [(f"s{i}", lang, topic, int(n * part) + 1) for i, n in enumerate(sizes) for (lang, topic), part in zip([("en", 0), ("en", 1), (mixing.OTHERS, 0), (mixing.OTHERS, 1)], rng.dirichlet(np.ones(4)), strict=True)]
+    table = spark.createDataFrame(cells, "s string, l string, topic int, words bigint")
+    rates = {(r.s, r.l, r.topic): r.probability for r in mixing._chances(table, {"s7": 0.1}, {"en": 0.4}, 2, 0.2).collect()}
+    taken = Counter()
+    for s, lang, topic, n in cells:
+        for key in (s, lang, topic):
+            taken[key] += n * rates[s, lang, topic]
+    total = taken["en"] + taken[mixing.OTHERS]
+    size = Counter()
+    for s, _, topic, n in cells:
+        size[s] += n
+        size[topic] += n
+    names = size.keys() - {0, 1}
+    pull = sum(size[s] ** 0.5 for s in names - {"s7"})
+    goal = {s: 0.1 if s == "s7" else 0.9 * size[s] ** 0.5 / pull for s in names}
+    low, high = 0.0, 1e12
+    for _ in range(100):
+        scale = (low + high) / 2
+        low, high = (low, scale) if sum(min(size[s], scale * goal[s]) for s in names) > total else (scale, high)
+    assert abs(total / sum(n for *_, n in cells) - 0.2) < 1e-4 and max(rates.values()) <= 1
+    assert abs(taken["en"] / total - 0.4) < 1e-4
+    assert abs(taken[0] / total - size[0] ** 0.5 / (size[0] ** 0.5 + size[1] ** 0.5)) < 1e-4
+    assert max(abs(taken[s] - min(scale * goal[s], size[s])) for s in names) < 1e-4 * total
+
+
+def test_mixing_weighs_every_source(spark):
     rng = random.Random(7)
     sizes = {"big": 1600, "mid": 400, "low": 300, "tiny": 100}
     names = [name for name, n in sizes.items() for _ in range(n)]
