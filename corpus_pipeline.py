@@ -14,28 +14,47 @@ from spindle.llm.shared import stage
 from spindle.llm.tokenizer import default_ranks
 
 
+def _rows(docs: DataFrame) -> DataFrame:
+    """doc_id, text and the whole row as ``row``, so that no other column can clash with those of an operator."""
+    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents not found toxic by a model fitted on the labelled ones."""
+    """Documents not found toxic by a model fitted on the labelled ones.
+
+    Null and empty texts stay, and repeated rows go or stay together.
+    """
     model = toxicity.train(docs, queries.table(spark, data_dir, "labels"))
-    return toxicity.score(docs, model).filter("predicted = 0").select(docs.columns)
+    return toxicity.score(_rows(docs), model).filter("predicted = 0").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    dropped = near_texts.near_duplicates(docs).filter("NOT kept").select(F.col("doc_id").alias("dropped"))
-    return docs.join(stage(dropped, "dropped"), F.col("doc_id") == F.col("dropped"), "left_anti")
+    """One document of each group of near duplicates.
+
+    Null and short texts are in no group. Rows without a doc_id stay, and rows that share one go or stay together.
+    """
+    dropped = stage(near_texts.near_duplicates(docs).filter("NOT kept").select(F.col("doc_id").alias("dropped")), "dropped")
+    return _rows(docs).join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti").select("row.*")
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the passages that an earlier one holds; those left empty go."""
-    cut = repeats.remove_repeats(docs).filter("n_removed < n_words OR n_words = 0")
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Documents without the passages that an earlier one holds; those left empty go.
+
+    Texts without words stay, null ones as empty texts, and so do rows without a doc_id, uncut.
+    """
+    cut = repeats.remove_repeats(_rows(docs)).filter("n_removed < n_words OR n_words = 0")
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cut.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def sample_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """A sample in which sources, languages and topics have their target shares."""
-    chosen = mixing.mix_sources(docs, {}, queries.LANGUAGE_SHARES, ranks=default_ranks()).filter("sampled").select(F.col("doc_id").alias("chosen"))
-    return docs.join(stage(chosen, "chosen"), F.col("doc_id") == F.col("chosen"), "left_semi")
+    """A sample in which sources, languages and topics have their target shares.
+
+    Rows that share a doc_id, and those without one, are sampled together; null and empty texts at the rate of their kind.
+    """
+    mixed = mixing.mix_sources(docs, {}, queries.LANGUAGE_SHARES, ranks=default_ranks())
+    chosen = stage(mixed.filter("sampled").select(F.col("doc_id").alias("chosen")).distinct(), "chosen")
+    return _rows(docs).join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
