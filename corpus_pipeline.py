@@ -15,8 +15,13 @@ from spindle.llm.tokenizer import default_ranks
 
 
 def _rows(docs: DataFrame) -> DataFrame:
-    """doc_id, text and the whole row as ``row``, so that no other column can clash with those of an operator."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+    """doc_id, text and all columns but the text as ``row``, so that none can clash with those of an operator."""
+    return docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("row"))
+
+
+def _columns(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """``rows`` from :func:`_rows` with the columns of ``docs`` again."""
+    return rows.select(*(F.col(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -25,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     Null and empty texts stay, and repeated rows go or stay together.
     """
     model = toxicity.train(docs, queries.table(spark, data_dir, "labels"))
-    return toxicity.score(_rows(docs), model).filter("predicted = 0").select("row.*")
+    return _columns(toxicity.score(_rows(docs), model).filter("predicted = 0"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Null and short texts are in no group. Rows without a doc_id stay, and rows that share one go or stay together.
     """
     dropped = stage(near_texts.near_duplicates(docs).filter("NOT kept").select(F.col("doc_id").alias("dropped")), "dropped")
-    return _rows(docs).join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti").select("row.*")
+    return _columns(_rows(docs).join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti"), docs)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,8 +48,7 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     Texts without words stay, null ones as empty texts, and so do rows without a doc_id, uncut.
     """
     cut = repeats.remove_repeats(_rows(docs)).filter("n_removed < n_words OR n_words = 0")
-    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return cut.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
+    return _columns(cut, docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def sample_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -54,7 +58,7 @@ def sample_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """
     mixed = mixing.mix_sources(docs, {}, queries.LANGUAGE_SHARES, ranks=default_ranks())
     chosen = stage(mixed.filter("sampled").select(F.col("doc_id").alias("chosen")).distinct(), "chosen")
-    return _rows(docs).join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi").select("row.*")
+    return _columns(_rows(docs).join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi"), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
