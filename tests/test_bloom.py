@@ -4,12 +4,13 @@ merging equals building over the union, and false-positive rates near the target
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from spindle.functions.bloom import expected_fpp, optimal_size
-from spindle.operators import bloom
+from spindle.functions.bloom import expected_fpp, num_words, optimal_size
+from spindle.operators import bloom, sharded_bloom
 
 
 def keys_df(spark, keys, partitions=4):
@@ -108,3 +109,27 @@ def test_oversized_filters_are_refused():
         optimal_size(400_000_000, 0.0001)
     with pytest.raises(ValueError):
         check_size(2**31, 3)
+
+
+@pytest.mark.parametrize("shards", [1, 7])
+def test_sharded_filter_answers_like_a_set(spark, shards):
+    # One key holds a third of all rows, and some are null.
+    values = [f"k{i}" for i in range(2000)] + ["hot"] * 1000 + [None] * 5
+    keys = spark.createDataFrame([(v,) for v in values], "key string").repartition(6)
+    _, num_bits, num_hashes = sharded_bloom.plan(2001 // shards)
+    filters = sharded_bloom.build(keys, "key", shards, num_bits, num_hashes)
+    assert [(r.shard, len(r.words)) for r in filters.orderBy("shard").collect()] == [(i, num_words(num_bits)) for i in range(shards)]
+    rows = keys.withColumn("words", F.lit("clash")).unionByName(spark.range(20_000).select(F.concat(F.lit("other"), "id").alias("key"), F.lit("x").alias("words")))
+    found = Counter(r.key for r in sharded_bloom.probe(rows, "key", filters).collect())
+    assert {k: n for k, n in found.items() if not k.startswith("other")} == {v: n for v, n in Counter(values).items() if v}
+    assert sum(k.startswith("other") for k in found) < 0.02 * 20_000
+
+
+def test_sharded_filter_without_keys(spark):
+    none = spark.createDataFrame([], "key string")
+    filters = sharded_bloom.build(none, "key", 2, 100, 3)
+    assert all(set(r.words) == {0} for r in filters.collect()) and filters.count() == 2
+    assert sharded_bloom.probe(spark.createDataFrame([("a",)], "key string"), "key", filters).count() == 0
+    with pytest.raises(ValueError, match="one shape"):
+        sharded_bloom.probe(none, "key", filters.limit(0))
+    assert sharded_bloom.plan(5_000_000_000)[0] == 5000
