@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from spindle.functions import fields as fl
 from spindle.functions.bloom import optimal_size
-from spindle.operators import approx, bloom, casts, joins, movies, ordering, records, titles, weights as wt
+from spindle.operators import approx, bloom, casts, joins, movies, ordering, records, sharded_bloom, titles, weights as wt
 from spindle.operators.numbering import number_within
 from spindle.plans import jobs
-from spindle.session import work_dir
+from spindle.session import work_dir, written
 from spindle.sources import avro, sequence, tables
 from spindle.sources import delimited as dl
 from spindle.sources.lines import read_table
@@ -323,6 +323,14 @@ def bloom_prefilter_credits(
     return bloom.prefilter(rows, fl.film_key(F.col("title"), F.col("year")), loaded, exact_against=truth)
 
 
+def sharded_bloom_prefilter_credits(spark: SparkSession, data_dir: str, fpp: float = 0.01) -> DataFrame:
+    """Credits whose film may have a weight, by a filter in shards that no single machine has to hold."""
+    keys = written(film_keys(weights(spark, data_dir)).distinct(), "weighted_film_keys")
+    filters = written(sharded_bloom.build(keys, "key", *sharded_bloom.plan(keys.count(), fpp)), "sharded_bloom")
+    rows = credits(spark, data_dir).select("actor", "title", "year")
+    return sharded_bloom.probe(rows, fl.film_key(F.col("title"), F.col("year")), filters)
+
+
 def save_bloom(filter_df: DataFrame, path: str, mode: str = "error") -> None:
     """Save a filter row as one Avro record."""
     avro.write_avro(filter_df.coalesce(1), path, record_name="BloomFilter", mode=mode)

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spindle.operators import text as tx
+from spindle.session import work_dir
+from spindle.sources import line_archive, word_index
 from spindle.sources.lines import read_table
 
 TEXT = "text_lines"
 DEFAULT_SEARCH = "map|reduce"
 DEFAULT_GREP = "[a-z]+mer"
+DEFAULT_PATTERNS = ("mapreduce", "café|naïve", "(data|file)s? (node|disk)", "[^ ]{12}")
+DEFAULT_QUERIES = ("join sort memory", "HDFS mapreduce", "naïve café design")
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +55,20 @@ def search_lines(spark: SparkSession, data_dir: str, regex: str = DEFAULT_SEARCH
     return tx.search_lines(text_lines(spark, data_dir), regex)
 
 
+def search_line_archive(spark: SparkSession, data_dir: str, patterns: tuple[str, ...] = DEFAULT_PATTERNS) -> DataFrame:
+    """Lines that match each of ``patterns``, found through a new archive of all lines."""
+    archive = work_dir(spark, "line_archive")
+    line_archive.add_lines(text_lines(spark, data_dir), archive)
+    return line_archive.search(spark, archive, patterns)
+
+
+def rank_files_for_queries(spark: SparkSession, data_dir: str, queries: tuple[str, ...] = DEFAULT_QUERIES, n: int = 10) -> DataFrame:
+    """The ``n`` files that best answer each of ``queries``, found through a new word index of all files."""
+    index = work_dir(spark, "word_index")
+    word_index.add_files(text_lines(spark, data_dir), index)
+    return word_index.rank_files(spark, index, queries, n)
+
+
 def keywords_per_file(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` words that set each document apart from the rest."""
     return tx.keywords_per_file(text_lines(spark, data_dir), n)
@@ -128,3 +146,25 @@ scored AS (
   FROM counts)
 SELECT file, word, occurrences, score FROM scored
 QUALIFY row_number() OVER (PARTITION BY file ORDER BY round(score, 6) DESC, word) <= 10"""
+# Upper-case ASCII letters are lowered by hand, since the search ignores no other case.
+SEARCH_LINE_ARCHIVE_SQL = """
+SELECT p.pattern, t.file, t.line
+FROM text_lines t, (SELECT unnest(['mapreduce', 'café|naïve', '(data|file)s? (node|disk)', '[^ ]{12}']) AS pattern) p
+WHERE regexp_matches(translate(t.line, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), p.pattern)"""
+RANK_FILES_FOR_QUERIES_SQL = r"""
+WITH words AS (
+  SELECT file, unnest(list_transform(regexp_extract_all(line, '[\p{L}\p{M}\p{Nd}]+'), lambda w: lower(w))) AS word FROM text_lines
+), files AS (
+  SELECT f.file, count(w.word) AS length FROM (SELECT DISTINCT file FROM text_lines) f LEFT JOIN words w ON w.file = f.file GROUP BY f.file
+), held AS (
+  SELECT word, file, count(*) AS n, count(*) OVER (PARTITION BY word) AS d FROM words GROUP BY word, file
+), queries AS (
+  SELECT DISTINCT query, unnest(list_transform(regexp_extract_all(query, '[\p{L}\p{M}\p{Nd}]+'), lambda w: lower(w))) AS word
+  FROM (SELECT unnest(['join sort memory', 'HDFS mapreduce', 'naïve café design']) AS query)
+), scored AS (
+  SELECT q.query, h.file,
+         sum(ln(1 + ((SELECT count(*) FROM files) - h.d + 0.5) / (h.d + 0.5)) * 2.2 * h.n / (h.n + 0.3 + 0.9 * f.length / (SELECT avg(length) FROM files))) AS score
+  FROM queries q JOIN held h ON h.word = q.word JOIN files f ON f.file = h.file GROUP BY q.query, h.file
+)
+SELECT query, CAST(row_number() OVER (PARTITION BY query ORDER BY round(score, 6) DESC, file) AS INTEGER) AS rank, file, score
+FROM scored QUALIFY rank <= 10"""

@@ -64,6 +64,8 @@ CASES = {
     "film_weight_history": (films.film_weight_history, films.FILM_WEIGHT_HISTORY_SQL),
     "match_unweighted_films": (films.match_unweighted_films, films.MATCH_UNWEIGHTED_FILMS_SQL),
     "keywords_per_file": (text.keywords_per_file, text.KEYWORDS_PER_FILE_SQL),
+    "search_line_archive": (text.search_line_archive, text.SEARCH_LINE_ARCHIVE_SQL),
+    "rank_files_for_queries": (text.rank_files_for_queries, text.RANK_FILES_FOR_QUERIES_SQL),
     "monthly_temperature_anomalies": (weather.monthly_temperature_anomalies, weather.MONTHLY_TEMPERATURE_ANOMALIES_SQL),
     "build_film_catalog": (films.build_film_catalog, films.BUILD_FILM_CATALOG_SQL),
     "load_weather_archive": (weather.load_weather_archive, weather.LOAD_WEATHER_ARCHIVE_SQL),
