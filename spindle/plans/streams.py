@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spindle.plans.films import BUILD_FILM_CATALOG_SQL
 from spindle.session import work_dir
+from spindle.streaming import film_catalog
 from spindle.streaming import jobs as sj
 from spindle.streaming import keyed_table as kt
 
@@ -62,6 +64,16 @@ def streaming_latest_weight_per_film(spark: SparkSession, data_dir: str) -> Data
     return kt.read_current(spark, out, ["title", "year"]).select("title", "year", "weight", "line_no")
 
 
+def streaming_film_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every film with its current weight, cast and number of credits, kept current as credit and weight
+    files arrive; yearly title counts and unusable lines lie beside the table."""
+    ck, out = _folders(spark, "streaming_film_catalog")
+    lines = film_catalog.both_tables(sj.stream_table(spark, data_dir, "credit_lines"), sj.stream_table(spark, data_dir, "weight_lines"))
+    for query in film_catalog.start(lines, out, ck):
+        sj.run_to_end(query)
+    return film_catalog.read_films(spark, out)
+
+
 def streaming_search_lines(spark: SparkSession, data_dir: str, regex: str = DEFAULT_SEARCH) -> DataFrame:
     """Lines matching ``regex`` (ASCII case ignored), appended exactly once as text files arrive."""
     ck, out = _folders(spark, "streaming_search_lines")
@@ -97,3 +109,9 @@ SELECT title, year, arg_max(weight, line_no) AS weight, max(line_no) AS line_no
               THEN TRY_CAST(f[3] AS DOUBLE) END AS weight
   FROM (SELECT line_no, string_split(rtrim(line, chr(9)), chr(9)) AS f FROM weight_lines) WHERE len(f) = 3)
 WHERE year IS NOT NULL AND weight IS NOT NULL GROUP BY title, year"""
+# The catalog loaded in one go, with the number of credits of each film.
+STREAMING_FILM_CATALOG_SQL = f"""
+SELECT c.*, coalesce(n.credits, 0) AS credits FROM ({BUILD_FILM_CATALOG_SQL}) c LEFT JOIN (
+  SELECT f[2] AS title, TRY_CAST(f[3] AS INTEGER) AS year, count(*) AS credits
+  FROM (SELECT string_split(rtrim(line, chr(9)), chr(9)) AS f FROM credit_lines) WHERE len(f) = 3 GROUP BY 1, 2) n
+ON n.title = c.title AND n.year = c.year"""
