@@ -8,6 +8,8 @@ loses nor repeats rows. ``run_to_end`` processes everything available and stops.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +20,7 @@ from spindle.operators import records as rec
 from spindle.operators import text as tx
 from spindle.operators import weights as wt
 from spindle.sources import delimited as dl
-from spindle.sources.fs import is_directory
+from spindle.sources.fs import complete_loads, is_directory
 from spindle.sources.lines import base_name
 from spindle.streaming import keyed_table as kt
 
@@ -151,17 +153,47 @@ def start_rejects(rejects: DataFrame, checkpoint: str, output: str, available_no
     return _append_files(rejects, checkpoint, output, available_now)
 
 
-def start_word_files(lines: DataFrame, checkpoint: str, output: str, available_now: bool = True) -> StreamingQuery:
-    """Append each new distinct ``(word, file)`` pair of single-space tokens to ``output``.
+PAIRS = "word string, file string, load string"
+
+
+def _write_pairs(pairs: DataFrame, output: str, name: str) -> None:
+    ordered = pairs.select("word", "file").distinct().repartitionByRange("word", "file").sortWithinPartitions("word", "file")
+    ordered.write.parquet(f"{output}/load={name}-{uuid.uuid4().hex}")
 
-    De-duplication state holds the pairs seen so far, keyed by pair and spread over the
-    state store partitions.
+
+def start_word_files(lines: DataFrame, checkpoint: str, output: str, available_now: bool = True, merge_every: int = 50) -> StreamingQuery:
+    """Keep the word-to-files index at ``output`` current, as segments that are never changed.
+
+    Each batch writes one segment: its distinct ``(word, file)`` pairs of single-space tokens in
+    order of the word. Every ``merge_every`` batches all segments so far are merged into a new
+    one, which readers take in their place. Pairs may recur in several segments, so Spark holds no state, and
+    a batch that is run again after a stop changes nothing.
     """
-    pairs = lines.select("file", F.explode(single_space_tokens(F.col("line"))).alias("word"))
-    pairs = pairs.dropDuplicates(["word", "file"]).select("word", "file")
-    return _append_files(pairs, checkpoint, output, available_now)
+
+    def add(batch: DataFrame, number: int) -> None:
+        _write_pairs(batch.select("file", F.explode(single_space_tokens(F.col("line"))).alias("word")), output, str(number))
+        if (number + 1) % merge_every == 0:
+            _write_pairs(read_pairs(batch.sparkSession, output), output, f"upto{number}")
+
+    return _start(lines.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(add), available_now)
+
+
+def current_segments(spark: SparkSession, output: str) -> list[str]:
+    """The segments that make up the index: the newest merged one and those of later batches."""
+    names = complete_loads(spark, output)
+    merged = {name: int(name.split("-")[0][4:]) for name in names if name.startswith("upto")}
+    newest = max(merged, key=merged.get, default=None)
+    later = [name for name in names if name not in merged and int(name.split("-")[0]) > merged.get(newest, -1)]
+    return later + [newest] * (newest is not None)
+
+
+def read_pairs(spark: SparkSession, output: str) -> DataFrame:
+    """The distinct pairs (word, file) of the index; a filter on the word reads a small part of each segment."""
+    segments = current_segments(spark, output)
+    rows = spark.read.schema(PAIRS).parquet(output).filter(F.col("load").isin(segments)) if segments else spark.createDataFrame([], PAIRS)
+    return rows.select("word", "file").distinct()
 
 
 def read_index(spark: SparkSession, output: str) -> DataFrame:
     """The inverted index ``(word, files)`` from the pairs written by :func:`start_word_files`."""
-    return tx.files_by_word(spark.read.parquet(output))
+    return tx.files_by_word(read_pairs(spark, output))

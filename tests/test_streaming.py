@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from spindle.operators import text as tx, weather as wx
 from spindle.sources import delimited as dl
 from spindle.streaming import jobs as sj
@@ -71,13 +73,16 @@ def test_search_appends_exactly_once(spark, tmp_dir):
     assert sorted(got) == [("a", "Map reduce"), ("a", "Map reduce")]
 
 
-def test_inverted_index_stream(spark, tmp_dir):
+@pytest.mark.parametrize("merge_every", [50, 2, 1])
+def test_inverted_index_stream(spark, tmp_dir, merge_every):
     src, ck, out = (os.path.join(tmp_dir, d) for d in ("in", "ck", "out"))
-    batches = [[("a.txt", "the cat"), ("a.txt", "")], [("b.txt", "the  dog"), ("b.txt", "   ")]]
+    batches = [[("a.txt", "the cat"), ("a.txt", "")], [("b.txt", "the  dog"), ("b.txt", "   ")], [("a.txt", "the end"), ("c.txt", None)]]
     for i, rows in enumerate(batches):
         _write_part(spark, spark.createDataFrame(rows, "file string, line string"), src, f"p{i}")
         lines = sj.stream_parquet_folder(spark, os.path.join(src, "*"), "file string, line string")
-        sj.run_to_end(sj.start_word_files(lines, ck, out))
+        sj.run_to_end(sj.start_word_files(lines, ck, out, merge_every=merge_every))
+    assert len(sj.current_segments(spark, out)) == {50: 3, 2: 2, 1: 1}[merge_every]
+    assert not os.path.exists(os.path.join(ck, "state"))
     all_rows = spark.createDataFrame([r for b in batches for r in b], "file string, line string")
     assert as_set(sj.read_index(spark, out)) == as_set(tx.inverted_index(all_rows))
 
