@@ -23,7 +23,7 @@ SLOTS = 128
 SCALE = 1 << 20
 # Rounds of raking, and the share of all sampled words that may still move in the last one.
 ROUNDS = 200
-STILL = 1e-7
+STILL = 1e-6
 
 
 def profile(words: np.ndarray) -> np.ndarray:
