@@ -54,7 +54,10 @@ def sequences(docs: DataFrame, ranks: str, size: int, end: int) -> DataFrame:
 
         for batch in batches:
             wide = b"".join([part for text in batch.column(0).to_pylist() for part in (encode(text or ""), stop)])
-            rest += np.frombuffer(wide, "<u4").astype("<u2").tobytes()
+            ids = np.frombuffer(wide, "<u4")
+            if ids.max(initial=0) > 0xFFFF:
+                raise ValueError(f"token id {ids.max()} doesn't fit the 16 bits of a stored id; use a smaller vocabulary")
+            rest += ids.astype("<u2").tobytes()
             whole = len(rest) - len(rest) % width
             yield rows([rest[i : i + width] for i in range(0, whole, width)])
             rest = rest[whole:]
@@ -70,7 +73,7 @@ def training_order(docs: DataFrame, ranks: str, size: int = 1024, per_shard: int
     ``ids`` are ``size`` little-endian unsigned 16-bit token ids. Each document is followed by the
     id ``end``, which also fills up the last sequence of a task. Null and empty texts give the end
     id alone; repeated rows are written as often as they occur, other columns are ignored,
-    and an empty table gives no sequence.
+    and an empty table gives no sequence. An id above 65,535 fails the job.
     """
     made = stage(sequences(docs, ranks, size, end), "sequences")
     # One row per task of the step before: small however large the table is.

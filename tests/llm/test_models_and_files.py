@@ -196,3 +196,9 @@ def test_shards_are_read_by_slot(spark, tmp_dir):
             f.seek(slot % 50 * 129)
             assert f.read(129) == ids + b"\n"
     assert shards.training_order(docs.limit(0), default_ranks()).count() == 0
+
+
+@needs_tokenizer
+def test_ids_that_do_not_fit_fail_the_job(spark):
+    with pytest.raises(Exception, match="doesn't fit the 16 bits"):
+        shards.training_order(corpus(spark, ["a text"]), default_ranks(), end=70_000)
