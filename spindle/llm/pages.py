@@ -10,17 +10,30 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
+from collections import Counter
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindle.llm.shared import stage
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
-NAMED = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+# Matched up to the last ">" of a page, every "<name" ends somewhere, so no part of a page is scanned twice. A quote
+# that isn't closed before a space, "/" or ">" is taken as a plain character.
+TAG = re.compile(
+    r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>"']++|"[^"]*+"(?=[\s/>])|'[^']*+'(?=[\s/>])|["'])*+)>|<!--(?:-?>|.*?--!?>|(?P<open>))|<[!?][^>]*>""", re.S
+)
+NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 NUMBER = re.compile(r"\d+")
-# Elements whose content isn't text of the page.
-RAW = frozenset("script style noscript template textarea title svg iframe object select button math".split())
+# Elements whose content is no markup: without an end tag they last to the end of the page.
+RAW = frozenset("script style textarea title iframe".split())
+# Other elements whose content isn't text of the page. They count as closed only if their end tag comes before another such element.
+UNREAD = frozenset("noscript template svg object select button annotation annotation-xml".split())
+NEXT = {name: re.compile(f"<(/?){name}(?![a-zA-Z0-9:-])[^>]*>", re.I) for name in [*UNREAD, "a"]}
+RAW_END = {name: re.compile(f"</{name}(?![a-zA-Z0-9:-])[^>]*>", re.I) for name in RAW}
+# Containers nested deeper than this count as part of the one at this depth.
+DEEPEST = 512
 # Elements that rarely hold the article's text; their names count like the words below.
 ASIDE = frozenset("nav header footer aside form dialog menu".split())
 CONTAINERS = frozenset("html body main article section div table tbody tr td th ul ol dl li dd blockquote figure details center".split()) | ASIDE
@@ -31,24 +44,45 @@ MARKS = frozenset(
     "sidebar menu nav navbar navigation breadcrumb breadcrumbs header masthead footer share sharing social related recommended "
     "comment comments reply replies disqus newsletter subscribe subscription signup login search pagination pager widget".split()
 )
+# Words that may stand beside those in an id. Other ids, such as "related-work", name what a section is about.
+BESIDE_MARKS = frozenset(
+    "site page main user reader post posts article articles story stories news item items link links button buttons top bottom left right "
+    "box bar area block list section wrap wrapper container inner content holder slot unit more global primary secondary google".split()
+)
 ALWAYS_KEPT = frozenset("html body main article".split())
 NO_MARKS: frozenset[str] = frozenset()
 
 
+def marking(name: str, named: dict[str, str], in_article: bool) -> frozenset[str]:
+    """The words that mark a container as a menu, notice or the like; an article's own header isn't one."""
+    if name in ALWAYS_KEPT:
+        return NO_MARKS
+    words = set(re.split(r"[^a-z]+", named.get("class", "") + " " + named.get("role", "")))
+    about = set(re.split(r"[^a-z]+", named.get("id", ""))) - {""}
+    if about <= MARKS | BESIDE_MARKS:
+        words |= about
+    found = words & MARKS | {name} & ASIDE
+    return frozenset(found - {"header"} if in_article else found)
+
+
 def blocks(page: str) -> list[tuple[str, str, float]]:
     """Text blocks outside menus, notices and the like: container path, text, weight.
 
     The weight is the text's length less twice that of its links, halved within marked containers
     that stay. These are the ones that hold an article or main element, and those marked by words
     whose containers hold most of the page's text: there such a word names the layout.
+
+    Broken pages are read in time proportional to their length. A link without an end tag lasts to the
+    next block, and an anchor without an address is no link.
     """
     found: list[tuple[str, str, int, int]] = []  # path, text, characters in links, container
-    stack: list[tuple[str, str, int]] = []  # tag, path, container
+    stack: list[tuple[str, str, int, bool]] = []  # tag, path, container, within an article
+    open_tags: Counter[str] = Counter()
     around: list[int] = []  # for each container the next one out, or -1
     marks: list[frozenset[str]] = []
     holds_article: set[int] = set()
     parts: list[str] = []
-    linked, in_link, at = 0, False, 0
+    linked, in_link, link_closes, at = 0, False, False, 0
 
     def end_block() -> None:
         nonlocal linked
@@ -58,43 +92,65 @@ def blocks(page: str) -> list[tuple[str, str, float]]:
         parts.clear()
         linked = 0
 
-    for tag in TAG.finditer(page):
-        if tag.start() < at:
-            continue
+    def open_container(name: str, attributes: str) -> None:
+        _, path, outer, in_article = stack[-1] if stack else ("", "", -1, False)
+        named = {k.lower(): v.strip("\"'").lower() for k, v in NAMED.findall(attributes)} if attributes else {}
+        if name in ("article", "main"):
+            inner = outer
+            while inner >= 0 and inner not in holds_article:
+                holds_article.add(inner)
+                inner = around[inner]
+        if len(stack) < DEEPEST:
+            label = ".".join([name, *sorted(NUMBER.sub("#", named.get("class", "")).replace("/", "|").split())])
+            around.append(outer)
+            marks.append(marking(name, named, in_article))
+            path, outer = f"{path}/{label}" if stack else label, len(marks) - 1
+        stack.append((name, path, outer, in_article or name in ("article", "main")))
+        open_tags[name] += 1
+
+    def close_container(name: str) -> None:
+        while open_tags[name]:
+            closed = stack.pop()[0]
+            open_tags[closed] -= 1
+            if closed == name:
+                return
+
+    position, last = 0, page.rfind(">") + 1
+    while tag := TAG.search(page, position, last):
         if tag.start() > at:
             text = html.unescape(page[at : tag.start()])
             parts.append(text)
             linked += len(text) * in_link
-        at = tag.end()
+        at = position = tag.end()
         name = (tag[2] or "").lower()
         if not name:
-            continue
-        if name in RAW and not tag[1]:
-            if not tag[3].endswith("/"):
-                close = re.compile(f"</{name}[^>]*>", re.I).search(page, at)
-                at = close.end() if close else len(page)
+            if tag["open"] is not None:
+                at = position = len(page)
+        elif name in RAW:
+            if not tag[1] and not tag[3].endswith("/"):
+                close = RAW_END[name].search(page, at)
+                at = position = close.end() if close else len(page)
+        elif name in UNREAD:
+            if not tag[1] and not tag[3].endswith("/"):
+                close = NEXT[name].search(page, at)
+                if close and close[1]:
+                    at = position = close.end()
         elif name == "a":
-            in_link = not tag[1]
+            in_link = not tag[1] and "href" in tag[3].lower()
+            if in_link:
+                close = NEXT["a"].search(page, at)
+                link_closes = bool(close and close[1])
         elif name == "br":
             parts.append(" ")
         elif name in BREAKS:
             end_block()
-            if name not in CONTAINERS:
-                continue
-            if tag[1]:
-                depth = next((i for i in reversed(range(len(stack))) if stack[i][0] == name), None)
-                if depth is not None:
-                    del stack[depth:]
-                continue
-            named = {k.lower(): v.strip("\"'").lower() for k, v in NAMED.findall(tag[3])} if tag[3] else {}
-            words = set(re.split(r"[^a-z]+", " ".join(named.values())))
-            if name in ("article", "main"):
-                holds_article.update(i for _, _, i in stack)
-            label = ".".join([name, *sorted(NUMBER.sub("#", named.get("class", "")).replace("/", "|").split())])
-            around.append(stack[-1][2] if stack else -1)
-            marks.append(NO_MARKS if name in ALWAYS_KEPT else words & MARKS | {name} & ASIDE)
-            stack.append((name, f"{stack[-1][1]}/{label}" if stack else label, len(marks) - 1))
-    parts.append(html.unescape(page[at:]))
+            in_link = in_link and link_closes
+            if name in CONTAINERS:
+                if tag[1]:
+                    close_container(name)
+                else:
+                    open_container(name, tag[3])
+    parts.append(html.unescape(page[at:].partition("<!--")[0]))
     end_block()
     return _weighed(found, around, marks, holds_article)
 
@@ -147,18 +203,26 @@ def widened(found: list[tuple[str, str, float]], path: str) -> str:
         for at, step in zip(outer, steps, strict=True):
             if step.split(".")[0] == name:
                 return at
-    whole = sum(weight for _, _, weight in found)
-    core = sum(weight for _, _, weight in within(found, path))
-    while 2 * core < whole and "/" in path:
-        path = path.rpartition("/")[0]
-        core = sum(weight for _, _, weight in within(found, path))
-    for at, step in zip(outer[: path.count("/") + 1], steps, strict=False):
+    # Weight and length of the text within each of these containers: first what only it holds, then all.
+    weights, lengths = [0.0] * (len(steps) + 1), [0] * (len(steps) + 1)
+    own_text = set()
+    for where, text, weight in found:
+        depth = bisect_left(outer, True, key=lambda at: where != at and not where.startswith(at + "/"))
+        weights[depth] += weight
+        lengths[depth] += len(text)
+        if weight:
+            own_text.add(where)
+    weights, lengths = (list(accumulate(reversed(x)))[::-1] for x in (weights, lengths))
+    core = len(steps)
+    while 2 * weights[core] < weights[0] and core > 1:
+        core -= 1
+    for i, (at, step) in enumerate(zip(outer[:core], steps, strict=False), 1):
         name = step.split(".")[0]
-        if name == "html" or name == "body" and not any(where == at and weight for where, _, weight in found):
+        if name == "html" or name == "body" and at not in own_text:
             continue
-        if 2 * core > sum(len(text) for _, text, _ in within(found, at)):
+        if 2 * weights[core] > lengths[i]:
             return at
-    return path
+    return outer[core - 1]
 
 
 def text_in(found: list[tuple[str, str, float]], path: str | None) -> str:

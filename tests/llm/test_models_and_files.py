@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -112,6 +113,43 @@ def test_marked_containers_around_an_article_are_read(spark):
     assert not any("Other" in t for t in texts_of(spark, bodies))
 
 
+def test_broken_or_unusual_tags_lose_no_text(spark):
+    text = "<p>" + "One two three four. " * 20 + "</p>"
+    menu = "<ul>" + "<li><a href='/x'>Menu entry</a></li>" * 9 + "</ul>"
+    cases = {
+        f"{menu}<div><a name='t'>{text}{text}</div>": 40,
+        f"{menu}<div><a href='#t'>Top{text}{text}<a href='#u'>up</a></div>": 40,
+        f"<article>{text}<button>Go{text}{text}</article>": 60,
+        f"<article>{text}<button>Go{text}<button>Share</button>{text}</article>": 60,
+        f"<article>{text}<section id='related-work'><h2>Related work</h2>{text}</section>{text}</article>": 60,
+        f"<article>{text}<section id='related-posts'>{text}</section>{text}</article>": 40,
+        f"<article>{text}<p title='a > b' class=\"x>Quote{text}</p></article>": 40,
+        f"<article>{text}</article><!-- {text} > {text}": 20,
+    }
+    assert [t.count("One") for t in texts_of(spark, list(cases))] == list(cases.values())
+    formula = "<article><header class='entry-header'><h1>Title</h1></header><p>If <math><mi>x</mi><mo>=</mo><mn>2</mn></math>, stop.</p></article><header>Site</header>"
+    assert texts_of(spark, [formula]) == ["Title\n\nIf x=2, stop."]
+
+
+@pytest.mark.parametrize("part", ['<a "', "<p class='x\">", "<div>", "<div>x", "<button>x", "<a href=x>y", "<!--", "<article>x", '<p id="'])
+def test_broken_pages_take_time_in_proportion_to_their_length(part):
+    def seconds(size: int) -> float:
+        start = time.process_time()
+        pages.text_in(pages.blocks(part * (size // len(part))), None)
+        return time.process_time() - start
+
+    # A quadratic scan takes minutes.
+    assert seconds(1 << 20) < 10
+
+
+def test_page_tables_may_be_empty_or_repeat_rows(spark):
+    schema = "page_id int, url string, html string"
+    assert pages.main_text(spark.createDataFrame([], schema)).count() == 0
+    row = (1, "http://h.example/", "<article><p>One</p></article>")
+    found = pages.main_text(spark.createDataFrame([row, row, (None, None, row[2])], schema)).collect()
+    assert [r.text for r in found] == ["One"] * 3
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((12, 24))
