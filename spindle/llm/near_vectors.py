@@ -1,29 +1,35 @@
 """Near-duplicate embeddings by binary codes of randomly rotated vectors.
 
 Each unit vector is turned by random rotations. The signs of its turned coordinates are its code;
-the inner product of the vector with its own code is stored beside it as a correction factor.
-Vectors that agree in all bits of at least one of several short keys are candidates. For
-them, the code of one and the coordinates of the other, divided by the correction factor, estimate
-their inner product without bias and with a known spread. Only pairs whose upper confidence
-bound reaches the threshold are computed again from the vectors themselves, in double precision.
+the inner product of the vector with its own code is stored beside it as a correction factor, and
+so are its coordinates in the first rotation, in a byte each.
+
+1. Vectors that agree in all bits of at least one of several short parts of their codes meet. For
+   them, the code of one and the coordinates of the other, divided by the correction factor,
+   estimate their inner product without bias and with a known spread.
+2. Only vectors with a pair whose upper confidence bound reaches the threshold are read again
+   and compared in double precision, where such pairs met.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindle.llm.shared import components, each_cell, in_cells, smallest_reachable, stage
+from spindle.llm.shared import components, in_cells, smallest_reachable, stage
 
 # Chance that a pair right at the threshold shares no key.
 MISSED = 1e-5
-# Width of the confidence bound: an estimate is this many spreads too low in fewer than one of 10,000 pairs.
-SPREADS = 4.0
+# Width of the confidence bound: an estimate is this many spreads too low in fewer than one of a million pairs.
+SPREADS = 5.0
 # Most rows of a key that one task compares with as many others.
 BLOCK = 2000
+# Rows that are compared at once: small cells together, large ones slice by slice.
+SLICE = 256
 
 
 def rotations(size: int, count: int, seed: int = 7) -> np.ndarray:
@@ -39,24 +45,67 @@ def key_plan(rows: int, least: float) -> tuple[int, int]:
     return bits, math.ceil(math.log(MISSED) / math.log1p(-agree))
 
 
-def keys_of(turned: np.ndarray, bits: int, count: int) -> np.ndarray:
-    """``count`` keys per row, from successive signs of its turned coordinates."""
-    signs = (turned[:, : bits * count] > 0).reshape(len(turned), count, bits)
+def sketch(unit: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, float]:
+    """A unit vector's code, its coordinates in the first rotation in steps, the size of a step, and the correction factor."""
+    turned = unit @ turn
+    first = turned[: len(unit)]
+    step = np.abs(first).max() / 127
+    return np.packbits(turned > 0), np.rint(first / step).astype(np.int8), step, np.abs(first).sum() / math.sqrt(len(unit))
+
+
+def keys_of(codes: np.ndarray, bits: int, count: int) -> np.ndarray:
+    """``count`` keys per row, from successive bits of its code."""
+    signs = np.unpackbits(codes, axis=1, count=bits * count).reshape(len(codes), count, bits)
     return signs @ (1 << np.arange(bits, dtype=np.int64))
 
 
-def links_in(units: np.ndarray, left: np.ndarray, right: np.ndarray, turn: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs from ``left`` x ``right`` whose exact inner product is at least ``least``."""
-    size = units.shape[1]
-    turned = units @ turn[:, :size]
-    code = np.sign(turned) / math.sqrt(size)
-    factor = np.maximum((code * turned).sum(1), 1e-12)
-    estimate = (code[left] / factor[left, None]) @ turned[right].T
-    spread = np.sqrt(np.maximum(1 - factor**2, 0)) / factor / math.sqrt(max(size - 1, 1))
-    i, j = np.nonzero(estimate + SPREADS * spread[left, None] >= least)
-    i, j = left[i], right[j]
-    sure = np.concatenate([np.einsum("ij,ij->i", units[i[k : k + 100_000]], units[j[k : k + 100_000]]) for k in range(0, len(i), 100_000)] or [np.empty(0)]) >= least
-    return i[sure], j[sure]
+def upper_bounds(codes: np.ndarray, factors: np.ndarray, coordinates: np.ndarray, steps: np.ndarray, least: float) -> np.ndarray:
+    """For each code (row) and vector (column) an upper bound of their inner product, if that is ``least`` or more.
+
+    The estimate's spread shrinks as the vectors near each other, so the one at ``least`` serves for all above.
+    """
+    size = coordinates.shape[1]
+    signs = np.unpackbits(codes, axis=1, count=size).astype(np.float32) * 2 - 1
+    estimate = (signs / (math.sqrt(size) * factors[:, None])).astype(np.float32) @ (coordinates * steps[:, None]).astype(np.float32).T
+    beside = np.sqrt(np.maximum(1 - factors**2, 0) / max(size - 1, 1) * (1 - max(least, 0) ** 2))
+    return estimate + (SPREADS * (beside + steps.max() / math.sqrt(12)) / factors + 1e-5)[:, None].astype(np.float32)
+
+
+def _whole_cells(batches: Iterable) -> Iterator:
+    """Rows in order of ``cell`` as Arrow tables of about SLICE rows, or more where a cell has more."""
+    import pyarrow as pa
+
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+        cells, start = rows.column("cell").to_numpy(), 0
+        for cut in (np.flatnonzero(cells[1:] != cells[:-1]) + 1).tolist():
+            if cut - start >= SLICE:
+                yield rows.slice(start, cut - start)
+                start = cut
+        held = rows.slice(start)
+    if held is not None:
+        yield held
+
+
+def _by_size(rows) -> Iterator:
+    """``rows`` by the number of components of their vectors, as each cell holds only vectors of one."""
+    import pyarrow.compute as pc
+
+    for size in pc.unique(rows.column("size")).to_pylist():
+        yield size, rows.filter(pc.equal(rows.column("size"), size)).combine_chunks()
+
+
+def _matrix(column, kind: type) -> np.ndarray:
+    """A binary column whose values have equal lengths."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
+
+
+def _comparable(rows, some: slice) -> np.ndarray:
+    """Which of the rows in ``some`` (rows) and of all rows (columns) are to be compared in their cell, each pair once."""
+    cells, part, at = rows.column("cell").to_numpy(), rows.column("part").to_numpy(), np.arange(len(rows))
+    within = (rows.column("x").to_numpy() == rows.column("y").to_numpy())[some, None]
+    return (cells[some, None] == cells) & (at[some, None] < at) & (within | (part[some, None] != part))
 
 
 def _unit(vectors: list) -> np.ndarray:
@@ -96,47 +145,67 @@ def near_vectors(table: DataFrame, least: float = 0.98, block: int = BLOCK) -> D
     distinct = stage(usable.join(firsts, (F.col("id") == F.col("first")), "left_semi").join(firsts.select("first", "copies"), F.col("id") == F.col("first")).drop("first", "same"), "distinct-vectors")
     bits, count = key_plan(distinct.count(), least)
 
-    def turns(size: int) -> np.ndarray:
-        return rotations(size, math.ceil(bits * count / size))
-
-    def keys(values):
-        out, made = [], {}
+    def sketches(values):
+        codes, coordinates, steps, factors, keys, made = [], [], [], [], [], {}
         for v in values.to_pylist():
-            turn = made.get(len(v))
-            if turn is None:
-                turn = made[len(v)] = turns(len(v))
-            out.append(keys_of(_unit([v]) @ turn, bits, count)[0].tolist())
-        return pa.array(out, pa.list_(pa.int64()))
-
-    keyed = distinct.select("id", "copies", "v", "label", F.size("v").alias("size"), F.posexplode(F.arrow_udf(keys, "array<bigint>")("v")).alias("turn", "key"))
-    by = ["label", "size", "turn", "key"]
-    placed = in_cells(keyed, by, block).select("cell", "turn", "part", "x", "y", "id", "copies", "v")
+            if len(v) not in made:
+                made[len(v)] = rotations(len(v), math.ceil(bits * count / len(v)))
+            code, coordinate, step, factor = sketch(_unit([v])[0], made[len(v)])
+            codes.append(code.tobytes())
+            coordinates.append(coordinate.tobytes())
+            steps.append(step)
+            factors.append(factor)
+            keys.append(keys_of(code[None], bits, count)[0].tolist())
+        columns = [pa.array(codes, pa.binary()), pa.array(coordinates, pa.binary()), pa.array(steps, pa.float64()), pa.array(factors, pa.float64()), pa.array(keys, pa.list_(pa.int64()))]
+        return pa.StructArray.from_arrays(columns, ["code", "coordinates", "step", "factor", "keys"])
+
+    def meet_first(codes: np.ndarray, turns: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """Which pairs share no earlier key: a pair that shares several counts under the first of them."""
+        keys = keys_of(codes, bits, count)
+        parts = [(keys[i[k : k + 100_000]] == keys[j[k : k + 100_000]]).argmax(1) for k in range(0, len(i), 100_000)]
+        return np.concatenate(parts or [np.empty(0, int)]) == turns[i]
+
+    def undecided(batches):
+        for _, rows in (sized for table in _whole_cells(batches) for sized in _by_size(table)):
+            codes, coordinates = _matrix(rows.column("code"), np.uint8), _matrix(rows.column("coordinates"), np.int8)
+            steps, factors, turns = (rows.column(name).to_numpy() for name in ("step", "factor", "turn"))
+            near = np.zeros(len(rows), bool)
+            for start in range(0, len(rows), SLICE):
+                some = slice(start, start + SLICE)
+                i, j = np.nonzero(_comparable(rows, some) & (upper_bounds(codes[some], factors[some], coordinates, steps, least) >= least))
+                i += start
+                new = meet_first(codes, turns, i, j) if len(i) else np.empty(0, bool)
+                near[i[new]] = near[j[new]] = True
+            yield from rows.filter(pa.array(near)).select(["id", "cell", "turn", "part", "x", "y"]).to_batches()
 
     def compare(batches):
-        made: dict[int, np.ndarray] = {}
-
-        def one(rows) -> pa.RecordBatch:
-            ids = rows.column("id").to_numpy()
-            units = _unit(rows.column("v").to_pylist())
-            turn = made.setdefault(units.shape[1], turns(units.shape[1]) if units.shape[1] not in made else None)
-            part, x, y = rows.column("part").to_numpy(), rows.column("x")[0].as_py(), rows.column("y")[0].as_py()
-            i, j = links_in(units, np.flatnonzero(part == x), np.flatnonzero(part == y), turn, least)
-            if x == y:
-                i, j = i[i < j], j[i < j]
-            # A pair that shares several keys counts under the first of them.
-            shared = keys_of(units @ turn, bits, count)
-            first = np.concatenate([(shared[i[k : k + 100_000]] == shared[j[k : k + 100_000]]).argmax(1) for k in range(0, len(i), 100_000)] or [np.empty(0, int)])
-            new = first == rows.column("turn")[0].as_py()
-            i, j = i[new], j[new]
-            copies, links = rows.column("copies").to_numpy(), np.zeros(len(ids), np.int64)
-            np.add.at(links, i, copies[j])
-            np.add.at(links, j, copies[i])
+        for _, rows in (sized for table in _whole_cells(batches) for sized in _by_size(table)):
+            ids, copies, turns = (rows.column(name).to_numpy() for name in ("id", "copies", "turn"))
+            units, codes = _unit(rows.column("v").to_pylist()), _matrix(rows.column("code"), np.uint8)
+            links, ends = np.zeros(len(ids), np.int64), [np.empty((2, 0), int)]
+            for start in range(0, len(rows), SLICE):
+                some = slice(start, start + SLICE)
+                i, j = np.nonzero(_comparable(rows, some) & (units[some] @ units.T >= least))
+                i += start
+                new = meet_first(codes, turns, i, j) if len(i) else np.empty(0, bool)
+                i, j = i[new], j[new]
+                np.add.at(links, i, copies[j])
+                np.add.at(links, j, copies[i])
+                # As many links as rows say who reaches whom.
+                reached = smallest_reachable(np.arange(len(ids)), i, j)
+                joined = np.flatnonzero(reached != np.arange(len(ids)))
+                ends.append(np.stack([joined, reached[joined]]))
             some = links > 0
-            return pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(links[some]), pa.array(smallest_reachable(ids, i, j)[some])], ["id", "links", "least"])
-
-        yield from map(one, each_cell(batches))
-
-    found = stage(placed.mapInArrow(compare, "id bigint, links bigint, least bigint"), "vector-links")
+            reached = smallest_reachable(ids, *np.hstack(ends))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(links[some]), pa.array(reached[some])], ["id", "links", "least"])
+
+    kind = "struct<code:binary,coordinates:binary,step:double,factor:double,keys:array<bigint>>"
+    sketched = stage(distinct.select("id", "label", F.size("v").alias("size"), F.arrow_udf(sketches, kind)("v").alias("s")).select("id", "label", "size", "s.*"), "vector-codes")
+    keyed = sketched.select("id", "label", "size", "code", "coordinates", "step", "factor", F.posexplode("keys").alias("turn", "key"))
+    placed = in_cells(keyed, ["label", "size", "turn", "key"], block).drop("label", "key")
+    left_open = placed.mapInArrow(undecided, "id bigint, cell bigint, turn int, part int, x int, y int")
+    again = left_open.join(distinct.select("id", "copies", "v"), "id").join(sketched.select("id", "size", "code"), "id")
+    found = stage(again.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "id bigint, links bigint, least bigint"), "vector-links")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("id").alias("a"), F.col("least").alias("b")))
     per_first = firsts.join(counts, F.col("first") == F.col("id"), "left").join(groups, F.col("first") == F.col("node"), "left")
