@@ -15,6 +15,8 @@ from spindle.session import written
 
 FILM = ["title", "year"]
 PLACEHOLDERS = ("Crowd, Uncredited",)
+# Most actors of a film that one task pairs with as many others.
+BLOCK = 1000
 
 
 def cast_members(credits: DataFrame, excluded: Sequence[str] = PLACEHOLDERS) -> DataFrame:
@@ -22,16 +24,31 @@ def cast_members(credits: DataFrame, excluded: Sequence[str] = PLACEHOLDERS) ->
     return credits.filter(~F.col("actor").isin("", *excluded)).select("actor", *FILM).distinct()
 
 
-def frequent_costars(credits: DataFrame, min_films: int = 2, excluded: Sequence[str] = PLACEHOLDERS) -> DataFrame:
+def _in_blocks(cast: DataFrame, block: int) -> DataFrame:
+    """``cast`` with a ``part`` and an ``other`` part of its film, one row for each other part.
+
+    A cast has one part for every ``block`` actors, so all but the largest casts have one part and one row per actor.
+    """
+    large = cast.groupBy(*FILM).agg(F.count("*").alias("n")).filter(F.col("n") > block)
+    parts = large.select(*FILM, F.ceil(F.col("n") / block).cast("int").alias("parts"))
+    placed = cast.join(parts, FILM, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    placed = placed.withColumn("part", F.pmod(F.xxhash64("actor"), "parts").cast("int"))
+    return placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+
+
+def frequent_costars(credits: DataFrame, min_films: int = 2, excluded: Sequence[str] = PLACEHOLDERS, block: int = BLOCK) -> DataFrame:
     """``(actor, costar, films)``: pairs who share at least ``min_films`` films, smaller name first.
 
     Actors with fewer films than that can't be in such a pair and are dropped before casts are
-    paired; most names of a large dump have one film only.
+    paired; most names of a large dump have one film only. A cast of more than ``block`` actors is
+    paired part by part in separate tasks.
     """
     cast = written(cast_members(credits, excluded), "cast")
     busy = cast.groupBy("actor").agg(F.count("*").alias("n")).filter(F.col("n") >= min_films)
-    rows = cast.join(busy, "actor", "left_semi")
-    pairs = rows.join(rows.withColumnRenamed("actor", "costar"), FILM).filter("actor < costar")
+    rows = written(_in_blocks(cast.join(busy, "actor", "left_semi"), block), "cast-blocks")
+    first = rows.select("actor", *FILM, F.col("part").alias("x"), F.col("other").alias("y"))
+    second = rows.select(F.col("actor").alias("costar"), *FILM, F.col("other").alias("x"), F.col("part").alias("y"))
+    pairs = first.join(second, [*FILM, "x", "y"]).filter("actor < costar")
     return pairs.groupBy("actor", "costar").agg(F.count("*").alias("films")).filter(F.col("films") >= min_films)
 
 

@@ -89,19 +89,15 @@ def credits_without_weight(credits: DataFrame, weights: DataFrame) -> DataFrame:
     return per_film.join(weights.filter(F.col("weight").isNotNull()).select(*FILM).distinct(), FILM, "left_anti")
 
 
-def weighted_credits_per_actor(
-    credits: DataFrame,
-    current_weights: DataFrame,
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-) -> DataFrame:
+def weighted_credits_per_actor(credits: DataFrame, current_weights: DataFrame) -> DataFrame:
     """``(actor, films, total_weight)`` over films with a current weight that is neither null nor
-    NaN; each film counts once per actor however many credit lines it has."""
+    NaN; each film counts once per actor however many credit lines it has.
+
+    The join comes first, so that only credits of weighted films are shuffled to drop repeated ones.
+    """
     w = current_weights.filter(F.col("weight").isNotNull() & ~F.isnan("weight")).select(*FILM, "weight")
-    pairs = credits.select("actor", *FILM).distinct()
-    joined = pairs.join(broadcast_if_small(w, broadcast_limit), FILM, "inner")
-    return joined.groupBy("actor").agg(
-        F.count(F.lit(1)).alias("films"), F.sum("weight").alias("total_weight")
-    )
+    pairs = credits.select("actor", *FILM).join(w, FILM).distinct()
+    return pairs.groupBy("actor").agg(F.count(F.lit(1)).alias("films"), F.sum("weight").alias("total_weight"))
 
 
 def film_catalog(credits: DataFrame, current_weights: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 
@@ -57,3 +58,13 @@ def test_weight_history_keeps_returning_weights_and_joins_equal_ones(spark):
     assert {tuple(map(str, r)) for r in got.collect()} == {
         ("x", "1", "7.5", "2", "5"), ("x", "1", "1.0", "5", "9"), ("x", "1", "7.5", "9", "None"), ("y", "1", "nan", "1", "None"),
     }
+
+
+@pytest.mark.parametrize("block", [3, 1000])
+def test_costars_of_large_casts_equal_brute_force(spark, block):
+    pick = random.Random(block)
+    films = {(f"film {i}", 2000 + i % 2): {f"a{pick.randrange(60)}" for _ in range(size)} for i, size in enumerate([50, 40, 9, 3, 2, 1])}
+    rows = [(actor, *film) for film, cast in films.items() for actor in cast] * 2
+    shared = Counter(pair for cast in films.values() for pair in itertools.combinations(sorted(cast), 2))
+    got = casts.frequent_costars(spark.createDataFrame(rows, CREDITS), block=block)
+    assert sorted(map(tuple, got.collect())) == sorted((*pair, n) for pair, n in shared.items() if n >= 2)
