@@ -35,6 +35,15 @@ def test_near_titles_misses_no_pair(spark, most):
     assert got.count() == len(want)
 
 
+def test_titles_of_common_words_are_seldom_compared(spark):
+    pick = random.Random(5)
+    names = ["Return of the " + "".join(pick.choices("abcdefghij", k=12)) + " to the Golden Season" for _ in range(600)]
+    left, right = (spark.createDataFrame([(t,) for t in side], "title string") for side in (names[:300], names[300:]))
+    # There are 90,000 pairs, and all of them agree in the last third of the title.
+    assert titles.title_candidates(left, right).count() < 9000
+    assert titles.near_titles(left, right).count() == 0
+
+
 def test_separation_follows_long_chains_and_leaves_islands_null(spark):
     chain = [(f"a{i + k}", f"film {i}", 2000) for i in range(9) for k in (0, 1)]
     rows = [*chain, *chain, ("alone", "other", 2000), ("Crowd, Uncredited", "other", 2000), ("Crowd, Uncredited", "film 0", 2000), ("", "film 0", 2000)]
