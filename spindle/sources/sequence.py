@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import pickle
 import struct
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ _PICKLED = {
     "text": lambda v: _sized(b"X", v.encode()),
     "bytes": lambda v: _sized(b"B", v),
 }
-# Rows that are pickled as one list of pairs.
+# Most rows that are pickled as one list of pairs.
 BATCH = 1000
 
 
@@ -74,6 +75,22 @@ def header_types(spark: SparkSession, path: str) -> tuple[str, str]:
         reader.close()
 
 
+def _unpickled(batches: Iterable, schema: T.StructType) -> Iterator:
+    """The rows of each pickled list of pairs as a batch of their own.
+
+    A given batch can hold the lists of a whole file, whose pairs take many times its size as Python objects.
+    """
+    import pyarrow as pa
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    arrow = to_arrow_schema(schema)
+    for batch in batches:
+        for value in batch.column(0):
+            pairs = pickle.loads(value.as_py())
+            columns = zip(*pairs, strict=True) if pairs else ([], [])
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow, strict=True)], schema=arrow)
+
+
 def read_sequence(spark: SparkSession, path: str, limit: int | None = None) -> DataFrame:
     """Scan SequenceFiles into ``(key, value)`` typed from the Writable classes in the header.
 
@@ -88,21 +105,11 @@ def read_sequence(spark: SparkSession, path: str, limit: int | None = None) -> D
     except KeyError as err:
         raise ValueError(f"unsupported Writable class {err.args[0]}") from None
     jvm, sc = spark.sparkContext._jvm, spark.sparkContext._jsc
-    pickles = jvm.org.apache.spark.api.python.PythonRDD.sequenceFile(sc, path, key_cls, value_cls, None, None, 0, 0)
+    pickles = jvm.org.apache.spark.api.python.PythonRDD.sequenceFile(sc, path, key_cls, value_cls, None, None, 0, BATCH)
     binary = jvm.org.apache.spark.sql.Encoders.BINARY()
     batches = DataFrame(spark._jsparkSession.createDataset(pickles.rdd(), binary).toDF(), spark)
 
-    def unpickle(given):
-        import pyarrow as pa
-        from pyspark.sql.pandas.types import to_arrow_schema
-
-        arrow = to_arrow_schema(schema)
-        for batch in given:
-            pairs = [pair for value in batch.column(0) for pair in pickle.loads(value.as_py())]
-            columns = zip(*pairs, strict=True) if pairs else ([], [])
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow, strict=True)], schema=arrow)
-
-    df = batches.mapInArrow(unpickle, schema)
+    df = batches.mapInArrow(lambda given: _unpickled(given, schema), schema)
     return df.limit(limit) if limit is not None else df
 
 

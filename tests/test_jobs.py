@@ -8,6 +8,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spindle.plans import films, jobs
 from spindle.sources import avro, sequence, tables
@@ -244,6 +245,18 @@ def test_sort_jobs_keep_types_and_values(spark, tmp_dir, kind, name, values):
         assert sorted(tuple(r) for r in sequence.read_sequence(spark, dst).collect()) == sorted(rows)
 
 
+def test_sequence_rows_are_unpickled_list_by_list():
+    import pickle
+
+    import pyarrow as pa
+
+    lists = [[(1, "a"), (2, "b")], [], [(3, "c")]]
+    given = pa.RecordBatch.from_arrays([pa.array([pickle.dumps(pairs) for pairs in lists])], ["value"])
+    schema = T.StructType([T.StructField("key", T.IntegerType()), T.StructField("value", T.StringType())])
+    got = [list(zip(*batch.to_pydict().values(), strict=True)) for batch in sequence._unpickled([given], schema)]
+    assert got == lists
+
+
 def test_sequence_refuses_types_it_would_corrupt(spark, tmp_dir):
     df = spark.createDataFrame([(1, 2)], "k int, v bigint")
     for kinds in (("bytes", "long"), ("int", "int"), ("int", "text")):
