@@ -17,6 +17,8 @@ FILM = ["title", "year"]
 PLACEHOLDERS = ("Crowd, Uncredited",)
 # Most actors of a film that one task pairs with as many others.
 BLOCK = 1000
+# Pairs that one task counts, few enough to do so in memory.
+PAIRS = 2_000_000
 
 
 def cast_members(credits: DataFrame, excluded: Sequence[str] = PLACEHOLDERS) -> DataFrame:
@@ -24,32 +26,36 @@ def cast_members(credits: DataFrame, excluded: Sequence[str] = PLACEHOLDERS) ->
     return credits.filter(~F.col("actor").isin("", *excluded)).select("actor", *FILM).distinct()
 
 
-def _in_blocks(cast: DataFrame, block: int) -> DataFrame:
-    """``cast`` with a ``part`` and an ``other`` part of its film, one row for each other part.
-
-    A cast has one part for every ``block`` actors, so all but the largest casts have one part and one row per actor.
-    """
-    large = cast.groupBy(*FILM).agg(F.count("*").alias("n")).filter(F.col("n") > block)
-    parts = large.select(*FILM, F.ceil(F.col("n") / block).cast("int").alias("parts"))
-    placed = cast.join(parts, FILM, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    placed = placed.withColumn("part", F.pmod(F.xxhash64("actor"), "parts").cast("int"))
-    return placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+def _casts_in_blocks(casts: DataFrame, block: int) -> DataFrame:
+    """Each ``cast`` cut into blocks, one row for every two of them (``cast``, ``later``) and for each with itself (``same``)."""
+    firsts = F.expr(f"sequence(1, size(cast), {block})")
+    pairs = casts.withColumn("x", F.explode(firsts)).withColumn("y", F.explode(firsts)).filter("x <= y")
+    return pairs.select(F.slice("cast", F.col("x"), block).alias("cast"), F.slice("cast", F.col("y"), block).alias("later"), F.expr("x = y").alias("same"))
 
 
 def frequent_costars(credits: DataFrame, min_films: int = 2, excluded: Sequence[str] = PLACEHOLDERS, block: int = BLOCK) -> DataFrame:
     """``(actor, costar, films)``: pairs who share at least ``min_films`` films, smaller name first.
 
     Actors with fewer films than that can't be in such a pair and are dropped before casts are
-    paired; most names of a large dump have one film only. A cast of more than ``block`` actors is
-    paired part by part in separate tasks.
+    paired; most names of a large dump have one film only. The others are numbered, and each cast sends
+    every actor the numbers of those with more films as one list, which takes far less room than
+    rows of names. As the rarer actor of a pair counts it, no task gets all pairs of a very busy one.
+    A cast of more than ``block`` actors is paired part by part in separate tasks.
     """
-    cast = written(cast_members(credits, excluded), "cast")
-    busy = cast.groupBy("actor").agg(F.count("*").alias("n")).filter(F.col("n") >= min_films)
-    rows = written(_in_blocks(cast.join(busy, "actor", "left_semi"), block), "cast-blocks")
-    first = rows.select("actor", *FILM, F.col("part").alias("x"), F.col("other").alias("y"))
-    second = rows.select(F.col("actor").alias("costar"), *FILM, F.col("other").alias("x"), F.col("part").alias("y"))
-    pairs = first.join(second, [*FILM, "x", "y"]).filter("actor < costar")
-    return pairs.groupBy("actor", "costar").agg(F.count("*").alias("films")).filter(F.col("films") >= min_films)
+    cast = written(cast_members(credits, excluded).dropna(subset=FILM), "cast")
+    counts = cast.groupBy("actor").agg(F.count("*").alias("n")).filter(F.col("n") >= min_films)
+    busy = written(counts.withColumn("id", F.monotonically_increasing_id()), "busy-actors")
+    members = cast.join(busy, "actor").groupBy(*FILM).agg(F.sort_array(F.collect_list(F.struct("n", "id"))).alias("members"))
+    casts = written(members.filter("size(members) > 1").select(F.col("members.id").alias("cast")), "casts")
+    total = casts.agg(F.sum(F.expr("size(cast) * (size(cast) - 1L) div 2"))).first()[0] or 0
+    blocks = _casts_in_blocks(casts, block).repartition("cast", "later")
+    each = blocks.select(F.posexplode("cast").alias("at", "a"), "later", "same")
+    lists = each.select("a", F.slice("later", F.expr("if(same, at + 2, 1)"), block).alias("others")).filter("size(others) > 0")
+    tasks = max(total // PAIRS + 1, credits.sparkSession.sparkContext.defaultParallelism)
+    pairs = lists.repartition(tasks, "a").select("a", F.explode("others").alias("b"))
+    shared = pairs.groupBy("a", "b").agg(F.count("*").alias("films")).filter(F.col("films") >= min_films)
+    named = shared.join(busy.select(F.col("id").alias("a"), F.col("actor").alias("x")), "a").join(busy.select(F.col("id").alias("b"), F.col("actor").alias("y")), "b")
+    return named.select(F.least("x", "y").alias("actor"), F.greatest("x", "y").alias("costar"), "films")
 
 
 def degrees_of_separation(credits: DataFrame, start: str | None = None, excluded: Sequence[str] = PLACEHOLDERS) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -77,3 +78,10 @@ def test_costars_of_large_casts_equal_brute_force(spark, block):
     shared = Counter(pair for cast in films.values() for pair in itertools.combinations(sorted(cast), 2))
     got = casts.frequent_costars(spark.createDataFrame(rows, CREDITS), block=block)
     assert sorted(map(tuple, got.collect())) == sorted((*pair, n) for pair, n in shared.items() if n >= 2)
+
+
+def test_costars_are_counted_without_moving_single_pairs(spark):
+    rows = [(actor, title, 1) for actor in "abc" for title in "xy"]
+    plan = casts.frequent_costars(spark.createDataFrame(rows, CREDITS))._jdf.queryExecution().toString()
+    assert "hashpartitioning(a#" in plan
+    assert not re.search(r"hashpartitioning\((a|actor)#\d+L?, (b|costar)#", plan)
