@@ -15,11 +15,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindle.llm.shared import stage
-from spindle.llm.tokenizer import encoder
+from spindle.llm.shared import brief_shuffles, stage
+from spindle.llm.tokenizer import encoded
 from spindle.llm.words import mix
 
 ROUNDS = 4
+# Shards are written in so many parts, so that only this fraction of all sequences is being shuffled at a time.
+PARTS = 4
 
 
 def permuted(index: np.ndarray, count: int, key: int) -> np.ndarray:
@@ -44,7 +46,7 @@ def sequences(docs: DataFrame, ranks: str, size: int, end: int) -> DataFrame:
     def cut(batches):
         import pyarrow as pa
 
-        encode, stop, width = encoder(ranks), end.to_bytes(4, "little"), 2 * size
+        width = 2 * size
         task, number, rest = TaskContext.get().partitionId(), 0, b""
 
         def rows(records: list[bytes]) -> pa.RecordBatch:
@@ -53,8 +55,8 @@ def sequences(docs: DataFrame, ranks: str, size: int, end: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array([task] * len(records), pa.int32()), pa.array(range(number - len(records), number), pa.int64()), pa.array(records, pa.binary())], ["task", "number", "ids"])
 
         for batch in batches:
-            wide = b"".join([part for text in batch.column(0).to_pylist() for part in (encode(text or ""), stop)])
-            ids = np.frombuffer(wide, "<u4")
+            ids, bounds = encoded(batch.column(0), ranks)
+            ids = np.insert(ids, bounds[1:], end)
             if ids.max(initial=0) > 0xFFFF:
                 raise ValueError(f"token id {ids.max()} doesn't fit the 16 bits of a stored id; use a smaller vocabulary")
             rest += ids.astype("<u2").tobytes()
@@ -97,5 +99,8 @@ def write_shards(ordered: DataFrame, path: str) -> None:
     A record is the ids of one sequence and a line feed, so its stride is 2 * size + 1 bytes. The
     files are written through Spark, to any storage it reaches; a lost task is simply run again.
     """
-    by_shard = ordered.repartition("shard").sortWithinPartitions("shard", "slot")
-    by_shard.select("shard", F.col("ids").cast("string").alias("value")).write.partitionBy("shard").option("lineSep", "\n").text(path)
+    for part in range(PARTS):
+        by_shard = ordered.filter(F.col("shard") % PARTS == part).repartition("shard").sortWithinPartitions("shard", "slot")
+        rows = by_shard.select("shard", F.col("ids").cast("string").alias("value"))
+        with brief_shuffles(ordered.sparkSession):
+            rows.write.mode("append" if part else "error").partitionBy("shard").option("lineSep", "\n").text(path)

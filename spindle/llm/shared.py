@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from spindle.session import work_dir
 
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def small_batches(spark: SparkSession, size: int = 4 << 20) -> None:
@@ -24,6 +26,20 @@ def small_batches(spark: SparkSession, size: int = 4 << 20) -> None:
         spark.conf.set(BATCH_BYTES, str(size))
 
 
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files of queries that run inside are removed as soon as their query ends.
+
+    Otherwise they stay until the driver happens to collect its garbage, and those of successive steps add up.
+    """
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to a fresh folder below the checkpoint folder, and read from there.
 

@@ -9,9 +9,10 @@ import time
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from spindle.llm import gru, near_vectors, packing, pages, shards, toxicity
+from spindle.llm import gru, near_vectors, packing, pages, shards, tokenizer, toxicity
 from spindle.llm.tokenizer import default_ranks, encoder
 from tests.llm.rows import ODD, corpus, prose
 
@@ -188,6 +189,20 @@ def test_ids_equal_those_of_the_whole_text():
         assert np.frombuffer(packed(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+@needs_tokenizer
+def test_each_distinct_piece_of_a_batch_is_encoded_once(monkeypatch):
+    encode, read = tokenizer._encode(default_ranks()), []
+    monkeypatch.setattr(tokenizer, "_encode", lambda ranks: lambda text: read.append(len(text)) or encode(text))
+    rng = random.Random(8)
+    texts = [*ODD, "a<|endoftext|> b", *("".join(rng.choices(["a", "b's", " ", " ", "\n", "\x85", "7"], k=12)) for _ in range(500))]
+    ids, starts = tokenizer.encoded(pa.array(texts, pa.string()), default_ranks())
+    for text, a, b in zip(texts, starts, starts[1:], strict=False):
+        assert ids[a:b].tolist() == encode(text or "").tolist()
+    read.clear()
+    assert len(tokenizer.encoded(pa.array(["some words again and again " * 50] * 200), default_ranks())[0])
+    assert sum(read) < 10_000
+
+
 @needs_tokenizer
 def test_packing_loses_nothing_and_pads_little(spark):
     rng = random.Random(8)
@@ -236,6 +251,30 @@ def test_shards_are_read_by_slot(spark, tmp_dir):
     assert shards.training_order(docs.limit(0), default_ranks()).count() == 0
 
 
+def shuffled_bytes(spark) -> int:
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return sum(file.length() for file in (files.apply(i) for i in range(files.size())) if file.getName().startswith("shuffle_"))
+
+
+def all_freed(spark, before: int) -> bool:
+    for _ in range(50):
+        if shuffled_bytes(spark) <= before:
+            return True
+        time.sleep(0.2)
+    return False
+
+
+def test_shards_are_shuffled_in_parts(spark, tmp_dir, monkeypatch):
+    rows = spark.range(4000).selectExpr("id AS slot", "id div 100 AS shard", "cast(repeat('x', 200) AS binary) AS ids")
+    parts, repartition = [], type(rows).repartition
+    monkeypatch.setattr(type(rows), "repartition", lambda self, *by: parts.append(self.count()) or repartition(self, *by))
+    before = shuffled_bytes(spark)
+    shards.write_shards(rows, f"{tmp_dir}/out")
+    assert sum(parts) == 4000 and max(parts) <= 1000
+    assert all_freed(spark, before)
+    assert len(glob.glob(f"{tmp_dir}/out/shard=*/part-*")) == 40
+
+
 @needs_tokenizer
 def test_ids_that_do_not_fit_fail_the_job(spark):
     with pytest.raises(Exception, match="doesn't fit the 16 bits"):
