@@ -47,7 +47,8 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """
     small_batches(df.sparkSession)
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with brief_shuffles(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 
 from spindle.llm import gru, near_vectors, packing, pages, shards, tokenizer, toxicity
+from spindle.llm.shared import stage
 from spindle.llm.tokenizer import default_ranks, encoder
 from tests.llm.rows import ODD, corpus, prose
 
@@ -264,6 +265,12 @@ def all_freed(spark, before: int) -> bool:
     return False
 
 
+def test_written_steps_leave_no_shuffle_files(spark):
+    before = shuffled_bytes(spark)
+    stage(spark.range(200_000).repartition(4, "id"), "numbers")
+    assert all_freed(spark, before)
+
+
 def test_shards_are_shuffled_in_parts(spark, tmp_dir, monkeypatch):
     rows = spark.range(4000).selectExpr("id AS slot", "id div 100 AS shard", "cast(repeat('x', 200) AS binary) AS ids")
     parts, repartition = [], type(rows).repartition
