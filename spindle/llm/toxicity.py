@@ -8,6 +8,8 @@ both directions; a text is as toxic as its worst window.
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -142,7 +144,8 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> Model |
     """Fit a model on at most ``per_class`` toxic and as many other labelled texts.
 
     ``labels`` holds doc_id and toxic (0 or 1; other values are left out). The texts are picked
-    by a hash of their id. Without an example of each class there is no model.
+    by a hash of their id. Without an example of each class there is no model. One task reads the
+    picked texts and fits the model; only the model reaches the driver.
     """
     usable = labels.select(F.col("doc_id").cast("long").alias("id"), F.col("toxic").cast("int").alias("y")).filter("id IS NOT NULL AND y IN (0, 1)")
     share = usable.agg(F.avg("y")).first()[0]
@@ -150,9 +153,18 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> Model |
         return None
     picked = [usable.filter(F.col("y") == y).orderBy(F.xxhash64("id"), "id").limit(per_class) for y in (0, 1)]
     few = stage(picked[0].unionByName(picked[1]), "toxicity-sample")
-    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("body")).join(F.broadcast(few), "id").collect()
-    rows.sort(key=lambda r: (r.id, r.y, r.body or b""))
-    return Model.fit([r.body for r in rows], np.array([r.y for r in rows]), share) if rows else None
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("body")).join(F.broadcast(few), "id")
+
+    def fit(batches):
+        import pyarrow as pa
+
+        read = [row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("id", "y", "body")), strict=True)]
+        if read:
+            _, labels, texts = zip(*sorted(read, key=lambda r: (r[0], r[1], r[2] or b"")), strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(Model.fit(list(texts), np.array(labels), share))])], ["model"])
+
+    made = rows.repartition(1).mapInArrow(fit, "model binary").collect()
+    return pickle.loads(made[0].model) if made else None
 
 
 def score(docs: DataFrame, model: Model | None, least: float = 0.7) -> DataFrame:

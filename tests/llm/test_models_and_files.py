@@ -42,6 +42,14 @@ def test_windows_cover_every_word():
         assert set(at[real].tolist()) == set(range(n))
 
 
+def test_labelled_texts_stay_off_the_driver(spark, monkeypatch):
+    docs = corpus(spark, [f"{word} words of text {i}" for i in range(40) for word in ("good", "vileword")])  # a made-up insult
+    labels = spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id bigint, toxic int")
+    monkeypatch.setattr(toxicity.Model, "fit", None)
+    good, bad = toxicity.train(docs, labels)([b"good words", b"vileword words"])
+    assert good < bad
+
+
 def test_toxic_words_are_found_anywhere_in_held_out_texts(spark):
     rng = random.Random(6)
     texts, labels = [], []
