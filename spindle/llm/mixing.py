@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindle.llm.shared import stage
-from spindle.llm.tokenizer import encoder
+from spindle.llm.tokenizer import encoded
 from spindle.llm.words import each_text
 
 OTHERS = "(others)"
@@ -32,12 +32,17 @@ def profile(words: np.ndarray) -> np.ndarray:
     return np.rint(np.sqrt(counts / max(len(words), 1)) * SCALE).astype(np.int32)
 
 
-def token_counts(texts, ranks: str | None) -> list[int | None]:
+def token_counts(texts, ranks: str | None):
     """Tokens of each text of an Arrow binary array; null for all without a rank file."""
+    import pyarrow as pa
+
     if ranks is None:
-        return [None] * len(texts)
-    encode = encoder(ranks)
-    return [len(encode((text or b"").decode("utf-8", "replace"))) // 4 for text in texts.to_pylist()]
+        return pa.nulls(len(texts), pa.int64())
+    try:
+        texts = texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        texts = pa.array([(text or b"").decode("utf-8", "replace") for text in texts.to_pylist()], pa.string())
+    return pa.array(np.diff(encoded(texts, ranks)[1]), pa.int64())
 
 
 def topics(profiles: np.ndarray, count: int, seed: int = 11) -> np.ndarray:
@@ -142,7 +147,7 @@ def mix_sources(docs: DataFrame, sources: dict[str, float], languages: dict[str,
 
         split = list(each_text(texts))
         profiles = pa.array([profile(words) for words in split], pa.list_(pa.int32()))
-        return pa.StructArray.from_arrays([profiles, pa.array([len(w) for w in split], pa.int64()), pa.array(token_counts(texts, ranks), pa.int64())], ["profile", "words", "tokens"])
+        return pa.StructArray.from_arrays([profiles, pa.array([len(w) for w in split], pa.int64()), token_counts(texts, ranks)], ["profile", "words", "tokens"])
 
     read = docs.select("doc_id", "source", "lang", F.arrow_udf(measured, "struct<profile:array<int>,words:bigint,tokens:bigint>")(body).alias("t"), luck.alias("luck"))
     known = stage(read.select("doc_id", "source", "lang", "t.*", "luck"), "measured")

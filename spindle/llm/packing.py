@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindle.llm.tokenizer import encoder
+from spindle.llm.tokenizer import encoded
 
 SCHEMA = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 # Share of a sequence that k pieces of one length must fill to be placed uncut.
@@ -60,7 +60,7 @@ def pack(docs: DataFrame, ranks: str, size: int = 1024, end: int = 0) -> DataFra
     def fill_sequences(batches):
         import pyarrow as pa
 
-        encode, stop = encoder(ranks), end.to_bytes(4, "little")
+        stop = end.to_bytes(4, "little")
         number = TaskContext.get().partitionId() * PER_TASK
         open_bins: dict[int, list[tuple]] = {}
         rows: list[tuple] = []
@@ -82,8 +82,9 @@ def pack(docs: DataFrame, ranks: str, size: int = 1024, end: int = 0) -> DataFra
             return made
 
         for given in batches:
-            for doc, text in zip(given.column(0).to_pylist(), given.column(1).to_pylist(), strict=True):
-                ids = encode(text or "") + stop
+            made, bounds = encoded(given.column(1), ranks)
+            for doc, first, last in zip(given.column(0).to_pylist(), bounds, bounds[1:], strict=False):
+                ids = made[first:last].astype("<u4").tobytes() + stop
                 total = len(ids) // 4
                 whole = total - total % size
                 for start in range(0, whole, size):

@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from spindle.llm import line_rules, mixing, near_texts, quality, repeats
+from spindle.llm import line_rules, mixing, near_texts, quality, repeats, tokenizer
 from spindle.llm.words import each_text, fingerprints, window_names
 from spindle.llm.tokenizer import default_ranks, encoder
 from tests.llm.rows import ODD, corpus, prose
@@ -240,6 +240,18 @@ def test_mixing_counts_tokens(spark):
     assert abs(taken["en"] / sum(taken.values()) - 0.5) < 0.02
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizer files")
+def test_tokens_of_a_batch_are_counted_in_one_call(monkeypatch):
+    import pyarrow as pa
+
+    encode, calls = tokenizer._encode(default_ranks()), []
+    monkeypatch.setattr(tokenizer, "_encode", lambda ranks: lambda text: calls.append(text) or encode(text))
+    texts = [None, b"", b"word\xff end", *(f"word {i} and {i + 1}".encode() for i in range(1000))]
+    found = mixing.token_counts(pa.array(texts, pa.binary()), default_ranks()).to_pylist()
+    assert len(calls) < 5
+    assert found == [len(encode((text or b"").decode("utf-8", "replace"))) for text in texts]
+
+
 def test_topics_settle_over_all_profiles(spark):
     rng = np.random.default_rng(3)
     rows = np.abs(np.repeat(np.eye(2, mixing.SLOTS), [300, 700], 0) + rng.normal(0, 0.02, (1000, mixing.SLOTS)))
