@@ -39,9 +39,9 @@ def run(net: dict, x: np.ndarray, real: np.ndarray, keep: bool = False):
             reset, update = gates[:, :HIDDEN], gates[:, HIDDEN:]
             new = np.tanh(given[:, 2 * HIDDEN :] + reset * past[:, 2 * HIDDEN :])
             if keep:
-                trace[way].append((t, h, reset, update, new, past[:, 2 * HIDDEN :]))
-            h = new + update * (h - new)
-            states[t, :, side * HIDDEN : (side + 1) * HIDDEN] = h
+                trace[way].append((t, h, reset, update, new, past[:, 2 * HIDDEN :].copy()))
+            states[t, :, side * HIDDEN : (side + 1) * HIDDEN] = new + update * (h - new)
+            h = states[t, :, side * HIDDEN : (side + 1) * HIDDEN]
     weight = np.where(real.T, states @ net["attend"], -1e9)
     weight = np.exp(weight - weight.max(0))
     weight /= weight.sum(0)
@@ -99,6 +99,8 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, width: int, passes: int = 6
                 first[name] += 0.1 * (g - first[name])
                 second[name] += 0.01 * (g * g - second[name])
                 net[name] -= (rate * first[name] / (1 - 0.9**step) / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+            # What the gradients needed is most of the memory, and must not stay while the next batch is read.
+            del kept
     return net
 
 

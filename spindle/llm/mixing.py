@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindle.llm.shared import stage
+from spindle.llm.shared import once_udf, stage
 from spindle.llm.tokenizer import encoded
 from spindle.llm.words import each_text
 
@@ -160,7 +160,7 @@ def mix_sources(docs: DataFrame, sources: dict[str, float], languages: dict[str,
 
         return pa.array(nearest(profiles, centres)[1], pa.int32())
 
-    known = known.withColumn("topic", F.arrow_udf(placed, "int")("profile")).drop("profile")
+    known = known.withColumn("topic", once_udf("int")(placed)("profile")).drop("profile")
     known = known.withColumns({"s": F.coalesce("source", F.lit("")), "l": F.when(F.col("lang").isin(list(languages)), F.col("lang")).otherwise(OTHERS)})
     cells = stage(known.groupBy("s", "l", "topic").agg(F.sum(F.coalesce("tokens", "words")).alias("words")), "cells")
     chances = stage(_chances(cells, sources, languages, len(centres), keep), "chances")

@@ -232,7 +232,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: float = 0.8) -> Data
     def grouped() -> DataFrame:
         return members.join(groups, F.col("id") == F.col("node"), "left").select("id", "band", F.coalesce("component", "id").alias("g"))
 
-    groups = texts.sparkSession.createDataFrame([], "node bigint, component bigint")
+    # Made by Spark alone: rows from the driver, even none, would start further Python workers on each executor.
+    groups = texts.sparkSession.range(0).select(F.col("id").alias("node"), F.col("id").alias("component"))
     links = None
     for again in range(ROUNDS):
         own = grouped()

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from spindle.llm.shared import stage
+from spindle.llm.shared import once_udf, stage
 from spindle.llm.words import each_text, fingerprints, long_lists, spread, window_names
 
 GROUP = 3
@@ -77,7 +77,7 @@ def _among(names: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 def _windows_near(width: int):
-    @F.arrow_udf("array<bigint>")
+    @once_udf("array<bigint>")
     def near(texts, shared):
         def one(i: int, words: np.ndarray) -> np.ndarray:
             names, starts, ends = marks(words)
@@ -97,7 +97,7 @@ def _windows_near(width: int):
 
 
 def _without(width: int, layout: str):
-    @F.arrow_udf("struct<text:string,n_words:bigint,n_removed:bigint>")
+    @once_udf("struct<text:string,n_words:bigint,n_removed:bigint>")
     def cut(texts, repeated):
         import pyarrow as pa
 
@@ -146,7 +146,7 @@ def remove_repeats(docs: DataFrame, width: int = SHORTEST, layout: str = "origin
     if width < SHORTEST:
         raise ValueError(f"repeats shorter than {SHORTEST} words aren't found; got {width}")
     source = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("body")).filter("id IS NOT NULL")
-    shared = stage(_elsewhere(source.select("id", F.arrow_udf(_marks_of, "array<bigint>")("body").alias("names")), F.expr("before <> id OR after <> id")), "shared-marks")
+    shared = stage(_elsewhere(source.select("id", once_udf("array<bigint>")(_marks_of)("body").alias("names")), F.expr("before <> id OR after <> id")), "shared-marks")
     near = source.join(shared, "id").select("id", _windows_near(width)("body", "names").alias("names"))
     # The smallest id with a window is the one that keeps it.
     repeated = stage(_elsewhere(near, F.expr("before < id")), "repeated-windows")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -40,6 +40,15 @@ def brief_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(FREE_SHUFFLES, before)
 
 
+def once_udf(result: str) -> Callable:
+    """An Arrow function of type ``result`` that runs once per row, also where later steps filter by what it returns.
+
+    Spark would otherwise move such a filter, or that of ``explode``, before the function and call it for both,
+    each time in a Python worker of its own. Twice as many workers then stay on every executor.
+    """
+    return lambda function: F.arrow_udf(function, result).asNondeterministic()
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to a fresh folder below the checkpoint folder, and read from there.
 

@@ -6,6 +6,7 @@ import glob
 import os
 import random
 import time
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -36,6 +37,22 @@ def test_gradients_equal_differences():
         assert abs((sides[0] - sides[1]) / 2e-3 - found[name][at]) < 1e-3
 
 
+def test_training_holds_one_batch_at_a_time():
+    texts, labels = list(np.random.default_rng(0).standard_normal((24, 4000, 3)).astype(np.float32)), np.arange(24) % 2
+
+    def most(batch: int) -> int:
+        tracemalloc.start()
+        gru.fit(texts[: 3 * batch], labels[: 3 * batch], 32, passes=1, batch=batch)
+        try:
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    # Per window and word, both ways: two gates, the new state and its past, 8 floats each, then states and their slopes.
+    windows = 8 * len(gru.windows(4000, 32)[0])
+    assert most(8) < windows * 32 * 4 * (2 * 4 * 8 + 6 * 16)
+
+
 def test_windows_cover_every_word():
     for n in (1, 31, 32, 33, 100, 1000):
         at, real = gru.windows(n, 32)

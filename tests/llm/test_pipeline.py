@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from spindle.llm import mixing, near_texts, repeats
+from spindle.llm.shared import stage
 from tests.conftest import data_root
 from tests.llm.rows import ODD, corpus, prose
 
@@ -45,3 +47,23 @@ def test_stages_keep_the_columns_and_pack_what_is_left(spark):
         rows = docs.count()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == rows
+
+
+@needs_tokenizer
+def test_stages_call_each_python_function_once_and_start_no_workers_for_empty_tables(spark, tmp_dir, monkeypatch):
+    plans = []
+
+    def noted(df, name):
+        plans.append((name, df._jdf.queryExecution().optimizedPlan().toString()))
+        return stage(df, name)
+
+    for module in (near_texts, repeats, mixing, corpus_pipeline):
+        monkeypatch.setattr(module, "stage", noted)
+    rng = random.Random(3)
+    docs = corpus(spark, [" ".join(prose(rng, 40)) for _ in range(20)] * 2)
+    for function in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_repeats, corpus_pipeline.sample_mix):
+        noted(function(spark, docs, tmp_dir), function.__name__)
+    called = {name: plan.count("ArrowEvalPython") for name, plan in plans}
+    assert {"signatures", "shared-marks", "repeated-windows", "drop_repeats", "cells", "chosen"} <= {name for name, n in called.items() if n}
+    assert max(called.values()) == 1
+    assert not any("LogicalRDD" in plan for name, plan in plans if name == "near-links")
